@@ -28,6 +28,15 @@ SUNSET_NOTICE = "Sunset Program"
 END_OF_TERM = "End of Specified Term"
 EXTENSION = "Extension"
 
+# The values above, which some rule reads, by column.
+RULE_CODES = {
+    "in_program": (INSIDE, OUTSIDE),
+    "reason_descr": (SUNSET_NOTICE, END_OF_TERM, EXTENSION),
+    "appt_type": (SUBSTANTIVE, SECONDMENT_IN, ACTING, ASSIGNMENT),
+    "empl_class": (*TERM_CLASSES, INDETERMINATE),
+    "pay_status": ON_STRENGTH,
+}
+
 # change_kind
 INSERT = "insert"
 DELETE = "delete"

@@ -7,12 +7,16 @@ share no logic with the Spark code. ``$name`` in a statement stands for the stat
 from pathlib import Path
 from string import Template
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_definition(name: str) -> bool:
+    """Sketches, samples and models have none."""
+    return name in _FILES
+
 
 def definition(name: str) -> str:
     """The complete DuckDB statement called ``name``, over views named like the input tables."""
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"no SQL definition is called {name!r}")
-    template = Template(path.read_text(encoding="utf-8"))
+    template = Template(_FILES[name].read_text(encoding="utf-8"))
     parts = {part: f"(\n{definition(part)})" for part in template.get_identifiers()}
     return template.substitute(parts)

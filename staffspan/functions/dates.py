@@ -17,16 +17,14 @@ def day(value: date) -> Column:
     return F.expr(f"DATE '{value.isoformat()}'")
 
 
-def parse_date(text: Column) -> Column:
-    """The day that ``text`` names as ``M/d/yyyy``; null for any other text or an unreal day.
+def parse_date(column: str) -> Column:
+    """The day that ``column`` names as ``M/d/yyyy``; null for any other text or an unreal day.
 
     Reordering the parts for a cast is faster than a date formatter, and does not depend on the
     session's time parser policy.
     """
-    year = F.substring_index(text, "/", -1)
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    iso_text = F.concat_ws("-", year, month_and_day)
-    return F.when(text.rlike(_MONTH_DAY_YEAR), iso_text.try_cast("date"))
+    iso_text = f"right({column}, 4) || '-' || replace(substring_index({column}, '/', 2), '/', '-')"
+    return F.expr(f"if({column} RLIKE r'{_MONTH_DAY_YEAR}', try_cast({iso_text} AS date), NULL)")
 
 
 def quarter_end(value: Column | str) -> Column:

@@ -8,9 +8,8 @@ from staffspan import codes
 
 def has_code(column: str, *values: str) -> Column:
     """Whether ``column`` holds one of ``values``; safe to negate."""
-    if len(values) == 1:
-        return F.col(column).eqNullSafe(values[0])
-    return F.col(column).isNotNull() & F.col(column).isin(*values)
+    listed = ", ".join(map(repr, values))
+    return F.expr(f"{column} IS NOT NULL AND {column} IN ({listed})")
 
 
 def is_inside() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staffspan.operators.history import RECORD, along_record, standing_rows
 from staffspan.operators.running import with_preceding
 from staffspan.operators.skew import salted_join
-from staffspan.sources.workspace import checkpoint, staged
+from staffspan.sources.workspace import staged
 
 # A step is counted as rare when fewer than one in this many like it go the same way.
 RARE_ODDS = 200
@@ -30,36 +30,32 @@ def unusual_histories(transactions: DataFrame) -> DataFrame:
     extract. If errors are spread evenly, the odds that a step is one are inverse to that
     frequency. A record's score is the binary logarithm of its summed odds.
     """
-    observations = _observations(checkpoint(_steps(transactions)))
-    seen = staged(observations.groupBy("context", "finding").count())
-    totals = seen.groupBy("context").agg(F.sum("count").alias("total"))
-    odds = salted_join(seen, totals, ["context"], spread_by=["finding"]).select(
-        "context", "finding", ((F.col("total") + 1) / F.col("count")).alias("odds")
-    )
+    steps = staged(_steps(transactions))
+    kinds = _judged(staged(steps.groupBy("kind").count()))
     scored = (
-        salted_join(observations, odds, ["context", "finding"], spread_by=["txn_id"])
+        salted_join(steps, kinds, ["kind"], spread_by=["txn_id"])
         .groupBy(*RECORD)
         .agg(
             F.round(F.log2(F.sum("odds")), 6).alias("score"),
-            F.count_if(F.col("odds") > RARE_ODDS).alias("rare_findings"),
-            F.max(F.struct("odds", "txn_id", "eff_date", "finding", "context")).alias("worst"),
+            F.sum("rare_findings").alias("rare_findings"),
+            F.max(F.struct("worst.odds", "txn_id", "eff_date", "worst.explanation")).alias("worst"),
         )
         .withColumn("descending", -F.col("score"))
     )
-    ranked = with_preceding(scored, [], ["descending", *RECORD], counts={"ahead": F.lit(True)})
-    return ranked.select(
+    order = ["descending", *RECORD]
+    return with_preceding(staged(scored), [], order, counts={"ahead": F.lit(True)}).select(
         (F.col("ahead") + 1).alias("rank"),
         *RECORD,
         "score",
         "rare_findings",
         F.col("worst.txn_id").alias("suspect_txn_id"),
         F.col("worst.eff_date").alias("suspect_date"),
-        F.concat_ws(" given ", "worst.finding", "worst.context").alias("explanation"),
+        "worst.explanation",
     )
 
 
 def _steps(transactions: DataFrame) -> DataFrame:
-    """Standing rows with what ``_ASPECTS`` needs to know of the row before."""
+    """Standing rows with their ``kind``: all that ``_ASPECTS`` reads of them and the row before."""
     history = along_record()
     days = F.datediff("eff_date", F.lag("eff_date").over(history))
     same_position = F.col("position_no").eqNullSafe(F.lag("position_no").over(history))
@@ -70,18 +66,41 @@ def _steps(transactions: DataFrame) -> DataFrame:
     )
     gap_band = F.pow(4, F.ceil(F.log2(days) / 2)).cast("long")
     derived["gap"] = F.concat(F.lit("up to "), gap_band, F.lit(" days"))
-    columns = [*RECORD, "txn_id", "eff_date", "reason_descr", *codes, *derived]
-    return standing_rows(transactions).withColumns(derived).select(*columns)
+    kind = F.struct("reason_descr", *codes, *derived).alias("kind")
+    rows = standing_rows(transactions).withColumns(derived)
+    return rows.select(*RECORD, "txn_id", "eff_date", kind)
+
 
+def _judged(kinds: DataFrame) -> DataFrame:
+    """Each counted kind of step with its summed ``odds``, ``rare_findings`` and ``worst`` one.
+
+    Kinds are far fewer than steps, so all the learning is done on them.
+    """
 
-def _observations(steps: DataFrame) -> DataFrame:
     def stated(name: str) -> Column:
-        return F.coalesce(F.concat(F.lit(f"{name} '"), name, F.lit("'")), F.lit(f"no {name}"))
+        value = F.concat(F.lit(f"{name} '"), f"kind.{name}", F.lit("'"))
+        return F.coalesce(value, F.lit(f"no {name}"))
 
-    aspects = [
-        F.struct(
-            F.concat_ws(" and ", *map(stated, given)).alias("context"), stated(name).alias("finding")
+    def aspect(name: str, given: tuple[str, ...]) -> Column:
+        context = F.concat_ws(" and ", *map(stated, given))
+        return F.struct(
+            F.struct(F.lit(name).alias("aspect"), context.alias("text")).alias("context"),
+            stated(name).alias("finding"),
         )
-        for name, given in _ASPECTS.items()
-    ]
-    return steps.select(*RECORD, "txn_id", "eff_date", F.inline(F.array(*aspects)))
+
+    aspects = F.array(*(aspect(name, given) for name, given in _ASPECTS.items()))
+    findings = staged(kinds.select("kind", "count", F.inline(aspects)))
+    alike = findings.groupBy("context", "finding").agg(F.sum("count").alias("alike"))
+    totals = findings.groupBy("context").agg(F.sum("count").alias("total"))
+    frequencies = salted_join(alike, totals, ["context"], spread_by=["finding"])
+    odds = (F.col("total") + 1) / F.col("alike")
+    explanation = F.concat_ws(" given ", "finding", "context.text")
+    return (
+        salted_join(findings, frequencies, ["context", "finding"], spread_by=["kind"])
+        .groupBy("kind")
+        .agg(
+            F.sum(odds).alias("odds"),
+            F.count_if(odds > RARE_ODDS).alias("rare_findings"),
+            F.max(F.struct(odds.alias("odds"), explanation.alias("explanation"))).alias("worst"),
+        )
+    )

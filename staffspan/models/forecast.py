@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staffspan.functions.dates import day
 from staffspan.functions.status import is_serving
-from staffspan.operators.history import dated, report_day, spells
+from staffspan.operators.history import report_day, spells
 from staffspan.operators.spans import each_month_end, sweep
 from staffspan.settings import Period, latest_month_end, month_end
 
@@ -29,7 +29,7 @@ def headcount_forecast(
     first_origin = month_end(cut, -TRAINING_MONTHS)
     period = Period(month_end(first_origin, -TREND_MONTHS), last)
     serving = spells(
-        dated(transactions, last),
+        transactions,
         period,
         is_serving() & F.isnotnull("work_region"),
         "work_region",

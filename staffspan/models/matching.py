@@ -89,7 +89,7 @@ def _known_positions(
 def _tracker_rows(tracker: DataFrame, positions: DataFrame, estimates: DataFrame) -> DataFrame:
     """The rows to match, and as the ``trial`` those whose number is in the list."""
     links = positions.select(*NUMBER, F.isnotnull("position_code").alias("trial"))
-    expected = F.date_add(parse_date(F.col("approved_on")), F.col("predicted_days").cast("int"))
+    expected = F.date_add(parse_date("approved_on"), F.col("predicted_days").cast("int"))
     return staged(
         look_up_for_tracker(tracker, links)
         .where("trial IS NOT FALSE")

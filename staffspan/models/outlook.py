@@ -26,7 +26,6 @@ from staffspan.functions.status import (
 from staffspan.operators.history import (
     RECORD,
     along_record,
-    dated,
     differs_from_previous,
     report_day,
     rows_in_force,
@@ -49,9 +48,8 @@ def departure_risk(
 
 def term_conversion_chance(transactions: DataFrame, as_of: date | None = None) -> DataFrame:
     """For each term on strength at the cut, the ``chance`` that it is permanent a year later."""
-    on_strength = is_on_strength()
-    scores = backtest(transactions, on_strength & is_term(), on_strength & is_indeterminate(), as_of)
-    return scores.toDF(*RECORD, "converted", "chance")
+    on_term, permanent = is_on_strength() & is_term(), is_on_strength() & is_indeterminate()
+    return backtest(transactions, on_term, permanent, as_of).toDF(*RECORD, "converted", "chance")
 
 
 def backtest(
@@ -98,7 +96,7 @@ def _yearly_snapshots(
     days = F.array(*(day(cut - years * HORIZON) for years in range(TRAINING_YEARS + 1)))
     a_year_on = F.lead(outcome.cast("double")).over(Window.partitionBy(*RECORD).orderBy("seen_on"))
     return (
-        validity_spans(dated(transactions, cut), Period.until(cut))
+        validity_spans(transactions, Period.until(cut))
         .withColumn("began", began)
         .withColumns(so_far)
         .withColumn("seen_on", F.explode(days))

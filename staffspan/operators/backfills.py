@@ -8,7 +8,7 @@ best value, and its second best for the one person who must not take their own.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffspan.operators.skew import salted_join
+from staffspan.operators.skew import heavy_keys, salted_join
 from staffspan.sources.workspace import staged
 
 
@@ -45,7 +45,8 @@ def _improve_routes(table: DataFrame, shortcut_links: int) -> DataFrame:
         F.col("route").alias("far"),
     )
     offered = _with_best_backfilled(table, "route")
-    joined = salted_join(offered, targets, ["shortcut"], "left", spread_by=["txn_id"], census=table)
+    heavy = heavy_keys(table, ["shortcut"])
+    joined = salted_join(offered, targets, ["shortcut"], "left", spread_by=["txn_id"], heavy=heavy)
     route = F.least(
         "route",
         F.col("best").withField("depth", F.col("best.depth") + 1),

@@ -3,8 +3,9 @@
 A *record* is one job of a person. Of its dated rows on one day, the last is *standing* and the
 others are superseded. A standing row is *in force* until the record's next one.
 
-Rows are always reduced to one per record and day, map side first, before a window sees the
-record. So no window holds more rows than there are days, however often a record is repeated.
+One shuffle and one sort by record serve all the windows here and any that follow them. Only if
+some record is too large for a task are the rows first reduced to one per record and day, map side
+first, so that no window holds more rows than there are days.
 """
 
 from collections.abc import Sequence
@@ -13,8 +14,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from staffspan.codes import RULE_CODES
 from staffspan.functions.dates import day
-from staffspan.operators.skew import salted_join
+from staffspan.functions.windows import over
+from staffspan.operators.skew import heavy_keys, salted_join
 from staffspan.settings import ALL_TIME, Period
 
 PERSON = ("person_id",)
@@ -23,8 +26,6 @@ RECORD = ("person_id", "empl_record")
 # Of two rows of a record, the one that is greater in these columns overrides the other.
 PRECEDENCE = ("eff_date", "eff_seq", "txn_id")
 
-_CODE_COLUMNS = ("in_program", "reason_descr", "appt_type", "empl_class", "pay_status")
-
 # An extract without rows has no date, and gives the same reports on any day.
 _ANY_DAY = date(1970, 1, 1)
 
@@ -41,25 +42,33 @@ def report_day(transactions: DataFrame, as_of: date | None = None) -> date:
 
 def rule_columns(transactions: DataFrame, *extra: str) -> DataFrame:
     """Only what the employment rules read, for operators that checkpoint all they are given."""
-    return transactions.select(*RECORD, *PRECEDENCE, *_CODE_COLUMNS, *extra)
+    return transactions.select(*RECORD, *PRECEDENCE, *RULE_CODES, *extra)
+
 
+def dated(transactions: DataFrame, until: date = date.max) -> DataFrame:
+    """Rows that have a date, which is not after ``until``.
 
-def dated(transactions: DataFrame, until: date | None = None) -> DataFrame:
-    """Rows that have a date, which is not after ``until`` if that is given."""
-    effective = F.col("eff_date")
-    return transactions.where(effective.isNotNull() if until is None else effective <= day(until))
+    Exploding a one-element array stops Catalyst from copying the parse of the date's text into
+    this filter and later ones, which would double the cost of the scan.
+    """
+    parsed_once = transactions.withColumn("eff_date", F.expr("explode(array(eff_date))"))
+    return parsed_once.where(f"eff_date <= DATE '{until}'")
 
 
 def history_of(owners: DataFrame, transactions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All dated rows of the persons or records in ``owners``, which names each ``key`` once."""
-    rows = salted_join(transactions, owners.select(*key), key, "left_semi", spread_by=["txn_id"])
-    return dated(rows)
+    """All transactions of the persons or records in ``owners``, which names each ``key`` once."""
+    return salted_join(transactions, owners.select(*key), key, "left_semi", spread_by=["txn_id"])
+
+
+def gather_records(transactions: DataFrame) -> DataFrame:
+    """Partition by record if none is too large, which spares later steps by record a shuffle each."""
+    return transactions if heavy_keys(transactions, RECORD) else transactions.repartition(*RECORD)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``. Spark discards most losers before the shuffle."""
-    window = Window.partitionBy(*key).orderBy(*map(F.desc, order))
-    return rows.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")
+    place = F.expr("row_number() " + over(key, [f"{name} DESC" for name in order]))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def along_record() -> WindowSpec:
@@ -73,41 +82,47 @@ def differs_from_previous(columns: Sequence[str | Column], window: WindowSpec) -
     return ~values.eqNullSafe(F.lag(values).over(window))
 
 
-def standing_rows(transactions: DataFrame, until: date | None = None) -> DataFrame:
-    """One row per record and date."""
-    return last_per_key(dated(transactions, until), [*RECORD, "eff_date"], PRECEDENCE[1:])
-
-
 def rows_in_force(transactions: DataFrame, on: date) -> DataFrame:
     """One row per record that has begun by the day ``on``."""
     return last_per_key(dated(transactions, on), RECORD, PRECEDENCE)
 
 
+def standing_rows(transactions: DataFrame, until: date = date.max) -> DataFrame:
+    """One row per record and date up to ``until``."""
+    spans = validity_spans(transactions, Period.until(until))
+    return spans.drop("first_day", "last_day", "next_eff_date")
+
+
 def validity_spans(
-    transactions: DataFrame,
-    period: Period = ALL_TIME,
-    *,
-    noticed_on: Column | None = None,
-    changes_of: Sequence[str] = (),
+    transactions: DataFrame, period: Period = ALL_TIME, *, noticed_on: Column | str = "eff_date"
 ) -> DataFrame:
     """The rows in force during ``period``, with ``first_day``, ``last_day`` and ``next_eff_date``.
 
     A report that looks only at some days, such as month ends, passes the first of them on or
-    after ``eff_date`` as ``noticed_on``; rows that it would never see are then not shuffled.
-    With ``changes_of``, a row that changes none of those columns extends the span before it.
+    after ``eff_date`` as ``noticed_on``, and is spared the rows that it would never see.
     """
-    begins = F.greatest("eff_date" if noticed_on is None else noticed_on, day(period.start))
-    candidates = dated(transactions).withColumn("first_day", begins)
-    rows = last_per_key(candidates, [*RECORD, "first_day"], PRECEDENCE)
-    window = along_record()
-    if changes_of:
-        rows = rows.withColumn("_changes", differs_from_previous(changes_of, window))
-        rows = rows.where("_changes").drop("_changes")
-    ends = {
-        "last_day": F.least(F.date_sub(F.lead("first_day").over(window), 1), day(period.end)),
-        "next_eff_date": F.lead("eff_date").over(window),
-    }
-    return rows.withColumns(ends).where("first_day <= last_day")
+    rows = dated(transactions).withColumn("first_day", F.greatest(noticed_on, day(period.start)))
+    if heavy_keys(transactions, RECORD):
+        rows = last_per_key(rows, [*RECORD, "first_day"], PRECEDENCE)
+    return _until_next_row(rows, period.end)
+
+
+def unchanged_spans(
+    transactions: DataFrame,
+    period: Period,
+    *tracked: str | Column,
+    noticed_on: Column | str = "eff_date",
+) -> DataFrame:
+    """Maximal runs of days on which a record's rows in force agree in ``tracked``.
+
+    Each run is given as its first row. ``next_eff_date`` is that of the next run in ``period``.
+    """
+    changes = (
+        validity_spans(transactions, period, noticed_on=noticed_on)
+        .withColumn("_changes", differs_from_previous(tracked, along_record()))
+        .where("_changes")
+    )
+    return _until_next_row(changes.drop("_changes"), period.end)
 
 
 def spells(
@@ -115,12 +130,19 @@ def spells(
     period: Period,
     condition: Column,
     *tracked: str,
-    noticed_on: Column | None = None,
+    noticed_on: Column | str = "eff_date",
 ) -> DataFrame:
-    """Maximal runs of days on which a record meets ``condition`` with ``tracked`` unchanged.
-
-    Each run is given as its first row, with ``first_day`` and ``last_day``.
-    """
+    """The ``unchanged_spans`` during which a record meets ``condition``."""
     marked = transactions.withColumn("_meets", condition)
-    runs = validity_spans(marked, period, noticed_on=noticed_on, changes_of=["_meets", *tracked])
+    runs = unchanged_spans(marked, period, "_meets", *tracked, noticed_on=noticed_on)
     return runs.where("_meets").drop("_meets")
+
+
+def _until_next_row(rows: DataFrame, end: date) -> DataFrame:
+    """End each row before the next begins. A repeated or superseded row is left without a day."""
+    in_order = over(RECORD, PRECEDENCE)
+    ends = {
+        "last_day": F.expr(f"least(lead(first_day) {in_order} - 1, DATE '{end}')"),
+        "next_eff_date": F.expr(f"lead(eff_date) {in_order}"),
+    }
+    return rows.withColumns(ends).where("first_day <= last_day")

@@ -11,18 +11,47 @@ from staffspan.functions.status import (
     is_secondment,
     is_substantive,
     is_sunset_notice,
+    is_term,
     letter_flag,
 )
-from staffspan.operators.history import PERSON, dated, validity_spans
-from staffspan.operators.skew import salted_join
+from staffspan.operators.history import PERSON, RECORD, dated, unchanged_spans
+from staffspan.operators.skew import HeavyKeys, heavy_keys, salted_join
 from staffspan.operators.spans import clip, merge_adjacent, sweep
-from staffspan.settings import CALENDAR, Period
+from staffspan.settings import Period
 from staffspan.sources.workspace import checkpoint
 
+_CATEGORY_CODES = ("in_program", "appt_type", "empl_class", "pay_status")
 
-def with_sunset(
-    rows: DataFrame, transactions: DataFrame, census: DataFrame | None = None
+
+def label_spans(
+    spans: DataFrame,
+    transactions: DataFrame,
+    categories: Collection[str] = tuple(DAILY_CATEGORIES),
 ) -> DataFrame:
+    """Add the ``sunset`` flag, the person's indicators and ``categories`` to validity spans.
+
+    The result is the daily table in compressed form: spans over which nothing about a row changes.
+    """
+    heavy = heavy_keys(transactions, PERSON)
+    indicated = with_indicators(spans, heavy, per_side="category_row" in categories)
+    flagged = with_sunset(indicated, transactions, heavy)
+    return flagged.withColumns({name: DAILY_CATEGORIES[name]() for name in categories})
+
+
+def category_spans(transactions: DataFrame, period: Period, rule: str) -> DataFrame:
+    """Each record's ``category`` by one ``rule``, with its codes, for reports that name no rows.
+
+    Most transactions, such as pay increments, change no code and are merged away first. Term rows
+    are kept apart, because a sunset notice applies from the first of them that follows it.
+    """
+    term_date = F.when(is_term(), F.col("eff_date"))
+    spans = unchanged_spans(transactions, period, *_CATEGORY_CODES, term_date).select(
+        *RECORD, "txn_id", "eff_date", *_CATEGORY_CODES, "first_day", "last_day"
+    )
+    return label_spans(spans, transactions, [rule]).withColumnRenamed(rule, "category")
+
+
+def with_sunset(rows: DataFrame, transactions: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """Add ``sunset_date`` and the ``sunset`` flag, which is 'T' on rows dated from then on.
 
     The date is that of the person's first notice with the row's ``in_program`` value. It is
@@ -31,27 +60,11 @@ def with_sunset(
     key = [*PERSON, "in_program"]
     notices = dated(transactions.where(is_sunset_notice()))
     first = notices.groupBy(*key).agg(F.min("eff_date").alias("sunset_date"))
-    flagged = salted_join(rows, first, key, "left", spread_by=["txn_id"], census=census)
-    return flagged.withColumn("sunset", letter_flag(F.col("eff_date") >= F.col("sunset_date")))
-
-
-def labelled_spans(
-    transactions: DataFrame,
-    period: Period = CALENDAR,
-    categories: Collection[str] = tuple(DAILY_CATEGORIES),
-) -> DataFrame:
-    """The daily table in compressed form: spans over which nothing about a row changes.
-
-    Each carries its transaction, the ``sunset`` flag, the person's indicators and the requested
-    ``categories``.
-    """
-    spans = checkpoint(validity_spans(transactions, period))
-    indicated = with_indicators(spans, per_side="category_row" in categories)
-    flagged = with_sunset(indicated, transactions, census=spans)
-    return flagged.withColumns({name: DAILY_CATEGORIES[name]() for name in categories})
+    flagged = salted_join(rows, first, key, "left", spread_by=["txn_id"], heavy=heavy)
+    return flagged.withColumn("sunset", letter_flag(F.expr("eff_date >= sunset_date")))
 
 
-def with_indicators(spans: DataFrame, per_side: bool = True) -> DataFrame:
+def with_indicators(spans: DataFrame, heavy: HeavyKeys, per_side: bool = True) -> DataFrame:
     """Split validity spans wherever an indicator of their person changes, and add the indicators.
 
     * ``substantive_indicator``: 2 with a substantive job inside the program, 1 with one only
@@ -60,34 +73,38 @@ def with_indicators(spans: DataFrame, per_side: bool = True) -> DataFrame:
     * ``substantive_old_indicator``, if ``per_side``: 1 with a substantive job that has the row's
       own ``in_program`` value, null being a value here.
     """
+    spans = checkpoint(spans)
     own_job = is_substantive()
     conditions = {"_own": own_job, "_own_inside": own_job & is_inside(), "_lent": is_secondment()}
     indicators = {
-        "substantive_indicator": F.col("_own") + F.col("_own_inside"),
+        "substantive_indicator": F.expr("_own + _own_inside"),
         "secondment_indicator": F.col("_lent"),
     }
-    pieces = _overlay(spans, spans, PERSON, conditions).withColumns(indicators).drop(*conditions)
+    pieces = _overlay(spans, _timeline(spans, PERSON, conditions), PERSON, heavy)
+    pieces = pieces.withColumns(indicators).drop(*conditions)
     if not per_side:
         return pieces
-    side = F.struct("in_program")
-    return _overlay(
-        pieces.withColumn("_side", side),
-        spans.withColumn("_side", side),
-        [*PERSON, "_side"],
-        {"substantive_old_indicator": own_job},
-    ).drop("_side")
+    # Within a struct, a null flag joins like any other value.
+    side, by_side = F.struct("in_program"), [*PERSON, "_side"]
+    own_jobs = {"substantive_old_indicator": own_job}
+    timeline = _timeline(spans.withColumn("_side", side), by_side, own_jobs)
+    return _overlay(pieces.withColumn("_side", side), timeline, by_side, heavy).drop("_side")
 
 
-def _overlay(
-    pieces: DataFrame, spans: DataFrame, by: Sequence[str], conditions: dict[str, Column]
-) -> DataFrame:
-    """Cut ``pieces`` along each group's timeline of which ``conditions`` any of its spans meets.
+def _timeline(spans: DataFrame, by: Sequence[str], conditions: dict[str, Column]) -> DataFrame:
+    """Per group, the runs of days over which it stays the same which ``conditions`` are met.
 
-    Most groups' timelines have one entry, and none has more than the period has days.
+    Most groups have one run, and none has more than the period has days.
     """
     counts = sweep(spans, by, _spans=F.lit(1), **conditions)
-    met = counts.withColumns({name: (F.col(name) > 0).cast("int") for name in conditions})
-    timeline = merge_adjacent(met, by, list(conditions))
-    timeline = timeline.withColumnsRenamed({"first_day": "_from", "last_day": "_to"})
-    joined = salted_join(pieces, timeline, by, spread_by=["empl_record"], census=spans)
-    return clip(joined, F.col("_from"), F.col("_to")).drop("_from", "_to")
+    met = counts.withColumns({name: F.expr(f"int({name} > 0)") for name in conditions})
+    return merge_adjacent(met, by, list(conditions))
+
+
+def _overlay(
+    spans: DataFrame, timeline: DataFrame, by: Sequence[str], heavy: HeavyKeys
+) -> DataFrame:
+    """Cut ``spans`` along their group's ``timeline``, and add its columns."""
+    runs = timeline.withColumnsRenamed({"first_day": "_from", "last_day": "_to"})
+    joined = salted_join(spans, runs, by, spread_by=["txn_id"], heavy=heavy)
+    return clip(joined, "_from", "_to").drop("_from", "_to")

@@ -3,24 +3,86 @@
 Placeholder persons, pool positions and blank tracker numbers all do. Adaptive execution cannot be
 relied on to split them, as it leaves a join alone when one side is an aggregate on the join key.
 So the rows of a heavy key are hashed over as many *lanes* as its size calls for, and its partners
-are copied to each lane. Other keys have one lane and are not copied. Lanes depend on values only,
-so a retried task sends every row to the same place.
+are copied to each lane. Other keys have one lane and are not copied.
+
+Which keys count as heavy affects speed only: every row meets all its partners either way. Lanes
+depend on values alone, so a retried task sends every row to the same place.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from staffspan.session import is_small
 from staffspan.sources.schemas import quoted
 
 ROWS_PER_LANE_SETTING = "spark.staffspan.rowsPerLane"
 DEFAULT_ROWS_PER_LANE = 50_000
 
-# Bounds the one explicit broadcast, at two numbers a key. A key that misses the list holds less
-# than one in this many rows, and joins in a single lane.
+# A key that misses a list this long holds less than one in this many rows, and keeps one lane.
 MAX_HEAVY_KEYS = 10_000
 
+# Sizes are estimated from this many rows in each lane's worth, which is good to about a tenth.
+_COUNTED_PER_LANE = 100
+
+# Lanes are hashed to shuffle partitions, and a few per partition fill them evenly.
+_LANES_PER_PARTITION = 4
+
+
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The values of ``key`` that have too many rows for one task; false if there are none.
+
+    ``hashes`` lists their hashes under their number of lanes.
+    """
+
+    key: Sequence[StructField]
+    hashes: Mapping[int, Sequence[int]]
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def lane_count(self) -> Column:
+        hashed = _hash_of(self.key)
+        counts = [F.when(hashed.isin(*found), lanes) for lanes, found in self.hashes.items()]
+        return F.coalesce(*counts, F.lit(1))
+
+    def one_lane(self, spread_by: Sequence[str]) -> Column:
+        """A row's own lane, chosen by columns that tell a key's rows apart."""
+        return F.pmod(F.xxhash64(*map(quoted, spread_by)), self.lane_count()).cast("int")
+
+    def every_lane(self) -> Column:
+        return F.explode(F.sequence(F.lit(0), self.lane_count() - 1))
+
+
+def heavy_keys(rows: DataFrame, key: Sequence[str]) -> HeavyKeys:
+    """Find the heavy values of ``key`` now, in a pass that reads no other column.
+
+    ``rows`` should be a stored table, or the work behind it is done for this pass too.
+    """
+    fields = [rows.schema[name] for name in key]
+    if is_small(rows):
+        return HeavyKeys(fields, {})
+    lane_size = rows_per_lane(rows)
+    counted_per_lane = min(_COUNTED_PER_LANE, lane_size)
+    sizes = (
+        rows.select(_hash_of(fields))
+        .sample(counted_per_lane / lane_size, seed=0)
+        .toDF("hash")
+        .groupBy("hash")
+        .agg(F.ceil(F.count("*") / counted_per_lane).alias("lanes"))
+    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes = defaultdict(list)
+    for hashed, lanes in sizes.where("lanes > 1").orderBy(F.desc("lanes")).take(MAX_HEAVY_KEYS):
+        power_of_two = 2 ** (lanes - 1).bit_length()
+        hashes[min(power_of_two, _LANES_PER_PARTITION * partitions)].append(hashed)
+    return HeavyKeys(fields, dict(hashes))
+
 
 def salted_join(
     rows: DataFrame,
@@ -29,20 +91,21 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    census: DataFrame | None = None,
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for a lookup that has a bounded number of rows per key.
 
     ``how`` is inner, left, left_semi or left_anti. ``spread_by`` names columns that tell a key's
-    rows apart; without any, there is nothing to spread. Keys are counted in ``census`` if given:
-    a cheaper table with about the same skew as ``rows``. It affects speed only.
+    rows apart. Where ``rows`` is not stored, pass the ``heavy`` keys of the table that it comes
+    from; they may be those of a part of ``on``.
     """
-    census = rows if census is None else census
-    if not spread_by or _is_small(census):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat unmatched lookup rows in every lane")
+    heavy = heavy_keys(rows, on) if heavy is None else heavy
+    if not heavy:
         return rows.join(lookup, list(on), how)
-    heavy = _heavy_keys(census, on)
-    spread = _spread(rows, heavy, on, spread_by, "_lane")
-    copied = _copy(lookup, heavy, on, "_lane").drop("_lanes")
+    spread = rows.withColumn("_lane", heavy.one_lane(spread_by))
+    copied = lookup.withColumn("_lane", heavy.every_lane())
     return spread.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
@@ -55,19 +118,20 @@ def salted_left_join_many(
     right_spread_by: Sequence[str],
 ) -> DataFrame:
     """``left.join(right, on, "left")`` where a key can be heavy on either side, or on both."""
-    if _is_small(left) and _is_small(right):
-        return left.join(right, list(on), "left")
-    right = right.dropna(subset=list(on)).withColumn("_matched", F.lit(True))
-    heavy_left, heavy_right = _heavy_keys(left, on), _heavy_keys(right, on)
-    left = _spread(left, heavy_left, on, left_spread_by, "_left_lane")
-    right = _spread(right, heavy_right, on, right_spread_by, "_right_lane")
-    left = _copy(left, heavy_right, on, "_right_lane")
-    right = _copy(right, heavy_left, on, "_left_lane").drop("_lanes")
+    right = right.dropna(subset=list(on))
+    heavy_left, heavy_right = heavy_keys(left, on), heavy_keys(right, on)
+    if not heavy_right:
+        return salted_join(left, right, on, "left", spread_by=left_spread_by, heavy=heavy_left)
+    left = left.withColumn("_left_lane", heavy_left.one_lane(left_spread_by))
+    left = left.withColumn("_right_lane", heavy_right.every_lane())
+    right = right.withColumn("_right_lane", heavy_right.one_lane(right_spread_by))
+    right = right.withColumn("_left_lane", heavy_left.every_lane())
+    lanes = ["_left_lane", "_right_lane"]
     # A key that is heavy on the right has matches, even if one of its lanes happens to be empty.
     return (
-        left.join(right, [*on, "_left_lane", "_right_lane"], "left")
-        .where(F.col("_matched") | (F.col("_lanes") == 1))
-        .drop("_left_lane", "_right_lane", "_lanes", "_matched")
+        left.join(right.withColumn("_matched", F.lit(True)), [*on, *lanes], "left")
+        .where(F.col("_matched") | (heavy_right.lane_count() == 1))
+        .drop(*lanes, "_matched")
     )
 
 
@@ -93,34 +157,6 @@ def rows_per_lane(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast all of ``rows``, in which case no key can be too heavy."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _heavy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    return (
-        rows.groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_lane(rows)).alias("_lanes"))
-        .where(F.col("_lanes") > 1)
-        .orderBy(F.desc("_lanes"), "_key")
-        .limit(MAX_HEAVY_KEYS)
-    )
-
-
-def _with_lane_count(rows: DataFrame, heavy: DataFrame, on: Sequence[str]) -> DataFrame:
-    counted = rows.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(heavy), "_key", "left")
-    return counted.withColumn("_lanes", F.coalesce("_lanes", F.lit(1))).drop("_key")
-
-
-def _spread(
-    rows: DataFrame, heavy: DataFrame, on: Sequence[str], by: Sequence[str], lane: str
-) -> DataFrame:
-    counted = _with_lane_count(rows, heavy, on)
-    return counted.withColumn(lane, F.pmod(F.xxhash64(*map(quoted, by)), "_lanes")).drop("_lanes")
-
-
-def _copy(rows: DataFrame, heavy: DataFrame, on: Sequence[str], lane: str) -> DataFrame:
-    counted = _with_lane_count(rows, heavy, on)
-    return counted.withColumn(lane, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+def _hash_of(key: Sequence[StructField]) -> Column:
+    """Equal values hash alike only in one type, which the two sides of a join need not share."""
+    return F.xxhash64(*(F.col(quoted(field.name)).try_cast(field.dataType) for field in key))

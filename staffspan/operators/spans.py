@@ -4,16 +4,19 @@ A span stands for a hundred days or more, so reports aggregate spans and expand
 at all. Day rows are never shuffled.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffspan.functions.dates import day
+from staffspan.functions.windows import over
 from staffspan.settings import Period
+from staffspan.sources.workspace import checkpoint
+
+_DAYS_PER_TASK = 10_000_000
 
 # Days since 0001-01-01 fit in this many bits.
 _DAY_BITS = date.max.toordinal().bit_length()
@@ -27,10 +30,10 @@ def calendar_days(spark: SparkSession, period: Period) -> DataFrame:
 
 
 def day_count() -> Column:
-    return F.datediff("last_day", "first_day") + 1
+    return F.expr("datediff(last_day, first_day) + 1")
 
 
-def clip(spans: DataFrame, start: Column, end: Column) -> DataFrame:
+def clip(spans: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
     """The parts of the spans that lie from ``start`` to ``end``."""
     bounds = {"first_day": F.greatest("first_day", start), "last_day": F.least("last_day", end)}
     return spans.withColumns(bounds).where("first_day <= last_day")
@@ -42,6 +45,18 @@ def each_day(spans: DataFrame) -> DataFrame:
     return spans.withColumn("calendar_date", days).drop("first_day", "last_day")
 
 
+def balance_by_days(spans: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Share spans out for ``each_day``, keeping each group's in order so that they compress well.
+
+    Spark would size the tasks by the spans, which are a hundred times fewer than their days.
+    """
+    spans = checkpoint(spans)
+    days = spans.agg(F.sum(day_count())).first()[0] or 0
+    cores = spans.sparkSession.sparkContext.defaultParallelism
+    waves = max(1, math.ceil(days / _DAYS_PER_TASK / cores))
+    return spans.repartition(waves * cores, *by).sortWithinPartitions(*by, "first_day")
+
+
 def each_month(spans: DataFrame) -> DataFrame:
     """One row for each month that a span touches, named by its ``month_start``."""
     first, last = F.trunc("first_day", "month"), F.trunc("last_day", "month")
@@ -66,27 +81,18 @@ def sweep(
     them back after it ends. These steps are summed per day before the shuffle, so the running sum
     sees one row per day at most, however large the group.
     """
-    weighed = spans.select(
-        *by, "first_day", "last_day", *(w.cast("long").alias(name) for name, w in weights.items())
-    )
-    opening = F.struct("first_day", *weights)
-    closing = F.struct(
-        F.date_add("last_day", 1).alias("first_day"),
-        *((-F.col(name)).alias(name) for name in weights),
-    )
     steps = (
-        weighed.select(*by, F.inline(F.array(opening, closing)))
+        spans.withColumns(weights)
+        .selectExpr(*by, *weights, "stack(2, first_day, 1, last_day + 1, -1) AS (first_day, _sign)")
         .groupBy(*by, "first_day")
-        .agg(*(F.sum(name).alias(name) for name in weights))
-        .where(reduce(or_, (F.col(name) != 0 for name in weights)))
+        .agg(*(F.expr(f"sum(_sign * bigint({name})) AS {name}") for name in weights))
+        .where(" OR ".join(f"{name} != 0" for name in weights))
     )
-    window = Window.partitionBy(*by).orderBy("first_day")
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_day = F.date_sub(F.lead("first_day").over(window), 1)
+    so_far = over(by, ["first_day"])
+    totals = [f"sum({name}) {so_far} AS {name}" for name in weights]
+    levels = steps.selectExpr(*by, "first_day", f"lead(first_day) {so_far} - 1 AS last_day", *totals)
     if through is not None:
-        last_day = F.coalesce(last_day, day(through))
-    totals = [F.sum(name).over(so_far).alias(name) for name in weights]
-    levels = steps.select(*by, "first_day", last_day.alias("last_day"), *totals)
+        levels = levels.withColumn("last_day", F.coalesce("last_day", day(through)))
     return levels.where("first_day <= last_day")
 
 
@@ -97,15 +103,16 @@ def merge_adjacent(
 
     A group's spans must not overlap. ``summaries`` are aggregates over the spans that merge.
     """
-    window = Window.partitionBy(*by).orderBy("first_day")
-    continuation = F.lag(F.struct(F.date_add("last_day", 1).alias("first_day"), *same)).over(window)
-    begins_run = ~F.struct("first_day", *same).eqNullSafe(continuation)
+    in_order = over(by, ["first_day"])
+    agrees = [f"{name} <=> lag({name}) {in_order}" for name in same]
+    continues = " AND ".join([f"first_day - 1 <=> lag(last_day) {in_order}", *agrees])
     return (
-        spans.withColumn("_run", F.count_if(begins_run).over(window))
+        spans.withColumn("_begins_run", F.expr(f"NOT ({continues})"))
+        .withColumn("_run", F.expr(f"count_if(_begins_run) {in_order}"))
         .groupBy(*by, "_run", *same)
         .agg(
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
+            F.expr("min(first_day) AS first_day"),
+            F.expr("max(last_day) AS last_day"),
             *(summary.alias(name) for name, summary in summaries.items()),
         )
         .drop("_run")

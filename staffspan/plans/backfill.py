@@ -9,22 +9,28 @@ from pyspark.sql import functions as F
 
 from staffspan import codes
 from staffspan.functions.dates import day
-from staffspan.operators.history import PERSON
-from staffspan.operators.spans import clip
+from staffspan.operators.history import PERSON, RECORD
+from staffspan.operators.spans import clip, each_month
 from staffspan.plans.tables import daily_rows, daily_spans
 from staffspan.session import run_together
 from staffspan.settings import CALENDAR, Period, month_end
-from staffspan.sources.files import is_committed, write_committed
-from staffspan.sources.warehouse import IncompleteTable
+from staffspan.sources.versions import (
+    IncompleteTable,
+    Version,
+    current_version,
+    read_versions,
+    write_version,
+)
 from staffspan.sources.workspace import staged
 
 _MONTHS_AT_ONCE = 8
 
 
 class MonthlyDailyTable:
-    """One partition folder per ``month_start``; Spark's commit marker records it as complete.
+    """One partition folder per ``month_start``, each written and marked complete on its own.
 
-    Each month is a job of its own, which needs neither a shuffle nor a sort of the day rows.
+    Spans are cut at month borders and stored by month first. So a month's job reads its own spans
+    only, and neither shuffles nor sorts its day rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, calendar: Period = CALENDAR):
@@ -33,7 +39,7 @@ class MonthlyDailyTable:
         self.calendar = calendar
 
     def missing_months(self) -> list[date]:
-        return [m for m in self.calendar.months() if not is_committed(self.spark, self._path(m))]
+        return [month for month, version in self._versions().items() if version is None]
 
     def resume(self, transactions: DataFrame) -> list[date]:
         """Write the months that are not complete yet, and return them."""
@@ -45,21 +51,17 @@ class MonthlyDailyTable:
         """Write or replace ``months``, each named by its first day, and touch no others."""
         if unknown := set(months) - set(self.calendar.months()):
             raise ValueError(f"not first days of the calendar's months: {sorted(unknown)}")
-        if not months:
-            return
-        needed = Period(
-            max(min(months), self.calendar.start), min(month_end(max(months)), self.calendar.end)
-        )
-        spans = staged(daily_spans(transactions, needed).hint("rebalance"))
-        jobs = [partial(self._write_month, spans, month) for month in sorted(set(months))]
-        run_together(self.spark, jobs, _MONTHS_AT_ONCE)
+        if months:
+            days = daily_rows(self._spans_by_month(transactions, months))
+            jobs = [partial(self._write_month, days, month) for month in sorted(set(months))]
+            run_together(self.spark, jobs, _MONTHS_AT_ONCE)
 
     def read(self) -> DataFrame:
-        if missing := self.missing_months():
+        """All months' rows. Raises ``IncompleteTable`` while any month is missing."""
+        versions = self._versions()
+        if missing := [month for month, version in versions.items() if version is None]:
             raise IncompleteTable(f"{len(missing)} months are missing, the first is {missing[0]}")
-        first = self.calendar.start.replace(day=1)
-        rows = self.spark.read.parquet(self.folder)
-        return rows.where(F.col("month_start").between(day(first), day(self.calendar.end)))
+        return read_versions(self.spark, self.folder, list(versions.values()))
 
     def monthly_counts(self) -> DataFrame:
         """Rows, persons and sunset-term rows of each written month, to reconcile a load by."""
@@ -74,9 +76,26 @@ class MonthlyDailyTable:
             )
         )
 
-    def _write_month(self, spans: DataFrame, month: date) -> None:
-        rows = daily_rows(clip(spans, day(month), day(month_end(month))))
-        write_committed(rows, self._path(month))
+    def _spans_by_month(self, transactions: DataFrame, months: Sequence[date]) -> DataFrame:
+        needed = Period(
+            max(min(months), self.calendar.start), min(month_end(max(months)), self.calendar.end)
+        )
+        # Sharing the spans out first keeps the thirtyfold growth below off a few large tasks.
+        spans = daily_spans(transactions, needed).repartition(*RECORD)
+        pieces = (
+            clip(each_month(spans), "month_start", F.last_day("month_start"))
+            .where(F.col("month_start").isin(*map(day, months)))
+            .hint("rebalance", "month_start")
+            .sortWithinPartitions("month_start", *RECORD, "first_day")
+        )
+        return staged(pieces, partition_by=["month_start"])
+
+    def _write_month(self, days: DataFrame, month: date) -> None:
+        rows = days.where(F.col("month_start") == day(month)).drop("month_start")
+        write_version(rows, self._path(month))
+
+    def _versions(self) -> dict[date, Version | None]:
+        return {m: current_version(self.spark, self._path(m)) for m in self.calendar.months()}
 
     def _path(self, month: date) -> str:
         return f"{self.folder}/month_start={month.isoformat()}"

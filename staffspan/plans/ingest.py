@@ -25,7 +25,7 @@ def ingest_transactions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     outcomes = [(F.isnotnull("eff_date"), "loaded"), (F.col("raw_date") != "", "bad_date")]
     typed = {
         "raw_date": F.col("eff_date"),
-        "eff_date": parse_date(F.col("eff_date")),
+        "eff_date": parse_date("eff_date"),
         "position_text": held_number(),
     }
     rows = schemas.conform(raw, schemas.EXTRACT).withColumns(typed)

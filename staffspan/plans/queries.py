@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffspan.functions.categories import DAILY_CATEGORIES
 from staffspan.operators.history import RECORD
 from staffspan.operators.terms import TERM_DATES
-from staffspan.plans import exports, ingest, office_files, refresh
+from staffspan.plans import exports, ingest, office_files, refresh, tables
 from staffspan.plans.backfill import MonthlyDailyTable
 from staffspan.plans.merge import StoredExtract
 from staffspan.plans.restate import IncrementalDailyTable
@@ -25,7 +25,7 @@ from staffspan.sources.inputs import (
     read_position_sheet,
     read_tracker_sheet,
 )
-from staffspan.sources.warehouse import Warehouse
+from staffspan.sources.warehouse import FolderWarehouse, Warehouse
 from staffspan.sources.workspace import new_folder
 
 # The written tables also carry the extract's other columns.
@@ -38,9 +38,7 @@ _TRANSACTION_COLUMNS = (
     "empl_class",
     "pay_status",
 )
-_DAILY_COLUMNS = (
-    *RECORD,
-    "calendar_date",
+_LABELLED_COLUMNS = (
     "txn_id",
     *_TRANSACTION_COLUMNS,
     "position_no",
@@ -53,8 +51,6 @@ _DAILY_COLUMNS = (
     "substantive_old_indicator",
     "secondment_indicator",
     *DAILY_CATEGORIES,
-    "latest_pull",
-    "current_program_active",
 )
 _LATEST_COLUMNS = (
     "pn_id",
@@ -75,7 +71,16 @@ _LATEST_COLUMNS = (
 def daily_indicators_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per record and day, with indicators and five employment categories."""
     written = refresh.publish_daily(_warehouse(spark), load_transactions(spark, data_dir))
-    return written.select(*_DAILY_COLUMNS)
+    return written.select(
+        *RECORD, "calendar_date", *_LABELLED_COLUMNS, "latest_pull", "current_program_active"
+    )
+
+
+def daily_spans_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the daily table as date ranges, in a two-hundredth of the rows."""
+    spans = tables.daily_spans(load_transactions(spark, data_dir))
+    written = _warehouse(spark).publish("daily_spans_table", spans)
+    return written.select(*RECORD, "first_day", "last_day", *_LABELLED_COLUMNS)
 
 
 def latest_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +107,10 @@ def tracked_positions_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all four reporting tables, and count what was written."""
     return refresh.full_refresh(
-        spark,
+        _warehouse(spark),
         f"{data_dir}/hr_transactions.parquet",
         _tracker_csv(spark, data_dir),
         _positions_csv(spark, data_dir),
-        new_folder(spark, "tables"),
     )
 
 
@@ -172,7 +176,7 @@ def record_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_folder(spark, "tables"))
+    return FolderWarehouse(spark, new_folder(spark, "tables"))
 
 
 def _tracker_csv(spark: SparkSession, data_dir: str) -> str:

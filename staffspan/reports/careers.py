@@ -24,17 +24,16 @@ from staffspan.operators.history import (
     PERSON,
     RECORD,
     along_record,
-    dated,
     differs_from_previous,
     report_day,
-    rule_columns,
     spells,
     standing_rows,
+    unchanged_spans,
     validity_spans,
 )
 from staffspan.operators.skew import salted_join
 from staffspan.operators.spans import day_count, least_covering, merge_adjacent, sweep
-from staffspan.settings import CALENDAR, Period
+from staffspan.settings import ALL_TIME, CALENDAR, Period
 from staffspan.sources.workspace import checkpoint
 
 _TIMELINE_FIELDS = ("position_no", "empl_class", "pay_status")
@@ -73,9 +72,7 @@ def record_timelines(transactions: DataFrame) -> DataFrame:
 def leave_spells(transactions: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each paid or unpaid leave begun by ``as_of``, with its length and the status after it."""
     as_of = report_day(transactions, as_of)
-    runs = validity_spans(
-        dated(transactions, as_of), Period.until(as_of), changes_of=["pay_status"]
-    )
+    runs = unchanged_spans(transactions, Period.until(as_of), "pay_status")
     return (
         runs.withColumn("next_status", F.lead("pay_status").over(along_record()))
         .where(is_on_leave())
@@ -150,6 +147,19 @@ def upcoming_changes(transactions: DataFrame, as_of: date | None = None) -> Data
     )
 
 
+def open_ended_terms(transactions: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Records serving on a term that no later row ends, converts or moves out of the program.
+
+    A term has an end by definition, so these lack a row, and inflate every future headcount.
+    """
+    as_of = report_day(transactions, as_of)
+    return (
+        spells(transactions, Period(as_of, date.max), is_serving() & is_term())
+        .where((F.col("first_day") == day(as_of)) & F.isnull("next_eff_date"))
+        .select(*RECORD, "txn_id", "eff_date", "position_no", "empl_class")
+    )
+
+
 def double_substantive_spells(transactions: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
     """Periods in which a person is on strength in several substantive jobs at once."""
     own_jobs = spells(transactions, calendar, is_on_strength() & is_substantive())
@@ -163,12 +173,21 @@ def acting_home_positions(transactions: DataFrame) -> DataFrame:
     Of several, the home is the lowest record. ``movement`` says whether the program borrows or
     lends the person.
     """
-    on_strength = validity_spans(rule_columns(transactions, "position_no")).where(is_on_strength())
-    spans = checkpoint(on_strength.withColumn("inside", is_inside()))
-    placed = spans.where(has_code("appt_type", codes.ACTING, codes.ASSIGNMENT, codes.SECONDMENT_IN))
-    own_jobs = merge_adjacent(spans.where(is_substantive()), RECORD, ["position_no", "inside"])
-    candidates = own_jobs.withColumn("home", F.struct("empl_record", "position_no", "inside"))
-    homes = least_covering(candidates, placed, PERSON, on="eff_date", value="home")
+    is_temporary = has_code("appt_type", codes.ACTING, codes.ASSIGNMENT, codes.SECONDMENT_IN)
+    job = F.struct("empl_record", "position_no", is_inside().alias("inside"))
+    roles = {
+        "placement": F.when(is_on_strength() & is_temporary, F.col("txn_id")),
+        "home": F.when(is_on_strength() & is_substantive(), job),
+    }
+    spans = checkpoint(
+        unchanged_spans(transactions.withColumns(roles), ALL_TIME, *roles)
+        .dropna(how="all", subset=list(roles))
+        .select(*RECORD, *roles, "position_no", "first_day", "last_day", is_inside().alias("inside"))
+    )
+    placed = spans.dropna(subset="placement").selectExpr(
+        "placement AS txn_id", *RECORD, "first_day AS eff_date", "position_no", "inside"
+    )
+    homes = least_covering(spans.dropna(subset="home"), placed, PERSON, on="eff_date", value="home")
     here, there = F.col("inside"), F.col("home.inside")
     movements = [
         (F.isnull("home"), "no_home"),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from staffspan.functions.categories import first_match
 from staffspan.functions.status import appointment_codes, is_active, is_inside, is_on_strength
 from staffspan.operators.history import PERSON, RECORD, report_day, rule_columns, validity_spans
-from staffspan.operators.indicators import labelled_spans, with_indicators, with_sunset
-from staffspan.operators.spans import day_count, each_day, merge_adjacent, sweep
+from staffspan.operators.indicators import category_spans, label_spans, with_indicators, with_sunset
+from staffspan.operators.skew import heavy_keys
+from staffspan.operators.spans import balance_by_days, day_count, each_day, merge_adjacent, sweep
 from staffspan.settings import CALENDAR, Period
-from staffspan.sources.workspace import checkpoint
 
 _CURRENT_STATUS = "category_current_status"
 
@@ -21,15 +21,16 @@ def transaction_flags(transactions: DataFrame) -> DataFrame:
     columns = ["txn_id", *PERSON, "eff_date"]
     rows = transactions.select(*columns, "in_program", "appt_type").distinct()
     appointment = appointment_codes()
-    flagged = with_sunset(rows, transactions, census=transactions).withColumns(appointment)
-    return flagged.select(*columns, "sunset_date", "sunset", *appointment)
+    flagged = with_sunset(rows, transactions, heavy_keys(transactions, PERSON))
+    return flagged.withColumns(appointment).select(*columns, "sunset_date", "sunset", *appointment)
 
 
 def person_day_indicators(transactions: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
     """One row per record and day, with the indicators of all the person's jobs that day."""
     columns = [*RECORD, "txn_id", "in_program", "appt_type", "first_day", "last_day"]
-    spans = checkpoint(validity_spans(transactions, calendar).select(*columns))
-    return each_day(with_indicators(spans)).select(
+    spans = validity_spans(transactions, calendar).select(*columns)
+    indicated = with_indicators(spans, heavy_keys(transactions, PERSON))
+    return each_day(balance_by_days(indicated.drop("in_program", "appt_type"), RECORD)).select(
         *RECORD,
         "calendar_date",
         "txn_id",
@@ -43,15 +44,12 @@ def daily_category_counts(
     transactions: DataFrame, rule: str = _CURRENT_STATUS, calendar: Period = CALENDAR
 ) -> DataFrame:
     """Per day and category of ``rule``: all records, and the persons active in the program."""
-    per_person = sweep(
-        _categorised(transactions, calendar, rule),
-        [*PERSON, "category"],
-        records=F.lit(1),
-        active=is_inside() & is_active(),
-    )
-    totals = sweep(
-        per_person, ["category"], records=F.col("records"), active_persons=F.col("active") > 0
-    )
+    # Only active rows need telling apart by person; the others add up before the shuffle.
+    active_person = F.when(is_inside() & is_active(), F.col("person_id"))
+    spans = category_spans(transactions, calendar, rule).withColumn("active_person", active_person)
+    per_person = sweep(spans, ["active_person", "category"], records=F.lit(1))
+    is_counted = F.expr("active_person IS NOT NULL AND records > 0")
+    totals = sweep(per_person, ["category"], records=F.col("records"), active_persons=is_counted)
     days = each_day(totals.where("records > 0"))
     return days.select("calendar_date", "category", "records", "active_persons")
 
@@ -60,16 +58,19 @@ def current_active_roster(transactions: DataFrame, as_of: date | None = None) ->
     """The records that are active in the program, with their current status."""
     as_of = report_day(transactions, as_of)
     details = ["position_no", "work_region"]
-    in_force = _categorised(transactions, Period(as_of, as_of), _CURRENT_STATUS, *details)
-    return in_force.where(is_inside() & is_active()).select(
-        *RECORD, "txn_id", "eff_date", "next_eff_date", *details, "category"
+    in_force = validity_spans(rule_columns(transactions, *details), Period(as_of, as_of))
+    return (
+        label_spans(in_force, transactions, [_CURRENT_STATUS])
+        .where(is_inside() & is_active())
+        .withColumnRenamed(_CURRENT_STATUS, "category")
+        .select(*RECORD, "txn_id", "eff_date", "next_eff_date", *details, "category")
     )
 
 
 def category_spells(transactions: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
     """Each record's maximal runs of days with one current status and one pay status."""
     state = ["category", "pay_status"]
-    runs = merge_adjacent(_categorised(transactions, calendar, _CURRENT_STATUS), RECORD, state)
+    runs = merge_adjacent(category_spans(transactions, calendar, _CURRENT_STATUS), RECORD, state)
     return runs.select(*RECORD, "first_day", "last_day", *state, day_count().alias("day_count"))
 
 
@@ -78,7 +79,7 @@ def category_transitions(transactions: DataFrame, calendar: Period = CALENDAR) -
     absences = [(~is_on_strength(), "Off strength"), (~is_inside(), "Outside")]
     first_year, last_year = F.year(F.date_sub("first_day", 1)) + 1, F.year("last_day")
     states = (
-        _categorised(transactions, calendar, _CURRENT_STATUS)
+        category_spans(transactions, calendar, _CURRENT_STATUS)
         .where(first_year <= last_year)
         .select(
             *RECORD,
@@ -98,8 +99,3 @@ def category_transitions(transactions: DataFrame, calendar: Period = CALENDAR) -
         .agg(F.count("*").alias("records"))
         .withColumn("share", F.col("records") / F.sum("records").over(origin))
     )
-
-
-def _categorised(transactions: DataFrame, period: Period, rule: str, *extra: str) -> DataFrame:
-    spans = labelled_spans(rule_columns(transactions, *extra), period, [rule])
-    return spans.withColumnRenamed(rule, "category")

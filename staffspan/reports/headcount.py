@@ -9,7 +9,15 @@ from staffspan import codes
 from staffspan.functions.categories import tenure
 from staffspan.functions.dates import day, fiscal_year, fiscal_year_start
 from staffspan.functions.status import has_code, is_inside, is_serving
-from staffspan.operators.history import PERSON, PRECEDENCE, RECORD, dated, report_day, spells
+from staffspan.operators.history import (
+    PERSON,
+    PRECEDENCE,
+    RECORD,
+    dated,
+    gather_records,
+    report_day,
+    spells,
+)
 from staffspan.operators.spans import (
     calendar_days,
     clip,
@@ -141,7 +149,7 @@ def _serving_as_seen(transactions: DataFrame, period: Period) -> DataFrame:
     window = Window.partitionBy(*RECORD, "in_hindsight").orderBy("first_day")
     last_day = F.least(F.date_sub(F.lead("first_day").over(window), 1), day(period.end))
     return (
-        dated(transactions, period.end)
+        dated(gather_records(transactions), period.end)
         .withColumn("in_hindsight", F.explode(F.lit([False, True])))
         .groupBy(*RECORD, "in_hindsight", shows_from.alias("first_day"))
         .agg(F.max(F.struct(*PRECEDENCE, is_serving().alias("serves"))).alias("row"))

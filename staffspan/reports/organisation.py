@@ -19,7 +19,7 @@ from staffspan.operators.history import (
     standing_rows,
 )
 from staffspan.operators.positions import NUMBER, holders_on
-from staffspan.operators.skew import salted_join
+from staffspan.operators.skew import heavy_keys, salted_join
 from staffspan.sources.workspace import checkpoint
 
 
@@ -46,7 +46,7 @@ def manager_staffing_rollup(
         NUMBER,
         "left",
         spread_by=["node"],
-        census=position_list.withColumn("position_text", listed_number()),
+        heavy=heavy_keys(position_list.withColumn("position_text", listed_number()), NUMBER),
     )
     own = {
         "team_positions": F.lit(1),
@@ -94,8 +94,9 @@ def mobility_clusters(transactions: DataFrame) -> DataFrame:
         .join(members, "position_no", "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "position_no"))
     )
+    heavy = heavy_keys(members, ["cluster_id"])
     sized = salted_join(
-        positions, sizes, ["cluster_id"], "left", spread_by=["position_no"], census=members
+        positions, sizes, ["cluster_id"], "left", spread_by=["position_no"], heavy=heavy
     )
     return sized.select("position_no", "cluster_id", "cluster_size").fillna(1, ["cluster_size"])
 
@@ -110,7 +111,7 @@ def _supervisors(position_list: DataFrame) -> DataFrame:
         ["reports_to"],
         "left",
         spread_by=["position_code"],
-        census=claims,
+        heavy=heavy_keys(claims, ["reports_to"]),
     )
     parent = F.min(F.nullif("parent", "position_code"))
     return checked.groupBy(F.col("position_code").alias("node")).agg(parent.alias("parent"))

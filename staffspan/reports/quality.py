@@ -1,12 +1,25 @@
 """How far an extract can be trusted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffspan import codes
+from staffspan.functions.categories import first_match
+from staffspan.functions.dates import day
 from staffspan.functions.status import has_code, is_inside
-from staffspan.operators.history import PERSON, PRECEDENCE, RECORD, dated, standing_rows
-from staffspan.operators.skew import salted_join
+from staffspan.functions.text import folded
+from staffspan.operators.history import (
+    PERSON,
+    PRECEDENCE,
+    RECORD,
+    dated,
+    gather_records,
+    last_per_key,
+)
+from staffspan.operators.skew import heavy_keys, salted_join
+from staffspan.sources.schemas import quoted
 
 # An entry is late when it is keyed in more than this many days after it takes effect.
 LATE_AFTER_DAYS = 30
@@ -17,71 +30,106 @@ _COMPARED_FIELDS = ("appt_type", "empl_class", "in_program", "pay_status", "posi
 def extract_audit(transactions: DataFrame) -> DataFrame:
     """One row of counts to look at before publishing. It has ``passed`` with a single pull date.
 
-    One chain of aggregations narrows from transactions to sequence numbers, days, records and
-    persons, so each step shuffles less than the one before.
+    The counts are carried up one chain of aggregations, from transactions to sequence numbers,
+    records and persons, so that the extract is shuffled once rather than once for each count.
     """
-    pulls = transactions.select("data_update_date").distinct()
-    pull = pulls.agg(
-        F.struct(F.max("data_update_date").alias("latest"), F.count("*").alias("dates"))
-    ).scalar()
+    pulls = transactions.agg(F.max("data_update_date"), F.count_distinct("data_update_date"))
+    extract_date, pull_dates = pulls.first()
     effective, rows = F.col("eff_date"), F.count("*")
-    counters = ["raw_rows"]
+    pulled_on = day(extract_date) if extract_date else F.lit(None).cast("date")
+    candidate = F.when(effective <= pulled_on, F.struct(*PRECEDENCE, is_inside().alias("inside")))
+    by_sequence = (
+        gather_records(transactions)
+        .groupBy(*RECORD, *PRECEDENCE, "in_program")
+        .agg(rows.alias("copies"))
+        .groupBy(*RECORD, "eff_date", "eff_seq")
+        .agg(
+            F.sum("copies").alias("raw_rows"),
+            (F.sum("copies") - rows).alias("repeated_rows"),
+            F.count_if(effective.isNull()).alias("undated_rows"),
+            F.count_if(effective > pulled_on).alias("future_rows"),
+            F.count(effective).alias("dated_rows"),
+            F.count_if(~has_code("in_program", codes.INSIDE, codes.OUTSIDE)).alias("odd_flag_rows"),
+            F.max(candidate).alias("in_force"),
+        )
+    )
+    row_counts = ["raw_rows", "repeated_rows", "undated_rows", "future_rows"]
+    by_record = by_sequence.groupBy(*RECORD).agg(
+        *_sums(*row_counts, "odd_flag_rows"),
+        (F.sum("dated_rows") - F.count_distinct(effective)).alias("superseded_rows"),
+        F.count_if(F.col("dated_rows") > 1).alias("clashes"),
+        F.lit(1).alias("records"),
+        F.max("in_force")["inside"].cast("int").alias("latest_program_rows"),
+    )
+    by_person = by_record.groupBy(*PERSON).agg(*_sums(*by_record.drop(*RECORD).columns))
+    return by_person.agg(
+        *_sums(*row_counts, "superseded_rows", "clashes"),
+        rows.alias("persons"),
+        *_sums("records", "odd_flag_rows", "latest_program_rows"),
+        pulled_on.alias("extract_date"),
+        F.lit(pull_dates).cast("long").alias("pull_dates"),
+        F.lit(pull_dates == 1).alias("passed"),
+    )
 
-    def narrow(table: DataFrame, key: list[str], *kept: Column, **added: Column) -> DataFrame:
-        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counters]
-        counters.extend(added)
-        return table.groupBy(*key).agg(*sums, *kept, *(v.alias(n) for n, v in added.items()))
 
-    by_transaction = (
-        transactions.groupBy(*RECORD, *PRECEDENCE, "in_program")
-        .agg(rows.alias("raw_rows"))
-        .withColumn("is_future", effective > pull["latest"])
-    )
-    candidate = F.when(~F.col("is_future"), F.struct(*PRECEDENCE, is_inside().alias("inside")))
-    by_sequence = narrow(
-        by_transaction,
-        [*RECORD, "eff_date", "eff_seq"],
-        F.max(candidate).alias("in_force"),
-        repeated_rows=F.sum("raw_rows") - rows,
-        undated_rows=F.count_if(effective.isNull()),
-        dated_rows=F.count(effective),
-        future_rows=F.count_if("is_future"),
-        clashes=(F.count(effective) > 1).cast("long"),
-        odd_flag_rows=F.count_if(~has_code("in_program", codes.INSIDE, codes.OUTSIDE)),
+def misspelt_codes(transactions: DataFrame) -> DataFrame:
+    """Values that differ from a code only in case or outer white space, and how many have them.
+
+    Codes compare exactly, so each of these transactions is silently passed over by some rule.
+    """
+
+    def finding(column: str, known: Sequence[str]) -> Column:
+        place = F.array_position(F.lit([code.lower() for code in known]), folded(column))
+        stands_for = F.get(F.lit(list(known)), place.cast("int") - 1)
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.col(column).alias("written_as"),
+            F.when(~has_code(column, *known), stands_for).alias("stands_for"),
+        )
+
+    findings = F.array(*(finding(column, known) for column, known in codes.RULE_CODES.items()))
+    return (
+        transactions.select("txn_id", F.inline(findings))
+        .where(F.isnotnull("stands_for"))
+        .groupBy("column_name", "written_as", "stands_for")
+        .agg(F.count_distinct("txn_id").alias("transactions"))
     )
-    by_record = narrow(
-        by_sequence,
-        list(RECORD),
-        superseded_rows=F.sum("dated_rows") - F.count_distinct(effective),
-        latest_program_rows=F.max("in_force")["inside"].cast("long"),
+
+
+def net_changes(extract: DataFrame, changes: DataFrame) -> DataFrame:
+    """What merging ``changes`` would do to each transaction: a preview that stores nothing.
+
+    Changes that cancel out, repeat what the extract says or delete an unknown row give no row.
+    """
+    fields = [name for name in extract.columns if name not in ("txn_id", "data_update_date")]
+    values = F.struct(*map(quoted, fields))
+    deciding = last_per_key(changes, ["txn_id"], ["change_id"]).select(
+        "txn_id", F.when(F.col("change_kind") != codes.DELETE, values).alias("new")
     )
-    overall = narrow(narrow(by_record, list(PERSON), records=rows), [], persons=rows)
-    return overall.select(
-        "raw_rows",
-        "repeated_rows",
-        "undated_rows",
-        "future_rows",
-        "superseded_rows",
-        "clashes",
-        "persons",
-        "records",
-        "odd_flag_rows",
-        "latest_program_rows",
-        pull["latest"].alias("extract_date"),
-        pull["dates"].alias("pull_dates"),
-        (pull["dates"] == 1).alias("passed"),
+    stored = extract.distinct().select("txn_id", values.alias("old"))
+    effects = [(F.isnull("old"), "added"), (F.isnull("new"), "removed")]
+    is_altered = F.isnotnull("old") & F.isnotnull("new")
+    return (
+        deciding.join(stored, "txn_id", "left")
+        .where("NOT old <=> new")
+        .select(
+            "txn_id",
+            F.coalesce("new.person_id", "old.person_id").alias("person_id"),
+            first_match(effects, "altered").alias("effect"),
+            F.when(is_altered, _changed_fields("old.", "new.", fields)).alias("changed_fields"),
+        )
     )
 
 
 def superseded_transactions(transactions: DataFrame) -> DataFrame:
     """Transactions that lose to a later one on their day, and the fields that it changed."""
     key = [*RECORD, "eff_date"]
-    details = ["txn_id", "eff_seq", *_COMPARED_FIELDS]
-    winners = standing_rows(transactions).select(*key, F.struct(*details).alias("winner"))
-    paired = salted_join(dated(transactions), winners, key, spread_by=["txn_id"])
-    changed = [
-        F.when(~F.col(name).eqNullSafe(F.col(f"winner.{name}")), name) for name in _COMPARED_FIELDS
-    ]
+    rows, winner = dated(transactions), F.max(F.struct(*PRECEDENCE, *_COMPARED_FIELDS))
+    if heavy := heavy_keys(transactions, RECORD):
+        winners = rows.groupBy(*key).agg(winner.alias("winner"))
+        paired = salted_join(rows, winners, key, spread_by=["txn_id"], heavy=heavy)
+    else:
+        paired = rows.withColumn("winner", winner.over(Window.partitionBy(*key)))
     return (
         paired.where("txn_id != winner.txn_id")
         .select(
@@ -89,7 +137,7 @@ def superseded_transactions(transactions: DataFrame) -> DataFrame:
             *key,
             F.col("winner.txn_id").alias("winner_txn_id"),
             (F.col("eff_seq") == F.col("winner.eff_seq")).alias("clash"),
-            F.concat_ws(",", *changed).alias("changed_fields"),
+            _changed_fields("", "winner.", _COMPARED_FIELDS).alias("changed_fields"),
         )
         .distinct()
     )
@@ -102,7 +150,8 @@ def late_entry_report(transactions: DataFrame, late_after: int = LATE_AFTER_DAYS
     """
     group = ["entry_year", "reason_descr"]
     histogram = (
-        transactions.select(
+        dated(transactions)
+        .select(
             "txn_id",
             "reason_descr",
             F.year("entered_on").alias("entry_year"),
@@ -131,3 +180,15 @@ def late_entry_report(transactions: DataFrame, late_after: int = LATE_AFTER_DAYS
         percentile(90).alias("p90_lag"),
         F.max("lag").alias("max_lag"),
     )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+
+
+def _changed_fields(one: str, other: str, fields: Sequence[str]) -> Column:
+    """The names of the ``fields`` that differ under two prefixes; two nulls are equal."""
+    differing = [
+        F.when(~F.equal_null(one + quoted(name), other + quoted(name)), name) for name in fields
+    ]
+    return F.concat_ws(",", *differing)

@@ -16,12 +16,13 @@ from staffspan.reports import (
     workforce,
 )
 from staffspan.sources.inputs import (
+    load_changes,
     load_extract,
     load_position_list,
     load_tracker,
     load_transactions,
 )
-from staffspan.sources.warehouse import Warehouse
+from staffspan.sources.warehouse import FolderWarehouse
 from staffspan.sources.workspace import new_folder
 
 
@@ -40,6 +41,16 @@ def late_entry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_entry_report(load_transactions(spark, data_dir))
 
 
+def misspelt_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code values that the rules pass over because of their case or padding."""
+    return quality.misspelt_codes(load_extract(spark, data_dir))
+
+
+def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the change log would add, remove and alter, before it is merged."""
+    return quality.net_changes(load_extract(spark, data_dir), load_changes(spark, data_dir))
+
+
 def validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table: each record's last transaction of a day, until the next."""
     return careers.validity_intervals(load_transactions(spark, data_dir))
@@ -60,6 +71,11 @@ def upcoming_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.upcoming_changes(load_transactions(spark, data_dir))
 
 
+def open_ended_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving term records whose end was never keyed in."""
+    return careers.open_ended_terms(load_transactions(spark, data_dir))
+
+
 def double_substantive_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which a person holds several substantive jobs."""
     return careers.double_substantive_spells(load_transactions(spark, data_dir))
@@ -248,6 +264,13 @@ def time_to_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return staffing.time_to_staff(load_tracker(spark, data_dir), load_transactions(spark, data_dir))
 
 
+def vacancy_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each created position is scheduled to fall vacant or be filled."""
+    return staffing.vacancy_outlook(
+        load_tracker(spark, data_dir), load_transactions(spark, data_dir)
+    )
+
+
 def top_turnover_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's ten positions that had to be filled most often."""
     return staffing.top_turnover_positions(
@@ -296,7 +319,7 @@ def mobility_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct staff per region and period, estimated from stored monthly sketches."""
     sketches = estimates.monthly_staff_sketches(load_transactions(spark, data_dir))
-    warehouse = Warehouse(spark, new_folder(spark, "sketches"))
+    warehouse = FolderWarehouse(spark, new_folder(spark, "sketches"))
     return estimates.distinct_staff(warehouse.publish("monthly_staff_sketches", sketches))
 
 

@@ -10,7 +10,7 @@ from staffspan.functions.positions import held_number, intended_number, listed_n
 from staffspan.functions.status import is_serving
 from staffspan.operators.history import RECORD, report_day, rows_in_force
 from staffspan.operators.positions import NUMBER
-from staffspan.operators.skew import salted_join
+from staffspan.operators.skew import heavy_keys, salted_join
 from staffspan.sources.schemas import quoted
 
 
@@ -31,8 +31,9 @@ def untracked_program_staff(
     numbered = transactions.withColumn("position_text", held_number())
     staff = rows_in_force(numbered, report_day(transactions, as_of)).where(is_serving())
     causes = [(F.isnull("position_no"), "no_position"), (F.isnotnull("near_pn_id"), "mistyped")]
+    heavy = heavy_keys(numbered, NUMBER)
     return (
-        salted_join(staff, numbers, NUMBER, "left", spread_by=["txn_id"], census=numbered)
+        salted_join(staff, numbers, NUMBER, "left", spread_by=["txn_id"], heavy=heavy)
         .where(~F.col("is_tracked").eqNullSafe(True))
         .select(*RECORD, "txn_id", "position_no", "near_pn_id")
         .withColumn("cause", first_match(causes, "not_tracked"))

@@ -12,14 +12,7 @@ from staffspan import codes
 from staffspan.functions.categories import first_match, tenure
 from staffspan.functions.dates import day
 from staffspan.functions.status import is_inside, is_on_strength, is_serving
-from staffspan.operators.history import (
-    PERSON,
-    along_record,
-    dated,
-    report_day,
-    spells,
-    validity_spans,
-)
+from staffspan.operators.history import PERSON, along_record, report_day, spells, unchanged_spans
 from staffspan.operators.spans import covered_runs
 from staffspan.settings import CALENDAR, Period, latest_month_end, month_end
 
@@ -59,7 +52,7 @@ def program_stay_survival(
 ) -> DataFrame:
     """Kaplan-Meier curves of records' stays by tenure at entry; running stays are censored."""
     as_of = report_day(transactions, as_of)
-    stays = spells(dated(transactions, as_of), Period.until(as_of), is_serving())
+    stays = spells(transactions, Period.until(as_of), is_serving())
     length = F.datediff(F.coalesce("next_eff_date", day(as_of)), "first_day")
     per_tenure = Window.partitionBy("tenure")
     survives = 1 - F.col("exits") / F.col("at_risk")
@@ -113,8 +106,8 @@ def tenure_mix_projection(
 def _observed_moves(transactions: DataFrame, period: Period) -> DataFrame:
     """One row: ``moves`` between month ends by state and next state, and the ``present`` mix."""
     state = first_match([(~is_on_strength(), _OFF), (~is_inside(), _OUTSIDE)], tenure())
-    rows = dated(transactions, period.end).withColumn("state", state)
-    runs = validity_spans(rows, period, noticed_on=F.last_day("eff_date"), changes_of=["state"])
+    rows = transactions.withColumn("state", state)
+    runs = unchanged_spans(rows, period, "state", noticed_on=F.last_day("eff_date"))
     month_ends = F.months_between(
         F.trunc(F.date_add("last_day", 1), "month"), F.trunc("first_day", "month")
     )

@@ -10,7 +10,7 @@ from staffspan.functions.dates import day, parse_date
 from staffspan.functions.positions import creation_status, held_number, staffing_status
 from staffspan.functions.status import is_on_strength
 from staffspan.functions.text import empty_as_null
-from staffspan.operators.history import dated, report_day, spells
+from staffspan.operators.history import report_day, spells
 from staffspan.operators.positions import (
     NUMBER,
     blanks_as_null,
@@ -19,7 +19,7 @@ from staffspan.operators.positions import (
     look_up_for_tracker,
     staffed_runs,
 )
-from staffspan.operators.skew import salted_join
+from staffspan.operators.skew import heavy_keys, salted_join
 from staffspan.operators.spans import clip, each_day, sweep
 from staffspan.settings import CALENDAR, Period
 
@@ -68,8 +68,9 @@ def vacancy_by_city_and_class(
     group = ["classification", "city"]
     listed = describe_positions(blanks_as_null(position_list)).select(*NUMBER, *group)
     most_vacant = Window.partitionBy("classification").orderBy(F.desc("vacant"))
+    heavy = heavy_keys(listed, NUMBER)
     return (
-        salted_join(listed.distinct(), tracked, NUMBER, spread_by=group, census=listed)
+        salted_join(listed.distinct(), tracked, NUMBER, spread_by=group, heavy=heavy)
         .groupBy(*group)
         .agg(F.count("*").alias("positions"), F.count_if(F.isnull("holders")).alias("vacant"))
         .withColumn("vacancy_rate", F.col("vacant") / F.col("positions"))
@@ -150,6 +151,36 @@ def time_to_staff(
     )
 
 
+def vacancy_outlook(
+    tracker: DataFrame, transactions: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """What the future-dated rows have in store for each created position.
+
+    ``vacant_from`` is the first day on which a position that is staffed now will have no holder.
+    ``filled_on`` is the day on which that vacancy, or a present one, is scheduled to end.
+    """
+    as_of = report_day(transactions, as_of)
+    is_present = F.col("first_day") == day(as_of)
+    ends = is_present & (F.col("last_day") < day(date.max))
+    scheduled = (
+        staffed_runs(transactions, Period(as_of, date.max))
+        .groupBy(*NUMBER)
+        .agg(
+            F.bool_or(is_present).alias("is_staffed"),
+            F.min(F.when(ends, F.date_add("last_day", 1))).alias("vacant_from"),
+            F.min(F.when(~is_present, F.col("first_day"))).alias("filled_on"),
+        )
+    )
+    outlooks = [
+        (F.isnotnull("vacant_from"), "falls_vacant"),
+        (F.col("is_staffed"), "stays_staffed"),
+        (F.isnotnull("filled_on"), "being_filled"),
+    ]
+    return look_up_for_tracker(_created(tracker), scheduled).select(
+        "pn_id", first_match(outlooks, "stays_vacant").alias("outlook"), "vacant_from", "filled_on"
+    )
+
+
 def top_turnover_positions(
     tracker: DataFrame,
     transactions: DataFrame,
@@ -161,7 +192,7 @@ def top_turnover_positions(
     as_of = report_day(transactions, as_of)
     is_held = is_on_strength() & F.isnotnull("position_no")
     arrivals = (
-        spells(dated(transactions, as_of), Period.until(as_of), is_held, "position_no")
+        spells(transactions, Period.until(as_of), is_held, "position_no")
         .where(F.col("first_day") >= day(since))
         .groupBy(held_number().alias("position_text"))
         .agg(F.count("*").alias("arrivals"), F.count_distinct("person_id").alias("persons"))
@@ -193,4 +224,4 @@ def _branch() -> Column:
 
 
 def _approval() -> Column:
-    return parse_date(F.col("approved_on"))
+    return parse_date("approved_on")

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from staffspan.functions.categories import latest_category, tenure
 from staffspan.functions.dates import quarter_end
 from staffspan.functions.status import is_inside, is_on_strength, is_substantive
-from staffspan.operators.history import PERSON, RECORD, dated, report_day, rule_columns, spells
-from staffspan.operators.indicators import labelled_spans
+from staffspan.operators.history import (
+    PERSON,
+    RECORD,
+    report_day,
+    rule_columns,
+    spells,
+    validity_spans,
+)
+from staffspan.operators.indicators import label_spans
 from staffspan.operators.latest import latest_program_rows, program_notices, with_latest_category
 from staffspan.operators.spans import each_month_end
 from staffspan.settings import CALENDAR, Period
@@ -39,14 +46,12 @@ def quarter_end_categories(
 ) -> DataFrame:
     """What ``latest_categories`` would have counted on each quarter's last day."""
     as_of = report_day(transactions, as_of)
-    rows = dated(transactions, as_of).withColumns({"tenure": tenure(), "own_job": is_substantive()})
+    state = {"tenure": tenure(), "own_job": is_substantive(), "on_strength": is_on_strength()}
     inside = spells(
-        rows.withColumn("on_strength", is_on_strength()),
+        transactions.withColumns(state),
         Period(since, as_of),
         is_inside(),
-        "tenure",
-        "own_job",
-        "on_strength",
+        *state,
         noticed_on=quarter_end("eff_date"),
     )
     # From here on a person has one row per quarter and tenure at most, whatever their records.
@@ -84,9 +89,9 @@ def category_reconciliation(transactions: DataFrame, as_of: date | None = None)
     """Each latest program row as the two reporting tables label it, whose rules differ."""
     as_of = report_day(transactions, as_of)
     rule = "category_program_substantive"
-    known = dated(rule_columns(transactions), as_of)
+    in_force = validity_spans(rule_columns(transactions), Period(as_of, as_of))
     daily = staged(
-        labelled_spans(known, Period(as_of, as_of), [rule])
+        label_spans(in_force, transactions, [rule])
         .where(is_inside())
         .select(
             *RECORD,

@@ -1,16 +1,16 @@
-"""Session defaults, and running independent Spark jobs side by side."""
+"""Session defaults, size estimates, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 # The library gives the same results without these. Capturing a Python call site for every
-# column expression triples the time that building a plan takes.
+# column expression makes building a plan markedly slower.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,9 +24,13 @@ def build_session(name: str = "staffspan", conf: Mapping[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
-def run_together(
-    spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 4
-) -> list[T]:
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within the broadcast threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Submit independent jobs concurrently, so that one's last tasks don't idle the cluster.
 
     After a failure, jobs that have not started are cancelled and the error is raised.

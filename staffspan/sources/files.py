@@ -4,38 +4,22 @@ import json
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-_COMMIT_MARKER = "_SUCCESS"
 
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of ``folder``; none if it doesn't exist."""
+def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """In ascending order, every ``n`` for which ``folder`` has an entry ``column=n``."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in system.listStatus(location)]
-
-
-def write_committed(rows: DataFrame, folder: str, **options: str) -> None:
-    """Write Parquet that ``is_committed`` recognises only once every file is in place."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.options(**options).mode("overwrite").parquet(folder)
-
-
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    system, marker = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
-    return system.exists(marker)
+    names = (entry.getPath().getName().partition("=") for entry in system.listStatus(location))
+    return sorted(int(number) for name, _, number in names if name == column)
 
 
 def write_note(spark: SparkSession, path: str, note: Mapping[str, Any]) -> None:
+    """Write ``note`` to a new file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    stream = system.create(location, False)
     try:
         stream.write(json.dumps(note, default=str).encode())
     finally:
@@ -54,3 +38,8 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
         return {}
     finally:
         stream.close()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -21,23 +21,32 @@ SourceNames = Mapping[str, str] | None
 
 
 def with_parsed_dates(extract: DataFrame) -> DataFrame:
-    """Turn an extract into transactions.
-
-    Exploding a one-element array parses each text once. As a plain projection, Catalyst would
-    copy the parse into every later filter on the date, which doubles the cost of the scan.
-    """
-    return extract.withColumn("eff_date", F.explode(F.array(parse_date(F.col("eff_date")))))
+    """Turn an extract into transactions."""
+    return extract.withColumn("eff_date", parse_date("eff_date"))
 
 
 def read_extract(spark: SparkSession, source: str, source_names: SourceNames = None) -> DataFrame:
-    """The extract from a Parquet path or, if ``source`` has no slash, from that catalog table."""
+    """The extract from a Parquet path or, if ``source`` has no slash, from that catalog table.
+
+    A source without transaction numbers gets a hash of each row as its ``txn_id``, so that ties
+    within a day are at least settled the same way on every run.
+    """
     raw = spark.read.parquet(source) if "/" in source else spark.table(source)
-    return conform(raw, schemas.EXTRACT, schemas.EXTRACT_EXTRAS, source_names)
+    extract = conform(raw, schemas.EXTRACT, ["txn_id", *schemas.EXTRACT_EXTRAS], source_names)
+    if "txn_id" in extract.columns:
+        return extract
+    return extract.withColumn("txn_id", F.xxhash64(F.to_json(F.struct("*"))))
+
+
+def read_changes(spark: SparkSession, path: str, source_names: SourceNames = None) -> DataFrame:
+    """The source's change log, from Parquet."""
+    return conform(spark.read.parquet(path), schemas.CHANGES, schemas.EXTRACT_EXTRAS, source_names)
 
 
 def read_tracker_sheet(
     spark: SparkSession, path: str, source_names: SourceNames = None
 ) -> DataFrame:
+    """The position tracker, from CSV."""
     raw = read_sheet(spark, path)
     return conform(raw, schemas.TRACKER, schemas.TRACKER_EXTRAS, source_names)
 
@@ -45,6 +54,7 @@ def read_tracker_sheet(
 def read_position_sheet(
     spark: SparkSession, path: str, source_names: SourceNames = None
 ) -> DataFrame:
+    """The position list, from CSV."""
     raw = read_sheet(spark, path)
     return conform(raw, schemas.POSITION_LIST, schemas.POSITION_LIST_EXTRAS, source_names)
 
@@ -58,7 +68,7 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform(spark.read.parquet(f"{data_dir}/hr_updates.parquet"), schemas.CHANGES)
+    return read_changes(spark, f"{data_dir}/hr_updates.parquet")
 
 
 def load_tracker(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,13 +122,13 @@ def conform(
     ]
     if problems:
         raise SchemaError("; ".join(problems))
-    conversions = {name: _convert(F.col(name), found[name], schema[name]) for name in differing}
+    conversions = {name: _convert(name, found[name], schema[name]) for name in differing}
     return rows.withColumns(conversions) if conversions else rows
 
 
-def _convert(value: Column, found: str, declared: str) -> Column:
+def _convert(name: str, found: str, declared: str) -> Column:
     if (found, declared) == ("string", "date"):
-        return F.coalesce(parse_date(value), value.cast("date"))
+        return F.coalesce(parse_date(name), F.col(name).cast("date"))
     if (found, declared) == ("date", "string"):
-        return F.date_format(value, "M/d/yyyy")
-    return value.cast(declared)
+        return F.date_format(name, "M/d/yyyy")
+    return F.col(name).cast(declared)

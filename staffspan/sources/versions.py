@@ -1,0 +1,63 @@
+"""Replacing a Parquet table so that readers see the old rows or the new, and never a part.
+
+Each write goes to a new numbered subfolder, and a note written last marks it complete. The table
+is its highest complete version. So a stopped write is simply ignored, and nothing is deleted.
+"""
+
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from staffspan.sources.files import partition_numbers, read_note, write_note
+
+_VERSION = "table_version"
+_NOTE = "_complete.json"
+
+
+class IncompleteTable(RuntimeError):
+    """No write of the table, or of a part of it, has finished yet."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """A complete write, with the ``facts`` that were noted with it."""
+
+    path: str
+    schema: StructType
+    facts: dict[str, Any]
+
+
+def write_version(rows: DataFrame, folder: str, **facts: Any) -> None:
+    """Make ``rows``, whatever their schema, the contents of ``folder``."""
+    spark = rows.sparkSession
+    number = max(partition_numbers(spark, folder, _VERSION), default=0) + 1
+    path = f"{folder}/{_VERSION}={number}"
+    rows.write.parquet(path)
+    write_note(spark, f"{path}/{_NOTE}", {"schema": rows.schema.jsonValue(), "facts": facts})
+
+
+def current_version(spark: SparkSession, folder: str) -> Version | None:
+    """The latest complete write to ``folder``, if there is one."""
+    for path in reversed(_version_paths(spark, folder)):
+        if note := read_note(spark, f"{path}/{_NOTE}"):
+            return Version(path, StructType.fromJson(note["schema"]), note["facts"])
+    return None
+
+
+def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the versions before the current one, which the table's owner may remove."""
+    current = current_version(spark, folder)
+    paths = _version_paths(spark, folder)
+    return paths[: paths.index(current.path)] if current else []
+
+
+def read_versions(spark: SparkSession, root: str, versions: list[Version]) -> DataFrame:
+    """The rows of ``versions``, with a column for each partition level between ``root`` and them."""
+    reader = spark.read.schema(versions[-1].schema).option("basePath", root)
+    return reader.parquet(*(version.path for version in versions)).drop(_VERSION)
+
+
+def _version_paths(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{_VERSION}={n}" for n in partition_numbers(spark, folder, _VERSION)]

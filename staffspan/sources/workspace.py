@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,12 +34,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers can prune it and Spark knows its true size.
 
     Loops need this, because a checkpoint inherits a size estimate that every join multiplies.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)

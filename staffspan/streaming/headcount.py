@@ -7,8 +7,10 @@ from staffspan.functions.status import is_active, is_serving
 from staffspan.operators.history import PRECEDENCE, RECORD, dated, history_of, spells
 from staffspan.operators.spans import each_day, sweep
 from staffspan.settings import CALENDAR, Period
-from staffspan.sources.batches import BatchLog, KeyedTable
+from staffspan.sources import schemas
+from staffspan.sources.batches import BATCH, BatchLog, KeyedTable
 from staffspan.sources.inputs import with_parsed_dates
+from staffspan.sources.workspace import staged
 from staffspan.streaming.job import StreamJob, add_to_totals
 
 
@@ -19,6 +21,8 @@ class LiveDailyHeadcount(StreamJob):
     a backdated row corrects exactly the days that it affects.
     """
 
+    feed_schema = schemas.EXTRACT
+
     def __init__(self, spark: SparkSession, folder: str, calendar: Period = CALENDAR):
         super().__init__(spark, folder)
         self.calendar = calendar
@@ -28,20 +32,17 @@ class LiveDailyHeadcount(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         states = [is_serving().alias("serves"), is_active().alias("active"), "work_region"]
         transactions = dated(with_parsed_dates(rows), self.calendar.end)
-        self.arrived.append(transactions.select(*RECORD, *PRECEDENCE, *states).distinct(), batch)
+        self.arrived.append(transactions.select(*RECORD, *PRECEDENCE, *states), batch)
 
         touched = self.arrived.read_batch(batch).select(*RECORD).distinct()
-        signed = self._serving(touched, batch).withColumn("sign", F.lit(1))
-        if self.arrived.batches(batch - 1):
-            withdrawn = self._serving(touched, batch - 1).withColumn("sign", F.lit(-1))
-            signed = signed.unionByName(withdrawn)
-        sign = F.col("sign")
-        corrections = sweep(
-            signed, ["work_region"], records=sign, active_records=sign * F.col("active").cast("int")
-        )
+        logged = self.arrived.scan(self.arrived.batches(batch))
+        history = staged(history_of(touched, logged, RECORD))
+        added, withdrawn = self._serving(history), self._serving(history.where(F.col(BATCH) < batch))
+        signed = added.withColumn("sign", F.lit(1)).union(withdrawn.withColumn("sign", F.lit(-1)))
+        weights = {"records": F.col("sign"), "active_records": F.expr("sign * int(active)")}
+        corrections = sweep(signed, ["work_region"], **weights)
         days = each_day(corrections.where("records != 0 OR active_records != 0"))
         add_to_totals(self.table, days, ["calendar_date", "work_region"], batch)
 
-    def _serving(self, records: DataFrame, upto: int) -> DataFrame:
-        history = history_of(records, self.arrived.read(upto), RECORD)
+    def _serving(self, history: DataFrame) -> DataFrame:
         return spells(history, self.calendar, F.col("serves"), "work_region", "active")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staffspan.sources.batches import BatchLog, KeyedTable
+from staffspan.sources.schemas import CHANGES, Schema
 from staffspan.sources.workspace import checkpoint
 
 
@@ -19,6 +20,7 @@ class StreamJob(ABC):
     takes effect exactly once.
     """
 
+    feed_schema: Schema = CHANGES
     table: BatchLog
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -8,23 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffspan.functions.categories import first_match
-from staffspan.functions.dates import day
 from staffspan.functions.status import is_inside
-from staffspan.operators.history import (
-    PERSON,
-    RECORD,
-    extract_date,
-    history_of,
-    rows_in_force,
-    rule_columns,
-)
-from staffspan.operators.positions import NUMBER, holders_on, look_up_for_tracker
+from staffspan.operators.history import PERSON, RECORD, extract_date, rows_in_force, rule_columns
+from staffspan.operators.positions import count_holders, look_up_for_tracker
 from staffspan.plans.merge import StoredExtract
 from staffspan.reports.service import continuous_term_start
 from staffspan.sources.batches import KeyedTable
-from staffspan.sources.files import read_note, write_note
 from staffspan.sources.inputs import with_parsed_dates
-from staffspan.sources.workspace import checkpoint
+from staffspan.sources.workspace import staged
 from staffspan.streaming.job import StreamJob
 
 
@@ -40,41 +31,28 @@ class ExtractFollower(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.extract = StoredExtract(spark, f"{folder}/extract")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        self.extract.merge(with_parsed_dates(rows), batch)
-        previous = self._cutoff(batch - 1)
-        cutoff = self._note_cutoff(rows, batch, at_least=previous)
-        came_due = (F.col("eff_date") > day(previous)) & (F.col("eff_date") <= day(cutoff))
-        matured = self.extract.table.versions(batch).where(came_due).select(*self.key)
-        touched = self.extract.touched(self.key, batch - 1, batch)
-        self._update(checkpoint(touched.union(matured).distinct()), batch)
+        self.table = KeyedTable(spark, f"{folder}/result", self.key)
 
     @abstractmethod
-    def _update(self, stale: DataFrame, batch: int) -> None:
-        """Bring the result up to date for the keys in ``stale``."""
+    def compute(self, transactions: DataFrame, cutoff: date) -> DataFrame:
+        """The result for the keys whose whole histories are in ``transactions``."""
 
-    def _load_extract(self, extract: DataFrame) -> tuple[DataFrame, date]:
-        """Store what the rules read of the extract; return that and its cutoff."""
-        if not self.extract.table.has(0):
-            self._note_cutoff(extract, 0, at_least=date.min)
+    def load(self, extract: DataFrame) -> None:
+        """Store what the rules read of the extract and its result, unless that was done before."""
+        if not self.table.has(0):
+            cutoff = extract_date(extract) or date.min
             self.extract.load(rule_columns(with_parsed_dates(extract), "position_no"))
-        return self.extract.read(0), self._cutoff(0)
-
-    def _state_of(self, stale: DataFrame, batch: int) -> tuple[DataFrame, date]:
-        """The transactions of the ``stale`` keys and the cutoff, as they were after ``batch``."""
-        return history_of(stale, self.extract.read(batch), self.key), self._cutoff(batch)
-
-    def _note_cutoff(self, rows: DataFrame, batch: int, at_least: date) -> date:
-        cutoff = max(extract_date(rows) or at_least, at_least)
-        write_note(self.spark, self._cutoff_path(batch), {"cutoff": cutoff})
-        return cutoff
+            self.table.replace(self.compute(self.extract.read(0), cutoff), 0, cutoff=cutoff)
 
-    def _cutoff(self, batch: int) -> date:
-        return date.fromisoformat(read_note(self.spark, self._cutoff_path(batch))["cutoff"])
-
-    def _cutoff_path(self, batch: int) -> str:
-        return f"{self.folder}/cutoffs/{batch}.json"
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        previous = date.fromisoformat(self.table.facts(batch - 1)["cutoff"])
+        cutoff = max(extract_date(rows) or previous, previous)
+        self.extract.merge(with_parsed_dates(rows), batch)
+        touched = self.extract.touched(self.key, batch - 1, batch)
+        came_due = self.extract.dated_within(self.key, previous, cutoff)
+        stale = staged(touched.union(came_due).distinct())
+        result = self.compute(self.extract.read(batch, of=stale), cutoff)
+        self.table.replace(result, batch, cleared=stale, cutoff=cutoff)
 
 
 class LiveLatestTransactions(ExtractFollower):
@@ -82,20 +60,8 @@ class LiveLatestTransactions(ExtractFollower):
 
     key = RECORD
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/latest", RECORD)
-
-    def load(self, extract: DataFrame) -> None:
-        self.table.replace(self._latest(*self._load_extract(extract)), 0)
-
-    def _update(self, stale: DataFrame, batch: int) -> None:
-        self.table.replace(self._latest(*self._state_of(stale, batch)), batch, cleared=stale)
-
-    @staticmethod
-    def _latest(transactions: DataFrame, cutoff: date) -> DataFrame:
-        columns = ["txn_id", "eff_date", "appt_type", "empl_class", "pay_status", "position_no"]
-        return rows_in_force(transactions, cutoff).where(is_inside()).select(*RECORD, *columns)
+    def compute(self, transactions: DataFrame, cutoff: date) -> DataFrame:
+        return rows_in_force(rule_columns(transactions, "position_no"), cutoff).where(is_inside())
 
 
 class LiveTermStarts(ExtractFollower):
@@ -103,52 +69,49 @@ class LiveTermStarts(ExtractFollower):
 
     key = PERSON
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/term_dates", PERSON)
-
-    def load(self, extract: DataFrame) -> None:
-        starts = continuous_term_start(*self._load_extract(extract))
-        self.table.replace(starts.withColumn("previous_start_date", F.col("start_date")), 0)
+    def compute(self, transactions: DataFrame, cutoff: date) -> DataFrame:
+        return continuous_term_start(staged(rule_columns(transactions)), cutoff)
 
-    def _update(self, stale: DataFrame, batch: int) -> None:
-        history, cutoff = self._state_of(stale, batch)
-        starts = continuous_term_start(checkpoint(history), cutoff)
-        original = self.table.read(upto=0).select(*PERSON, "previous_start_date")
-        self.table.replace(starts.join(original, list(PERSON), "left"), batch, cleared=stale)
+    def read(self) -> DataFrame:
+        original = self.table.read(0).selectExpr(*PERSON, "start_date AS previous_start_date")
+        return self.table.read().join(original, list(PERSON), "left")
 
 
-class LivePositionStaffing(ExtractFollower):
+class LivePositionStaffing(StreamJob):
     """Each tracker row's holders on the cutoff, next to those on the extract date.
 
-    Only the stale records are counted, before and after a batch, so a pool position's other
-    holders are not read again.
+    Holders are counted from the live latest transactions, which are a small part of the extract,
+    and only the tracker rows whose count has moved are written.
     """
 
-    key = RECORD
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.latest = LiveLatestTransactions(spark, f"{folder}/latest")
         self.table = KeyedTable(spark, f"{folder}/staffing", ["pn_id"])
 
     def load(self, extract: DataFrame, tracker: DataFrame) -> None:
-        staffing = look_up_for_tracker(tracker, holders_on(*self._load_extract(extract)))
-        holders = F.zeroifnull("holders")
-        self._store(staffing.withColumns({"holders_before": holders, "holders_now": holders}), 0)
-
-    def _update(self, stale: DataFrame, batch: int) -> None:
-        before, after = (holders_on(*self._state_of(stale, n)) for n in (batch - 1, batch))
-        gains = (
-            after.unionByName(before.withColumn("holders", -F.col("holders")))
-            .groupBy(*NUMBER)
-            .agg(F.sum("holders").alias("gain"))
-            .where("gain != 0")
-        )
-        moved = look_up_for_tracker(self.table.read(batch - 1), gains, "inner")
-        self._store(moved.withColumn("holders_now", F.col("holders_now") + F.col("gain")), batch)
+        """Store the staffing on the extract date, unless that was done before."""
+        self.latest.load(extract)
+        counted = self._with_holders(tracker, 0)
+        self._store(counted.withColumn("holders_before", F.col("holders")), 0)
 
-    def _store(self, rows: DataFrame, batch: int) -> None:
-        was_held, is_held = F.col("holders_before") > 0, F.col("holders_now") > 0
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.latest.apply(rows, batch)
+        counted = self._with_holders(self.table.read(batch - 1), batch)
+        self._store(counted.where("holders != holders_now"), batch)
+
+    def _with_holders(self, tracker: DataFrame, batch: int) -> DataFrame:
+        holders = count_holders(self.latest.table.read(batch))
+        return look_up_for_tracker(tracker, holders).fillna(0, ["holders"])
+
+    def _store(self, counted: DataFrame, batch: int) -> None:
+        was_held, is_held = F.col("holders_before") > 0, F.col("holders") > 0
         movement = first_match([(was_held == is_held, "unchanged"), (is_held, "filled")], "vacated")
-        columns = ["pn_id", "position_ref", "holders_before", "holders_now"]
-        self.table.replace(rows.select(*columns, movement.alias("movement")), batch)
+        rows = counted.select(
+            "pn_id",
+            "position_ref",
+            "holders_before",
+            F.col("holders").alias("holders_now"),
+            movement.alias("movement"),
+        )
+        self.table.replace(rows, batch)

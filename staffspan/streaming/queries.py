@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffspan.operators.history import RECORD
 from staffspan.sources import schemas
 from staffspan.sources.inputs import load_changes, load_deliveries, load_extract, load_tracker
 from staffspan.sources.workspace import new_folder
@@ -47,7 +48,9 @@ def stream_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's latest program transaction, as the change feed leaves it."""
     job = LiveLatestTransactions(spark, new_folder(spark, "live-latest"))
     job.load(load_extract(spark, data_dir))
-    return job.catch_up(_change_feed(spark, data_dir))
+    return job.catch_up(_change_feed(spark, data_dir)).select(
+        *RECORD, "txn_id", "eff_date", "appt_type", "empl_class", "pay_status", "position_no"
+    )
 
 
 def stream_position_staffing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from staffspan.streaming.job import StreamJob
 class LiveTracker(StreamJob):
     """Each ``pn_id`` as the last line of the latest file that names it has it."""
 
+    feed_schema = schemas.DELIVERIES
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/tracker", ["pn_id"])
