@@ -58,8 +58,8 @@ def match_planned_positions(
         .groupBy("pn_id")
         .agg(F.max(F.struct(by_number, "hit_rate", "basis", "offer")).alias("best"))
     )
-    suggestion = ["best.offer.position_code", "best.basis", "best.hit_rate", "best.offer.equally_good"]
-    unlinked = rows.where("NOT trial").join(best, "pn_id", "left")
+    suggestion = ["offer.position_code", "basis", "hit_rate", "offer.equally_good"]
+    unlinked = rows.where("NOT trial").join(best.select("pn_id", "best.*"), "pn_id", "left")
     return unlinked.select("pn_id", "position_ref", *suggestion)
 
 
@@ -156,7 +156,8 @@ def _by_number(rows: DataFrame, pools: DataFrame) -> DataFrame:
 def _by_description(rows: DataFrame, pools: DataFrame) -> DataFrame:
     key = list(_BLOCK)
     offers = _offers(pools.where("NOT was_held"), key)
-    return _propose(rows, offers.withColumn("doubt", F.col("offer.equally_good")), key, "description")
+    doubted = offers.withColumn("doubt", F.col("offer.equally_good"))
+    return _propose(rows, doubted, key, "description")
 
 
 def _by_timing(rows: DataFrame, pools: DataFrame) -> DataFrame:

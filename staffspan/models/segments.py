@@ -31,7 +31,10 @@ def service_shares(transactions: DataFrame, period: Period) -> DataFrame:
         "substantive_share": is_substantive(),
     }
     days = day_count()
-    shares = [(F.sum(days * of.cast("int")) / F.sum(days)).alias(name) for name, of in kinds.items()]
+    shares = [
+        (F.sum(days * applies.cast("int")) / F.sum(days)).alias(name)
+        for name, applies in kinds.items()
+    ]
     on_strength = validity_spans(transactions, period).where(is_on_strength())
     return on_strength.groupBy(*PERSON).agg(*shares)
 
@@ -51,7 +54,9 @@ def career_segments(
     cell = F.array(*(F.round(F.col(name) * _GRID_STEPS) / _GRID_STEPS for name in shares))
     cells = persons.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell")
     training = checkpoint(cells.withColumn("features", array_to_vector("cell")))
-    starts = [KMeans(k=segments, seed=s, weightCol="count", predictionCol="segment") for s in _SEEDS]
+    starts = [
+        KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment") for seed in _SEEDS
+    ]
     models = run_together(persons.sparkSession, [partial(start.fit, training) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     located = persons.withColumn("features", array_to_vector(F.array(*shares)))

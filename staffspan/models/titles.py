@@ -12,8 +12,8 @@ from staffspan.sources.workspace import checkpoint
 def classification_from_title(position_list: DataFrame) -> DataFrame:
     """Each position's title and classification, and the one ``predicted`` from the title.
 
-    A title's *cues* are the whole of it, each of its words, and a blank that all titles share.
-    Under each cue the other positions vote, and the cue with the clearest vote decides. Taking a
+    A title's *cues* are the whole of it, each of its words and, as a last resort, a blank that all
+    titles share. Under each cue the other positions vote, and the clearest vote decides. Taking a
     position's own vote away can only promote the runner-up, so two groups per cue are enough.
     """
     positions = checkpoint(
@@ -34,7 +34,11 @@ def classification_from_title(position_list: DataFrame) -> DataFrame:
 
     winner = F.greatest(without_own_vote("leader"), without_own_vote("runner_up"))
     voters = F.col("voters") - F.isnotnull("classification").cast("long")
-    verdict = F.struct((winner["votes"] / (voters + 1)).alias("clarity"), winner["group"].alias("group"))
+    verdict = F.struct(
+        (F.col("cue") != "").alias("is_specific"),
+        (winner["votes"] / (voters + 1)).alias("clarity"),
+        winner["group"].alias("group"),
+    )
     return (
         salted_join(cued, _polls(cued), ["cue"], "left", spread_by=["position_code"])
         .groupBy(*positions.columns)

@@ -61,7 +61,7 @@ def history_of(owners: DataFrame, transactions: DataFrame, key: Sequence[str]) -
 
 
 def gather_records(transactions: DataFrame) -> DataFrame:
-    """Partition by record if none is too large, which spares later steps by record a shuffle each."""
+    """Partition by record if none is too large, so that later steps by record need no shuffle."""
     return transactions if heavy_keys(transactions, RECORD) else transactions.repartition(*RECORD)
 
 

@@ -90,7 +90,8 @@ def sweep(
     )
     so_far = over(by, ["first_day"])
     totals = [f"sum({name}) {so_far} AS {name}" for name in weights]
-    levels = steps.selectExpr(*by, "first_day", f"lead(first_day) {so_far} - 1 AS last_day", *totals)
+    last_day = f"lead(first_day) {so_far} - 1 AS last_day"
+    levels = steps.selectExpr(*by, "first_day", last_day, *totals)
     if through is not None:
         levels = levels.withColumn("last_day", F.coalesce("last_day", day(through)))
     return levels.where("first_day <= last_day")

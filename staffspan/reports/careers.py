@@ -174,7 +174,8 @@ def acting_home_positions(transactions: DataFrame) -> DataFrame:
     lends the person.
     """
     is_temporary = has_code("appt_type", codes.ACTING, codes.ASSIGNMENT, codes.SECONDMENT_IN)
-    job = F.struct("empl_record", "position_no", is_inside().alias("inside"))
+    inside = is_inside().alias("inside")
+    job = F.struct("empl_record", "position_no", inside)
     roles = {
         "placement": F.when(is_on_strength() & is_temporary, F.col("txn_id")),
         "home": F.when(is_on_strength() & is_substantive(), job),
@@ -182,7 +183,7 @@ def acting_home_positions(transactions: DataFrame) -> DataFrame:
     spans = checkpoint(
         unchanged_spans(transactions.withColumns(roles), ALL_TIME, *roles)
         .dropna(how="all", subset=list(roles))
-        .select(*RECORD, *roles, "position_no", "first_day", "last_day", is_inside().alias("inside"))
+        .select(*RECORD, *roles, "position_no", inside, "first_day", "last_day")
     )
     placed = spans.dropna(subset="placement").selectExpr(
         "placement AS txn_id", *RECORD, "first_day AS eff_date", "position_no", "inside"

@@ -54,7 +54,7 @@ def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_versions(spark: SparkSession, root: str, versions: list[Version]) -> DataFrame:
-    """The rows of ``versions``, with a column for each partition level between ``root`` and them."""
+    """The rows of ``versions``, with a column for each partition level below ``root``."""
     reader = spark.read.schema(versions[-1].schema).option("basePath", root)
     return reader.parquet(*(version.path for version in versions)).drop(_VERSION)
 

@@ -37,10 +37,10 @@ class LiveDailyHeadcount(StreamJob):
         touched = self.arrived.read_batch(batch).select(*RECORD).distinct()
         logged = self.arrived.scan(self.arrived.batches(batch))
         history = staged(history_of(touched, logged, RECORD))
-        added, withdrawn = self._serving(history), self._serving(history.where(F.col(BATCH) < batch))
-        signed = added.withColumn("sign", F.lit(1)).union(withdrawn.withColumn("sign", F.lit(-1)))
+        added = self._serving(history).withColumn("sign", F.lit(1))
+        withdrawn = self._serving(history.where(F.col(BATCH) < batch)).withColumn("sign", F.lit(-1))
         weights = {"records": F.col("sign"), "active_records": F.expr("sign * int(active)")}
-        corrections = sweep(signed, ["work_region"], **weights)
+        corrections = sweep(added.union(withdrawn), ["work_region"], **weights)
         days = each_day(corrections.where("records != 0 OR active_records != 0"))
         add_to_totals(self.table, days, ["calendar_date", "work_region"], batch)
 

@@ -38,8 +38,9 @@ _CHOICES = {
     "remarks": [None, "", 'said "no",\r\nthen left'],
 }
 
+_MISTYPED_NUMBERS = ["0121", "PN122 ", "TBD", " "]
 _SHEET_CHOICES = {
-    "position_ref": [*map(str, _POSITIONS[:20]), "100", "100", "0121", "PN122 ", "TBD", " ", "", None],
+    "position_ref": [*map(str, _POSITIONS[:20]), "100", "100", *_MISTYPED_NUMBERS, "", None],
     "job_title": ["Field Biologist", " field biologist", "Senior Clerk", "Clerk", "", None],
     "branch_name": ["Science", "Science", "Ops, West", "", None],
     "work_region": _CHOICES["work_region"],
@@ -109,13 +110,13 @@ def _changes(rng, transactions):
     delays += [timedelta(hours=24, microseconds=1), timedelta(microseconds=-1)]
     return [
         {
-            **rng.choice([target, _varied(rng, target), {**target, "person_id": rng.randrange(30)}]),
+            **rng.choice([row, _varied(rng, row), {**row, "person_id": rng.randrange(30)}]),
             "change_id": change_id,
             "change_kind": rng.choice(["insert", "insert", "update", "update", "delete", "Delete"]),
             "changed_at": datetime(2024, 11, 3) + rng.choice(delays),
             "data_update_date": PULLED_ON + timedelta(days=rng.choice([-3, 1, 30, change_id // 2])),
         }
-        for change_id, target in enumerate(rng.choices(targets, k=150))
+        for change_id, row in enumerate(rng.choices(targets, k=150))
     ]
 
 
@@ -150,7 +151,8 @@ def _delivery(rng, file_id):
         return f'"{text}"' if "," in text or not text.strip() or rng.random() < 0.2 else text
 
     def line():
-        row = {**_tracker_row(rng, rng.choice(["T1", "T1", "T2", "T3", "N1", ""])), **_list_row(rng)}
+        pn_id = rng.choice(["T1", "T1", "T2", "T3", "N1", ""])
+        row = {**_tracker_row(rng, pn_id), **_list_row(rng)}
         fields = [*(field(row.get(name)) for name in columns), "", "surplus"]
         return ",".join(fields[: rng.choice([0, 2, len(columns), len(columns), len(fields)])])
 

@@ -33,7 +33,7 @@ def sql_rows(data_dir, statement):
 
 
 def differences(result, name, data_dir):
-    """A few of the rows that only ``result`` has, and of those that only definition ``name`` has."""
+    """A few rows that only ``result`` has, and a few that only definition ``name`` has."""
     columns = ", ".join(
         f"round({column} + 1e-10, 6)" if kind == "double" else f'"{column}"'
         for column, kind in result.dtypes

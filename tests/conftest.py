@@ -5,6 +5,8 @@ import pytest
 
 from staffspan.operators.skew import ROWS_PER_LANE_SETTING
 from staffspan.session import build_session
+from staffspan.sources import versions
+from staffspan.sources.files import write_note
 from tests.awkward import awkward_tables
 from tests.samples import TABLES, write_tables
 
@@ -44,6 +46,22 @@ def either_session(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def stop_before_completing(monkeypatch):
+    """Makes the next write under a path that holds some text fail just after writing its rows."""
+
+    def arrange(text):
+        def fail_once(session, path, note):
+            if text in path:
+                monkeypatch.undo()
+                raise InterruptedError(f"stopped before {path}")
+            write_note(session, path, note)
+
+        monkeypatch.setattr(versions, "write_note", fail_once)
+
+    return arrange
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
