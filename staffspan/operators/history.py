@@ -57,7 +57,20 @@ def dated(transactions: DataFrame, until: date = date.max) -> DataFrame:
 
 def history_of(owners: DataFrame, transactions: DataFrame, key: Sequence[str]) -> DataFrame:
     """All transactions of the persons or records in ``owners``, which names each ``key`` once."""
-    return salted_join(transactions, owners.select(*key), key, "left_semi", spread_by=["txn_id"])
+    return join_transactions(transactions, owners.select(*key), key, "left_semi")
+
+
+def join_transactions(
+    transactions: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A salted join for transactions, whose repeats may or may not survive it.
+
+    No hash can spread the copies of one row, so they are dropped first if they would fill a lane.
+    """
+    heavy = heavy_keys(transactions, key)
+    if heavy and heavy_keys(transactions, ["txn_id"]):
+        transactions = transactions.distinct()
+    return salted_join(transactions, lookup, key, how, spread_by=["txn_id"], heavy=heavy)
 
 
 def gather_records(transactions: DataFrame) -> DataFrame:

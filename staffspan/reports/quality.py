@@ -16,9 +16,11 @@ from staffspan.operators.history import (
     RECORD,
     dated,
     gather_records,
+    join_transactions,
     last_per_key,
+    rule_columns,
 )
-from staffspan.operators.skew import heavy_keys, salted_join
+from staffspan.operators.skew import heavy_keys
 from staffspan.sources.schemas import quoted
 
 # An entry is late when it is keyed in more than this many days after it takes effect.
@@ -125,9 +127,9 @@ def superseded_transactions(transactions: DataFrame) -> DataFrame:
     """Transactions that lose to a later one on their day, and the fields that it changed."""
     key = [*RECORD, "eff_date"]
     rows, winner = dated(transactions), F.max(F.struct(*PRECEDENCE, *_COMPARED_FIELDS))
-    if heavy := heavy_keys(transactions, RECORD):
+    if heavy_keys(transactions, RECORD):
         winners = rows.groupBy(*key).agg(winner.alias("winner"))
-        paired = salted_join(rows, winners, key, spread_by=["txn_id"], heavy=heavy)
+        paired = join_transactions(rule_columns(rows, "position_no"), winners, key)
     else:
         paired = rows.withColumn("winner", winner.over(Window.partitionBy(*key)))
     return (

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from staffspan.functions.categories import first_match
 from staffspan.functions.dates import day
 from staffspan.operators import terms
-from staffspan.operators.history import PERSON, dated, history_of, report_day, rows_in_force
+from staffspan.operators.history import (
+    PERSON,
+    dated,
+    history_of,
+    report_day,
+    rows_in_force,
+    rule_columns,
+)
 from staffspan.settings import ACCUMULATION_CUTOFF, ALLOWED_GAP_DAYS
 
 SCENARIO_GAPS = (0, 30, 60, 90, 180)
@@ -100,4 +107,4 @@ def _employees(transactions: DataFrame, as_of: date | None) -> DataFrame:
 
 
 def _history(transactions: DataFrame, as_of: date | None) -> DataFrame:
-    return history_of(_employees(transactions, as_of), transactions, PERSON)
+    return history_of(_employees(transactions, as_of), rule_columns(transactions), PERSON)
