@@ -1,4 +1,4 @@
-"""Every ready-made query by name, for the command line."""
+"""Every ready-made query and stream job by name, for the command line."""
 
 import inspect
 from collections.abc import Callable
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from staffspan.models import queries as models
 from staffspan.plans import queries as plans
 from staffspan.reports import queries as reports
+from staffspan.streaming import change_feed, headcount, live_extract, tracker
 from staffspan.streaming import queries as streaming
+from staffspan.streaming.job import StreamJob
 
 # Takes a session and the folder that holds the five input tables.
 Query = Callable[[SparkSession, str], DataFrame]
@@ -19,3 +21,15 @@ QUERIES: dict[str, Query] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
+
+# Named like the queries that replay stored tables through them.
+STREAM_JOBS: dict[str, type[StreamJob]] = {
+    "stream_land_updates": change_feed.LandedChanges,
+    "stream_change_windows": change_feed.ChangeWindows,
+    "stream_quick_corrections": change_feed.QuickCorrections,
+    "stream_latest_transactions": live_extract.LiveLatestTransactions,
+    "stream_position_staffing": live_extract.LivePositionStaffing,
+    "stream_term_starts": live_extract.LiveTermStarts,
+    "stream_daily_headcount": headcount.LiveDailyHeadcount,
+    "stream_tracker_files": tracker.LiveTracker,
+}

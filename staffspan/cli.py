@@ -7,32 +7,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from staffspan.catalog import QUERIES
+from staffspan.catalog import QUERIES, STREAM_JOBS
 from staffspan.plans.backfill import MonthlyDailyTable
 from staffspan.plans.refresh import full_refresh
 from staffspan.plans.restate import IncrementalDailyTable
 from staffspan.session import build_session
 from staffspan.settings import ACCUMULATION_CUTOFF, ALLOWED_GAP_DAYS, CALENDAR, Period
-from staffspan.sources import inputs
+from staffspan.sources import inputs, schemas
 from staffspan.sources.warehouse import CatalogWarehouse, FolderWarehouse
-from staffspan.streaming import change_feed, headcount, live_extract, tracker
 from staffspan.streaming.feeds import arriving_files
 
-# Each stream job, with the readers of the tables that it starts from.
-_STREAM_JOBS = {
-    "land_updates": (change_feed.LandedChanges, []),
-    "change_windows": (change_feed.ChangeWindows, []),
-    "quick_corrections": (change_feed.QuickCorrections, []),
-    "daily_headcount": (headcount.LiveDailyHeadcount, []),
-    "latest_transactions": (live_extract.LiveLatestTransactions, [inputs.load_extract]),
-    "term_starts": (live_extract.LiveTermStarts, [inputs.load_extract]),
-    "position_staffing": (
-        live_extract.LivePositionStaffing,
-        [inputs.load_extract, inputs.load_tracker],
-    ),
-    "tracker_files": (tracker.LiveTracker, [inputs.load_tracker]),
-}
-
 _ROWS_SHOWN = 100
 
 
@@ -84,14 +68,13 @@ def _restate(options: Namespace) -> None:
 
 def _follow(options: Namespace) -> None:
     """Run a stream job on a folder of arriving Parquet files, from where it last stopped."""
-    job_type, readers = _STREAM_JOBS[options.job]
-    if readers and not options.data:
+    job_type = STREAM_JOBS[options.job]
+    if job_type.starts_from and not options.data:
         raise SystemExit(f"{options.job} starts from the input tables, so it needs --data")
     spark = build_session()
     job = job_type(spark, options.state)
-    if readers:
-        job.load(*(read(spark, options.data) for read in readers))
-    feed = arriving_files(spark, options.feed, job.feed_schema)
+    job.load_from(options.data)
+    feed = arriving_files(spark, options.feed, schemas.TABLES[job.feed])
     job.start(feed, options.every).awaitTermination()
 
 
@@ -155,7 +138,7 @@ def _parser() -> ArgumentParser:
     restate.add_argument("--output", required=True, help="folder of the table")
 
     follow = command("follow", _follow)
-    follow.add_argument("job", choices=_STREAM_JOBS)
+    follow.add_argument("job", choices=STREAM_JOBS)
     follow.add_argument("--feed", required=True, help="folder in which the files arrive")
     follow.add_argument("--state", required=True, help="folder of the job's tables and offsets")
     follow.add_argument("--data", help="folder of the input tables that the job starts from")

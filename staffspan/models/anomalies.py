@@ -8,8 +8,8 @@ from staffspan.operators.running import with_preceding
 from staffspan.operators.skew import salted_join
 from staffspan.sources.workspace import staged
 
-# A step is counted as rare when fewer than one in this many like it go the same way.
-RARE_ODDS = 200
+# When one in this many like steps goes a certain way, it is as likely an error as not.
+RARE_ODDS = 500
 
 # What is checked about each step of a history, and what it normally follows from.
 _ASPECTS = {
@@ -27,8 +27,8 @@ def unusual_histories(transactions: DataFrame) -> DataFrame:
     """Every dated record with its ``rank`` and ``score``, and its least likely step spelled out.
 
     How often each aspect of a step takes each value in each context is counted over the whole
-    extract. If errors are spread evenly, the odds that a step is one are inverse to that
-    frequency. A record's score is the binary logarithm of its summed odds.
+    extract. The rarer a finding, the nearer its *doubt* comes to 1. A record's score is the sum of
+    its doubts, so a step that is wrong in several ways outweighs a single odd spelling.
     """
     steps = staged(_steps(transactions))
     kinds = _judged(staged(steps.groupBy("kind").count()))
@@ -36,7 +36,7 @@ def unusual_histories(transactions: DataFrame) -> DataFrame:
         salted_join(steps, kinds, ["kind"], spread_by=["txn_id"])
         .groupBy(*RECORD)
         .agg(
-            F.round(F.log2(F.sum("odds")), 6).alias("score"),
+            F.round(F.sum("doubt"), 6).alias("score"),
             F.sum("rare_findings").alias("rare_findings"),
             F.max(F.struct("worst.odds", "txn_id", "eff_date", "worst.explanation")).alias("worst"),
         )
@@ -72,7 +72,7 @@ def _steps(transactions: DataFrame) -> DataFrame:
 
 
 def _judged(kinds: DataFrame) -> DataFrame:
-    """Each counted kind of step with its summed ``odds``, ``rare_findings`` and ``worst`` one.
+    """Each counted kind of step with its summed ``doubt``, ``rare_findings`` and ``worst`` one.
 
     Kinds are far fewer than steps, so all the learning is done on them.
     """
@@ -99,7 +99,7 @@ def _judged(kinds: DataFrame) -> DataFrame:
         salted_join(findings, frequencies, ["context", "finding"], spread_by=["kind"])
         .groupBy("kind")
         .agg(
-            F.sum(odds).alias("odds"),
+            F.sum(1 / (1 + (RARE_ODDS / odds) ** 2)).alias("doubt"),
             F.count_if(odds > RARE_ODDS).alias("rare_findings"),
             F.max(F.struct(odds.alias("odds"), explanation.alias("explanation"))).alias("worst"),
         )

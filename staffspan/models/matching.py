@@ -37,8 +37,9 @@ def match_planned_positions(
     """One row per tracker row whose number neither the list nor the extract knows.
 
     ``position_code`` is the suggested untracked position, null if no rule has one. ``hit_rate``
-    is how often such a proposal was right in the trial, and ``equally_good`` counts the positions
-    that fit as well. A suggestion is for a person to confirm: a planned position may not exist.
+    is how often such a proposal was right in the trial, ``equally_good`` counts the positions that
+    fit as well, and ``rivals`` the other rows with the same suggestion. A suggestion is for a
+    person to confirm: a planned position may not exist yet.
     """
     positions = _known_positions(position_list, transactions, tracker)
     rows = _tracker_rows(tracker, positions, time_to_staff_estimate(tracker, transactions, as_of))
@@ -52,14 +53,17 @@ def match_planned_positions(
     # Three rules with some twenty degrees of closeness: always small enough to broadcast.
     hit_rates = F.broadcast(proposals.groupBy(*kind).agg(hit_rate.alias("hit_rate")))
     by_number = (F.col("basis") == "number").alias("by_number")
-    best = (
+    best = staged(
         proposals.where("NOT trial")
         .join(hit_rates, kind)
         .groupBy("pn_id")
         .agg(F.max(F.struct(by_number, "hit_rate", "basis", "offer")).alias("best"))
+        .select("pn_id", "best.basis", "best.hit_rate", "best.offer.*")
     )
-    suggestion = ["offer.position_code", "basis", "hit_rate", "offer.equally_good"]
-    unlinked = rows.where("NOT trial").join(best.select("pn_id", "best.*"), "pn_id", "left")
+    claims = best.groupBy("position_code").agg((F.count("*") - 1).alias("rivals"))
+    contested = salted_join(best, claims, ["position_code"], spread_by=["pn_id"])
+    suggestion = ["position_code", "basis", "hit_rate", "equally_good", "rivals"]
+    unlinked = rows.where("NOT trial").join(contested, "pn_id", "left")
     return unlinked.select("pn_id", "position_ref", *suggestion)
 
 

@@ -16,7 +16,9 @@ from staffspan.functions.windows import over
 from staffspan.settings import Period
 from staffspan.sources.workspace import checkpoint
 
+# Tasks grow beyond their usual size only when there would be too many to schedule.
 _DAYS_PER_TASK = 10_000_000
+_MAX_TASKS = 200_000
 
 # Days since 0001-01-01 fit in this many bits.
 _DAY_BITS = date.max.toordinal().bit_length()
@@ -53,7 +55,7 @@ def balance_by_days(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     spans = checkpoint(spans)
     days = spans.agg(F.sum(day_count())).first()[0] or 0
     cores = spans.sparkSession.sparkContext.defaultParallelism
-    waves = max(1, math.ceil(days / _DAYS_PER_TASK / cores))
+    waves = max(1, math.ceil(min(days / _DAYS_PER_TASK, _MAX_TASKS) / cores))
     return spans.repartition(waves * cores, *by).sortWithinPartitions(*by, "first_day")
 
 

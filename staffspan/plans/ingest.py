@@ -28,14 +28,14 @@ def ingest_transactions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         "eff_date": parse_date("eff_date"),
         "position_text": held_number(),
     }
-    rows = schemas.conform(raw, schemas.EXTRACT).withColumns(typed)
+    rows = schemas.conform(raw, schemas.EXTRACT)
 
     def publish(name: str, part: DataFrame) -> DataFrame:
         once = part.groupBy(*map(schemas.quoted, part.columns)).agg(F.count("*").alias("copies"))
         outcome = first_match(outcomes, "missing_date")
-        return warehouse.publish(name, once.withColumn("outcome", outcome))
+        return warehouse.publish(name, once.withColumns(typed).withColumn("outcome", outcome))
 
-    parts = {BASE: F.isnotnull("eff_date"), QUARANTINE: F.isnull("eff_date")}
+    parts = {BASE: typed["eff_date"].isNotNull(), QUARANTINE: typed["eff_date"].isNull()}
     jobs = [partial(publish, name, rows.where(belongs)) for name, belongs in parts.items()]
     loaded, quarantined = run_together(warehouse.spark, jobs)
     return loaded.unionByName(quarantined)

@@ -78,7 +78,7 @@ class StoredPositionList:
 
         rows = lines.where(F.isnotnull(self._KEY)).select(*schemas.POSITION_LIST, *DELIVERY_ORDER)
         latest = last_per_key(rows, [self._KEY], DELIVERY_ORDER)
-        winners = later_than_stored(latest, self.table.versions(), self._KEY)
+        winners = later_than_stored(latest, self.table.unmerged(), self._KEY)
         won = rows.join(winners, [self._KEY, "file_id"], "left_semi").select(*rows.columns)
         self.table.replace(won.distinct(), self.table.next_batch())
 

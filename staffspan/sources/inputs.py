@@ -83,3 +83,15 @@ def load_position_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(spark.read.parquet(f"{data_dir}/position_files.parquet"), schemas.DELIVERIES)
+
+
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any of the input tables, by its name."""
+    loaders = {
+        "hr_transactions": load_extract,
+        "hr_updates": load_changes,
+        "position_tracker": load_tracker,
+        "position_list": load_position_list,
+        "position_files": load_deliveries,
+    }
+    return loaders[name](spark, data_dir)

@@ -60,6 +60,15 @@ DELIVERIES: Schema = {
     "csv_text": "string",
 }
 
+# The input tables by name.
+TABLES = {
+    "hr_transactions": EXTRACT,
+    "hr_updates": CHANGES,
+    "position_tracker": TRACKER,
+    "position_list": POSITION_LIST,
+    "position_files": DELIVERIES,
+}
+
 # Other types in which source systems deliver a declared type.
 _WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint", "string")
 _CONVERTIBLE = {

@@ -7,7 +7,6 @@ from staffspan.functions.status import is_active, is_serving
 from staffspan.operators.history import PRECEDENCE, RECORD, dated, history_of, spells
 from staffspan.operators.spans import each_day, sweep
 from staffspan.settings import CALENDAR, Period
-from staffspan.sources import schemas
 from staffspan.sources.batches import BATCH, BatchLog, KeyedTable
 from staffspan.sources.inputs import with_parsed_dates
 from staffspan.sources.workspace import staged
@@ -21,7 +20,7 @@ class LiveDailyHeadcount(StreamJob):
     a backdated row corrects exactly the days that it affects.
     """
 
-    feed_schema = schemas.EXTRACT
+    feed = "hr_transactions"
 
     def __init__(self, spark: SparkSession, folder: str, calendar: Period = CALENDAR):
         super().__init__(spark, folder)

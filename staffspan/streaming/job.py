@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staffspan.sources.batches import BatchLog, KeyedTable
-from staffspan.sources.schemas import CHANGES, Schema
+from staffspan.sources.inputs import load_table
 from staffspan.sources.workspace import checkpoint
 
 
@@ -20,13 +20,23 @@ class StreamJob(ABC):
     takes effect exactly once.
     """
 
-    feed_schema: Schema = CHANGES
+    # The input table whose rows the stream brings, and those that ``load`` takes.
+    feed = "hr_updates"
+    starts_from: Sequence[str] = ()
+
     table: BatchLog
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def load(self, *tables: DataFrame) -> None:
+        """Store what the job starts from, unless that was done before."""
+
+    def load_from(self, data_dir: str) -> None:
+        """``load``, from a folder of input tables."""
+        self.load(*(load_table(self.spark, data_dir, name) for name in self.starts_from))
+
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Take in one batch. They count from 1; a table's batch 0 holds what it starts from."""
@@ -54,14 +64,16 @@ class StreamJob(ABC):
 def append_unseen(log: BatchLog, changes: DataFrame, batch: int) -> DataFrame:
     """Log the changes whose ``change_id`` is new, once each, and return them.
 
-    Ids rise with time, so the batch's range of ids prunes nearly all of the log's files.
+    Ids rise with time, so only the few batches whose range of ids overlaps this one's are read.
     """
+    ids = changes.agg(F.zeroifnull(F.min("change_id")), F.zeroifnull(F.max("change_id")))
+    low, high = ids.first()
+    ranges = {number: log.facts(number)["id_range"] for number in log.batches(batch - 1)}
     fresh = changes.distinct()
-    if earlier := log.batches(batch - 1):
-        low, high = changes.agg(F.min("change_id"), F.max("change_id")).first()
-        seen = log.scan(earlier).where(F.col("change_id").between(low, high))
+    if overlapping := [n for n, (first, last) in ranges.items() if first <= high and low <= last]:
+        seen = log.scan(overlapping).where(F.col("change_id").between(low, high))
         fresh = fresh.join(seen, "change_id", "left_anti")
-    log.append(fresh, batch)
+    log.append(fresh, batch, id_range=[low, high])
     return log.read_batch(batch)
 
 

@@ -26,6 +26,7 @@ class ExtractFollower(StreamJob):
     belonged or belongs to it, or if the cutoff has just reached one of its future-dated rows.
     """
 
+    starts_from = ("hr_transactions",)
     key: Sequence[str]
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -51,9 +52,12 @@ class ExtractFollower(StreamJob):
         touched = self.extract.touched(self.key, batch - 1, batch)
         came_due = self.extract.dated_within(self.key, previous, cutoff)
         stale = staged(touched.union(came_due).distinct())
-        result = self.compute(self.extract.read(batch, of=stale), cutoff)
+        result = self.compute(self._histories(stale, batch), cutoff)
         self.table.replace(result, batch, cleared=stale, cutoff=cutoff)
 
+    def _histories(self, stale: DataFrame, batch: int) -> DataFrame:
+        return rule_columns(self.extract.read(batch, of=stale), "position_no")
+
 
 class LiveLatestTransactions(ExtractFollower):
     """Each record's row in force on the cutoff, if it is inside the program."""
@@ -70,12 +74,16 @@ class LiveTermStarts(ExtractFollower):
     key = PERSON
 
     def compute(self, transactions: DataFrame, cutoff: date) -> DataFrame:
-        return continuous_term_start(staged(rule_columns(transactions)), cutoff)
+        return continuous_term_start(transactions, cutoff)
 
     def read(self) -> DataFrame:
         original = self.table.read(0).selectExpr(*PERSON, "start_date AS previous_start_date")
         return self.table.read().join(original, list(PERSON), "left")
 
+    def _histories(self, stale: DataFrame, batch: int) -> DataFrame:
+        """Stored, as they are read once for who qualifies and once for their service."""
+        return staged(super()._histories(stale, batch))
+
 
 class LivePositionStaffing(StreamJob):
     """Each tracker row's holders on the cutoff, next to those on the extract date.
@@ -84,6 +92,8 @@ class LivePositionStaffing(StreamJob):
     and only the tracker rows whose count has moved are written.
     """
 
+    starts_from = ("hr_transactions", "position_tracker")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.latest = LiveLatestTransactions(spark, f"{folder}/latest")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staffspan.operators.history import RECORD
-from staffspan.sources import schemas
-from staffspan.sources.inputs import load_changes, load_deliveries, load_extract, load_tracker
+from staffspan.sources.inputs import load_table
+from staffspan.sources.schemas import TABLES
 from staffspan.sources.workspace import new_folder
 from staffspan.streaming.change_feed import ChangeWindows, LandedChanges, QuickCorrections
 from staffspan.streaming.feeds import replay
 from staffspan.streaming.headcount import LiveDailyHeadcount
+from staffspan.streaming.job import StreamJob
 from staffspan.streaming.live_extract import (
     LiveLatestTransactions,
     LivePositionStaffing,
@@ -19,8 +20,7 @@ from staffspan.streaming.tracker import LiveTracker
 
 def stream_land_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each change exactly once, and quarantine the unusable ones."""
-    job = LandedChanges(spark, new_folder(spark, "landed-changes"))
-    return job.catch_up(_change_feed(spark, data_dir)).select(
+    return _replayed(LandedChanges, spark, data_dir).select(
         "change_id",
         "change_kind",
         "changed_at",
@@ -34,52 +34,43 @@ def stream_land_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling seven-day counts of changes, deletes and backdated entries per region."""
-    job = ChangeWindows(spark, new_folder(spark, "change-windows"))
-    return job.catch_up(_change_feed(spark, data_dir))
+    return _replayed(ChangeWindows, spark, data_dir)
 
 
 def stream_quick_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """New transactions that were corrected or deleted within a day."""
-    job = QuickCorrections(spark, new_folder(spark, "quick-corrections"))
-    return job.catch_up(_change_feed(spark, data_dir))
+    return _replayed(QuickCorrections, spark, data_dir)
 
 
 def stream_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's latest program transaction, as the change feed leaves it."""
-    job = LiveLatestTransactions(spark, new_folder(spark, "live-latest"))
-    job.load(load_extract(spark, data_dir))
-    return job.catch_up(_change_feed(spark, data_dir)).select(
+    return _replayed(LiveLatestTransactions, spark, data_dir).select(
         *RECORD, "txn_id", "eff_date", "appt_type", "empl_class", "pay_status", "position_no"
     )
 
 
 def stream_position_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tracker positions have been filled or vacated since the extract."""
-    job = LivePositionStaffing(spark, new_folder(spark, "live-staffing"))
-    job.load(load_extract(spark, data_dir), load_tracker(spark, data_dir))
-    return job.catch_up(_change_feed(spark, data_dir)).drop("position_ref")
+    return _replayed(LivePositionStaffing, spark, data_dir).drop("position_ref")
 
 
 def stream_term_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term employees' continuous service dates, as the change feed leaves them."""
-    job = LiveTermStarts(spark, new_folder(spark, "live-terms"))
-    job.load(load_extract(spark, data_dir))
-    return job.catch_up(_change_feed(spark, data_dir))
+    return _replayed(LiveTermStarts, spark, data_dir)
 
 
 def stream_daily_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily headcount by region, built up as the transactions arrive."""
-    feed = replay(load_extract(spark, data_dir), schemas.EXTRACT, new_folder(spark, "feed"))
-    return LiveDailyHeadcount(spark, new_folder(spark, "live-headcount")).catch_up(feed)
+    return _replayed(LiveDailyHeadcount, spark, data_dir)
 
 
 def stream_tracker_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracker with every delivered file upserted into it."""
-    job = LiveTracker(spark, new_folder(spark, "live-tracker"))
-    job.load(load_tracker(spark, data_dir))
-    feed = replay(load_deliveries(spark, data_dir), schemas.DELIVERIES, new_folder(spark, "feed"))
-    return job.catch_up(feed).drop("delivered_at")
+    return _replayed(LiveTracker, spark, data_dir).drop("delivered_at")
 
 
-def _change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(load_changes(spark, data_dir), schemas.CHANGES, new_folder(spark, "feed"))
+def _replayed(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = job_type(spark, new_folder(spark, "stream"))
+    job.load_from(data_dir)
+    table = load_table(spark, data_dir, job.feed)
+    return job.catch_up(replay(table, TABLES[job.feed], new_folder(spark, "feed")))

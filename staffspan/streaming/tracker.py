@@ -17,7 +17,8 @@ from staffspan.streaming.job import StreamJob
 class LiveTracker(StreamJob):
     """Each ``pn_id`` as the last line of the latest file that names it has it."""
 
-    feed_schema = schemas.DELIVERIES
+    feed = "position_files"
+    starts_from = ("position_tracker",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -32,7 +33,7 @@ class LiveTracker(StreamJob):
         self.quarantine.replace(rejects(rows, codes.TRACKER_FILE, lines, "pn_id"), batch)
         keyed = lines.where(F.isnotnull("pn_id"))
         latest = last_per_key(keyed, ["pn_id"], [*DELIVERY_ORDER, "line_no"])
-        self._store(later_than_stored(latest, self.table.versions(batch - 1), "pn_id"), batch)
+        self._store(later_than_stored(latest, self.table.unmerged(batch - 1), "pn_id"), batch)
 
     def _store(self, rows: DataFrame, batch: int) -> None:
         self.table.replace(tracker_table(rows.select(*schemas.TRACKER, *DELIVERY_ORDER)), batch)

@@ -5,7 +5,7 @@ from collections import Counter
 import duckdb
 
 from staffspan.definitions import definition
-from tests.samples import TABLES
+from staffspan.sources.schemas import TABLES
 
 
 def rows_of(frame, *columns):

@@ -7,8 +7,9 @@ from staffspan.operators.skew import ROWS_PER_LANE_SETTING
 from staffspan.session import build_session
 from staffspan.sources import versions
 from staffspan.sources.files import write_note
+from staffspan.sources.schemas import TABLES
 from tests.awkward import awkward_tables
-from tests.samples import TABLES, write_tables
+from tests.samples import write_tables
 
 pytest.register_assert_rewrite("tests.checks")
 

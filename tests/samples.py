@@ -9,14 +9,6 @@ import pyarrow.parquet as pq
 from staffspan.sources import schemas
 from staffspan.sources.inputs import with_parsed_dates
 
-TABLES = {
-    "hr_transactions": schemas.EXTRACT,
-    "hr_updates": schemas.CHANGES,
-    "position_tracker": schemas.TRACKER,
-    "position_list": schemas.POSITION_LIST,
-    "position_files": schemas.DELIVERIES,
-}
-
 PULLED_ON = date(2024, 9, 16)
 TERM = "Greater than 6 months"
 
@@ -102,5 +94,5 @@ def transactions_of(spark, rows):
 
 def write_tables(folder, tables):
     for name, rows in tables.items():
-        pq.write_table(arrow_table(TABLES[name], rows), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(schemas.TABLES[name], rows), folder / f"{name}.parquet")
     return str(folder)

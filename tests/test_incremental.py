@@ -17,7 +17,7 @@ AROUND_THE_PULL = Period(iso("2024-09-10"), iso("2024-10-20"))
 
 
 def test_a_keyed_table_follows_its_batches_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
     schema = {"key": "string", "value": "int"}
     table, states = KeyedTable(spark, str(tmp_path), ["key"]), {-1: []}
     # By batch, the keys that it sets and those that it clears.

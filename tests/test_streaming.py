@@ -4,51 +4,31 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from staffspan.catalog import STREAM_JOBS
 from staffspan.definitions import definition
-from staffspan.sources.inputs import load_extract, load_tracker
-from staffspan.sources.schemas import CHANGES
-from staffspan.streaming.change_feed import ChangeWindows, LandedChanges, QuickCorrections
+from staffspan.sources.schemas import CHANGES, TABLES
+from staffspan.streaming.change_feed import LandedChanges, QuickCorrections
 from staffspan.streaming.feeds import arriving_files, replay
-from staffspan.streaming.headcount import LiveDailyHeadcount
-from staffspan.streaming.live_extract import (
-    LiveLatestTransactions,
-    LivePositionStaffing,
-    LiveTermStarts,
-)
-from staffspan.streaming.tracker import LiveTracker
+from staffspan.streaming.live_extract import LiveLatestTransactions
 from tests.checks import differences, rows_of, sql_rows
-from tests.samples import TABLES, change, extract_of, frame, iso, txn
+from tests.samples import change, extract_of, frame, iso, txn
 
-# Each job by the name of its definition, with the readers of the tables that it starts from.
-JOBS = {
-    "stream_land_updates": (LandedChanges, []),
-    "stream_change_windows": (ChangeWindows, []),
-    "stream_quick_corrections": (QuickCorrections, []),
-    "stream_daily_headcount": (LiveDailyHeadcount, []),
-    "stream_latest_transactions": (LiveLatestTransactions, [load_extract]),
-    "stream_term_starts": (LiveTermStarts, [load_extract]),
-    "stream_position_staffing": (LivePositionStaffing, [load_extract, load_tracker]),
-    "stream_tracker_files": (LiveTracker, [load_tracker]),
-}
 
-
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAM_JOBS)
 def test_a_job_stopped_within_a_batch_resumes(
     spark, awkward_dir, tmp_path, stop_before_completing, name
 ):
-    job_type, readers = JOBS[name]
-    source = next(table for table, schema in TABLES.items() if schema == job_type.feed_schema)
-    rows, feed = pq.read_table(f"{awkward_dir}/{source}.parquet"), tmp_path / "feed"
+    job_type = STREAM_JOBS[name]
+    rows, feed = pq.read_table(f"{awkward_dir}/{job_type.feed}.parquet"), tmp_path / "feed"
     feed.mkdir()
     third = len(rows) // 3
     pq.write_table(rows[third:], feed / "late-rows-first.parquet")
     pq.write_table(rows[:-third], feed / "some-sent-again.parquet")
-    stream = arriving_files(spark, str(feed), job_type.feed_schema, files_per_batch=1)
+    stream = arriving_files(spark, str(feed), TABLES[job_type.feed], files_per_batch=1)
 
     def started():
         job = job_type(spark, str(tmp_path / "state"))
-        if readers:
-            job.load(*(read(spark, awkward_dir) for read in readers))
+        job.load_from(awkward_dir)
         return job
 
     stopped = started()

@@ -8,11 +8,11 @@ import pytest
 from staffspan.catalog import QUERIES
 from staffspan.operators.terms import continuous_terms, service_months
 from staffspan.reports.service import continuous_term_start, service_breaks, term_watchlist
+from staffspan.sources.schemas import TABLES
 from tests.checks import differences, rows_of
 from tests.samples import (
     CASUAL,
     NOTICE,
-    TABLES,
     TERM,
     TERM_END,
     frame,
