@@ -15,38 +15,46 @@ def with_preceding(
     *,
     counts: dict[str, Column] | None = None,
     maxima: dict[str, Column] | None = None,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add aggregates over the rows that come before each row in its group.
 
     ``counts`` are conditions to count and ``maxima`` are values whose greatest is wanted. The
     ``order`` must be unique within a group, and the columns in ``by`` must not be null.
 
-    A window by group would put a whole group in one task. Here the sorted rows are cut into
-    ranges of equal size, each range is scanned on its own, and only the ranges' totals are
-    carried forward. The checkpoint fixes the sampled range bounds for all readers and retries.
+    A window by group puts a whole group in one task, so it is used only if the caller has checked
+    for ``small_groups``. Otherwise the sorted rows are cut into ranges of equal size, each range
+    is scanned on its own, and only the ranges' totals are carried forward.
     """
     counts, maxima = counts or {}, maxima or {}
-    inputs = {**{name: F.when(met, 1).otherwise(0) for name, met in counts.items()}, **maxima}
+    ones = {name: F.when(met, 1) for name, met in counts.items()}
+    rows = rows.withColumns({**ones, **maxima})
     combine: dict[str, Callable[[str], Column]] = {
-        name: F.sum if name in counts else F.max for name in inputs
+        **dict.fromkeys(counts, F.sum),
+        **dict.fromkeys(maxima, F.max),
     }
+
+    def over_earlier(group: Sequence[str], by_order: Sequence[str]) -> dict[str, Column]:
+        window = Window.partitionBy(*group).orderBy(*by_order)
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: aggregate(name).over(earlier) for name, aggregate in combine.items()}
+
+    if small_groups:
+        totals = over_earlier(by, order)
+        return rows.withColumns(totals | {name: F.zeroifnull(totals[name]) for name in counts})
+
+    # The checkpoint fixes the sampled range bounds for all readers and retries.
     ranged = checkpoint(
-        rows.withColumns(inputs)
-        .repartitionByRange(*by, *order)
-        .withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
-
-    before = (Window.unboundedPreceding, -1)
-    earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(*before)
-    earlier_rows = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(*before)
-    carry = F.struct(*(agg(name).over(earlier_ranges).alias(name) for name, agg in combine.items()))
     carried = (
         ranged.groupBy(*by, "_range")
-        .agg(*(agg(name).alias(name) for name, agg in combine.items()))
-        .select(*by, "_range", carry.alias("_carried"))
+        .agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
+        .withColumns(over_earlier(by, ["_range"]))
+        .select(*by, "_range", F.struct(*combine).alias("_carried"))
     )
     return (
-        ranged.withColumns({name: agg(name).over(earlier_rows) for name, agg in combine.items()})
+        ranged.withColumns(over_earlier([*by, "_range"], order))
         .join(carried, [*by, "_range"])
         .withColumns({n: F.zeroifnull(n) + F.zeroifnull(f"_carried.{n}") for n in counts})
         .withColumns({n: F.greatest(n, f"_carried.{n}") for n in maxima})

@@ -10,17 +10,20 @@ from staffspan.functions.positions import creation_status
 from staffspan.operators.history import last_per_key
 from staffspan.operators.positions import blanks_as_null
 from staffspan.operators.running import with_preceding
-from staffspan.operators.skew import salted_join
+from staffspan.operators.skew import heavy_keys, salted_join
 from staffspan.session import run_together
 from staffspan.sources import schemas
 from staffspan.sources.batches import KeyedTable
 from staffspan.sources.deliveries import DELIVERY_ORDER, colliding_files, delivered_rows, rejects
 from staffspan.sources.warehouse import Warehouse
-from staffspan.sources.workspace import checkpoint
+from staffspan.sources.workspace import checkpoint, staged
 
 DELIVERED_TRACKER_ROWS = "delivered_tracker_rows"
 REFUSED_TRACKER_FILES = "delivered_tracker_quarantine"
 
+# The key of a tracker row.
+_ROW = ("pn_id",)
+
 
 def load_tracker_files(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Publish the lines of all tracker files as one table, and quarantine the colliding files."""
@@ -105,10 +108,10 @@ class TrackerNumberHistory:
         )
         self.mentions.replace(named, self.mentions.next_batch())
         touched = named.select("pn_id").distinct()
-        mentions = salted_join(
-            self.mentions.read(), touched, ["pn_id"], "left_semi", spread_by=["file_id"]
+        mentions = self.mentions.read(
+            only=lambda rows: salted_join(rows, touched, _ROW, "left_semi", spread_by=["file_id"])
         )
-        self.history.replace(number_versions(mentions), self.history.next_batch())
+        self.history.replace(number_versions(staged(mentions)), self.history.next_batch())
 
     def read(self) -> DataFrame:
         return self.history.read()
@@ -117,9 +120,11 @@ class TrackerNumberHistory:
 def number_versions(mentions: DataFrame) -> DataFrame:
     """Turn what each file says of a ``pn_id`` into one version per change of its number."""
     said = F.struct(*DELIVERY_ORDER, "position_ref")
-    compared = with_preceding(mentions, ["pn_id"], DELIVERY_ORDER, maxima={"before": said})
+    small_groups = not heavy_keys(mentions, _ROW)
+    in_order = partial(with_preceding, by=_ROW, order=DELIVERY_ORDER, small_groups=small_groups)
+    compared = in_order(mentions, maxima={"before": said})
     changes = compared.where("before IS NULL OR NOT before.position_ref <=> position_ref")
-    numbered = with_preceding(changes, ["pn_id"], DELIVERY_ORDER, counts={"earlier": F.lit(True)})
+    numbered = in_order(changes, counts={"earlier": F.lit(True)})
     versions = numbered.withColumn("version_no", (F.col("earlier") + 1).cast("int"))
     ends = versions.select(
         "pn_id",

@@ -93,14 +93,16 @@ def test_only_a_heavy_key_is_spread_and_evenly(spark):
     assert max(size for _, _, size in lanes) <= skew.DEFAULT_ROWS_PER_LANE
 
 
-def test_running_aggregates_carry_over_range_borders(spark):
+@pytest.mark.parametrize("small_groups", [False, True])
+def test_running_aggregates_carry_over_range_borders(spark, small_groups):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = skewed(session, "row", 400).fillna(1)
     is_odd, value = F.col("row") % 2 == 1, F.when(F.col("row") % 40 == 7, F.hash("row"))
     before = Window.partitionBy("key").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     in_one_task = {"odd": F.count_if(is_odd).over(before), "top": F.max(value).over(before)}
-    ranged = with_preceding(rows, ["key"], ["row"], counts={"odd": is_odd}, maxima={"top": value})
+    wanted = {"counts": {"odd": is_odd}, "maxima": {"top": value}}
+    ranged = with_preceding(rows, ["key"], ["row"], **wanted, small_groups=small_groups)
     assert_same_rows(ranged, rows.withColumns(in_one_task))
 
 
