@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 # The library gives the same results without these. Capturing a Python call site for every
-# column expression makes building a plan markedly slower.
+# column expression makes building a plan markedly slower, and a stream job generates more classes
+# in one batch than Spark keeps by default for the next.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

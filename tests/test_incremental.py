@@ -48,7 +48,7 @@ def test_a_late_older_change_neither_overwrites_nor_revives(spark, tmp_path):
 
 
 def test_the_restated_daily_table_equals_a_rebuild(
-    spark, awkward_dir, tmp_path, stop_before_completing
+    spark, awkward_dir, tmp_path, stop_before_completing, monkeypatch
 ):
     changes = inputs.load_changes(spark, awkward_dir)
     table = IncrementalDailyTable(spark, str(tmp_path / "daily"), AROUND_THE_PULL)
@@ -65,6 +65,12 @@ def test_the_restated_daily_table_equals_a_rebuild(
     assert table.apply(changes).isEmpty()
     assert_same_rows(table.read(), rebuilt.drop("change_id"))
 
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 3)
+    assert table.days.is_snapshot_due()
+    table.apply(changes)
+    assert not table.days.is_snapshot_due()
+    assert_same_rows(table.read(), rebuilt.drop("change_id"))
+
 
 def test_only_records_whose_days_differ_are_written_again(spark, tmp_path):
     table = IncrementalDailyTable(spark, str(tmp_path), AROUND_THE_PULL)

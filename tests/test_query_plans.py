@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staffspan.operators.history import validity_spans
 from staffspan.plans.tables import daily_table
 from staffspan.reports import queries
+from staffspan.sources.batches import KeyedTable
 from staffspan.sources.inputs import load_transactions
 from staffspan.sources.workspace import shared_folder, staged
 
@@ -57,6 +58,16 @@ def test_nothing_large_is_broadcast_crossed_or_sent_to_python(crowded, small_dir
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
 
+def test_a_small_upsert_does_not_make_readers_shuffle_the_table(spark, tmp_path, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    table = KeyedTable(session, str(tmp_path), ["id"])
+    table.replace_all(session.range(100_000), 0)
+    table.replace(session.range(3), 1)
+    plan = plan_of(table.read())
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or ""
     written_to = staged(spark.range(1)).select(F.input_file_name()).first()[0]
