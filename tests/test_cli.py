@@ -70,6 +70,7 @@ def test_restating_reports_the_changed_days(run, small_dir, tmp_path):
 def test_following_a_feed_updates_the_stored_table(spark, run, small_dir, tmp_path):
     (tmp_path / "feed").mkdir()
     shutil.copyfile(f"{small_dir}/position_files.parquet", tmp_path / "feed" / "first.parquet")
-    run(f"follow tracker_files --feed {tmp_path}/feed --state {tmp_path}/state --data {small_dir}")
+    folders = f"--feed {tmp_path}/feed --state {tmp_path}/state --data {small_dir}"
+    run(f"follow stream_tracker_files {folders}")
     stored = LiveTracker(spark, f"{tmp_path}/state").read().drop("delivered_at")
     assert differences(stored, "stream_tracker_files", small_dir) == {}
