@@ -1,5 +1,6 @@
 """The command line: ``python -m staffspan --help``."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -42,6 +43,7 @@ def _refresh(options: Namespace) -> None:
         cutoff=options.cutoff,
         allowed_gap=options.allowed_gap,
         source_names=dict(options.column),
+        line_breaks=not options.no_line_breaks,
     )
     _show(summary)
 
@@ -90,7 +92,12 @@ def _run(options: Namespace) -> None:
 def _list(options: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
-        print(f"{name}: {query.__doc__}")
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _describe(options: Namespace) -> None:
+    """Say what one ready-made query returns, and what it is for."""
+    print(inspect.getdoc(QUERIES[options.query]))
 
 
 def _show(rows: DataFrame) -> None:
@@ -109,6 +116,11 @@ def _parser() -> ArgumentParser:
     refresh = _with_extract_options(command("refresh", _refresh))
     refresh.add_argument("--tracker", required=True, help="the position tracker as CSV")
     refresh.add_argument("--positions", required=True, help="the position list as CSV")
+    refresh.add_argument(
+        "--no-line-breaks",
+        action="store_true",
+        help="no CSV field holds a line break, so a large file can be read by many tasks",
+    )
     target = refresh.add_mutually_exclusive_group(required=True)
     target.add_argument("--output", help="folder to publish Parquet tables in")
     target.add_argument("--database", help="catalog database to publish managed tables in")
@@ -144,12 +156,17 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--data", help="folder of the input tables that the job starts from")
     follow.add_argument("--every", help="e.g. '5 minutes'; without it, stop when caught up")
 
-    run = command("run", _run)
-    run.add_argument("query", choices=QUERIES, metavar="QUERY", help="a name that 'list' shows")
+    run = _with_query_name(command("run", _run))
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="new folder to write the result to as Parquet")
 
     command("list", _list)
+    _with_query_name(command("describe", _describe))
+    return parser
+
+
+def _with_query_name(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("query", choices=QUERIES, metavar="QUERY", help="a name that 'list' shows")
     return parser
 
 

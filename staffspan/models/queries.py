@@ -8,44 +8,76 @@ from staffspan.sources.workspace import new_folder
 
 
 def departure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employee's risk of being off strength within a year, backtested on the latest year."""
+    """Each employee's risk of being off strength within a year, backtested on the latest year.
+
+    One row per record that was on strength a year ago, with what really happened. Summed risks
+    estimate how many people will need replacing.
+    """
     return outlook.departure_risk(load_transactions(spark, data_dir), new_folder(spark, "model"))
 
 
 def term_conversion_chance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each term employee's chance of being permanent a year later, backtested likewise."""
+    """Each term employee's chance of being permanent a year later, backtested likewise.
+
+    One row per record that was on a term a year ago, with what really happened. Summed chances
+    estimate the lasting salary commitments to come.
+    """
     return outlook.term_conversion_chance(load_transactions(spark, data_dir))
 
 
 def headcount_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's headcount six months ahead, backtested on the latest six month ends."""
+    """Each region's headcount six months ahead, backtested on the latest six month ends.
+
+    One row per region and month, next to the real headcount, which shows how far such a forecast
+    can be trusted.
+    """
     return forecast.headcount_forecast(load_transactions(spark, data_dir))
 
 
 def time_to_staff_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each tracker position is likely to take to staff."""
+    """How long each tracker position is likely to take to staff.
+
+    One row per tracker row, planned ones too, from its title, region and branch. It says how early
+    staffing must start.
+    """
     return staffing_time.time_to_staff_estimate(
         load_tracker(spark, data_dir), load_transactions(spark, data_dir)
     )
 
 
 def classification_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each position's occupational group as its job title suggests it."""
+    """Each position's occupational group as its job title suggests it.
+
+    One row per position code. The prediction fills in missing class codes, and questions those that
+    disagree with it.
+    """
     return titles.classification_from_title(load_position_list(spark, data_dir))
 
 
 def career_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People clustered by their shares of program, term, leave and substantive time."""
+    """People clustered by their shares of program, term, leave and substantive time.
+
+    One row per person, in one of five segments whose numbers mean nothing in themselves. They name
+    the typical ways of working for the employer.
+    """
     return segments.career_segments(load_transactions(spark, data_dir))
 
 
 def unusual_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employment records ranked by how likely they are to hold an entry error."""
+    """Employment records ranked by how likely they are to hold an entry error.
+
+    One row per record, with its rarest step spelled out, so that checking by hand can begin where
+    it pays most.
+    """
     return anomalies.unusual_histories(load_transactions(spark, data_dir))
 
 
 def match_planned_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The untracked position that each planned or mistyped tracker row may stand for."""
+    """The untracked position that each planned or mistyped tracker row may stand for.
+
+    One row per tracker row with an unknown number, with the grounds for the suggestion. Each
+    confirmed link brings staff back into the published tables.
+    """
     return matching.match_planned_positions(
         load_tracker(spark, data_dir),
         load_position_list(spark, data_dir),

@@ -69,7 +69,11 @@ _LATEST_COLUMNS = (
 
 
 def daily_indicators_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one row per record and day, with indicators and five employment categories."""
+    """Publish one row per record and day, with indicators and five employment categories.
+
+    Dashboards filter it on a date to see the workforce of that day. A record's last row runs to the
+    end of the calendar whatever its pay status, so headcounts must filter on that too.
+    """
     written = refresh.publish_daily(_warehouse(spark), load_transactions(spark, data_dir))
     return written.select(
         *RECORD, "calendar_date", *_LABELLED_COLUMNS, "latest_pull", "current_program_active"
@@ -77,27 +81,43 @@ def daily_indicators_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_spans_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the daily table as date ranges, in a two-hundredth of the rows."""
+    """Publish the daily table as date ranges, in a two-hundredth of the rows.
+
+    One row per run of days over which a daily row stays the same, the flags of the pull day aside.
+    It answers the same questions for any reader that can join on a range.
+    """
     spans = tables.daily_spans(load_transactions(spark, data_dir))
     written = _warehouse(spark).publish("daily_spans_table", spans)
     return written.select(*RECORD, "first_day", "last_day", *_LABELLED_COLUMNS)
 
 
 def latest_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every tracker position with its latest program rows and their term service."""
+    """Publish every tracker position with its latest program rows and their term service.
+
+    One row per tracker row and record now in its position, or one empty row if there is none.
+    Staffing officers work from it: it shows who holds each position and how long terms have served.
+    """
     tracker = read_tracker_sheet(spark, _tracker_csv(spark, data_dir))
     written = refresh.publish_latest(_warehouse(spark), load_transactions(spark, data_dir), tracker)
     return written.select(*_LATEST_COLUMNS)
 
 
 def tracker_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the tracker with each position marked created or planned."""
+    """Publish the tracker with each position marked created or planned.
+
+    One row per tracker row, its text untouched. A position counts as created once anything is typed
+    as its number, which shows how much of the staffing plan exists yet.
+    """
     tracker = read_tracker_sheet(spark, _tracker_csv(spark, data_dir))
     return refresh.publish_tracker(_warehouse(spark), tracker)
 
 
 def tracked_positions_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the number, full address and classification of every tracker position."""
+    """Publish the number, full address and classification of every tracker position.
+
+    One row per tracker row and row of the position list with its number, or one empty row if there
+    is none. It places the program's positions on a map and in occupational groups.
+    """
     position_list = read_position_sheet(spark, _positions_csv(spark, data_dir))
     tracker = read_tracker_sheet(spark, _tracker_csv(spark, data_dir))
     written = refresh.publish_positions(_warehouse(spark), position_list, tracker)
@@ -105,7 +125,11 @@ def tracked_positions_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all four reporting tables, and count what was written."""
+    """Publish all four reporting tables, and count what was written.
+
+    This is the job to schedule after each pull. It returns one row of counts per table, for
+    comparing a run with the one before.
+    """
     return refresh.full_refresh(
         _warehouse(spark),
         f"{data_dir}/hr_transactions.parquet",
@@ -115,14 +139,22 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the daily table month by month, and count each month."""
+    """Write the daily table month by month, and count each month.
+
+    For a first load too long to repeat after a failure. It returns one row per month with its day
+    rows, persons and sunset-term rows, counted from what was written.
+    """
     table = MonthlyDailyTable(spark, new_folder(spark, "daily-by-month"))
     table.resume(load_transactions(spark, data_dir))
     return table.monthly_counts()
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the extract into a typed base table, and quarantine rows without a usable date."""
+    """Load the extract into a typed base table, and quarantine rows without a usable date.
+
+    One row per transaction, with its outcome and the number of times that it was delivered. Later
+    jobs can start from clean rows, and the source's owners get a list of what to correct.
+    """
     written = ingest.ingest_transactions(_warehouse(spark), load_extract(spark, data_dir))
     return written.select(
         "txn_id", *RECORD, "raw_date", "eff_date", "position_text", "outcome", "copies"
@@ -130,7 +162,11 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the extract, and merge the change log into it."""
+    """Store the extract, and merge the change log into it.
+
+    One row per transaction that exists afterwards, with the change that last set it. It saves
+    pulling the whole extract again.
+    """
     stored = StoredExtract(spark, new_folder(spark, "extract"))
     stored.load(load_extract(spark, data_dir))
     stored.merge(load_changes(spark, data_dir))
@@ -138,24 +174,40 @@ def merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily table, update it from the change log, and report the restated days."""
+    """Store the daily table, update it from the change log, and report the restated days.
+
+    One row per record with days added, removed or changed. Backdated corrections rewrite figures
+    that were already reported, and this says whose and when.
+    """
     table = IncrementalDailyTable(spark, new_folder(spark, "daily"))
     table.load(load_extract(spark, data_dir))
     return table.apply(load_changes(spark, data_dir))
 
 
 def clean_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered files' header names as typed and as cleaned, and those that collide."""
+    """The delivered files' header names as typed and as cleaned, and those that collide.
+
+    One row per file and header field. It explains why a file was refused or a column came out
+    empty.
+    """
     return header_names(load_deliveries(spark, data_dir))
 
 
 def load_tracker_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all delivered tracker files into one all-text table."""
+    """Load all delivered tracker files into one all-text table.
+
+    One row per line, read by its own file's header. Files whose names collide are quarantined,
+    since nobody can tell which of the two columns was meant.
+    """
     return office_files.load_tracker_files(_warehouse(spark), load_deliveries(spark, data_dir))
 
 
 def merge_position_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the position list, and upsert the delivered position files into it."""
+    """Store the position list, and upsert the delivered position files into it.
+
+    The latest file that names a code supplies all its rows, so offices can send only the positions
+    that they changed.
+    """
     stored = office_files.StoredPositionList(spark, new_folder(spark, "position-list"))
     stored.load(load_position_list(spark, data_dir))
     stored.merge(load_deliveries(spark, data_dir))
@@ -163,14 +215,22 @@ def merge_position_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracker_number_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the versions of each tracker row's number, from the delivered files."""
+    """Store the versions of each tracker row's number, from the delivered files.
+
+    One row per version, with the times between which it held. The tracker itself is overwritten, so
+    only this shows when a planned position was created.
+    """
     history = office_files.TrackerNumberHistory(spark, new_folder(spark, "number-history"))
     history.load(load_deliveries(spark, data_dir))
     return history.read()
 
 
 def record_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each record's history as one JSON document."""
+    """Export each record's history as one JSON document.
+
+    A document lists the days on which position, class or pay status changed. A report viewer can
+    show a whole career from one lookup.
+    """
     transactions = load_transactions(spark, data_dir)
     return exports.export_timelines(transactions, new_folder(spark, "timelines"))
 

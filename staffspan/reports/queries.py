@@ -27,219 +27,377 @@ from staffspan.sources.workspace import new_folder
 
 
 def extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of repeated, undated, clashing and future rows, and the check of the pull date."""
+    """Counts of repeated, undated, clashing and future rows, and the check of the pull date.
+
+    A single row, to read before publishing. It has not ``passed`` if rows from several pulls are
+    mixed, since then no one day describes them all.
+    """
     return quality.extract_audit(load_transactions(spark, data_dir))
 
 
 def superseded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions that lose to a later one on the same day."""
+    """Transactions that lose to a later one on the same day.
+
+    One row per loser, with the winner and the fields that differ. A ``clash`` has the same sequence
+    number as its winner, and so was decided by order of entry alone.
+    """
     return quality.superseded_transactions(load_transactions(spark, data_dir))
 
 
 def late_entry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which kinds of transaction are keyed in late."""
+    """Which kinds of transaction are keyed in late.
+
+    One row per year of entry and reason, with the median, 90th percentile and longest lag in days.
+    It tells how long to wait before a headcount can be taken as final.
+    """
     return quality.late_entry_report(load_transactions(spark, data_dir))
 
 
 def misspelt_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Code values that the rules pass over because of their case or padding."""
+    """Code values that the rules pass over because of their case or padding.
+
+    One row per column and spelling, with the code that it stands for. Each such transaction drops
+    out of a headcount or category without any error.
+    """
     return quality.misspelt_codes(load_extract(spark, data_dir))
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the change log would add, remove and alter, before it is merged."""
+    """What the change log would add, remove and alter, before it is merged.
+
+    One row per transaction that would end up different, with the fields that change. It lets a
+    suspect log be looked over while the stored extract is still intact.
+    """
     return quality.net_changes(load_extract(spark, data_dir), load_changes(spark, data_dir))
 
 
 def validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history table: each record's last transaction of a day, until the next."""
+    """The history table: each record's last transaction of a day, until the next.
+
+    One row per record and date. Any question about a past day becomes a range lookup in this table.
+    """
     return careers.validity_intervals(load_transactions(spark, data_dir))
 
 
 def leave_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paid and unpaid leaves, and how they ended."""
+    """Paid and unpaid leaves, and how they ended.
+
+    One row per run of one kind of leave that began by the extract date. People on leave keep their
+    positions, so these are the gaps that need covering.
+    """
     return careers.leave_spells(load_transactions(spark, data_dir))
 
 
 def term_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversions from term to permanent employment."""
+    """Conversions from term to permanent employment.
+
+    One row per conversion, with the length of the term service before it, its extensions and any
+    sunset notice. Each is a salary commitment that outlasts the program.
+    """
     return careers.term_conversions(load_transactions(spark, data_dir))
 
 
 def upcoming_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrivals and departures that future-dated rows already schedule."""
+    """Arrivals and departures that future-dated rows already schedule.
+
+    One row per future transaction that finds or leaves a record serving. Managers can act on a
+    term's end before it comes.
+    """
     return careers.upcoming_changes(load_transactions(spark, data_dir))
 
 
 def open_ended_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serving term records whose end was never keyed in."""
+    """Serving term records whose end was never keyed in.
+
+    One row per record. With no end scheduled, each counts in every future headcount.
+    """
     return careers.open_ended_terms(load_transactions(spark, data_dir))
 
 
 def double_substantive_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods in which a person holds several substantive jobs."""
+    """Periods in which a person holds several substantive jobs.
+
+    One row per person and period, with the most jobs held at once. It usually means that an old job
+    was never closed, and the person is counted twice.
+    """
     return careers.double_substantive_spells(load_transactions(spark, data_dir))
 
 
 def acting_home_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The substantive position behind each temporary appointment."""
+    """The substantive position behind each temporary appointment.
+
+    One row per acting, assignment or secondment transaction. Its ``movement`` shows whom the
+    program borrows from other units and whom it lends.
+    """
     return careers.acting_home_positions(load_transactions(spark, data_dir))
 
 
 def transaction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's sunset flag and appointment codes."""
+    """Each transaction's sunset flag and appointment codes.
+
+    One row per transaction, undated and superseded ones too. The daily categories are built from
+    these, so this is where to trace a surprising label.
+    """
     return daily.transaction_flags(load_transactions(spark, data_dir))
 
 
 def person_day_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per record and day, whether the person holds a substantive job or a secondment."""
+    """Per record and day, whether the person holds a substantive job or a secondment.
+
+    The indicators look across all of a person's records. They tell one of the program's own who is
+    acting from a visitor who is based elsewhere.
+    """
     return daily.person_day_indicators(load_transactions(spark, data_dir))
 
 
 def daily_category_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily headcount that shows permanent staff on temporary jobs as such."""
+    """Daily headcount that shows permanent staff on temporary jobs as such.
+
+    One row per day and category, with all records and the persons active in the program. Use it for
+    what people are doing on the day.
+    """
     return daily.daily_category_counts(
         load_transactions(spark, data_dir), "category_current_status"
     )
 
 
 def daily_category_program_substantive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily headcount of the program's own staff by tenure."""
+    """Daily headcount of the program's own staff by tenure.
+
+    One row per day and category. Use it for whom the program must find work and pay for, even while
+    they are placed elsewhere.
+    """
     return daily.daily_category_counts(
         load_transactions(spark, data_dir), "category_program_substantive"
     )
 
 
 def daily_category_substantive_old(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily headcount that keeps the program's permanent staff as such while they act."""
+    """Daily headcount that keeps the program's permanent staff as such while they act.
+
+    One row per day and category. It is the rule that the current status replaced, kept so that
+    older reports can be reproduced.
+    """
     return daily.daily_category_counts(
         load_transactions(spark, data_dir), "category_substantive_old"
     )
 
 
 def daily_category_non_substantive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily headcount of terms, and of permanent staff based outside the program."""
+    """Daily headcount of terms, and of permanent staff based outside the program.
+
+    One row per day and category. These are the people who have no permanent job in the program.
+    """
     return daily.daily_category_counts(
         load_transactions(spark, data_dir), "category_non_substantive"
     )
 
 
 def daily_category_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily headcount by the retired row-level category."""
+    """Daily headcount by the retired row-level category.
+
+    One row per day and category. The daily table still has this column, so reports that read it can
+    be checked.
+    """
     return daily.daily_category_counts(load_transactions(spark, data_dir), "category_row")
 
 
 def current_active_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who is active in the program on the day of the pull."""
+    """Who is active in the program on the day of the pull.
+
+    One row per record, with its position, region and current status. People on leave are not on it.
+    """
     return daily.current_active_roster(load_transactions(spark, data_dir))
 
 
 def category_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table compressed to spells of unchanged category and pay status."""
+    """The daily table compressed to spells of unchanged category and pay status.
+
+    One row per record and spell. It shows how long each status lasted, and the days can be restored
+    from it.
+    """
     return daily.category_spells(load_transactions(spark, data_dir))
 
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly moves between categories, and into and out of the program."""
+    """Yearly moves between categories, and into and out of the program.
+
+    One row per year and pair of states on successive New Year's Days, with its share of the records
+    that began in that state.
+    """
     return daily.category_transitions(load_transactions(spark, data_dir))
 
 
 def latest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's latest program transaction and its category."""
+    """Each record's latest program transaction and its category.
+
+    One row per record whose row in force is inside, whatever its pay status. Unlike the published
+    table, it includes staff on untracked positions.
+    """
     return workforce.latest_categories(load_transactions(spark, data_dir))
 
 
 def quarter_end_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest categories as of every past quarter end."""
+    """The latest categories as of every past quarter end.
+
+    One row per quarter and category. The published table is overwritten by each pull, and this
+    recovers its trend.
+    """
     return workforce.quarter_end_categories(load_transactions(spark, data_dir))
 
 
 def category_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the daily and the latest-transactions table disagree."""
+    """Where the daily and the latest-transactions table disagree.
+
+    One row per latest program row, with both labels. The two tables have different rules, so their
+    dashboards can give different counts for one day.
+    """
     return workforce.category_reconciliation(load_transactions(spark, data_dir))
 
 
 def term_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current term employees, with their first term date, last end and first notice."""
+    """Current term employees, with their first term date, last end and first notice.
+
+    One row per person serving on a substantive term job. These dates frame the calculation of
+    continuous service.
+    """
     return service.term_bounds(load_transactions(spark, data_dir))
 
 
 def continuous_term_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each term employee's latest unbroken service began."""
+    """When each term employee's latest unbroken service began.
+
+    One row per person. A break of more than 60 days starts the count anew. Accumulated months and
+    the watchlist are both measured from this day.
+    """
     return service.continuous_term_start(load_transactions(spark, data_dir))
 
 
 def term_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each term employee's length of term and accumulated months."""
+    """Each term employee's length of term and accumulated months.
+
+    One row per person. Months accumulate until the cutoff or an earlier sunset notice, and are
+    negative if service began after that.
+    """
     return service.term_months(load_transactions(spark, data_dir))
 
 
 def service_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every break in term service, with its cause and length."""
+    """Every break in term service, with its cause and length.
+
+    One row per break, in order. It is the evidence to show an employee who disputes their start
+    date.
+    """
     return service.service_breaks(load_transactions(spark, data_dir))
 
 
 def term_gap_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start dates if another length of break were allowed."""
+    """Start dates if another length of break were allowed.
+
+    One row per person and allowance of 0, 30, 60, 90 or 180 days, with the days of service gained.
+    It shows what a change of policy would do.
+    """
     return service.term_gap_scenarios(load_transactions(spark, data_dir))
 
 
 def term_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Term employees at or near 36 months of continuous service."""
+    """Term employees at or near 36 months of continuous service.
+
+    One row per person, with the day on which they reach it and whether a sunset notice or the
+    term's end comes first, so that a decision can be made in time.
+    """
     return service.term_watchlist(load_transactions(spark, data_dir))
 
 
 def month_end_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-end headcount by region and tenure, with subtotals."""
+    """Month-end headcount by region and tenure, with subtotals.
+
+    One row per month and group at each ``grain``. Someone with two jobs is two records but one
+    person, so persons don't add up across groups.
+    """
     return headcount.month_end_headcount(load_transactions(spark, data_dir))
 
 
 def fiscal_year_person_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full-time-equivalent years per fiscal year and region."""
+    """Full-time-equivalent years per fiscal year and region.
+
+    Paid days are weighted by weekly hours, in years that start on April 1. Budgets are set in this
+    unit, and future years show what is committed.
+    """
     return headcount.fiscal_year_person_years(load_transactions(spark, data_dir))
 
 
 def monthly_joiners_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's change in headcount, as joins and exits."""
+    """Each month's change in headcount, as joins and exits.
+
+    One row per month, in persons. A move between jobs without a day away is neither. A steady
+    headcount can hide a high turnover.
+    """
     return headcount.monthly_joiners_leavers(load_transactions(spark, data_dir))
 
 
 def headcount_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-end headcount as known then and as known now."""
+    """Month-end headcount as known then and as known now.
+
+    One row per past month, with the persons that were missed or wrongly counted at the time. It
+    measures how much late entries revise a report.
+    """
     return headcount.headcount_restatement(load_transactions(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each quarter's newcomers are still there after 3 to 36 months."""
+    """How many of each quarter's newcomers are still there after 3 to 36 months.
+
+    One row per cohort and number of months that have fully passed, so that recent intakes can be
+    compared fairly with earlier ones.
+    """
     return retention.cohort_retention(load_transactions(spark, data_dir))
 
 
 def program_stay_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survival curves of stays in the program, by tenure."""
+    """Survival curves of stays in the program, by tenure.
+
+    One row per tenure and length at which some stay ended. Running stays count for as long as they
+    have lasted; leaving them out would make stays look short.
+    """
     return retention.program_stay_survival(load_transactions(spark, data_dir))
 
 
 def tenure_mix_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tenure mix over the next three years, without new hires."""
+    """The tenure mix over the next three years, without new hires.
+
+    One row per month ahead and state, at the monthly rates of the past year. The fall in program
+    staff is what hiring must make up.
+    """
     return retention.tenure_mix_projection(load_transactions(spark, data_dir))
 
 
 def position_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tracker position as planned or created, and staffed or vacant."""
+    """Each tracker position as planned or created, and staffed or vacant.
+
+    One row per tracker row, with its numbers of holders. Someone on leave still holds a position.
+    """
     return staffing.position_staffing(
         load_tracker(spark, data_dir), load_transactions(spark, data_dir)
     )
 
 
 def staffing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Planned, vacant and staffed positions by branch and region."""
+    """Planned, vacant and staffed positions by branch and region.
+
+    One row per group at each ``grain``, with the share of created positions that are filled. It
+    shows where the staffing plan is stuck.
+    """
     return staffing.staffing_funnel(
         load_tracker(spark, data_dir), load_transactions(spark, data_dir)
     )
 
 
 def vacancy_by_city_and_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each occupational group has the most vacancies."""
+    """Where each occupational group has the most vacancies.
+
+    One row per group and city, ranked within the group, for deciding where to recruit.
+    """
     return staffing.vacancy_by_city_and_class(
         load_position_list(spark, data_dir),
         load_tracker(spark, data_dir),
@@ -248,45 +406,72 @@ def vacancy_by_city_and_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_occupancy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each position's vacant, singly held and double-banked periods."""
+    """Each position's vacant, singly held and double-banked periods.
+
+    One row per run of days with the same number of holders. A double-banked position has several
+    holders on one budget line.
+    """
     return staffing.position_occupancy_spells(load_transactions(spark, data_dir))
 
 
 def daily_vacancy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch's created and vacant positions, day by day."""
+    """Each branch's created and vacant positions, day by day.
+
+    One row per day and branch, with a four-week average. A position counts from its approval.
+    """
     return staffing.daily_vacancy_trend(
         load_tracker(spark, data_dir), load_transactions(spark, data_dir)
     )
 
 
 def time_to_staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each approved position took to be staffed, or has been waiting."""
+    """How long each approved position took to be staffed, or has been waiting.
+
+    One row per created tracker row that was approved by the extract date. ``filled_on`` is null
+    while it is still waiting.
+    """
     return staffing.time_to_staff(load_tracker(spark, data_dir), load_transactions(spark, data_dir))
 
 
 def vacancy_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each created position is scheduled to fall vacant or be filled."""
+    """When each created position is scheduled to fall vacant or be filled.
+
+    One row per created tracker row. Staffing takes months, so it should begin before a position is
+    empty.
+    """
     return staffing.vacancy_outlook(
         load_tracker(spark, data_dir), load_transactions(spark, data_dir)
     )
 
 
 def top_turnover_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch's ten positions that had to be filled most often."""
+    """Each branch's ten positions that had to be filled most often.
+
+    Frequent arrivals point to a job that is hard to keep filled, or to a number that many people
+    share.
+    """
     return staffing.top_turnover_positions(
         load_tracker(spark, data_dir), load_transactions(spark, data_dir)
     )
 
 
 def untracked_program_staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Program staff whose position is missing or mistyped in the tracker."""
+    """Program staff whose position is missing or mistyped in the tracker.
+
+    One row per record, with the tracker row that was probably meant. The latest-transactions table
+    leaves these people out without a trace.
+    """
     return reconciliation.untracked_program_staff(
         load_transactions(spark, data_dir), load_tracker(spark, data_dir)
     )
 
 
 def position_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position numbers across the tracker, the position list and the extract."""
+    """Position numbers across the tracker, the position list and the extract.
+
+    One row per number, with its rows in each source. Missing numbers leave gaps in the published
+    tables, and repeated ones multiply their rows.
+    """
     return reconciliation.position_source_reconciliation(
         load_tracker(spark, data_dir),
         load_position_list(spark, data_dir),
@@ -295,44 +480,76 @@ def position_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def reporting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each position's reporting line to its top, and the lines that loop."""
+    """Each position's reporting line to its top, and the lines that loop.
+
+    One row per position code, with its depth. A position on or below a loop has no top, and is
+    missing from every roll-up.
+    """
     return organisation.reporting_chains(load_position_list(spark, data_dir))
 
 
 def manager_staffing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions and staff under every supervisor."""
+    """Positions and staff under every supervisor.
+
+    One row per position outside any loop, with totals for itself and everything below it at any
+    depth.
+    """
     return organisation.manager_staffing_rollup(
         load_position_list(spark, data_dir), load_transactions(spark, data_dir)
     )
 
 
 def backfill_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chains of people who act in each other's positions."""
+    """Chains of people who act in each other's positions.
+
+    One row per acting or assigned record, with the appointment at the head of its chain. When that
+    one ends, everyone below is displaced.
+    """
     return organisation.backfill_chains(load_transactions(spark, data_dir))
 
 
 def mobility_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Internal labour markets: positions connected by people's moves."""
+    """Internal labour markets: positions connected by people's moves.
+
+    One row per position, with its cluster and that cluster's size. A vacancy is most easily filled
+    from within its own cluster.
+    """
     return organisation.mobility_clusters(load_transactions(spark, data_dir))
 
 
 def approx_distinct_staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct staff per region and period, estimated from stored monthly sketches."""
+    """Distinct staff per region and period, estimated from stored monthly sketches.
+
+    One row per region and month, year or whole calendar. Distinct counts can't be added up, but
+    sketches can, to within a few percent.
+    """
     sketches = estimates.monthly_staff_sketches(load_transactions(spark, data_dir))
     warehouse = FolderWarehouse(spark, new_folder(spark, "sketches"))
     return estimates.distinct_staff(warehouse.publish("monthly_staff_sketches", sketches))
 
 
 def approx_interval_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of how long transactions stay in force."""
+    """Estimated quantiles of how long transactions stay in force.
+
+    One row per employment class and percentile. These lengths decide how many day rows the daily
+    table makes of a transaction.
+    """
     return estimates.interval_quantiles(load_transactions(spark, data_dir))
 
 
 def approx_busy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Placeholder persons and pool positions, told by their share of the rows."""
+    """Placeholder persons and pool positions, told by their share of the rows.
+
+    One row per value that is on a hundredth of the rows or more. Such a key stands for many people
+    or jobs, and distorts counts of either.
+    """
     return estimates.busy_keys(load_extract(spark, data_dir))
 
 
 def category_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of current records from every category."""
+    """A repeatable sample of current records from every category.
+
+    It draws 5% of each, and at least five, for checking against personnel files. ``weight`` scales
+    findings back to the whole category.
+    """
     return estimates.category_audit_sample(load_transactions(spark, data_dir))

@@ -44,18 +44,18 @@ def read_changes(spark: SparkSession, path: str, source_names: SourceNames = Non
 
 
 def read_tracker_sheet(
-    spark: SparkSession, path: str, source_names: SourceNames = None
+    spark: SparkSession, path: str, source_names: SourceNames = None, line_breaks: bool = True
 ) -> DataFrame:
     """The position tracker, from CSV."""
-    raw = read_sheet(spark, path)
+    raw = read_sheet(spark, path, line_breaks)
     return conform(raw, schemas.TRACKER, schemas.TRACKER_EXTRAS, source_names)
 
 
 def read_position_sheet(
-    spark: SparkSession, path: str, source_names: SourceNames = None
+    spark: SparkSession, path: str, source_names: SourceNames = None, line_breaks: bool = True
 ) -> DataFrame:
     """The position list, from CSV."""
-    raw = read_sheet(spark, path)
+    raw = read_sheet(spark, path, line_breaks)
     return conform(raw, schemas.POSITION_LIST, schemas.POSITION_LIST_EXTRAS, source_names)
 
 

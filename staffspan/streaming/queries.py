@@ -19,7 +19,11 @@ from staffspan.streaming.tracker import LiveTracker
 
 
 def stream_land_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each change exactly once, and quarantine the unusable ones."""
+    """Land each change exactly once, and quarantine the unusable ones.
+
+    One row per change, with its outcome and how many days it took to be pulled. Jobs downstream can
+    then ignore redelivery.
+    """
     return _replayed(LandedChanges, spark, data_dir).select(
         "change_id",
         "change_kind",
@@ -33,39 +37,66 @@ def stream_land_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling seven-day counts of changes, deletes and backdated entries per region."""
+    """Rolling seven-day counts of changes, deletes and backdated entries per region.
+
+    One row per first day and region. A burst of deletes or backdating warns that published figures
+    are about to move.
+    """
     return _replayed(ChangeWindows, spark, data_dir)
 
 
 def stream_quick_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New transactions that were corrected or deleted within a day."""
+    """New transactions that were corrected or deleted within a day.
+
+    One row per insert and correction. They point to mistakes in keying, while whoever made them can
+    still be asked.
+    """
     return _replayed(QuickCorrections, spark, data_dir)
 
 
 def stream_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's latest program transaction, as the change feed leaves it."""
+    """Each record's latest program transaction, as the change feed leaves it.
+
+    One row per record, kept current between full pulls. Deleting a record's latest row brings back
+    the one before it.
+    """
     return _replayed(LiveLatestTransactions, spark, data_dir).select(
         *RECORD, "txn_id", "eff_date", "appt_type", "empl_class", "pay_status", "position_no"
     )
 
 
 def stream_position_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tracker positions have been filled or vacated since the extract."""
+    """Which tracker positions have been filled or vacated since the extract.
+
+    One row per tracker row, with its holders then and now, so that nobody recruits for a position
+    that was just filled.
+    """
     return _replayed(LivePositionStaffing, spark, data_dir).drop("position_ref")
 
 
 def stream_term_starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Term employees' continuous service dates, as the change feed leaves them."""
+    """Term employees' continuous service dates, as the change feed leaves them.
+
+    One row per person, next to their start date by the extract. One backdated correction can add or
+    take away years of service.
+    """
     return _replayed(LiveTermStarts, spark, data_dir)
 
 
 def stream_daily_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily headcount by region, built up as the transactions arrive."""
+    """The daily headcount by region, built up as the transactions arrive.
+
+    One row per day and region. A row that arrives late corrects the past days that it covers.
+    """
     return _replayed(LiveDailyHeadcount, spark, data_dir)
 
 
 def stream_tracker_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tracker with every delivered file upserted into it."""
+    """The tracker with every delivered file upserted into it.
+
+    One row per ``pn_id``, from the latest file that names it. Offices see their changes without
+    waiting for a full refresh.
+    """
     return _replayed(LiveTracker, spark, data_dir).drop("delivered_at")
 
 

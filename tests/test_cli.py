@@ -28,6 +28,7 @@ def test_every_query_is_listed_with_its_purpose(run):
     listed = dict(line.split(": ", 1) for line in run("list").splitlines())
     assert list(listed) == list(QUERIES)
     assert all(purpose.endswith(".") for purpose in listed.values())
+    assert all("\n\n" in run(f"describe {name}") for name in QUERIES)
 
 
 def test_a_query_is_written_where_asked(spark, run, small_dir, tmp_path):
@@ -35,7 +36,7 @@ def test_a_query_is_written_where_asked(spark, run, small_dir, tmp_path):
     assert differences(spark.read.parquet(f"{tmp_path}/out"), "position_staffing", small_dir) == {}
 
 
-@pytest.mark.parametrize("target", ["--output {}/out", "--database default"])
+@pytest.mark.parametrize("target", ["--output {}/out", "--database default --no-line-breaks"])
 def test_a_refresh_takes_the_sources_own_column_names(spark, run, tmp_path, target):
     extract = extract_of(spark, [txn("1/1/2024")]).drop("txn_id", "remarks")
     extract.withColumnRenamed("position_no", "Post").write.parquet(f"{tmp_path}/extract")

@@ -6,6 +6,8 @@ from pyspark.errors import StreamingQueryException
 
 from staffspan.catalog import STREAM_JOBS
 from staffspan.definitions import definition
+from staffspan.sources import batches
+from staffspan.sources.inputs import load_changes
 from staffspan.sources.schemas import CHANGES, TABLES
 from staffspan.streaming.change_feed import LandedChanges, QuickCorrections
 from staffspan.streaming.feeds import arriving_files, replay
@@ -41,6 +43,18 @@ def test_a_job_stopped_within_a_batch_resumes(
     assert differences(started().catch_up(stream).select(*columns), name, awkward_dir) == {}
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_position_staffing", "stream_term_starts", "stream_change_windows"]
+)
+def test_results_carry_over_snapshots(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+    job = STREAM_JOBS[name](spark, str(tmp_path / "state"))
+    job.load_from(awkward_dir)
+    feed = replay(load_changes(spark, awkward_dir), CHANGES, str(tmp_path / "feed"), batches=5)
+    assert differences(job.catch_up(feed).drop("position_ref"), name, awkward_dir) == {}
+    assert any(job.table.facts(batch).get("is_snapshot") for batch in job.table.batches())
+
+
 def test_the_latest_row_is_current_after_every_batch(spark, tmp_path):
     job = LiveLatestTransactions(spark, str(tmp_path))
     job.load(extract_of(spark, [txn("1/1/2024"), txn("6/1/2024"), txn("10/1/2024")]))
