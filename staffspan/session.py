@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_SMALL_BYTES = 10 * 2**20
+
 
 def build_session(name: str = "staffspan", conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Master and sizing come from the caller."""
@@ -27,9 +29,10 @@ def build_session(name: str = "staffspan", conf: Mapping[str, str] | None = None
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of ``rows`` is within the broadcast threshold."""
+    """Whether, by Spark's estimate, one task could take all of ``rows`` and Spark would let it."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    broadcast_limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(size)) <= min(_SMALL_BYTES, broadcast_limit)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:

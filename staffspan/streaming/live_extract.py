@@ -56,7 +56,7 @@ class ExtractFollower(StreamJob):
         self.table.replace(result, batch, cleared=stale, cutoff=cutoff)
 
     def _histories(self, stale: DataFrame, batch: int) -> DataFrame:
-        return rule_columns(self.extract.read(batch, of=stale), "position_no")
+        return self.extract.read(batch, of=stale)
 
 
 class LiveLatestTransactions(ExtractFollower):
@@ -82,7 +82,7 @@ class LiveTermStarts(ExtractFollower):
 
     def _histories(self, stale: DataFrame, batch: int) -> DataFrame:
         """Stored, as they are read once for who qualifies and once for their service."""
-        return staged(super()._histories(stale, batch))
+        return staged(rule_columns(super()._histories(stale, batch)))
 
 
 class LivePositionStaffing(StreamJob):

@@ -84,8 +84,9 @@ def test_both_sides_of_a_left_join_may_be_heavy(crowded, sizes):
 
 
 def test_only_a_heavy_key_is_spread_and_evenly(spark):
-    row = F.col("id")
-    rows = spark.range(3_000_000).withColumn("key", F.when(row % 3 == 0, -1).otherwise(row % 3000))
+    generous = spark.newSession()
+    generous.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
+    rows = generous.range(3_000_000).selectExpr("id", "if(id % 3 = 0, -1, id % 3000) AS key")
     heavy = skew.heavy_keys(rows, ["key"])
     lanes = rows_of(rows.groupBy("key", heavy.one_lane(["id"])).count())
     lanes_per_key = Counter(key for key, _, _ in lanes)
