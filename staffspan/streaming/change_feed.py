@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffspan import codes
-from staffspan.operators.skew import salted_join
+from staffspan.operators.skew import salted_left_join_many
 from staffspan.session import run_together
 from staffspan.sources.batches import BATCH, BatchLog, KeyedTable
 from staffspan.sources.inputs import with_parsed_dates
@@ -122,10 +122,15 @@ def _within_a_day(changes: DataFrame) -> DataFrame:
         F.explode(F.array("made_on", F.date_add("made_on", 1))).alias("made_on"),
         F.struct("change_id", "changed_at", "eff_date", BATCH).alias("entry"),
     )
-    key = ["txn_id", "made_on"]
+    candidates = salted_left_join_many(
+        changes.where(~is_insert),
+        entries,
+        ["txn_id", "made_on"],
+        left_spread_by=["change_id"],
+        right_spread_by=["entry"],
+    )
     return (
-        salted_join(changes.where(~is_insert), entries, key, spread_by=["change_id"])
-        .withColumn("elapsed", F.col("changed_at") - F.col("entry.changed_at"))
+        candidates.withColumn("elapsed", F.col("changed_at") - F.col("entry.changed_at"))
         .where("change_id > entry.change_id")
         .where("elapsed BETWEEN INTERVAL 0 HOURS AND INTERVAL 24 HOURS")
     )
