@@ -24,7 +24,10 @@ _ROWS_SHOWN = 100
 def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(argv)
-    options.command(options)
+    try:
+        options.command(options)
+    except schemas.SchemaError as error:
+        raise SystemExit(f"an input cannot be used: {error}") from error
 
 
 def _refresh(options: Namespace) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staffspan.sources.batches import BatchLog, KeyedTable
+from staffspan.sources.files import read_note
 from staffspan.sources.inputs import load_table
 from staffspan.sources.workspace import checkpoint
 
@@ -47,10 +48,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` at an interval such as '5 minutes', or only until it is caught up."""
+        offsets = f"{self.folder}/offsets"
+        if self.table.has(1) and not read_note(self.spark, f"{offsets}/metadata"):
+            raise RuntimeError(f"{offsets} is gone, so new batches would be taken for repeats")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(lambda rows, number: self.apply(rows, number + 1))
-            .option("checkpointLocation", f"{self.folder}/offsets")
+            .option("checkpointLocation", offsets)
             .trigger(**trigger)
             .start()
         )

@@ -60,6 +60,11 @@ def test_a_backfill_writes_named_months_and_then_the_rest(run, small_dir, tmp_pa
     assert run(f"{command} {TWO_DAYS}") == "wrote 1 months; 0 are missing\n"
 
 
+def test_a_wrong_input_ends_with_a_plain_message(run, small_dir, tmp_path):
+    with pytest.raises(SystemExit, match="person_id is missing"):
+        run(f"backfill --extract {small_dir}/position_list.parquet --output {tmp_path}")
+
+
 def test_restating_reports_the_changed_days(run, small_dir, tmp_path):
     report = run(
         f"restate --extract {small_dir}/hr_transactions.parquet {TWO_DAYS} "

@@ -55,6 +55,14 @@ def test_results_carry_over_snapshots(spark, awkward_dir, tmp_path, monkeypatch,
     assert any(job.table.facts(batch).get("is_snapshot") for batch in job.table.batches())
 
 
+def test_a_job_with_batches_but_no_offsets_refuses_to_start(spark, tmp_path):
+    job = LandedChanges(spark, str(tmp_path / "state"))
+    job.apply(frame(spark, CHANGES, [change(1, "insert", 1, "1/5/2024")]), 1)
+    (tmp_path / "feed").mkdir()
+    with pytest.raises(RuntimeError, match="offsets is gone"):
+        job.start(arriving_files(spark, str(tmp_path / "feed"), CHANGES))
+
+
 def test_the_latest_row_is_current_after_every_batch(spark, tmp_path):
     job = LiveLatestTransactions(spark, str(tmp_path))
     job.load(extract_of(spark, [txn("1/1/2024"), txn("6/1/2024"), txn("10/1/2024")]))
