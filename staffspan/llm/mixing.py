@@ -1,5 +1,7 @@
 """Mixing sources to target weights, by water-filling under a limit on epochs."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,20 +12,26 @@ from staffspan.sources.workspace import staged
 _DIGIT_BITS, _DRAW_BITS = 12, 36
 
 
-def plan_mix(
-    docs: DataFrame,
-    weights: DataFrame,
-    *,
-    budget: float = 1.0,
-    max_epochs: float = 4.0,
-    seed: int = 0,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Mix:
+    """Sources share ``budget`` times the corpus's words, and none gives over ``max_epochs``."""
+
+    budget: float = 1.0
+    max_epochs: float = 4.0
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if self.budget < 0 or self.max_epochs <= 0:
+            raise ValueError("the budget must not be negative, and max_epochs must be positive")
+
+
+def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Add each document's ``size`` in words and its ``copies`` in the mix, with the
     ``source_size`` and ``target`` of its ``source``.
 
-    ``weights`` has a ``weight`` per ``source``. Sources share ``budget`` times the corpus's words
-    by weight. A target stops at ``max_epochs`` times its source's size and the excess is shared
-    anew; if every source is full, the mix is smaller than the budget.
+    ``weights`` has a ``weight`` per ``source``, by which sources share the budget. A target stops
+    at the limit on epochs and the excess is shared anew; if every source is full, the mix is
+    smaller than the budget.
 
     Every document is taken once per whole epoch of its source. The part of an epoch that remains
     takes documents in a seeded order, and stops within half a document of the target. The result
@@ -33,15 +41,29 @@ def plan_mix(
     gets no copies, and repeated weights add up. A null or empty text has size 0. Repeated rows all
     count, and are drawn together. No rows give no rows.
     """
-    if budget < 0 or max_epochs <= 0:
-        raise ValueError("the budget must not be negative, and max_epochs must be positive")
-    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
-    draws = staged(docs.select(_source_key().alias("key"), draw.alias("draw"), size.alias("size")))
+    planned, plan = _with_source_plans(docs, weights, mix)
+    return planned.withColumns(
+        {
+            "size": _size(),
+            "source_size": F.col(plan).source_size,
+            "target": F.col(plan).target,
+            "copies": _copies(F.col(plan), mix),
+        }
+    ).drop(plan)
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """The mix itself: each row, unchanged, as many times as ``plan_mix`` gives it copies."""
+    planned, plan = _with_source_plans(docs, weights, mix)
+    repeats = F.array_repeat(F.lit(0), _copies(F.col(plan), mix).cast("int"))
+    return planned.withColumn(plan, F.explode(repeats)).drop(plan)
 
-    sources = _with_targets(_weighted_sources(draws, weights), budget, max_epochs)
+
+def _with_source_plans(docs: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, str]:
+    """``docs`` with a struct that says what to take from each row's source, and its name."""
+    draws = staged(docs.select(_source_key(), _draw(mix), _size()).toDF("key", "draw", "size"))
     words = F.round("target").cast("long")
-    sources = sources.withColumns(
+    sources = _with_targets(_weighted_sources(draws, weights), mix).withColumns(
         {
             "epochs": F.zeroifnull(F.floor(F.try_divide(words, "source_size"))),
             "owed": F.zeroifnull(F.try_mod(words, "source_size")),
@@ -51,24 +73,20 @@ def plan_mix(
     plans = sources.join(_cutoffs(draws, sources), "key", "left").select(
         F.col("key").alias(key), F.struct("source_size", "target", "epochs", "cutoff").alias(plan)
     )
-    planned = look_up(
-        docs.withColumn(key, _source_key()), staged(plans), key, "inner", spread_by=["doc_id"]
-    )
-    once_more = draw < F.zeroifnull(F.col(plan).cutoff)
-    return planned.withColumns(
-        {
-            "size": size,
-            "source_size": F.col(plan).source_size,
-            "target": F.col(plan).target,
-            "copies": F.col(plan).epochs + once_more.cast("long"),
-        }
-    ).drop(key, plan)
+    keyed = docs.withColumn(key, _source_key())
+    return look_up(keyed, staged(plans), key, "inner", spread_by=["doc_id"]).drop(key), plan
+
+
+def _copies(plan: Column, mix: Mix) -> Column:
+    return plan.epochs + (_draw(mix) < F.zeroifnull(plan.cutoff)).cast("long")
+
+
+def _size() -> Column:
+    return F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
 
 
-def repeat_documents(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``plan_mix`` once per copy, with its ``epoch`` from 0."""
-    epochs = F.sequence(F.lit(0), F.col("copies") - 1)
-    return planned.where(F.col("copies") > 0).withColumn("epoch", F.explode(epochs))
+def _draw(mix: Mix) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "doc_id", "text"), 64 - _DRAW_BITS)
 
 
 def _source_key() -> Column:
@@ -87,9 +105,9 @@ def _weighted_sources(draws: DataFrame, weights: DataFrame) -> DataFrame:
     return staged(sizes.join(shares, "key", "left").withColumn("weight", F.zeroifnull("weight")))
 
 
-def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     """Raise the words per unit of weight until no further source fills up."""
-    limit = F.col("source_size") * float(max_epochs)
+    limit = F.col("source_size") * float(mix.max_epochs)
     level, full_before = 0.0, None
     while True:
         is_full = limit <= F.col("weight") * level
@@ -101,7 +119,7 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
         ).first()
         if full == full_before or not open_weight:
             return sources.withColumn("target", F.least(limit, F.col("weight") * level))
-        level = max(level, (budget * words - max_epochs * full_words) / float(open_weight))
+        level = max(level, (mix.budget * words - mix.max_epochs * full_words) / float(open_weight))
         full_before = full
 
 

@@ -1,19 +1,28 @@
 """Each corpus operator with its production settings, on a folder of Parquet tables."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffspan.llm.decontamination import find_leaks, flag_contaminated
+from staffspan.llm.jaccard import Similarity, similarity_groups
 from staffspan.llm.line_dedup import drop_frequent_lines
-from staffspan.llm.mixing import plan_mix
+from staffspan.llm.mixing import Mix, plan_mix
+from staffspan.llm.quality import fit_quality, score_quality
 from staffspan.llm.repetition import judge_repetition
 from staffspan.llm.sharding import assign_shards
+from staffspan.llm.token_counts import Vocabulary, count_tokens, read_pieces
+from staffspan.llm.toxicity import SeverityModel, fit_severity, score_toxicity
 from staffspan.llm.url_rules import ALLOW, BLOCK, glob_rule, judge_urls, site_rules
 
 SHARDS = 24
+GOOD_QUALITY_FROM = 0.3
+PIECES_FILE = "piece_bpe_32k.model"
 
 # Sources take these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (3, 1, 2)
-MIX_BUDGET, MAX_EPOCHS = 1.5, 2
+MIX = Mix(budget=1.5, max_epochs=2)
 
 SITE_RULES = (
     (ALLOW, "com/"),
@@ -56,17 +65,17 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def production_mix(docs: DataFrame) -> DataFrame:
-    """``plan_mix`` for one and a half times the corpus, with no source seen more than twice."""
+def source_weights(docs: DataFrame) -> DataFrame:
+    """The ``weight`` of each distinct ``source``, the null source coming last."""
     turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.get(F.lit(list(SOURCE_WEIGHTS)), turn % len(SOURCE_WEIGHTS))
-    weights = docs.select("source").distinct().withColumn("weight", weight)
-    return plan_mix(docs, weights, budget=MIX_BUDGET, max_epochs=MAX_EPOCHS)
+    return docs.select("source").distinct().withColumn("weight", weight)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, and its source's target."""
-    planned = production_mix(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    planned = plan_mix(docs, source_weights(docs), MIX)
     taken = F.col("copies") * F.col("size")
     return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
@@ -78,6 +87,12 @@ def frequent_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 85% of their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return similarity_groups(docs, Similarity(shingle_words=4, threshold=0.85))
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of repetition, and whether the rules keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -98,3 +113,42 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "verdict",
         F.when(~by_site, rule).alias("blocked_by"),
     )
+
+
+def unigram_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's tokens under the vocabulary in ``tokenizer_dir``, or else $TOKENIZER_DIR."""
+    pieces = read_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES_FILE))
+    counted = count_tokens(read_table(spark, data_dir, "documents"), Vocabulary(pieces))
+    return counted.select("doc_id", "source", "lang", "n_tokens", "log_probability")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
+    """The severity model that the folder's documents and their ``toxic`` grades teach."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_severity(docs, labels, "toxic")
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity and median grade, and whether it counts as toxic."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. The labels of a fifth are held out, to test the model on."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = score_quality(docs, fit_quality(docs, labels.where(~held_out), "quality"))
+    predicted = (F.col("score") >= GOOD_QUALITY_FROM).cast("int")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the one that it matches best."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return flag_contaminated(docs, leaks).drop("text")
