@@ -6,7 +6,6 @@ same buckets, so joining a batch to them is a merge that shuffles the batch alon
 
 import uuid
 from collections import Counter
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,16 +84,18 @@ class LineRuns:
         return self._compacted([*(run for run in runs if run.level != level), merged])
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        if not runs:
-            return self._spark.sql("SELECT X'' AS line_hash, 0L AS documents WHERE false")
-        counts = reduce(DataFrame.union, map(self._read, runs))
+        """The summed counts of ``runs``, which are read as plain files.
+
+        On a union of bucketed tables, Spark 4.1 plans to sum by bucket but scans by file.
+        """
+        counts = self._spark.read.schema(_RUN_SCHEMA).parquet(*map(self._path, runs))
         return counts.groupBy("line_hash").agg(F.sum("documents").alias("documents"))
 
     def _write(self, counts: DataFrame, level: int) -> Run:
         run = Run(level, f"line_run_{uuid.uuid4().hex}")
         writer = counts.repartition(self._buckets, "line_hash").write
         writer.bucketBy(self._buckets, "line_hash").sortBy("line_hash").saveAsTable(
-            run.name, format="parquet", path=f"{self._folder}/{run.name}"
+            run.name, format="parquet", path=self._path(run)
         )
         self._read(run)
         return run
@@ -102,7 +103,7 @@ class LineRuns:
     def _read(self, run: Run) -> DataFrame:
         """Only a catalog entry tells Spark of buckets. It is external, and goes once resolved."""
         if run.name not in self._opened:
-            location = f"{self._folder}/{run.name}".replace("'", r"\'")
+            location = self._path(run).replace("'", r"\'")
             self._spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {run.name} ({_RUN_SCHEMA}) USING parquet "
                 f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self._buckets} BUCKETS "
@@ -112,6 +113,9 @@ class LineRuns:
             self._spark.sql(f"DROP TABLE {run.name}")
         return self._opened[run.name]
 
+    def _path(self, run: Run) -> str:
+        return f"{self._folder}/{run.name}"
+
 
 def drop_frequent_lines(
     docs: DataFrame, *, min_documents: int = 10, min_length: int = 1, batches: int = 4
