@@ -34,9 +34,10 @@ _STEM_BYTES = (4, 5, 6, 7)
 # Texts count as this many words longer, so that one word cannot decide for a very short one.
 _PADDING_WORDS = 50
 
-# A feature is judged as if this many more documents held it, all of average grade.
+# A feature is judged as if this many more documents held it, harmful as often as any.
 _PRIOR_DOCUMENTS = 10
 _MIN_DOCUMENTS = 3
+_MIN_DEVIATIONS = 2
 
 
 @dataclass(frozen=True)
@@ -66,14 +67,14 @@ def fit_severity(
     *,
     max_rows: int = 20_000,
     max_features: int = 2_000,
-    lasso: float = 0.02,
-    ridge: float = 0.002,
+    lasso: float = 0.08,
+    ridge: float = 0.03,
     seed: int = 0,
 ) -> SeverityModel:
     """Learn the integer column ``grade`` of ``labels``, where 0 is harmless and more is worse.
 
     The model is fitted on a sample of at most ``max_rows`` labelled documents. Spark finds the
-    ``max_features`` words and stems that go most with severity, and only those reach the solver.
+    ``max_features`` words and stems that go most with harm, and only those reach the solver.
     Penalties weigh against the summed loss, so they matter less as labels grow. With one grade
     among the labels the model always predicts it, and with none it predicts 0.
     """
@@ -117,15 +118,18 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, toxic_from: float = 0.5) -
 
 
 def _telling_features(sample: DataFrame, most: int) -> HashIndex:
-    mean = sample.agg(F.zeroifnull(F.avg("label"))).first()[0]
+    """The features that harmful documents, of whatever grade, hold more often than by chance."""
+    marked = sample.withColumn("harmful", (F.col("label") > 0).cast("int"))
+    share = marked.agg(F.zeroifnull(F.avg("harmful"))).first()[0]
     held = text_function(_feature_sets, "array<long>")
     documents = F.count("*")
-    evidence = (F.sum("label") - documents * mean) / F.sqrt(documents + _PRIOR_DOCUMENTS)
+    spread = F.sqrt((documents + _PRIOR_DOCUMENTS) * share * (1 - share))
+    evidence = F.try_divide(F.sum("harmful") - documents * share, spread)
     chosen = (
-        sample.select("label", F.explode(held("text")).alias("feature"))
+        marked.select("harmful", F.explode(held("text")).alias("feature"))
         .groupBy("feature")
         .agg(documents.alias("documents"), evidence.alias("evidence"))
-        .where((F.col("documents") >= _MIN_DOCUMENTS) & (F.col("evidence") > 0))
+        .where((F.col("documents") >= _MIN_DOCUMENTS) & (F.col("evidence") >= _MIN_DEVIATIONS))
         .orderBy(F.desc("evidence"), "feature")
         .take(most)
     )
@@ -150,13 +154,16 @@ def _feature_sets(texts: pa.Array) -> pa.ListArray:
 
 
 def _feature_matrix(texts: pa.Array, features: HashIndex) -> Sparse:
-    """The square root of each feature's share of each text's words."""
+    """The square root of each feature's count, over the fourth root of the text's length.
+
+    Length matters so little that a long harmless passage does not drown an abusive one.
+    """
     words = bare_words(texts)
     owners, hashes = _hashed_features(words)
     known, columns = features.find(hashes)
     counts = count_matrix(owners[known], columns, (len(texts), len(features)))
     lengths = words.counts()[counts.rows] + _PADDING_WORDS
-    return counts._replace(values=np.sqrt(counts.values / lengths))
+    return counts._replace(values=np.sqrt(counts.values / np.sqrt(lengths)))
 
 
 def _feature_lists(texts: pa.Array, features: HashIndex) -> pa.ListArray:
