@@ -51,7 +51,7 @@ class LeakSearch:
     passage_words: int = 64
     rank: int = 256
     sample_passages: int = 20_000
-    cosine_share: float = 0.4
+    cosine_share: float = 0.3
     lcs_share: float = 0.7
     lcs_share_with_answer: float = 0.5
     min_words: int = 10
