@@ -25,11 +25,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffspan.llm.frames import look_up, spare_name, with_fields
+from staffspan.llm.frames import look_up, spare_name
 from staffspan.llm.shingles import shingle_sets, tiles_in
-from staffspan.llm.words import bounds_of, range_sums, struct_of, text_function
+from staffspan.llm.words import bounds_of, range_sums, text_function
 from staffspan.operators.graphs import connected_components
-from staffspan.operators.skew import salted_join
+from staffspan.operators.skew import heavy_keys, salted_join
 from staffspan.sources.workspace import staged
 
 # The screened share of the columns exceeds the share that may be private by this much.
@@ -151,12 +151,11 @@ def _incidence(docs: DataFrame, similarity: Similarity) -> _Incidence:
     texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("digest", _digest())
     shingles = partial(shingle_sets, length=similarity.shingle_words)
     share = 1 - similarity.threshold + _SCREEN_MARGIN
-    screen = text_function(
-        lambda batch: _first_columns(shingles(batch), share),
-        "n_shingles long, screened array<long>",
-    )
-    screened = staged(with_fields(texts, screen("text")).drop("text"))
-    suspects = staged(_suspects(screened, similarity.ratio))
+    size = text_function(lambda batch: pc.list_value_length(shingles(batch)), "int")
+    screen = text_function(lambda batch: _first_columns(shingles(batch), share), "array<long>")
+    sizes = staged(texts.select("doc_id", "digest", size("text").cast("long").alias("n_shingles")))
+    screened = texts.select("doc_id", F.explode(screen("text")).alias("shingle"))
+    suspects = staged(_suspects(sizes, screened, similarity.ratio))
     leaders = staged(suspects.groupBy("digest").agg(F.min("doc_id").alias("leader")))
     copies = look_up(suspects, leaders, "digest", "inner", spread_by=["doc_id"])
 
@@ -168,7 +167,7 @@ def _incidence(docs: DataFrame, similarity: Similarity) -> _Incidence:
         .select("doc_id", text_function(shingles, "array<long>")("text").alias("shingles"))
     )
     return _Incidence(
-        screened.select("doc_id", "n_shingles"),
+        sizes.drop("digest"),
         staged(rows),
         staged(copies.where("doc_id != leader").select("doc_id", "leader")),
     )
@@ -178,36 +177,32 @@ def _digest() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
-def _first_columns(sets: pa.ListArray, share: float) -> pa.StructArray:
-    """Each set's size, and its shingles in a fixed ``share`` of all possible hashes."""
-    sizes, shingles = pc.list_value_length(sets).to_numpy(), sets.flatten().to_numpy()
+def _first_columns(sets: pa.ListArray, share: float) -> pa.ListArray:
+    """Each set's shingles in a fixed ``share`` of all possible hashes."""
+    shingles = sets.flatten().to_numpy()
     inside = (shingles & 0xFFFF) < share * 0x10000
-    bounds = bounds_of(range_sums(inside, bounds_of(sizes)))
-    screened = pa.ListArray.from_arrays(bounds, shingles[inside])
-    return struct_of({"n_shingles": sizes.astype(np.int64), "screened": screened})
+    counts = range_sums(inside, sets.offsets.to_numpy())
+    return pa.ListArray.from_arrays(bounds_of(counts), shingles[inside])
 
 
-def _suspects(screened: DataFrame, threshold: Fraction) -> DataFrame:
+def _suspects(sizes: DataFrame, screened: DataFrame, threshold: Fraction) -> DataFrame:
     """``doc_id`` and ``digest`` of the documents that are not shown to be too private to link."""
     private = (
-        screened.select("doc_id", F.explode("screened").alias("shingle"))
-        .groupBy("shingle")
+        screened.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         .where("holders = 1")
-        .select("doc_id")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("private"))
     )
-    own = screened.select("doc_id", F.struct("digest", "n_shingles").alias("own"))
     size = F.col("own.n_shingles")
+    may_link = _reaches(size - F.zeroifnull("private"), threshold, size)
     return (
-        own.unionByName(private, allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(
-            F.min("own").alias("own"),
-            # The private shingles of a repeated id may belong to another of its texts.
-            F.when(F.count("own") == 1, F.count_if(F.isnull("own"))).otherwise(0).alias("private"),
-        )
+        sizes.groupBy("doc_id")
+        .agg(F.min(F.struct("digest", "n_shingles")).alias("own"), F.count("*").alias("rows"))
         .where(F.isnotnull("doc_id") & (size > 0))
-        .where(_reaches(size - F.col("private"), threshold, size))
+        .join(private, "doc_id", "left")
+        # The private shingles of a repeated id may belong to another of its texts.
+        .where(may_link | (F.col("rows") > 1))
         .select("doc_id", "own.digest")
     )
 
@@ -235,16 +230,11 @@ def _placements(rows: DataFrame, threshold: Fraction) -> DataFrame:
 
     ``reach`` bounds the row's overlap with another, if their rarest shared column is in the block.
     """
-    entries = rows.select("doc_id", F.explode("shingles").alias("shingle"))
-    columns = entries.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("block")
-    )
     whole = Window.partitionBy("doc_id")
-    from_commonest = whole.orderBy(F.desc_nulls_last("holders"), F.desc("block"))
+    from_commonest = whole.orderBy(F.desc("holders"), F.desc("block"))
     size = F.sum("count").over(whole)
-    shared = columns.where("holders > 1")
     return (
-        salted_join(entries, shared, ["shingle"], "left", spread_by=["doc_id"])
+        _entries(rows)
         .groupBy("doc_id", "holders", "block")
         .count()
         .withColumns(
@@ -254,13 +244,32 @@ def _placements(rows: DataFrame, threshold: Fraction) -> DataFrame:
                 "typicality": F.sum(F.col("count") * F.col("holders")).over(whole) / size,
             }
         )
-        .where(F.isnotnull("block") & _reaches(F.col("reach"), threshold, F.col("size")))
+        .where((F.col("holders") > 1) & _reaches(F.col("reach"), threshold, F.col("size")))
         .groupBy("doc_id", "block", "size", "typicality")
         .agg(F.max("reach").alias("reach"))
         .withColumn("load", F.ceil(F.col("size") / _SHINGLES_PER_ROW))
     )
 
 
+def _entries(rows: DataFrame) -> DataFrame:
+    """Each entry's ``doc_id``, with the number of ``holders`` and the ``block`` of its column.
+
+    Entries are shuffled to their column once. Those of a heavy column stay where they are, and
+    look up figures that were aggregated map side.
+    """
+    entries = rows.select("doc_id", F.explode("shingles").alias("shingle"))
+    figures = [F.count("*"), F.min("doc_id")]
+    heavy = heavy_keys(entries, ["shingle"])
+    is_heavy, column = heavy.lane_count() > 1, Window.partitionBy("shingle")
+    found = entries.where(~is_heavy).select("doc_id", *(figure.over(column) for figure in figures))
+    if heavy:
+        crowded = entries.where(is_heavy)
+        columns = staged(crowded.groupBy("shingle").agg(*figures))
+        looked_up = look_up(crowded, columns, "shingle", "inner", spread_by=["doc_id"])
+        found = found.union(looked_up.drop("shingle"))
+    return found.toDF("doc_id", "holders", "block")
+
+
 def _diagonal_tiles(members: DataFrame, rows: DataFrame) -> DataFrame:
     """Each stripe with its block's pivot, to be multiplied with itself."""
     is_pivot = F.col("doc_id") == F.col("pivot")
