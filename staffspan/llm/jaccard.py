@@ -29,7 +29,7 @@ from staffspan.llm.frames import look_up, spare_name
 from staffspan.llm.shingles import shingle_sets, tiles_in
 from staffspan.llm.words import bounds_of, range_sums, text_function
 from staffspan.operators.graphs import connected_components
-from staffspan.operators.skew import heavy_keys, salted_join
+from staffspan.operators.skew import heavy_keys
 from staffspan.sources.workspace import staged
 
 # The screened share of the columns exceeds the share that may be private by this much.
@@ -217,9 +217,10 @@ def _block_members(rows: DataFrame, similarity: Similarity) -> DataFrame:
         _stripes(similarity).alias("stripes"),
         F.max(F.struct("typicality", "doc_id")).doc_id.alias("pivot"),
     )
+    shared = staged(blocks.where("members > 1"))
     both_sizes = F.col("size") + F.col("least_size")
     return staged(
-        salted_join(placed, blocks.where("members > 1"), ["block"], spread_by=["doc_id"])
+        look_up(placed, shared, "block", "inner", spread_by=["doc_id"])
         .where(_reaches(F.col("reach"), threshold / (1 + threshold), both_sizes))
         .select("block", "doc_id", "load", "stripes", "pivot")
     )
