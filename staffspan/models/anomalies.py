@@ -3,42 +3,61 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffspan.functions.text import empty_as_null, folded
 from staffspan.operators.history import RECORD, along_record, standing_rows
 from staffspan.operators.running import with_preceding
 from staffspan.operators.skew import salted_join
 from staffspan.sources.workspace import staged
 
-# When one in this many like steps goes a certain way, it is as likely an error as not.
-RARE_ODDS = 500
+# A finding is surprising once fewer than one in this many like steps have it.
+RARE_ODDS = 30
 
-# What is checked about each step of a history, and what it normally follows from.
-_ASPECTS = {
-    "reason_descr": ("previous_pay_status",),
-    "pay_status": ("previous_pay_status", "reason_descr"),
-    "empl_class": ("previous_empl_class", "reason_descr"),
-    "appt_type": ("previous_appt_type", "reason_descr"),
-    "in_program": ("previous_in_program", "position"),
-    "position": ("reason_descr",),
-    "gap": ("previous_pay_status",),
-}
+# A long history has more chances of a rare but rightful step. This much of the logarithm of its
+# length is taken off its score; not all, because it also has more chances of an error.
+_LENGTH_ALLOWANCE = 0.5
+
+_CODES = ("reason_descr", "pay_status", "empl_class", "appt_type", "in_program")
+
+# What is checked about each step of a history, and what it normally goes with. A value that the
+# rows on both sides contradict is likelier a slip than one that the next row carries on.
+_ASPECTS = (
+    ("reason_descr", "previous_pay_status"),
+    ("reason_descr", "previous_pay_status", "pay_status", "empl_class"),
+    ("pay_status", "previous_pay_status", "reason_descr"),
+    ("pay_status", "previous_pay_status", "reason_descr", "next_pay_status"),
+    ("pay_status", "next_pay_status", "next_reason_descr"),
+    ("empl_class", "previous_empl_class", "reason_descr"),
+    ("empl_class", "previous_empl_class", "reason_descr", "next_empl_class"),
+    ("empl_class", "next_empl_class", "next_reason_descr"),
+    ("appt_type", "previous_appt_type", "reason_descr"),
+    ("appt_type", "previous_appt_type", "reason_descr", "next_appt_type"),
+    ("appt_type", "next_appt_type", "next_reason_descr"),
+    ("in_program", "previous_in_program", "position"),
+    ("in_program", "previous_in_program", "position", "next_in_program"),
+    ("position", "reason_descr"),
+    ("gap", "previous_pay_status"),
+    ("entry", "reason_descr"),
+)
 
 
 def unusual_histories(transactions: DataFrame) -> DataFrame:
     """Every dated record with its ``rank`` and ``score``, and its least likely step spelled out.
 
     How often each aspect of a step takes each value in each context is counted over the whole
-    extract. The rarer a finding, the nearer its *doubt* comes to 1. A record's score is the sum of
-    its doubts, so a step that is wrong in several ways outweighs a single odd spelling.
+    extract. A step's *surprise* sums the log odds against its rare findings, and a record's score
+    grows with that of its worst step, less an allowance for its length. Missing codes and odd
+    spellings are passed over, because the audits list them all.
     """
     steps = staged(_steps(transactions))
-    kinds = _judged(staged(steps.groupBy("kind").count()))
+    kinds = _judged(staged(steps.groupBy("kind_id", "kind").count()))
+    score = F.zeroifnull(F.max("surprise")) - _LENGTH_ALLOWANCE * F.log(F.count("*"))
     scored = (
-        salted_join(steps, kinds, ["kind"], spread_by=["txn_id"])
+        salted_join(steps, kinds, ["kind_id"], "left", spread_by=["txn_id"])
         .groupBy(*RECORD)
         .agg(
-            F.round(F.sum("doubt"), 6).alias("score"),
-            F.sum("rare_findings").alias("rare_findings"),
-            F.max(F.struct("worst.odds", "txn_id", "eff_date", "worst.explanation")).alias("worst"),
+            F.round(F.log1p(F.exp(score)), 6).alias("score"),
+            F.zeroifnull(F.sum("rare_findings")).alias("rare_findings"),
+            F.max(F.struct("surprise", "txn_id", "eff_date", "worst.explanation")).alias("worst"),
         )
         .withColumn("descending", -F.col("score"))
     )
@@ -55,24 +74,36 @@ def unusual_histories(transactions: DataFrame) -> DataFrame:
 
 
 def _steps(transactions: DataFrame) -> DataFrame:
-    """Standing rows with their ``kind``: all that ``_ASPECTS`` reads of them and the row before."""
-    history = along_record()
-    days = F.datediff("eff_date", F.lag("eff_date").over(history))
-    same_position = F.col("position_no").eqNullSafe(F.lag("position_no").over(history))
-    codes = ["pay_status", "empl_class", "appt_type", "in_program"]
-    derived = {f"previous_{name}": F.lag(name, default="(no row)").over(history) for name in codes}
+    """Standing rows with their ``kind``: all that ``_ASPECTS`` reads of them and those around."""
+
+    def band(days: Column) -> Column:
+        return F.format_string("up to %d days", F.pow(4, F.ceil(F.log2(days) / 2)).cast("long"))
+
+    history, derived = along_record(), {}
+    for name in _CODES:
+        derived[name] = code = empty_as_null(folded(name))
+        derived[f"previous_{name}"] = F.lag(code, default="(no row)").over(history)
+        derived[f"next_{name}"] = F.lead(code, default="(no row)").over(history)
+    before, after = (shift("position_no").over(history) for shift in (F.lag, F.lead))
     derived["position"] = (
-        F.when(F.isnull("position_no"), "missing").when(same_position, "kept").otherwise("new")
+        F.when(F.isnull("position_no"), "missing")
+        .when(F.col("position_no") == before, "kept")
+        .when(before == after, "new for one row")
+        .when(before.isNotNull(), "new")
     )
-    gap_band = F.pow(4, F.ceil(F.log2(days) / 2)).cast("long")
-    derived["gap"] = F.concat(F.lit("up to "), gap_band, F.lit(" days"))
-    kind = F.struct("reason_descr", *codes, *derived).alias("kind")
+    gap = F.datediff("eff_date", F.lag("eff_date").over(history))
+    delay = F.datediff("entered_on", "eff_date")
+    timing = F.when(delay < 0, " early").when(delay >= 0, " late")
+    derived["gap"] = F.when(gap > 0, band(gap))
+    derived["entry"] = F.concat(band(F.abs(delay) + 1), timing)
+    kind = F.struct(*derived).alias("kind")
     rows = standing_rows(transactions).withColumns(derived)
-    return rows.select(*RECORD, "txn_id", "eff_date", kind)
+    kind_id = F.xxhash64(F.to_json(kind)).alias("kind_id")
+    return rows.select(*RECORD, "txn_id", "eff_date", kind_id, kind)
 
 
 def _judged(kinds: DataFrame) -> DataFrame:
-    """Each counted kind of step with its summed ``doubt``, ``rare_findings`` and ``worst`` one.
+    """Each counted kind of step with its ``surprise``, ``rare_findings`` and ``worst`` one.
 
     Kinds are far fewer than steps, so all the learning is done on them.
     """
@@ -81,25 +112,25 @@ def _judged(kinds: DataFrame) -> DataFrame:
         value = F.concat(F.lit(f"{name} '"), f"kind.{name}", F.lit("'"))
         return F.coalesce(value, F.lit(f"no {name}"))
 
-    def aspect(name: str, given: tuple[str, ...]) -> Column:
+    def aspect(name: str, *given: str) -> Column:
         context = F.concat_ws(" and ", *map(stated, given))
         return F.struct(
             F.struct(F.lit(name).alias("aspect"), context.alias("text")).alias("context"),
-            stated(name).alias("finding"),
+            F.when(F.isnotnull(f"kind.{name}"), stated(name)).alias("finding"),
         )
 
-    aspects = F.array(*(aspect(name, given) for name, given in _ASPECTS.items()))
-    findings = staged(kinds.select("kind", "count", F.inline(aspects)))
+    aspects = F.array(*(aspect(*names) for names in _ASPECTS))
+    findings = staged(kinds.select("kind_id", "count", F.inline(aspects)).dropna(subset="finding"))
     alike = findings.groupBy("context", "finding").agg(F.sum("count").alias("alike"))
     totals = findings.groupBy("context").agg(F.sum("count").alias("total"))
     frequencies = salted_join(alike, totals, ["context"], spread_by=["finding"])
     odds = (F.col("total") + 1) / F.col("alike")
     explanation = F.concat_ws(" given ", "finding", "context.text")
     return (
-        salted_join(findings, frequencies, ["context", "finding"], spread_by=["kind"])
-        .groupBy("kind")
+        salted_join(findings, frequencies, ["context", "finding"], spread_by=["kind_id"])
+        .groupBy("kind_id")
         .agg(
-            F.sum(1 / (1 + (RARE_ODDS / odds) ** 2)).alias("doubt"),
+            F.sum(F.greatest(F.log(odds / RARE_ODDS), F.lit(0.0))).alias("surprise"),
             F.count_if(odds > RARE_ODDS).alias("rare_findings"),
             F.max(F.struct(odds.alias("odds"), explanation.alias("explanation"))).alias("worst"),
         )

@@ -12,7 +12,6 @@ from staffspan.operators.spans import each_month_end, sweep
 from staffspan.settings import Period, latest_month_end, month_end
 
 TREND_MONTHS = 12
-TRAINING_MONTHS = 24
 
 
 def headcount_forecast(
@@ -21,16 +20,14 @@ def headcount_forecast(
     """Forecast the latest ``months`` month ends from the one before them, next to the actuals.
 
     A region's growth over the coming months is taken to be a multiple of that over the past
-    year. The multiple for each horizon is fitted by least squares over all regions, on growth
+    year. The multiple for each horizon is fitted by least squares over all regions, on all growth
     that was complete by the cut. After the sweep there is one row per region and month.
     """
     last = latest_month_end(report_day(transactions, as_of))
     cut = month_end(last, -months)
-    first_origin = month_end(cut, -TRAINING_MONTHS)
-    period = Period(month_end(first_origin, -TREND_MONTHS), last)
     serving = spells(
         transactions,
-        period,
+        Period.until(last),
         is_serving() & F.isnotnull("work_region"),
         "work_region",
         noticed_on=F.last_day("eff_date"),
@@ -43,7 +40,7 @@ def headcount_forecast(
     cases = (
         series.withColumns({"trend": trend, "later": later})
         .withColumnRenamed("month_end", "origin")
-        .where(F.col("origin").between(day(first_origin), day(cut)))
+        .where(F.col("origin") <= day(cut))
         .select("*", F.posexplode("later").alias("ahead", "actual"))
         .withColumn("month_end", F.last_day(F.add_months("origin", F.col("ahead") + 1)))
     )

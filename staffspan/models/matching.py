@@ -1,21 +1,21 @@
 """Suggestions of the position that a planned or mistyped tracker row stands for.
 
-Three rules each propose their best position:
+Three rules run in turn, each on the rows and positions that those before it left over:
 
 * ``number``: the digits that were typed are that position's number.
 * ``timing``: it has the row's title and region, and of all such it was first staffed nearest to
-  when the row was expected to be, by the learned time to staff.
+  when the row was expected to be, by the learned time to staff. The nearest row gets the position,
+  and the others try once more.
 * ``description``: it has the row's title and region, and nobody has held it yet.
 
-The same rules are run in a *trial* on the rows that are linked already, against all positions.
-How often a rule is right there decides between a row's proposals. Positions are reduced to one
-per key and day before they meet the tracker, so no rule compares rows with positions pairwise.
+Beside the real matching runs a *trial*, in which a fifth of the known links are hidden and must be
+found again among the same rivals. No rule compares rows with positions pairwise.
 """
 
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffspan.functions.dates import parse_date
@@ -23,12 +23,16 @@ from staffspan.functions.positions import held_number, intended_number, listed_n
 from staffspan.functions.status import is_serving
 from staffspan.functions.text import empty_as_null, folded
 from staffspan.models.staffing_time import time_to_staff_estimate
-from staffspan.operators.history import dated
+from staffspan.operators.history import dated, last_per_key
 from staffspan.operators.positions import NUMBER, look_up_for_tracker
+from staffspan.operators.running import with_preceding
 from staffspan.operators.skew import salted_join
 from staffspan.sources.workspace import staged
 
 _BLOCK = ("trial", "title", "region")
+_ROW, _POSITION = ["trial", "pn_id"], ["trial", "position_code"]
+
+_ONE_HIDDEN_IN = 5
 
 
 def match_planned_positions(
@@ -36,35 +40,33 @@ def match_planned_positions(
 ) -> DataFrame:
     """One row per tracker row whose number neither the list nor the extract knows.
 
-    ``position_code`` is the suggested untracked position, null if no rule has one. ``hit_rate``
-    is how often such a proposal was right in the trial, ``equally_good`` counts the positions that
-    fit as well, and ``rivals`` the other rows with the same suggestion. A suggestion is for a
-    person to confirm: a planned position may not exist yet.
+    ``position_code`` is the suggested untracked position, which no other row gets, or null.
+    ``equally_good`` counts the positions that fit as well. ``hit_rate`` is how often a suggestion
+    of that ``basis`` and closeness found a hidden link again. It is the chance of being right if
+    the row's position is listed at all, which a planned one need not be. Typing errors cannot be
+    hidden, so for ``number`` it is how often the job titles bear the suggestion out.
     """
     positions = _known_positions(position_list, transactions, tracker)
     rows = _tracker_rows(tracker, positions, time_to_staff_estimate(tracker, transactions, as_of))
-    pools = staged(_pools(positions))
-    rules = (_by_number, _by_timing, _by_description)
-    proposals = staged(reduce(DataFrame.unionByName, (rule(rows, pools) for rule in rules)))
+    open_rows, open_positions, found = rows, staged(_pools(positions)), []
+    for rule in (_by_number, _by_timing, _by_timing, _by_description):
+        found.append(staged(rule(open_rows, open_positions)))
+        open_rows = open_rows.join(found[-1], _ROW, "left_anti")
+        open_positions = open_positions.join(found[-1], _POSITION, "left_anti")
+    matches = reduce(DataFrame.unionByName, found)
 
     kind = ["basis", "closeness"]
-    is_right = listed_number("offer.position_code") == F.col("position_ref")
-    hit_rate = (F.count_if(is_right) + 1) / (F.count_if("trial") + 2)
+    hit_rate = (F.count_if("is_right") + 1) / (F.count("is_right") + 2)
     # Three rules with some twenty degrees of closeness: always small enough to broadcast.
-    hit_rates = F.broadcast(proposals.groupBy(*kind).agg(hit_rate.alias("hit_rate")))
-    by_number = (F.col("basis") == "number").alias("by_number")
-    best = staged(
-        proposals.where("NOT trial")
-        .join(hit_rates, kind)
-        .groupBy("pn_id")
-        .agg(F.max(F.struct(by_number, "hit_rate", "basis", "offer")).alias("best"))
-        .select("pn_id", "best.basis", "best.hit_rate", "best.offer.*")
+    hit_rates = F.broadcast(matches.groupBy(*kind).agg(hit_rate.alias("hit_rate")))
+    unlinked = rows.where("NOT trial").join(matches.join(hit_rates, kind), _ROW, "left")
+    return unlinked.select(
+        "pn_id", "position_ref", "position_code", "basis", "hit_rate", "equally_good"
     )
-    claims = best.groupBy("position_code").agg((F.count("*") - 1).alias("rivals"))
-    contested = salted_join(best, claims, ["position_code"], spread_by=["pn_id"])
-    suggestion = ["position_code", "basis", "hit_rate", "equally_good", "rivals"]
-    unlinked = rows.where("NOT trial").join(contested, "pn_id", "left")
-    return unlinked.select("pn_id", "position_ref", *suggestion)
+
+
+def _is_hidden() -> Column:
+    return F.pmod(F.xxhash64(*NUMBER), F.lit(_ONE_HIDDEN_IN)) == 0
 
 
 def _known_positions(
@@ -91,17 +93,20 @@ def _known_positions(
 
 
 def _tracker_rows(tracker: DataFrame, positions: DataFrame, estimates: DataFrame) -> DataFrame:
-    """The rows to match, and as the ``trial`` those whose number is in the list."""
-    links = positions.select(*NUMBER, F.isnotnull("position_code").alias("trial"))
+    """The rows to match, and for the ``trial`` those again with the rows whose link is hidden."""
+    links = positions.select(*NUMBER, F.isnotnull("position_code").alias("is_listed"))
+    is_unlinked = F.isnull("is_listed")
     expected = F.date_add(parse_date("approved_on"), F.col("predicted_days").cast("int"))
     return staged(
         look_up_for_tracker(tracker, links)
-        .where("trial IS NOT FALSE")
         .join(estimates, "pn_id")
+        .withColumn("trial", F.explode(F.lit([True, False])))
+        .where(is_unlinked | (F.col("trial") & F.col("is_listed") & _is_hidden()))
         .select(
-            "pn_id",
+            *_ROW,
             "position_ref",
-            F.isnotnull("trial").alias("trial"),
+            F.when(is_unlinked, intended_number("position_ref")).alias("position_text"),
+            F.when(~is_unlinked, F.col("position_ref")).alias("hidden_number"),
             folded("job_title").alias("title"),
             folded("work_region").alias("region"),
             expected.alias("staffed_on"),
@@ -110,7 +115,7 @@ def _tracker_rows(tracker: DataFrame, positions: DataFrame, estimates: DataFrame
 
 
 def _pools(positions: DataFrame) -> DataFrame:
-    """All listed positions for the trial, and the untracked ones again for the real matching.
+    """The untracked positions of the list, and for the trial those again with the hidden ones.
 
     The list has cities but no regions, so a city's region is learned from its tracked positions.
     """
@@ -125,49 +130,56 @@ def _pools(positions: DataFrame) -> DataFrame:
     return (
         salted_join(listed, regions, ["city"], "left", spread_by=NUMBER)
         .withColumn("trial", F.explode(F.lit([True, False])))
-        .where("trial OR NOT is_tracked")
+        .where(~F.col("is_tracked") | (F.col("trial") & _is_hidden()))
         .withColumn("region", F.coalesce("first_service.region", "city_region"))
         .withColumn("staffed_on", F.col("first_service.eff_date"))
         .select(*_BLOCK, *NUMBER, "position_code", "was_held", "staffed_on")
     )
 
 
-def _offers(pools: DataFrame, key: list[str]) -> DataFrame:
-    offer = F.struct(
-        F.min("position_code").alias("position_code"), F.count("*").alias("equally_good")
-    )
-    return pools.dropna(subset=key).groupBy(*key).agg(offer.alias("offer"))
-
-
-def _propose(rows: DataFrame, offers: DataFrame, key: list[str], basis: str) -> DataFrame:
-    """Join the offers, which say how far they are from certain as a ``doubt`` of 1 or more."""
-    return salted_join(rows, offers, key, spread_by=["pn_id"]).select(
-        "pn_id",
-        "position_ref",
-        "trial",
-        "offer",
+def _settle(proposals: DataFrame, basis: str, is_right: Column | None = None) -> DataFrame:
+    """Give each position to the row whose proposal has the least ``doubt``, which is 1 or more."""
+    finds_link = listed_number() == F.col("hidden_number")
+    ranked = proposals.withColumn("certainty", -F.col("doubt"))
+    return last_per_key(ranked, _POSITION, ["certainty", "pn_id"]).select(
+        *_ROW,
+        "position_code",
+        "equally_good",
         F.lit(basis).alias("basis"),
         F.ceil(F.log2("doubt")).alias("closeness"),
+        (finds_link if is_right is None else is_right).alias("is_right"),
     )
 
 
 def _by_number(rows: DataFrame, pools: DataFrame) -> DataFrame:
-    key = ["trial", *NUMBER]
-    typed = rows.withColumn("position_text", intended_number("position_ref"))
-    return _propose(typed, _offers(pools, key).withColumn("doubt", F.lit(1)), key, "number")
+    offers = pools.select(*_POSITION, *NUMBER, F.col("title").alias("listed_title"))
+    proposals = salted_join(rows, offers, ["trial", *NUMBER], spread_by=["pn_id"])
+    certain = proposals.withColumns(dict.fromkeys(["doubt", "equally_good"], F.lit(1).cast("long")))
+    return _settle(certain, "number", F.when(~F.col("trial"), F.expr("title = listed_title")))
 
 
 def _by_description(rows: DataFrame, pools: DataFrame) -> DataFrame:
-    key = list(_BLOCK)
-    offers = _offers(pools.where("NOT was_held"), key)
-    doubted = offers.withColumn("doubt", F.col("offer.equally_good"))
-    return _propose(rows, doubted, key, "description")
+    """Nothing tells a block's positions apart, so its n-th row gets its n-th position."""
+
+    def in_turn(table: DataFrame, name: str) -> DataFrame:
+        described = table.dropna(subset=list(_BLOCK))
+        return with_preceding(described, _BLOCK, [name], counts={"turn": F.lit(True)})
+
+    unheld = pools.where("NOT was_held").select(*_BLOCK, "position_code")
+    paired = in_turn(rows, "pn_id").join(in_turn(unheld, "position_code"), [*_BLOCK, "turn"])
+    sizes = unheld.groupBy(*_BLOCK).agg(F.count("*").alias("equally_good"))
+    proposals = salted_join(paired, sizes, _BLOCK, spread_by=["pn_id"])
+    return _settle(proposals.withColumn("doubt", F.col("equally_good")), "description")
 
 
 def _by_timing(rows: DataFrame, pools: DataFrame) -> DataFrame:
     """The nearest offer is the last before the day or the first after; a window finds both."""
     key = [*_BLOCK, "staffed_on"]
-    days = rows.select(*key).dropna().distinct().join(_offers(pools, key), key, "full")
+    offer = F.struct(
+        F.min("position_code").alias("position_code"), F.count("*").alias("equally_good")
+    )
+    offers = pools.dropna(subset=key).groupBy(*key).agg(offer.alias("offer"))
+    days = rows.select(*key).dropna().distinct().join(offers, key, "full")
     dated_offer = F.when(F.isnotnull("offer"), F.struct("staffed_on", "offer"))
     neighbours = []
     for direction in (F.asc, F.desc):
@@ -177,4 +189,5 @@ def _by_timing(rows: DataFrame, pools: DataFrame) -> DataFrame:
         neighbour = F.struct(doubt.alias("doubt"), found["offer"].alias("offer"))
         neighbours.append(F.when(found.isNotNull(), neighbour))
     nearest = days.select(*key, F.least(*neighbours).alias("nearest")).select(*key, "nearest.*")
-    return _propose(rows, nearest.where(F.isnotnull("offer")), key, "timing")
+    proposed = nearest.where(F.isnotnull("offer")).select(*key, "doubt", "offer.*")
+    return _settle(salted_join(rows, proposed, key, spread_by=["pn_id"]), "timing")

@@ -35,7 +35,6 @@ from staffspan.settings import Period
 from staffspan.sources.workspace import checkpoint
 
 HORIZON = timedelta(days=365)
-TRAINING_YEARS = 3
 
 
 def departure_risk(
@@ -80,7 +79,7 @@ def backtest(
 def _yearly_snapshots(
     transactions: DataFrame, cut: date, eligible: Column, outcome: Column
 ) -> DataFrame:
-    """Eligible records' ``traits`` at the cut and whole years before it.
+    """Eligible records' ``traits`` at the cut and every whole number of years before it.
 
     The ``label`` is the outcome at the next snapshot, and so is null at the cut.
     """
@@ -93,14 +92,15 @@ def _yearly_snapshots(
         "absences": F.count_if(~is_on_strength()).over(history),
         "had_notice": F.bool_or(is_sunset_notice()).over(history),
     }
-    days = F.array(*(day(cut - years * HORIZON) for years in range(TRAINING_YEARS + 1)))
+    fewest = F.ceil(F.datediff(day(cut), "last_day") / HORIZON.days).cast("int")
+    most = F.floor(F.datediff(day(cut), "first_day") / HORIZON.days).cast("int")
     a_year_on = F.lead(outcome.cast("double")).over(Window.partitionBy(*RECORD).orderBy("seen_on"))
     return (
         validity_spans(transactions, Period.until(cut))
         .withColumn("began", began)
         .withColumns(so_far)
-        .withColumn("seen_on", F.explode(days))
-        .where("seen_on BETWEEN first_day AND last_day")
+        .withColumn("years_back", F.explode(F.when(fewest <= most, F.sequence(fewest, most))))
+        .withColumn("seen_on", F.date_sub(day(cut), F.col("years_back") * HORIZON.days))
         .withColumn("label", a_year_on)
         .where(eligible)
         .select(*RECORD, _traits().alias("traits"), "label")

@@ -1,25 +1,25 @@
 """How long a position is likely to take to staff."""
 
 from datetime import date
-from functools import partial, reduce
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffspan.functions.text import folded, words
+from staffspan.operators.skew import salted_join
 from staffspan.reports.staffing import time_to_staff
-from staffspan.session import run_together
-from staffspan.sources.workspace import checkpoint
+from staffspan.sources.workspace import staged
 
 FOLDS = 5
 
 # Added before taking logarithms, so that positions filled at once are not extreme outliers.
 _SHIFT_DAYS = 20
 
-# Keeps the normal equations small enough to solve directly.
-_MAX_TRAITS = 2000
+# An effect is shrunk as if this many more positions had shown none.
+_PRIOR_ROWS = 2
+
+# The kinds of trait, in the order in which they are fitted. A second turn corrects the first.
+_TURNS = ("region", "title", "branch") * 2
 
 
 def time_to_staff_estimate(
@@ -27,35 +27,43 @@ def time_to_staff_estimate(
 ) -> DataFrame:
     """Each tracker row's ``predicted_days``, and its ``actual_days`` if it has been filled.
 
-    Title words, region and branch each multiply the time, so this is a ridge regression on its
-    logarithm. Each row is predicted by a model that was fitted on the other folds.
+    Title words, region and branch each multiply the time, so their effects add up in its
+    logarithm. They are fitted in turn, each as the mean of what the others leave unexplained.
+    Effects stay in tables, so there may be any number of traits. There is a model for each fold,
+    which learns from the other folds and predicts its own.
     """
     filled = time_to_staff(tracker, transactions, as_of).where(F.isnotnull("filled_on"))
-    rows = tracker.join(filled, "pn_id", "left").select(
-        "pn_id",
-        F.col("days_open").alias("actual_days"),
-        _traits().alias("traits"),
-        F.pmod(F.xxhash64("pn_id"), F.lit(FOLDS)).alias("fold"),
-        F.lit(1.0).alias("weight"),
+    is_own_fold = F.pmod(F.xxhash64("pn_id"), F.lit(FOLDS)) == F.col("model")
+    rows = staged(
+        tracker.join(filled, "pn_id", "left")
+        .select(
+            "pn_id",
+            F.col("days_open").alias("actual_days"),
+            words("job_title").alias("title"),
+            F.array(folded("work_region")).alias("region"),
+            F.array(folded("branch_name")).alias("branch"),
+            F.explode(F.lit(list(range(FOLDS)))).alias("model"),
+        )
+        .withColumn("target", F.when(~is_own_fold, F.log(F.col("actual_days") + _SHIFT_DAYS)))
+    )
+    mean = F.coalesce(F.avg("target"), F.log(F.lit(_SHIFT_DAYS))).alias("estimate")
+    rows = rows.join(F.broadcast(rows.groupBy("model").agg(mean)), "model")
+    for kind in _TURNS:
+        rows = staged(_with_effects(rows, kind))
+    days = F.greatest(F.exp("estimate") - _SHIFT_DAYS, F.lit(0.0))
+    return rows.where(is_own_fold).select("pn_id", "actual_days", days.alias("predicted_days"))
+
+
+def _with_effects(rows: DataFrame, kind: str) -> DataFrame:
+    """Add to each ``estimate`` the mean effect of the row's traits of one ``kind``."""
+    traits = rows.withColumn("trait", F.explode_outer(kind))
+    unexplained = F.col("target") - F.col("estimate")
+    effect = F.sum(unexplained) / (F.count(unexplained) + _PRIOR_ROWS)
+    effects = traits.groupBy("model", "trait").agg(effect.alias("effect"))
+    return (
+        salted_join(traits, effects, ["model", "trait"], "left", spread_by=["pn_id"])
+        .groupBy(rows.columns)
+        .agg(F.zeroifnull(F.avg("effect")).alias("effect"))
+        .withColumn("estimate", F.col("estimate") + F.col("effect"))
+        .drop("effect")
     )
-    # An all but weightless example, in no fold, keeps the model defined when none is filled.
-    prior = tracker.sparkSession.sql("SELECT NULL, 0, array('prior'), -1, 1e-6")
-    examples = checkpoint(rows.union(prior))
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
-    encoded = encoder.fit(examples).transform(examples)
-    jobs = [partial(_predict_fold, encoded, fold) for fold in range(FOLDS)]
-    return reduce(DataFrame.union, run_together(tracker.sparkSession, jobs, FOLDS))
-
-
-def _traits() -> Column:
-    places = [F.concat(F.lit(f"{name} "), folded(name)) for name in ("work_region", "branch_name")]
-    return F.concat(words("job_title"), F.array(*places))
-
-
-def _predict_fold(encoded: DataFrame, fold: int) -> DataFrame:
-    training = encoded.where((F.col("fold") != fold) & F.isnotnull("actual_days"))
-    regression = LinearRegression(weightCol="weight", regParam=0.02, solver="normal")
-    model = regression.fit(training.withColumn("label", F.log(F.col("actual_days") + _SHIFT_DAYS)))
-    days = F.greatest(F.exp("prediction") - _SHIFT_DAYS, F.lit(0.0))
-    held_out = model.transform(encoded.where(F.col("fold") == fold))
-    return held_out.select("pn_id", "actual_days", days.alias("predicted_days"))

@@ -3,16 +3,16 @@
 import math
 from datetime import timedelta
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from staffspan.catalog import QUERIES
 from staffspan.definitions import definition
 from staffspan.models import anomalies, forecast, matching, outlook, queries, staffing_time, titles
-from staffspan.operators.history import RECORD, dated
+from staffspan.operators.history import RECORD, dated, standing_rows
 from staffspan.sources import schemas
 from staffspan.sources.inputs import load_position_list, load_tracker, load_transactions
+from staffspan.sources.workspace import staged
 from tests.checks import differences, rows_of, sql_rows
 from tests.samples import PULLED_ON, TERM_END, frame, iso, transactions_of, txn
 
@@ -105,6 +105,27 @@ def test_a_positions_own_time_does_not_affect_its_estimate(spark):
     assert quick[2] == pytest.approx(slow[2])
 
 
+def test_each_of_ten_thousand_branches_has_its_own_time(spark):
+    rows = spark.range(120_000).selectExpr("id", "id % 10000 AS branch", "id % 2 = 1 AS is_slow")
+    tracker = rows.selectExpr(
+        "string(id) AS pn_id",
+        "string(id) AS position_ref",
+        "'Clerk' AS job_title",
+        "'Branch ' || branch AS branch_name",
+        "'North' AS work_region",
+        "'1/1/2023' AS approved_on",
+    )
+    hired = F.when(F.col("is_slow"), iso("2023-07-20")).otherwise(iso("2023-01-11"))
+    own = dict.fromkeys(["txn_id", "person_id", "position_no"], F.col("id"))
+    hires = rows.withColumns({name: F.lit(value) for name, value in txn(hired, **own).items()})
+    estimates = staffing_time.time_to_staff_estimate(tracker, hires)
+    assert rows_of(estimates.groupBy("actual_days").count()) == [(10, 60_000), (200, 60_000)]
+    errors = estimates.groupBy(F.expr("int(pn_id) % 10000")).agg(
+        F.expr("avg(abs(predicted_days - actual_days)) AS error")
+    )
+    assert errors.where("error > 50").isEmpty()
+
+
 def test_titles_give_away_most_classifications(spark, medium_dir):
     positions = queries.classification_from_title(spark, medium_dir).toPandas()
     known = positions.dropna(subset="classification")
@@ -144,6 +165,30 @@ def test_a_planted_entry_error_ranks_first(either_session):
     assert first.person_id == 40 and first.explanation.startswith("position")
 
 
+def test_errors_planted_in_the_real_table_come_to_the_top(spark, large_dir):
+    # Made-up slips of several kinds, each with the share of them that must be found.
+    slips = {
+        "pay_status": ("if(pay_status = 'Active', 'Suspended', 'Active')", 0.6),
+        "empl_class": ("if(empl_class = 'Casual', 'Indeterminate', 'Casual')", 0.6),
+        "appt_type": ("if(appt_type = 'Acting', 'Substantive', 'Acting')", 0.7),
+        "in_program": ("if(in_program = 'Y', 'N', 'Y')", 0.6),
+        "eff_date": ("add_months(eff_date, 360)", 0.7),
+    }
+    rows = staged(standing_rows(load_transactions(spark, large_dir)))
+    steps = rows.select("txn_id", *RECORD).toPandas().sort_values("txn_id")
+    drawn = steps.sample(frac=1, random_state=0).drop_duplicates(list(RECORD))
+    planted = {name: drawn[50 * n : 50 * n + 50] for n, name in enumerate(slips)}
+    for name, (slip, _) in slips.items():
+        is_planted = F.col("txn_id").isin(planted[name].txn_id.tolist())
+        rows = rows.withColumn(name, F.when(is_planted, F.expr(slip)).otherwise(F.col(name)))
+
+    top = anomalies.unusual_histories(rows).where("rank <= 500").toPandas()
+    recall = {name: len(top.merge(records)) / 50 for name, records in planted.items()}
+    assert all(recall[name] >= least for name, (_, least) in slips.items()), recall
+    lengths = steps.groupby(list(RECORD), as_index=False).size()
+    assert top.merge(lengths)["size"].median() <= steps.merge(lengths)["size"].median()
+
+
 def test_hidden_and_mistyped_numbers_are_found_again(spark, medium_dir):
     position_list = load_position_list(spark, medium_dir)
     listed = position_list.selectExpr("substr(position_code, 3) AS position_ref")
@@ -161,7 +206,11 @@ def test_hidden_and_mistyped_numbers_are_found_again(spark, medium_dir):
         position_list,
         load_transactions(spark, medium_dir),
     )
-    suggested = pd.Series(dict(rows_of(suggestions, "pn_id", "position_code"))).str[2:]
+    suggestions = suggestions.toPandas().set_index("pn_id")
+    suggested = suggestions.position_code.str[2:]
     assert (suggested[mistyped] == truth[mistyped]).all()
-    assert (suggested[hidden] == truth[hidden]).mean() >= 0.5
+    found = (suggested[hidden] == truth[hidden]).mean()
+    assert found >= 0.5
+    assert suggestions.hit_rate[hidden].fillna(0).mean() == pytest.approx(found, abs=0.1)
     assert not set(suggested) & set(truth.drop(hidden + mistyped))
+    assert suggested.dropna().is_unique
