@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from staffspan.catalog import QUERIES, STREAM_JOBS
-from staffspan.plans.backfill import MonthlyDailyTable
+from staffspan.plans.backfill import MixedExtracts, MonthlyDailyTable
 from staffspan.plans.refresh import full_refresh
 from staffspan.plans.restate import IncrementalDailyTable
 from staffspan.session import build_session
@@ -26,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     try:
         options.command(options)
-    except schemas.SchemaError as error:
+    except (schemas.SchemaError, MixedExtracts) as error:
         raise SystemExit(f"an input cannot be used: {error}") from error
 
 
@@ -47,6 +47,7 @@ def _refresh(options: Namespace) -> None:
         allowed_gap=options.allowed_gap,
         source_names=dict(options.column),
         line_breaks=not options.no_line_breaks,
+        hash_ids=options.hash_ids,
     )
     _show(summary)
 
@@ -54,10 +55,13 @@ def _refresh(options: Namespace) -> None:
 def _backfill(options: Namespace) -> None:
     """Write the missing months of the daily table, or replace the months given."""
     spark = build_session()
-    extract = inputs.read_extract(spark, options.extract, dict(options.column))
+    extract = inputs.read_extract(spark, options.extract, dict(options.column), options.hash_ids)
+    transactions = inputs.with_parsed_dates(extract)
     table = MonthlyDailyTable(spark, options.output, Period(*options.calendar))
-    months = options.month or table.missing_months()
-    table.write_months(inputs.with_parsed_dates(extract), months)
+    if months := options.month:
+        table.write_months(transactions, months)
+    else:
+        months = table.resume(transactions)
     print(f"wrote {len(months)} months; {len(table.missing_months())} are missing")
 
 
@@ -148,6 +152,13 @@ def _parser() -> ArgumentParser:
         "--month", type=date.fromisoformat, action="append", help="first day of a month to write"
     )
 
+    for rebuilding in (refresh, backfill):
+        rebuilding.add_argument(
+            "--hash-ids",
+            action="store_true",
+            help="the extract has no txn_id, so settle ties within a day by a hash of each row",
+        )
+
     restate = _with_extract_options(command("restate", _restate))
     restate.add_argument("--changes", required=True, help="the change log as Parquet")
     restate.add_argument("--output", required=True, help="folder of the table")

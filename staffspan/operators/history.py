@@ -8,7 +8,8 @@ some record is too large for a task are the rows first reduced to one per record
 first, so that no window holds more rows than there are days.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,11 +18,19 @@ from pyspark.sql import functions as F
 from staffspan.codes import RULE_CODES
 from staffspan.functions.dates import day
 from staffspan.functions.windows import over
-from staffspan.operators.skew import heavy_keys, salted_join
+from staffspan.operators.skew import (
+    HeavyKeys,
+    bundle_copies,
+    heavy_keys,
+    heavy_keys_and_totals,
+    salted_join,
+    unbundle_copies,
+)
 from staffspan.settings import ALL_TIME, Period
 
 PERSON = ("person_id",)
 RECORD = ("person_id", "empl_record")
+TRANSACTION = ("txn_id",)
 
 # Of two rows of a record, the one that is greater in these columns overrides the other.
 PRECEDENCE = ("eff_date", "eff_seq", "txn_id")
@@ -30,6 +39,44 @@ PRECEDENCE = ("eff_date", "eff_seq", "txn_id")
 _ANY_DAY = date(1970, 1, 1)
 
 
+@dataclass(frozen=True)
+class ExtractFacts:
+    """What one scan tells of an extract. A job hands it on, so that no step has to look again.
+
+    ``records`` is an estimate, and ``heavy`` has the heavy persons, records and transactions.
+    """
+
+    heavy: Mapping[tuple[str, ...], HeavyKeys]
+    extract_date: date | None = None
+    earliest_pull: date | None = None
+    undated_rows: int = 0
+    records: int = 0
+
+    def report_day(self, as_of: date | None = None) -> date:
+        return as_of or self.extract_date or _ANY_DAY
+
+
+def inspect_extract(transactions: DataFrame) -> ExtractFacts:
+    """Gather the facts in one narrow scan. Rows that have no pull dates give no extract date."""
+    keys = [PERSON, RECORD, TRANSACTION]
+    is_pulled = "data_update_date" in transactions.columns
+    pulled = F.col("data_update_date") if is_pulled else F.lit(None).cast("date")
+    heavy, totals = heavy_keys_and_totals(
+        transactions,
+        keys,
+        F.max(pulled),
+        F.min(pulled),
+        F.count_if(F.isnull("eff_date")),
+        F.approx_count_distinct(F.xxhash64(*RECORD), rsd=0.2),
+    )
+    return ExtractFacts(dict(zip(keys, heavy)), *totals or ())
+
+
+def heavy_in(transactions: DataFrame, key: Sequence[str], facts: ExtractFacts | None) -> HeavyKeys:
+    """The heavy values of ``key``, from the ``facts`` if there are any."""
+    return facts.heavy[tuple(key)] if facts else heavy_keys(transactions, key)
+
+
 def extract_date(transactions: DataFrame) -> date | None:
     """The day of the latest pull."""
     return transactions.agg(F.max("data_update_date")).first()[0]
@@ -55,22 +102,33 @@ def dated(transactions: DataFrame, until: date = date.max) -> DataFrame:
     return parsed_once.where(f"eff_date <= DATE '{until}'")
 
 
-def history_of(owners: DataFrame, transactions: DataFrame, key: Sequence[str]) -> DataFrame:
+def history_of(
+    owners: DataFrame,
+    transactions: DataFrame,
+    key: Sequence[str],
+    facts: ExtractFacts | None = None,
+) -> DataFrame:
     """All transactions of the persons or records in ``owners``, which names each ``key`` once."""
-    return join_transactions(transactions, owners.select(*key), key, "left_semi")
+    return join_transactions(transactions, owners.select(*key), key, "left_semi", facts)
 
 
 def join_transactions(
-    transactions: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+    transactions: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    facts: ExtractFacts | None = None,
 ) -> DataFrame:
-    """A salted join for transactions, whose repeats may or may not survive it.
+    """A salted join for transactions.
 
-    No hash can spread the copies of one row, so they are dropped first if they would fill a lane.
+    No hash can spread the copies of one row, so they travel in bundles if they would fill a lane.
     """
-    heavy = heavy_keys(transactions, key)
-    if heavy and heavy_keys(transactions, ["txn_id"]):
-        transactions = transactions.distinct()
-    return salted_join(transactions, lookup, key, how, spread_by=["txn_id"], heavy=heavy)
+    heavy = heavy_in(transactions, key, facts)
+    if not (heavy and heavy_in(transactions, TRANSACTION, facts)):
+        return salted_join(transactions, lookup, key, how, spread_by=TRANSACTION, heavy=heavy)
+    bundles = bundle_copies(transactions)
+    joined = salted_join(bundles, lookup, key, how, spread_by=bundles.columns, heavy=heavy)
+    return unbundle_copies(joined)
 
 
 def gather_records(transactions: DataFrame) -> DataFrame:
@@ -107,7 +165,11 @@ def standing_rows(transactions: DataFrame, until: date = date.max) -> DataFrame:
 
 
 def validity_spans(
-    transactions: DataFrame, period: Period = ALL_TIME, *, noticed_on: Column | str = "eff_date"
+    transactions: DataFrame,
+    period: Period = ALL_TIME,
+    *,
+    noticed_on: Column | str = "eff_date",
+    facts: ExtractFacts | None = None,
 ) -> DataFrame:
     """The rows in force during ``period``, with ``first_day``, ``last_day`` and ``next_eff_date``.
 
@@ -115,7 +177,7 @@ def validity_spans(
     after ``eff_date`` as ``noticed_on``, and is spared the rows that it would never see.
     """
     rows = dated(transactions).withColumn("first_day", F.greatest(noticed_on, day(period.start)))
-    if heavy_keys(transactions, RECORD):
+    if heavy_in(transactions, RECORD, facts):
         rows = last_per_key(rows, [*RECORD, "first_day"], PRECEDENCE)
     return _until_next_row(rows, period.end)
 

@@ -14,27 +14,42 @@ from staffspan.functions.status import (
     is_term,
     letter_flag,
 )
-from staffspan.operators.history import PERSON, RECORD, dated, unchanged_spans
-from staffspan.operators.skew import HeavyKeys, heavy_keys, salted_join
+from staffspan.operators.history import (
+    PERSON,
+    RECORD,
+    ExtractFacts,
+    dated,
+    heavy_in,
+    unchanged_spans,
+)
+from staffspan.operators.skew import HeavyKeys, salted_join
 from staffspan.operators.spans import clip, merge_adjacent, sweep
 from staffspan.settings import Period
 from staffspan.sources.workspace import checkpoint
 
 _CATEGORY_CODES = ("in_program", "appt_type", "empl_class", "pay_status")
 
+# A person's side is a value of ``in_program``. Within a struct, a null joins like any other.
+_SIDE = (*PERSON, "_side")
+
 
 def label_spans(
     spans: DataFrame,
     transactions: DataFrame,
     categories: Collection[str] = tuple(DAILY_CATEGORIES),
+    facts: ExtractFacts | None = None,
 ) -> DataFrame:
     """Add the ``sunset`` flag, the person's indicators and ``categories`` to validity spans.
 
     The result is the daily table in compressed form: spans over which nothing about a row changes.
+    All that a row needs from others is gathered in one narrow lookup, which it joins once. The
+    lookup reads a few columns of ``spans`` a second time, so store them if they were costly.
     """
-    heavy = heavy_keys(transactions, PERSON)
-    indicated = with_indicators(spans, heavy, per_side="category_row" in categories)
-    flagged = with_sunset(indicated, transactions, heavy)
+    notices = _first_notices(transactions).where(F.isnotnull("in_program"))
+    sunsets = notices.select(*PERSON, _side(), "sunset_date")
+    lookup = _indicator_runs(spans).join(sunsets, list(_SIDE), "left")
+    pieces = _overlay(spans, lookup, heavy_in(transactions, PERSON, facts))
+    flagged = pieces.withColumn("sunset", _sunset_flag())
     return flagged.withColumns({name: DAILY_CATEGORIES[name]() for name in categories})
 
 
@@ -48,7 +63,7 @@ def category_spans(transactions: DataFrame, period: Period, rule: str) -> DataFr
     spans = unchanged_spans(transactions, period, *_CATEGORY_CODES, term_date).select(
         *RECORD, "txn_id", "eff_date", *_CATEGORY_CODES, "first_day", "last_day"
     )
-    return label_spans(spans, transactions, [rule]).withColumnRenamed(rule, "category")
+    return label_spans(checkpoint(spans), transactions, [rule]).withColumnRenamed(rule, "category")
 
 
 def with_sunset(rows: DataFrame, transactions: DataFrame, heavy: HeavyKeys) -> DataFrame:
@@ -57,38 +72,52 @@ def with_sunset(rows: DataFrame, transactions: DataFrame, heavy: HeavyKeys) -> D
     The date is that of the person's first notice with the row's ``in_program`` value. It is
     sought in all ``transactions``, as a notice counts even if it was superseded on its day.
     """
-    key = [*PERSON, "in_program"]
-    notices = dated(transactions.where(is_sunset_notice()))
-    first = notices.groupBy(*key).agg(F.min("eff_date").alias("sunset_date"))
+    key, first = [*PERSON, "in_program"], _first_notices(transactions)
     flagged = salted_join(rows, first, key, "left", spread_by=["txn_id"], heavy=heavy)
-    return flagged.withColumn("sunset", letter_flag(F.expr("eff_date >= sunset_date")))
+    return flagged.withColumn("sunset", _sunset_flag())
 
 
-def with_indicators(spans: DataFrame, heavy: HeavyKeys, per_side: bool = True) -> DataFrame:
+def with_indicators(spans: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """Split validity spans wherever an indicator of their person changes, and add the indicators.
 
     * ``substantive_indicator``: 2 with a substantive job inside the program, 1 with one only
       outside it, else 0.
     * ``secondment_indicator``: 1 with any secondment.
-    * ``substantive_old_indicator``, if ``per_side``: 1 with a substantive job that has the row's
-      own ``in_program`` value, null being a value here.
+    * ``substantive_old_indicator``: 1 with a substantive job that has the row's own
+      ``in_program`` value, null being a value here.
     """
     spans = checkpoint(spans)
-    own_job = is_substantive()
-    conditions = {"_own": own_job, "_own_inside": own_job & is_inside(), "_lent": is_secondment()}
-    indicators = {
-        "substantive_indicator": F.expr("_own + _own_inside"),
+    return _overlay(spans, _indicator_runs(spans), heavy)
+
+
+def _side() -> Column:
+    return F.struct("in_program").alias("_side")
+
+
+def _first_notices(transactions: DataFrame) -> DataFrame:
+    notices = dated(transactions.where(is_sunset_notice()))
+    return notices.groupBy(*PERSON, "in_program").agg(F.min("eff_date").alias("sunset_date"))
+
+
+def _sunset_flag() -> Column:
+    return letter_flag(F.expr("eff_date >= sunset_date"))
+
+
+def _indicator_runs(spans: DataFrame) -> DataFrame:
+    """Per person and side, the runs of days over which the three indicators stay the same."""
+    own_side = {"substantive_old_indicator": is_substantive(), "_lent": is_secondment()}
+    sides = checkpoint(_timeline(spans.select("*", _side()), _SIDE, own_side))
+    own_job = F.col("substantive_old_indicator") == 1
+    any_side = {
+        "_own": own_job,
+        "_own_inside": own_job & is_inside(),
         "secondment_indicator": F.col("_lent"),
     }
-    pieces = _overlay(spans, _timeline(spans, PERSON, conditions), PERSON, heavy)
-    pieces = pieces.withColumns(indicators).drop(*conditions)
-    if not per_side:
-        return pieces
-    # Within a struct, a null flag joins like any other value.
-    side, by_side = F.struct("in_program"), [*PERSON, "_side"]
-    own_jobs = {"substantive_old_indicator": own_job}
-    timeline = _timeline(spans.withColumn("_side", side), by_side, own_jobs)
-    return _overlay(pieces.withColumn("_side", side), timeline, by_side, heavy).drop("_side")
+    persons = _timeline(sides.select("*", "_side.*"), PERSON, any_side)
+    runs = clip(sides.join(_as_bounds(persons), list(PERSON)), "_from", "_to")
+    indicators = ["substantive_indicator", "secondment_indicator", "substantive_old_indicator"]
+    summed = runs.withColumn("substantive_indicator", F.expr("_own + _own_inside"))
+    return merge_adjacent(summed, _SIDE, indicators)
 
 
 def _timeline(spans: DataFrame, by: Sequence[str], conditions: dict[str, Column]) -> DataFrame:
@@ -101,10 +130,12 @@ def _timeline(spans: DataFrame, by: Sequence[str], conditions: dict[str, Column]
     return merge_adjacent(met, by, list(conditions))
 
 
-def _overlay(
-    spans: DataFrame, timeline: DataFrame, by: Sequence[str], heavy: HeavyKeys
-) -> DataFrame:
-    """Cut ``spans`` along their group's ``timeline``, and add its columns."""
-    runs = timeline.withColumnsRenamed({"first_day": "_from", "last_day": "_to"})
-    joined = salted_join(spans, runs, by, spread_by=["txn_id"], heavy=heavy)
-    return clip(joined, "_from", "_to").drop("_from", "_to")
+def _overlay(spans: DataFrame, runs: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """Cut ``spans`` along the ``runs`` of their person and side, and add the runs' columns."""
+    sided = spans.select("*", _side())
+    joined = salted_join(sided, _as_bounds(runs), _SIDE, spread_by=["txn_id"], heavy=heavy)
+    return clip(joined, "_from", "_to").drop("_from", "_to", "_side")
+
+
+def _as_bounds(runs: DataFrame) -> DataFrame:
+    return runs.withColumnsRenamed({"first_day": "_from", "last_day": "_to"})

@@ -13,18 +13,19 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from staffspan.session import is_small
-from staffspan.sources.schemas import quoted
+from staffspan.sources.schemas import quoted, spare_name
 
 ROWS_PER_LANE_SETTING = "spark.staffspan.rowsPerLane"
 DEFAULT_ROWS_PER_LANE = 50_000
 
-# A key that misses a list this long holds less than one in this many rows, and keeps one lane.
-MAX_HEAVY_KEYS = 10_000
+# A key needs no lanes if it has less than this fraction of an average shuffle partition's rows.
+# So there cannot be more heavy keys than this many for each partition.
+_HARMLESS_FRACTION = 16
 
 # Sizes are estimated from this many rows in each lane's worth, which is good to about a tenth.
 _COUNTED_PER_LANE = 100
@@ -64,24 +65,43 @@ def heavy_keys(rows: DataFrame, key: Sequence[str]) -> HeavyKeys:
 
     ``rows`` should be a stored table, or the work behind it is done for this pass too.
     """
-    fields = [rows.schema[name] for name in key]
     if is_small(rows):
-        return HeavyKeys(fields, {})
+        return HeavyKeys([rows.schema[name] for name in key], {})
+    return heavy_keys_and_totals(rows, [key])[0][0]
+
+
+def heavy_keys_and_totals(
+    rows: DataFrame, keys: Sequence[Sequence[str]], *totals: Column
+) -> tuple[list[HeavyKeys], Row | None]:
+    """In one pass, the heavy values of each of ``keys``, and aggregates over all rows, if any."""
+    fields = [[rows.schema[name] for name in key] for key in keys]
     lane_size = rows_per_lane(rows)
     counted_per_lane = min(_COUNTED_PER_LANE, lane_size)
-    sizes = (
-        rows.select(_hash_of(fields))
-        .sample(counted_per_lane / lane_size, seed=0)
-        .toDF("hash")
-        .groupBy("hash")
-        .agg(F.ceil(F.count("*") / counted_per_lane).alias("lanes"))
-    )
+    is_counted = F.lit(False) if is_small(rows) else F.rand(0) < counted_per_lane / lane_size
+
+    def group(number: int, hashed: Column) -> Column:
+        return F.struct(F.lit(number).alias("_key"), hashed.alias("_hash"))
+
+    whole = [group(-1, F.lit(0).cast("long"))] if totals else []
+    by_key = [group(number, _hash_of(key)) for number, key in enumerate(fields)]
+    groups = F.when(is_counted, F.array(*whole, *by_key)).otherwise(F.array(*whole))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = defaultdict(list)
-    for hashed, lanes in sizes.where("lanes > 1").orderBy(F.desc("lanes")).take(MAX_HEAVY_KEYS):
-        power_of_two = 2 ** (lanes - 1).bit_length()
-        hashes[min(power_of_two, _LANES_PER_PARTITION * partitions)].append(hashed)
-    return HeavyKeys(fields, dict(hashes))
+    found = (
+        rows.select("*", F.inline(groups))
+        .groupBy("_key", "_hash")
+        .agg(F.ceil(F.count("*") / counted_per_lane).alias("_lanes"), F.struct(*totals))
+        .where("_key < 0 OR _lanes > 1")
+        .orderBy(F.desc("_lanes"), "_key")
+        .take(1 + len(keys) * _HARMLESS_FRACTION * partitions)
+    )
+    hashes, summary = [defaultdict(list) for _ in keys], None
+    for number, hashed, lanes, aggregates in found:
+        if number < 0:
+            summary = aggregates
+        else:
+            power_of_two = 2 ** (lanes - 1).bit_length()
+            hashes[number][min(power_of_two, _LANES_PER_PARTITION * partitions)].append(hashed)
+    return [HeavyKeys(key, dict(own)) for key, own in zip(fields, hashes)], summary
 
 
 def salted_join(
@@ -104,9 +124,10 @@ def salted_join(
     heavy = heavy_keys(rows, on) if heavy is None else heavy
     if not heavy:
         return rows.join(lookup, list(on), how)
-    spread = rows.withColumn("_lane", heavy.one_lane(spread_by))
-    copied = lookup.withColumn("_lane", heavy.every_lane())
-    return spread.join(copied, [*on, "_lane"], how).drop("_lane")
+    lane = spare_name(rows, "lane")
+    spread = rows.withColumn(lane, heavy.one_lane(spread_by))
+    copied = lookup.withColumn(lane, heavy.every_lane())
+    return spread.join(copied, [*on, lane], how).drop(lane)
 
 
 def salted_left_join_many(

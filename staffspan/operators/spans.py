@@ -17,8 +17,8 @@ from staffspan.settings import Period
 from staffspan.sources.workspace import checkpoint
 
 # Tasks grow beyond their usual size only when there would be too many to schedule.
-_DAYS_PER_TASK = 10_000_000
-_MAX_TASKS = 200_000
+DAYS_PER_TASK = 10_000_000
+MAX_TASKS = 200_000
 
 # Days since 0001-01-01 fit in this many bits.
 _DAY_BITS = date.max.toordinal().bit_length()
@@ -55,7 +55,7 @@ def balance_by_days(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     spans = checkpoint(spans)
     days = spans.agg(F.sum(day_count())).first()[0] or 0
     cores = spans.sparkSession.sparkContext.defaultParallelism
-    waves = max(1, math.ceil(min(days / _DAYS_PER_TASK, _MAX_TASKS) / cores))
+    waves = max(1, math.ceil(min(days / DAYS_PER_TASK, MAX_TASKS) / cores))
     return spans.repartition(waves * cores, *by).sortWithinPartitions(*by, "first_day")
 
 
@@ -67,6 +67,11 @@ def each_month(spans: DataFrame) -> DataFrame:
     return months.withColumn("month_start", F.add_months(first, F.col("month_start")))
 
 
+def month_pieces(spans: DataFrame) -> DataFrame:
+    """The spans cut at month borders, each piece with its ``month_start``."""
+    return clip(each_month(spans), "month_start", F.last_day("month_start"))
+
+
 def each_month_end(spans: DataFrame) -> DataFrame:
     """One row for each ``month_end`` that a span covers."""
     months = each_month(spans).withColumn("month_end", F.last_day("month_start"))
@@ -127,6 +132,29 @@ def covered_runs(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     return merge_adjacent(sweep(spans, by, depth=F.lit(1)).where("depth > 0"), by)
 
 
+def aligned_blocks(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Cut each row's whole numbers from ``first`` to ``last`` into the blocks of a segment tree.
+
+    Block ``_block`` of ``_level`` k has the 2^k numbers from ``_block`` * 2^k on. A row gets at
+    most two blocks of each level.
+    """
+    levels = F.sequence(F.lit(0), F.ceil(F.log2(last - first + 1)).cast("int"))
+    fitting = {
+        "_low": F.expr("shiftright(_first - 1, _level) + 1"),
+        "_high": F.expr("shiftright(_last + 1, _level) - 1"),
+    }
+    low, high = F.col("_low"), F.col("_high")
+    unpaired = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 0, high))
+    return (
+        rows.withColumns({"_first": first, "_last": last, "_level": F.explode(levels)})
+        .withColumns(fitting)
+        .where(low <= high)
+        .withColumn("_block", F.explode(unpaired))
+        .where(F.isnotnull("_block"))
+        .drop("_first", "_last", *fitting)
+    )
+
+
 def least_covering(
     spans: DataFrame, probes: DataFrame, by: Sequence[str], on: str, value: str
 ) -> DataFrame:
@@ -141,35 +169,14 @@ def least_covering(
     def leaf(when: str) -> Column:
         return F.datediff(when, day(date.min)) + 2**_DAY_BITS
 
-    def levels(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), count)).alias("_level")
-
-    # Blocks are numbered as in a binary heap; _low and _high bound those that fit in the span.
-    bounds = {
-        "_low": F.expr("shiftright(_first - 1, _level) + 1"),
-        "_high": F.expr("shiftright(_last + 1, _level) - 1"),
-    }
-    low, high = F.col("_low"), F.col("_high")
-    unpaired = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 0, high))
-    blocks = (
-        spans.select(
-            *by,
-            value,
-            leaf("first_day").alias("_first"),
-            leaf("last_day").alias("_last"),
-            levels(F.ceil(F.log2(day_count())).cast("int")),
-        )
-        .withColumns(bounds)
-        .where(low <= high)
-        .select(*by, value, F.explode(unpaired).alias("_block"))
-        .where(F.isnotnull("_block"))
-        .groupBy(*by, "_block")
-        .agg(F.min(value).alias(value))
-    )
+    # With this offset, blocks are numbered as in a binary heap, and a number implies its level.
+    cut = aligned_blocks(spans, leaf("first_day"), leaf("last_day"))
+    blocks = cut.groupBy(*by, "_block").agg(F.min(value).alias(value))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(_DAY_BITS))).alias("_level")
     return (
         probes.select(*by, on)
         .distinct()
-        .select(*by, on, leaf(on).alias("_leaf"), levels(F.lit(_DAY_BITS)))
+        .select(*by, on, leaf(on).alias("_leaf"), levels)
         .withColumn("_block", F.expr("shiftright(_leaf, _level)"))
         .join(blocks, [*by, "_block"])
         .groupBy(*by, on)

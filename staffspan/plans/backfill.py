@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 
 from staffspan import codes
 from staffspan.functions.dates import day
-from staffspan.operators.history import PERSON, RECORD
-from staffspan.operators.spans import clip, each_month
+from staffspan.operators.history import PERSON, RECORD, ExtractFacts, inspect_extract
+from staffspan.operators.spans import month_pieces
 from staffspan.plans.tables import daily_rows, daily_spans
 from staffspan.session import run_together
 from staffspan.settings import CALENDAR, Period, month_end
-from staffspan.sources.versions import (
-    IncompleteTable,
-    Version,
-    current_version,
-    read_versions,
-    write_version,
-)
+from staffspan.sources.folders import IncompleteTable, Written, replace_folder, written
 from staffspan.sources.workspace import staged
 
 _MONTHS_AT_ONCE = 8
 
 
+class MixedExtracts(ValueError):
+    """A load would go on with another extract than the one that it began with."""
+
+
 class MonthlyDailyTable:
     """One partition folder per ``month_start``, each written and marked complete on its own.
 
@@ -39,12 +37,22 @@ class MonthlyDailyTable:
         self.calendar = calendar
 
     def missing_months(self) -> list[date]:
-        return [month for month, version in self._versions().items() if version is None]
+        return [month for month, found in self._written().items() if found is None]
 
     def resume(self, transactions: DataFrame) -> list[date]:
-        """Write the months that are not complete yet, and return them."""
-        months = self.missing_months()
-        self.write_months(transactions, months)
+        """Write the months that are not complete yet, and return them.
+
+        Raises ``MixedExtracts`` if a complete month was made from the pull of another day.
+        """
+        if months := self.missing_months():
+            facts = inspect_extract(transactions)
+            pulls = {found.facts["extract_date"] for found in self._written().values() if found}
+            if others := pulls - {str(facts.extract_date)}:
+                raise MixedExtracts(
+                    f"{self.folder} has months from the pull of {min(others)}, not of "
+                    f"{facts.extract_date}; replace those months, or load into a new folder"
+                )
+            self._write(transactions, months, facts)
         return months
 
     def write_months(self, transactions: DataFrame, months: Sequence[date]) -> None:
@@ -52,16 +60,15 @@ class MonthlyDailyTable:
         if unknown := set(months) - set(self.calendar.months()):
             raise ValueError(f"not first days of the calendar's months: {sorted(unknown)}")
         if months:
-            days = daily_rows(self._spans_by_month(transactions, months))
-            jobs = [partial(self._write_month, days, month) for month in sorted(set(months))]
-            run_together(self.spark, jobs, _MONTHS_AT_ONCE)
+            self._write(transactions, months, inspect_extract(transactions))
 
     def read(self) -> DataFrame:
         """All months' rows. Raises ``IncompleteTable`` while any month is missing."""
-        versions = self._versions()
-        if missing := [month for month, version in versions.items() if version is None]:
+        months = self._written()
+        if missing := [month for month, found in months.items() if found is None]:
             raise IncompleteTable(f"{len(missing)} months are missing, the first is {missing[0]}")
-        return read_versions(self.spark, self.folder, list(versions.values()))
+        reader = self.spark.read.schema(months[max(months)].schema).option("basePath", self.folder)
+        return reader.parquet(*map(self._path, months))
 
     def monthly_counts(self) -> DataFrame:
         """Rows, persons and sunset-term rows of each written month, to reconcile a load by."""
@@ -76,26 +83,29 @@ class MonthlyDailyTable:
             )
         )
 
-    def _spans_by_month(self, transactions: DataFrame, months: Sequence[date]) -> DataFrame:
+    def _write(self, transactions: DataFrame, months: Sequence[date], facts: ExtractFacts) -> None:
         needed = Period(
             max(min(months), self.calendar.start), min(month_end(max(months)), self.calendar.end)
         )
         # Sharing the spans out first keeps the thirtyfold growth below off a few large tasks.
-        spans = daily_spans(transactions, needed).repartition(*RECORD)
+        spans = daily_spans(transactions, needed, facts).repartition(*RECORD)
         pieces = (
-            clip(each_month(spans), "month_start", F.last_day("month_start"))
+            month_pieces(spans)
             .where(F.col("month_start").isin(*map(day, months)))
             .hint("rebalance", "month_start")
             .sortWithinPartitions("month_start", *RECORD, "first_day")
         )
-        return staged(pieces, partition_by=["month_start"])
+        days = daily_rows(staged(pieces, partition_by=["month_start"]))
+
+        def write_month(month: date) -> None:
+            rows = days.where(F.col("month_start") == day(month)).drop("month_start")
+            replace_folder(rows, self._path(month), {"extract_date": str(facts.extract_date)})
 
-    def _write_month(self, days: DataFrame, month: date) -> None:
-        rows = days.where(F.col("month_start") == day(month)).drop("month_start")
-        write_version(rows, self._path(month))
+        jobs = [partial(write_month, month) for month in sorted(set(months))]
+        run_together(self.spark, jobs, _MONTHS_AT_ONCE)
 
-    def _versions(self) -> dict[date, Version | None]:
-        return {m: current_version(self.spark, self._path(m)) for m in self.calendar.months()}
+    def _written(self) -> dict[date, Written | None]:
+        return {month: written(self.spark, self._path(month)) for month in self.calendar.months()}
 
     def _path(self, month: date) -> str:
         return f"{self.folder}/month_start={month.isoformat()}"

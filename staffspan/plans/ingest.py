@@ -20,22 +20,28 @@ def ingest_transactions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Publish each transaction once, in the base table or the quarantine, and read both back.
 
     Every row keeps all its columns, its ``raw_date`` text, its number of ``copies`` and its
-    ``outcome``: 'loaded', or the reason why it is not.
+    ``outcome``: 'loaded', or the reason why it is not. Text that is no value of its column's type,
+    such as 'TBD' for a position number, is kept in ``bad_values`` and quarantines the row.
     """
-    outcomes = [(F.isnotnull("eff_date"), "loaded"), (F.col("raw_date") != "", "bad_date")]
+    outcomes = [
+        (F.isnotnull("bad_values"), "bad_value"),
+        (F.isnotnull("eff_date"), "loaded"),
+        (F.col("raw_date") != "", "bad_date"),
+    ]
     typed = {
         "raw_date": F.col("eff_date"),
         "eff_date": parse_date("eff_date"),
         "position_text": held_number(),
     }
-    rows = schemas.conform(raw, schemas.EXTRACT)
+    rows = schemas.conform(raw, schemas.EXTRACT, rejects="bad_values")
 
     def publish(name: str, part: DataFrame) -> DataFrame:
         once = part.groupBy(*map(schemas.quoted, part.columns)).agg(F.count("*").alias("copies"))
         outcome = first_match(outcomes, "missing_date")
         return warehouse.publish(name, once.withColumns(typed).withColumn("outcome", outcome))
 
-    parts = {BASE: typed["eff_date"].isNotNull(), QUARANTINE: typed["eff_date"].isNull()}
+    is_usable = typed["eff_date"].isNotNull() & F.isnull("bad_values")
+    parts = {BASE: is_usable, QUARANTINE: ~is_usable}
     jobs = [partial(publish, name, rows.where(belongs)) for name, belongs in parts.items()]
     loaded, quarantined = run_together(warehouse.spark, jobs)
     return loaded.unionByName(quarantined)

@@ -10,7 +10,7 @@ from staffspan.functions.positions import creation_status
 from staffspan.operators.history import last_per_key
 from staffspan.operators.positions import blanks_as_null
 from staffspan.operators.running import with_preceding
-from staffspan.operators.skew import heavy_keys, salted_join
+from staffspan.operators.skew import heavy_keys
 from staffspan.session import run_together
 from staffspan.sources import schemas
 from staffspan.sources.batches import KeyedTable
@@ -93,7 +93,7 @@ class TrackerNumberHistory:
     """When each tracker row got, changed or lost its position number, by the delivered files."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.mentions = KeyedTable(spark, f"{folder}/mentions", ["file_id"])
+        self.mentions = KeyedTable(spark, f"{folder}/mentions", ["file_id"], ["file_id"])
         self.history = KeyedTable(spark, f"{folder}/history", ["pn_id"], ["version_no"])
 
     def load(self, deliveries: DataFrame) -> None:
@@ -108,9 +108,7 @@ class TrackerNumberHistory:
         )
         self.mentions.replace(named, self.mentions.next_batch())
         touched = named.select("pn_id").distinct()
-        mentions = self.mentions.read(
-            only=lambda rows: salted_join(rows, touched, _ROW, "left_semi", spread_by=["file_id"])
-        )
+        mentions = self.mentions.read(of=touched)
         self.history.replace(number_versions(staged(mentions)), self.history.next_batch())
 
     def read(self) -> DataFrame:

@@ -1,15 +1,18 @@
 """Every batch job with its default parameters, on the input tables in ``data_dir``.
 
-Each run writes to a new folder in the shared workspace and returns what it wrote. The position
-tables are exported as CSV first, which is how the jobs receive them in production.
+Each run writes to a new catalog database or folder in the shared workspace, so that it cannot
+disturb another, and returns what it wrote. The position tables are exported as CSV first, which is
+how the jobs receive them in production.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffspan.functions.categories import DAILY_CATEGORIES
+from staffspan.operators import beliefs
 from staffspan.operators.history import RECORD
 from staffspan.operators.terms import TERM_DATES
-from staffspan.plans import exports, ingest, office_files, refresh, tables
+from staffspan.plans import dashboard, exports, ingest, office_files, refresh, tables
 from staffspan.plans.backfill import MonthlyDailyTable
 from staffspan.plans.merge import StoredExtract
 from staffspan.plans.restate import IncrementalDailyTable
@@ -23,10 +26,12 @@ from staffspan.sources.inputs import (
     load_tracker,
     load_transactions,
     read_position_sheet,
+    read_raw,
     read_tracker_sheet,
+    with_parsed_dates,
 )
-from staffspan.sources.warehouse import FolderWarehouse, Warehouse
-from staffspan.sources.workspace import new_folder
+from staffspan.sources.warehouse import new_database
+from staffspan.sources.workspace import new_folder, staged
 
 # The written tables also carry the extract's other columns.
 _TRANSACTION_COLUMNS = (
@@ -71,10 +76,11 @@ _LATEST_COLUMNS = (
 def daily_indicators_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per record and day, with indicators and five employment categories.
 
-    Dashboards filter it on a date to see the workforce of that day. A record's last row runs to the
-    end of the calendar whatever its pay status, so headcounts must filter on that too.
+    Dashboards filter it on a date to see the workforce of that day, so it is stored by month. A
+    record's last row runs to the end of the calendar whatever its pay status, so headcounts must
+    filter on that too.
     """
-    written = refresh.publish_daily(_warehouse(spark), load_transactions(spark, data_dir))
+    written = refresh.publish_daily(new_database(spark), load_transactions(spark, data_dir))
     return written.select(
         *RECORD, "calendar_date", *_LABELLED_COLUMNS, "latest_pull", "current_program_active"
     )
@@ -87,7 +93,7 @@ def daily_spans_table(spark: SparkSession, data_dir: str) -> DataFrame:
     It answers the same questions for any reader that can join on a range.
     """
     spans = tables.daily_spans(load_transactions(spark, data_dir))
-    written = _warehouse(spark).publish("daily_spans_table", spans)
+    written = new_database(spark).publish("daily_spans_table", spans)
     return written.select(*RECORD, "first_day", "last_day", *_LABELLED_COLUMNS)
 
 
@@ -98,7 +104,8 @@ def latest_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Staffing officers work from it: it shows who holds each position and how long terms have served.
     """
     tracker = read_tracker_sheet(spark, _tracker_csv(spark, data_dir))
-    written = refresh.publish_latest(_warehouse(spark), load_transactions(spark, data_dir), tracker)
+    transactions = load_transactions(spark, data_dir)
+    written = refresh.publish_latest(new_database(spark), transactions, tracker)
     return written.select(*_LATEST_COLUMNS)
 
 
@@ -109,7 +116,7 @@ def tracker_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
     as its number, which shows how much of the staffing plan exists yet.
     """
     tracker = read_tracker_sheet(spark, _tracker_csv(spark, data_dir))
-    return refresh.publish_tracker(_warehouse(spark), tracker)
+    return refresh.publish_tracker(new_database(spark), tracker)
 
 
 def tracked_positions_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +127,7 @@ def tracked_positions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     position_list = read_position_sheet(spark, _positions_csv(spark, data_dir))
     tracker = read_tracker_sheet(spark, _tracker_csv(spark, data_dir))
-    written = refresh.publish_positions(_warehouse(spark), position_list, tracker)
+    written = refresh.publish_positions(new_database(spark), position_list, tracker)
     return written.select("pn_id", "position_text", *written.drop("pn_id", "position_text").columns)
 
 
@@ -131,13 +138,44 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     comparing a run with the one before.
     """
     return refresh.full_refresh(
-        _warehouse(spark),
+        new_database(spark),
         f"{data_dir}/hr_transactions.parquet",
         _tracker_csv(spark, data_dir),
         _positions_csv(spark, data_dir),
     )
 
 
+def dashboard_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four named tables for two pulls in turn, with a branch overview of each.
+
+    The second pull is the extract with the change log merged in, and overwrites the first. One row
+    per pull and branch gives its positions, staffing and active days as a dashboard would see them.
+    """
+    warehouse = new_database(spark)
+    tracker = read_tracker_sheet(spark, _tracker_csv(spark, data_dir))
+    position_list = read_position_sheet(spark, _positions_csv(spark, data_dir))
+
+    def publish(pull_no: int, extract: DataFrame) -> DataFrame:
+        refresh.publish_all(warehouse, with_parsed_dates(extract), tracker, position_list)
+        overview = dashboard.branch_overview(warehouse)
+        return staged(overview.select(F.lit(pull_no).alias("pull_no"), "*"))
+
+    first = load_extract(spark, data_dir)
+    second = dashboard.next_pull(first, load_changes(spark, data_dir), new_folder(spark, "extract"))
+    return publish(1, first).union(publish(2, second))
+
+
+def as_known_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what was believed about each record, from which change until which.
+
+    One row per validity interval and run of changes that left it alone. Filtering it on a change
+    number reproduces any figure as it stood before later corrections, which is what auditors ask.
+    """
+    changes = with_parsed_dates(load_changes(spark, data_dir))
+    history = beliefs.as_known_history(load_transactions(spark, data_dir), changes)
+    return new_database(spark).publish("as_known_history", history)
+
+
 def resume_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily table month by month, and count each month.
 
@@ -155,7 +193,8 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per transaction, with its outcome and the number of times that it was delivered. Later
     jobs can start from clean rows, and the source's owners get a list of what to correct.
     """
-    written = ingest.ingest_transactions(_warehouse(spark), load_extract(spark, data_dir))
+    raw = read_raw(spark, f"{data_dir}/hr_transactions.parquet")
+    written = ingest.ingest_transactions(new_database(spark), raw)
     return written.select(
         "txn_id", *RECORD, "raw_date", "eff_date", "position_text", "outcome", "copies"
     )
@@ -199,7 +238,7 @@ def load_tracker_files(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per line, read by its own file's header. Files whose names collide are quarantined,
     since nobody can tell which of the two columns was meant.
     """
-    return office_files.load_tracker_files(_warehouse(spark), load_deliveries(spark, data_dir))
+    return office_files.load_tracker_files(new_database(spark), load_deliveries(spark, data_dir))
 
 
 def merge_position_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,10 +274,6 @@ def record_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_timelines(transactions, new_folder(spark, "timelines"))
 
 
-def _warehouse(spark: SparkSession) -> Warehouse:
-    return FolderWarehouse(spark, new_folder(spark, "tables"))
-
-
 def _tracker_csv(spark: SparkSession, data_dir: str) -> str:
     return write_sheet(load_tracker(spark, data_dir), new_folder(spark, "tracker-csv"))
 

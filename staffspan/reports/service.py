@@ -11,8 +11,10 @@ from staffspan.functions.dates import day
 from staffspan.operators import terms
 from staffspan.operators.history import (
     PERSON,
+    ExtractFacts,
     dated,
     history_of,
+    inspect_extract,
     report_day,
     rows_in_force,
     rule_columns,
@@ -29,7 +31,7 @@ DUE_WITHIN_DAYS = 365
 def term_bounds(transactions: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each term employee's first term row, last end of term and first sunset notice."""
     bounds = dated(transactions).groupBy(*PERSON).agg(*terms.term_bounds())
-    return _employees(transactions, as_of).join(bounds, list(PERSON))
+    return _employees(transactions, report_day(transactions, as_of)).join(bounds, list(PERSON))
 
 
 def continuous_term_start(
@@ -42,8 +44,9 @@ def continuous_term_start(
 
     Rows dated after ``as_of`` count unless ``include_future`` is off: they hold the planned end.
     """
-    as_of = report_day(transactions, as_of)
-    history = _history(transactions, as_of)
+    facts = inspect_extract(transactions)
+    as_of = facts.report_day(as_of)
+    history = _history(transactions, as_of, facts)
     return terms.continuous_terms(history if include_future else dated(history, as_of), allowed_gap)
 
 
@@ -58,8 +61,9 @@ def service_breaks(
     transactions: DataFrame, as_of: date | None = None, allowed_gap: int = ALLOWED_GAP_DAYS
 ) -> DataFrame:
     """Every break in each term employee's service, and whether it restarted the count."""
-    summaries = terms.service_summaries(_history(transactions, as_of))
-    return terms.breaks_in_service(transactions, summaries, allowed_gap)
+    facts = inspect_extract(transactions)
+    summaries = terms.service_summaries(_history(transactions, as_of, facts))
+    return terms.breaks_in_service(transactions, summaries, allowed_gap, facts)
 
 
 def term_gap_scenarios(
@@ -70,7 +74,7 @@ def term_gap_scenarios(
 ) -> DataFrame:
     """Start dates and accumulated months under each of ``gaps``, against the gap allowed today."""
     return (
-        terms.service_summaries(_history(transactions, as_of))
+        terms.service_summaries(_history(transactions, as_of, inspect_extract(transactions)))
         .withColumn("present_start", F.element_at(terms.service_starts(), -1))
         .withColumn("allowed_gap", F.explode(F.lit(list(gaps))))
         .withColumn("start_date", F.element_at(terms.service_starts(F.col("allowed_gap")), -1))
@@ -84,7 +88,8 @@ def term_watchlist(
     transactions: DataFrame, as_of: date | None = None, threshold_months: int = THRESHOLD_MONTHS
 ) -> DataFrame:
     """When each term employee reaches the threshold, and what may come first."""
-    as_of = report_day(transactions, as_of)
+    facts = inspect_extract(transactions)
+    as_of = facts.report_day(as_of)
     threshold = F.add_months("start_date", threshold_months)
     days_left = F.datediff(threshold, day(as_of))
     statuses = [
@@ -93,7 +98,7 @@ def term_watchlist(
         ((F.col("end_date") > day(as_of)) & (F.col("end_date") < threshold), "ends_first"),
         (days_left <= DUE_WITHIN_DAYS, "due"),
     ]
-    return continuous_term_start(transactions, as_of).select(
+    return terms.continuous_terms(_history(transactions, as_of, facts)).select(
         *PERSON,
         "start_date",
         threshold.alias("threshold_date"),
@@ -102,9 +107,10 @@ def term_watchlist(
     )
 
 
-def _employees(transactions: DataFrame, as_of: date | None) -> DataFrame:
-    return terms.term_employees(rows_in_force(transactions, report_day(transactions, as_of)))
+def _employees(transactions: DataFrame, as_of: date) -> DataFrame:
+    return terms.term_employees(rows_in_force(transactions, as_of))
 
 
-def _history(transactions: DataFrame, as_of: date | None) -> DataFrame:
-    return history_of(_employees(transactions, as_of), rule_columns(transactions), PERSON)
+def _history(transactions: DataFrame, as_of: date | None, facts: ExtractFacts) -> DataFrame:
+    employees = _employees(transactions, facts.report_day(as_of))
+    return history_of(employees, rule_columns(transactions), PERSON, facts)

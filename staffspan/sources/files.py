@@ -1,6 +1,7 @@
-"""Listings and small JSON notes, on whichever file system a path belongs to."""
+"""Listings, renames and small JSON notes, on whichever file system a path belongs to."""
 
 import json
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -12,8 +13,29 @@ def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (entry.getPath().getName().partition("=") for entry in system.listStatus(location))
-    return sorted(int(number) for name, _, number in names if name == column)
+    # All paths come over in one call, rather than in three calls for each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(map(int, re.findall(rf"/{column}=(\d+)[,}}]", listing)))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename ``path`` to a place where nothing is yet."""
+    system, target = _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"{path} could not be renamed to {new_path}")
 
 
 def write_note(spark: SparkSession, path: str, note: Mapping[str, Any]) -> None:
@@ -41,5 +63,9 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, class_name)

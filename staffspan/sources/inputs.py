@@ -25,14 +25,22 @@ def with_parsed_dates(extract: DataFrame) -> DataFrame:
     return extract.withColumn("eff_date", parse_date("eff_date"))
 
 
-def read_extract(spark: SparkSession, source: str, source_names: SourceNames = None) -> DataFrame:
-    """The extract from a Parquet path or, if ``source`` has no slash, from that catalog table.
+def read_raw(spark: SparkSession, source: str) -> DataFrame:
+    """Unchecked rows from a Parquet path or, if ``source`` has no slash, from that catalog table."""
+    return spark.read.parquet(source) if "/" in source else spark.table(source)
 
-    A source without transaction numbers gets a hash of each row as its ``txn_id``, so that ties
-    within a day are at least settled the same way on every run.
+
+def read_extract(
+    spark: SparkSession, source: str, source_names: SourceNames = None, hash_ids: bool = False
+) -> DataFrame:
+    """The extract from a ``source`` as for ``read_raw``.
+
+    With ``hash_ids``, a source without transaction numbers gets a hash of each row as its
+    ``txn_id``, which settles ties within a day the same way on every run. No change log can name
+    such ids, so the jobs that merge changes do not offer this.
     """
-    raw = spark.read.parquet(source) if "/" in source else spark.table(source)
-    extract = conform(raw, schemas.EXTRACT, ["txn_id", *schemas.EXTRACT_EXTRAS], source_names)
+    optional = [*schemas.EXTRACT_EXTRAS, *(["txn_id"] if hash_ids else [])]
+    extract = conform(read_raw(spark, source), schemas.EXTRACT, optional, source_names)
     if "txn_id" in extract.columns:
         return extract
     return extract.withColumn("txn_id", F.xxhash64(F.to_json(F.struct("*"))))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffspan.functions.dates import parse_date
-from staffspan.functions.text import legal_name
+from staffspan.functions.text import empty_as_null, legal_name
 
 Schema = Mapping[str, str]
 
@@ -92,6 +92,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{purpose}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def clean_columns(rows: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Give every column a legal name, and stop if two then differ in case at most.
 
@@ -113,11 +122,15 @@ def conform(
     schema: Schema,
     optional: Collection[str] = (),
     source_names: Mapping[str, str] | None = None,
+    rejects: str | None = None,
 ) -> DataFrame:
     """Clean the names, check the columns against ``schema`` and convert them to its types.
 
     ``source_names`` says what the source calls a declared column, where that differs. Undeclared
     columns pass through. Every problem is reported at once, before any row is read.
+
+    A value that cannot be converted becomes null. If ``rejects`` names a column, it lists a row's
+    such values as ``name=text``, and is null for a row that has none. Empty text is no reject.
     """
     aliases = source_names or {}
     rows = clean_columns(rows, {legal_name(aliases.get(name, name)): name for name in schema})
@@ -132,12 +145,22 @@ def conform(
     if problems:
         raise SchemaError("; ".join(problems))
     conversions = {name: _convert(name, found[name], schema[name]) for name in differing}
+    if rejects:
+        conversions[rejects] = _unconverted(conversions)
     return rows.withColumns(conversions) if conversions else rows
 
 
 def _convert(name: str, found: str, declared: str) -> Column:
     if (found, declared) == ("string", "date"):
-        return F.coalesce(parse_date(name), F.col(name).cast("date"))
+        return F.coalesce(parse_date(name), F.col(name).try_cast("date"))
     if (found, declared) == ("date", "string"):
         return F.date_format(name, "M/d/yyyy")
-    return F.col(name).cast(declared)
+    return F.col(name).try_cast(declared)
+
+
+def _unconverted(conversions: Mapping[str, Column]) -> Column:
+    lost = []
+    for name, converted in conversions.items():
+        text = empty_as_null(F.col(name).cast("string"))
+        lost.append(F.when(converted.isNull(), F.concat(F.lit(f"{name}="), text)))
+    return empty_as_null(F.concat_ws("; ", *lost))

@@ -97,7 +97,7 @@ class QuickCorrections(StreamJob):
         )
         fresh = append_unseen(self.seen, changes, batch)
         first, last = fresh.agg(F.min("made_on") - 1, F.max("made_on") + 1).first()
-        logged = self.seen.scan(self.seen.batches(batch))
+        logged = self.seen.scan(batch)
         pairs = _within_a_day(logged.where(F.col("made_on").between(first, last)))
         new_pairs = pairs.where(F.greatest(BATCH, f"entry.{BATCH}") == batch).select(
             F.col("entry.change_id").alias("insert_change_id"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffspan.functions.status import is_active, is_serving
-from staffspan.operators.history import PRECEDENCE, RECORD, dated, history_of, spells
+from staffspan.operators.history import PRECEDENCE, RECORD, TRANSACTION, dated, spells
 from staffspan.operators.spans import each_day, sweep
 from staffspan.settings import CALENDAR, Period
 from staffspan.sources.batches import BATCH, BatchLog, KeyedTable
@@ -17,7 +17,8 @@ class LiveDailyHeadcount(StreamJob):
     """Serving and active records per day and region.
 
     A batch takes back what its records contributed before and adds what they contribute now, so
-    a backdated row corrects exactly the days that it affects.
+    a backdated row corrects exactly the days that it affects. Arrived rows are laid out by record,
+    so a small batch reads little besides the histories of its own records.
     """
 
     feed = "hr_transactions"
@@ -25,17 +26,16 @@ class LiveDailyHeadcount(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, calendar: Period = CALENDAR):
         super().__init__(spark, folder)
         self.calendar = calendar
-        self.arrived = BatchLog(spark, f"{folder}/transactions")
+        self.arrived = BatchLog(spark, f"{folder}/transactions", TRANSACTION, cluster_by=RECORD)
         self.table = KeyedTable(spark, f"{folder}/headcount", ["calendar_date"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         states = [is_serving().alias("serves"), is_active().alias("active"), "work_region"]
         transactions = dated(with_parsed_dates(rows), self.calendar.end)
-        self.arrived.append(transactions.select(*RECORD, *PRECEDENCE, *states), batch)
+        self.arrived.append(transactions.select(*RECORD, *PRECEDENCE, *states).distinct(), batch)
 
         touched = self.arrived.read_batch(batch).select(*RECORD).distinct()
-        logged = self.arrived.scan(self.arrived.batches(batch))
-        history = staged(history_of(touched, logged, RECORD))
+        history = staged(self.arrived.scan(batch, of=touched))
         added = self._serving(history).withColumn("sign", F.lit(1))
         withdrawn = self._serving(history.where(F.col(BATCH) < batch)).withColumn("sign", F.lit(-1))
         weights = {"records": F.col("sign"), "active_records": F.expr("sign * int(active)")}

@@ -68,16 +68,14 @@ class StreamJob(ABC):
 def append_unseen(log: BatchLog, changes: DataFrame, batch: int) -> DataFrame:
     """Log the changes whose ``change_id`` is new, once each, and return them.
 
-    Ids rise with time, so only the few batches whose range of ids overlaps this one's are read.
+    Ids rise with time, so Parquet's statistics spare reading all but the latest of those logged.
     """
-    ids = changes.agg(F.zeroifnull(F.min("change_id")), F.zeroifnull(F.max("change_id")))
-    low, high = ids.first()
-    ranges = {number: log.facts(number)["id_range"] for number in log.batches(batch - 1)}
     fresh = changes.distinct()
-    if overlapping := [n for n, (first, last) in ranges.items() if first <= high and low <= last]:
-        seen = log.scan(overlapping).where(F.col("change_id").between(low, high))
+    if log.batches(batch - 1):
+        low, high = changes.agg(F.min("change_id"), F.max("change_id")).first()
+        seen = log.read(batch - 1).where(F.col("change_id").between(low, high))
         fresh = fresh.join(seen, "change_id", "left_anti")
-    log.append(fresh, batch, id_range=[low, high])
+    log.append(fresh, batch)
     return log.read_batch(batch)
 
 
@@ -90,7 +88,7 @@ def add_to_totals(table: KeyedTable, deltas: DataFrame, group: Sequence[str], ba
     parts = checkpoint(deltas)
     touched = parts.select(*table.key).distinct()
     if table.batches(batch - 1):
-        parts = parts.unionByName(table.read(batch - 1).join(touched, table.key, "left_semi"))
+        parts = parts.unionByName(table.read(batch - 1, of=touched))
     totals = parts.groupBy(*group).agg(*(F.sum(name).alias(name) for name in measures))
     remaining = totals.where(" OR ".join(f"{name} != 0" for name in measures))
     table.replace(remaining, batch, cleared=touched)

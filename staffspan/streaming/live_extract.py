@@ -2,18 +2,23 @@
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffspan.functions.categories import first_match
+from staffspan.functions.dates import day
 from staffspan.functions.status import is_inside
 from staffspan.operators.history import PERSON, RECORD, extract_date, rows_in_force, rule_columns
 from staffspan.operators.positions import count_holders, look_up_for_tracker
+from staffspan.operators.spans import calendar_days
 from staffspan.plans.merge import StoredExtract
 from staffspan.reports.service import continuous_term_start
-from staffspan.sources.batches import KeyedTable
+from staffspan.session import run_together
+from staffspan.settings import Period
+from staffspan.sources.batches import BatchLog, KeyedTable
 from staffspan.sources.inputs import with_parsed_dates
 from staffspan.sources.workspace import staged
 from staffspan.streaming.job import StreamJob
@@ -23,7 +28,8 @@ class ExtractFollower(StreamJob):
     """Merges each batch into a stored extract, and recomputes the result for stale keys only.
 
     The *cutoff* is the latest pull date seen so far. A key is stale if a changed transaction
-    belonged or belongs to it, or if the cutoff has just reached one of its future-dated rows.
+    belonged or belongs to it, or if the cutoff has just reached one of its future-dated rows. The
+    ``agenda`` lists those by date, so neither question takes a scan of the extract.
     """
 
     starts_from = ("hr_transactions",)
@@ -31,8 +37,9 @@ class ExtractFollower(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.extract = StoredExtract(spark, f"{folder}/extract")
-        self.table = KeyedTable(spark, f"{folder}/result", self.key)
+        self.extract = StoredExtract(spark, f"{folder}/extract", by=self.key)
+        self.agenda = BatchLog(spark, f"{folder}/agenda", self.key, cluster_by=["eff_date"])
+        self.table = KeyedTable(spark, f"{folder}/result", self.key, cluster_by=self.key)
 
     @abstractmethod
     def compute(self, transactions: DataFrame, cutoff: date) -> DataFrame:
@@ -43,17 +50,32 @@ class ExtractFollower(StreamJob):
         if not self.table.has(0):
             cutoff = extract_date(extract) or date.min
             self.extract.load(rule_columns(with_parsed_dates(extract), "position_no"))
+            self._note_future_rows(0, cutoff)
             self.table.replace(self.compute(self.extract.read(0), cutoff), 0, cutoff=cutoff)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         previous = date.fromisoformat(self.table.facts(batch - 1)["cutoff"])
         cutoff = max(extract_date(rows) or previous, previous)
         self.extract.merge(with_parsed_dates(rows), batch)
-        touched = self.extract.touched(self.key, batch - 1, batch)
-        came_due = self.extract.dated_within(self.key, previous, cutoff)
-        stale = staged(touched.union(came_due).distinct())
-        result = self.compute(self._histories(stale, batch), cutoff)
-        self.table.replace(result, batch, cleared=stale, cutoff=cutoff)
+        steps = [
+            partial(self._recompute, batch, Period(previous + timedelta(days=1), cutoff)),
+            partial(self._note_future_rows, batch, cutoff),
+            partial(self.extract.update_index, batch),
+        ]
+        run_together(self.spark, steps)
+
+    def _note_future_rows(self, batch: int, cutoff: date) -> None:
+        future = self.extract.table.read_batch(batch).where(F.col("eff_date") > day(cutoff))
+        self.agenda.append(future.select(*self.key, "eff_date"), batch)
+
+    def _recompute(self, batch: int, elapsed: Period) -> None:
+        stale = self.extract.touched(batch - 1, batch).select(*self.key)
+        if elapsed.start <= elapsed.end:
+            days = calendar_days(self.spark, elapsed).toDF("eff_date")
+            stale = stale.union(self.agenda.read(batch - 1, of=days).select(*self.key))
+        stale = staged(stale.distinct())
+        result = self.compute(self._histories(stale, batch), elapsed.end)
+        self.table.replace(result, batch, cleared=stale, cutoff=elapsed.end)
 
     def _histories(self, stale: DataFrame, batch: int) -> DataFrame:
         return self.extract.read(batch, of=stale)
@@ -88,8 +110,8 @@ class LiveTermStarts(ExtractFollower):
 class LivePositionStaffing(StreamJob):
     """Each tracker row's holders on the cutoff, next to those on the extract date.
 
-    Holders are counted from the live latest transactions, which are a small part of the extract,
-    and only the tracker rows whose count has moved are written.
+    A batch counts what its stale records held before and hold now, and adds the difference to the
+    tracker rows of those positions. No other holder or tracker row is read.
     """
 
     starts_from = ("hr_transactions", "position_tracker")
@@ -97,22 +119,30 @@ class LivePositionStaffing(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.latest = LiveLatestTransactions(spark, f"{folder}/latest")
-        self.table = KeyedTable(spark, f"{folder}/staffing", ["pn_id"])
+        self.table = KeyedTable(
+            spark, f"{folder}/staffing", ["pn_id"], spread_by=["pn_id"], cluster_by=["position_ref"]
+        )
 
     def load(self, extract: DataFrame, tracker: DataFrame) -> None:
         """Store the staffing on the extract date, unless that was done before."""
         self.latest.load(extract)
-        counted = self._with_holders(tracker, 0)
+        holders = count_holders(self.latest.table.read(0))
+        counted = look_up_for_tracker(tracker, holders).fillna(0, ["holders"])
         self._store(counted.withColumn("holders_before", F.col("holders")), 0)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.latest.apply(rows, batch)
-        counted = self._with_holders(self.table.read(batch - 1), batch)
-        self._store(counted.where("holders != holders_now"), batch)
-
-    def _with_holders(self, tracker: DataFrame, batch: int) -> DataFrame:
-        holders = count_holders(self.latest.table.read(batch))
-        return look_up_for_tracker(tracker, holders).fillna(0, ["holders"])
+        stale = self.latest.table.changed_keys(batch - 1, batch).distinct()
+        before, now = (count_holders(self.latest.table.read(n, stale)) for n in (batch - 1, batch))
+        gains = staged(
+            now.union(before.withColumn("holders", -F.col("holders")))
+            .groupBy("position_text")
+            .agg(F.sum("holders").alias("gain"))
+            .where("gain != 0")
+        )
+        affected = self.table.read(batch - 1, of=gains.selectExpr("position_text AS position_ref"))
+        counted = look_up_for_tracker(affected, gains, "inner")
+        self._store(counted.withColumn("holders", F.expr("holders_now + gain")), batch)
 
     def _store(self, counted: DataFrame, batch: int) -> None:
         was_held, is_held = F.col("holders_before") > 0, F.col("holders") > 0

@@ -5,7 +5,7 @@ import pytest
 
 from staffspan.operators.skew import ROWS_PER_LANE_SETTING
 from staffspan.session import build_session
-from staffspan.sources import versions
+from staffspan.sources import folders
 from staffspan.sources.files import write_note
 from staffspan.sources.schemas import TABLES
 from tests.awkward import awkward_tables
@@ -52,12 +52,12 @@ def stop_before_completing(monkeypatch):
 
     def arrange(text):
         def fail_once(session, path, note):
-            if text in path:
+            if text in path.replace("/_drafts", ""):
                 monkeypatch.undo()
                 raise InterruptedError(f"stopped before {path}")
             write_note(session, path, note)
 
-        monkeypatch.setattr(versions, "write_note", fail_once)
+        monkeypatch.setattr(folders, "write_note", fail_once)
 
     return arrange
 

@@ -45,7 +45,8 @@ def test_a_refresh_takes_the_sources_own_column_names(spark, run, tmp_path, targ
     summary = run(
         f"refresh --extract {tmp_path}/extract --tracker {tmp_path}/tracker.csv {TWO_DAYS} "
         f"--positions {tmp_path}/list.csv {target.format(tmp_path)} --cutoff 2024-06-01 "
-        "--column position_no=Post --column position_code=Post --column position_ref=Number"
+        "--column position_no=Post --column position_code=Post --column position_ref=Number "
+        "--hash-ids"
     )
     read = spark.table if "database" in target else FolderWarehouse(spark, f"{tmp_path}/out").read
     assert refresh.TRACKER in summary

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from staffspan.operators.beliefs import as_known_history
 from staffspan.plans.merge import StoredExtract
 from staffspan.plans.office_files import StoredPositionList, TrackerNumberHistory
 from staffspan.plans.restate import IncrementalDailyTable
@@ -16,8 +17,8 @@ from tests.samples import change, extract_of, frame, iso, txn
 AROUND_THE_PULL = Period(iso("2024-09-10"), iso("2024-10-20"))
 
 
-def test_a_keyed_table_follows_its_batches_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+def test_a_keyed_table_follows_its_batches_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_PARTS", 3)
     schema = {"key": "string", "value": "int"}
     table, states = KeyedTable(spark, str(tmp_path), ["key"]), {-1: []}
     # By batch, the keys that it sets and those that it clears.
@@ -30,7 +31,20 @@ def test_a_keyed_table_follows_its_batches_across_snapshots(spark, tmp_path, mon
         states[batch] = sorted(kept + rows)
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
     assert all(rows_of(reopened.read(batch)) == states[batch] for batch in steps)
-    assert all(f"{batches.BATCH}=6" in path for path in reopened.read().inputFiles())
+    assert all("merged=6" in path for path in reopened.read().inputFiles())
+
+
+def test_merging_small_batches_leaves_a_large_one_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_PARTS", 3)
+    table = KeyedTable(spark, str(tmp_path), ["id"], cluster_by=["id"])
+    table.replace(spark.range(50_000), 0)
+    for batch in range(1, 5):
+        table.replace(spark.range(0), batch, cleared=spark.range(batch, batch + 1))
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=0", "merged=4"}
+    assert table.read().count() == 50_000 - 4
+    for wanted in (0, 7, 600, 3_000):
+        found = table.read(of=spark.range(wanted).selectExpr("int(id) AS id"))
+        assert rows_of(found) == [(n,) for n in range(wanted) if n not in range(1, 5)]
 
 
 def test_a_late_older_change_neither_overwrites_nor_revives(spark, tmp_path):
@@ -48,14 +62,15 @@ def test_a_late_older_change_neither_overwrites_nor_revives(spark, tmp_path):
 
 
 def test_the_restated_daily_table_equals_a_rebuild(
-    spark, awkward_dir, tmp_path, stop_before_completing, monkeypatch
+    spark, awkward_dir, tmp_path, stop_before_completing
 ):
     changes = inputs.load_changes(spark, awkward_dir)
-    table = IncrementalDailyTable(spark, str(tmp_path / "daily"), AROUND_THE_PULL)
+    table = IncrementalDailyTable(spark, str(tmp_path / "daily"), AROUND_THE_PULL, 20)
     table.load(inputs.load_extract(spark, awkward_dir))
-    stop_before_completing("/days/")
-    with pytest.raises(InterruptedError):
-        table.apply(changes.where("change_id >= 10"))
+    for stop, arrival in [("/spans/", "change_id >= 70"), ("/reports/", "change_id >= 10")]:
+        stop_before_completing(stop)
+        with pytest.raises(InterruptedError):
+            table.apply(changes.where(arrival))
     table.apply(changes.where("change_id < 10"))
 
     merged = StoredExtract(spark, str(tmp_path / "merged"))
@@ -65,26 +80,53 @@ def test_the_restated_daily_table_equals_a_rebuild(
     assert table.apply(changes).isEmpty()
     assert_same_rows(table.read(), rebuilt.drop("change_id"))
 
-    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 3)
-    assert table.days.is_snapshot_due()
-    table.apply(changes)
-    assert not table.days.is_snapshot_due()
-    assert_same_rows(table.read(), rebuilt.drop("change_id"))
-
 
-def test_only_records_whose_days_differ_are_written_again(spark, tmp_path):
-    table = IncrementalDailyTable(spark, str(tmp_path), AROUND_THE_PULL)
+def test_only_differing_partitions_are_written_and_the_report_survives_a_stop(
+    crowded, tmp_path, stop_before_completing
+):
+    table = IncrementalDailyTable(crowded, str(tmp_path), AROUND_THE_PULL, records_per_group=1)
     # This job's category depends on whether the person has a substantive one in the program.
     side_job = txn("1/1/2024", empl_record=1, appt_type=None, empl_class="Indeterminate")
-    table.load(extract_of(spark, [txn("1/1/2024"), side_job, txn("1/1/2024", person_id=2)]))
-    moved = change(1, "update", 1, "10/11/2024", person_id=3)
-    report = table.apply(frame(spark, schemas.CHANGES, [moved]))
-    assert rows_of(report.drop("first_day", "last_day")) == [
-        (1, 0, 0, 41, 0),
-        (1, 1, 0, 0, 41),
-        (3, 0, 10, 0, 0),
+    others = [txn("1/1/2024", person_id=person) for person in range(10, 30)]
+    table.load(extract_of(crowded, [txn("1/1/2024"), side_job, *others]))
+    files = set(table.read().inputFiles())
+    moved = frame(crowded, schemas.CHANGES, [change(1, "update", 1, "10/11/2024", person_id=3)])
+    stop_before_completing("/reports/")
+    with pytest.raises(InterruptedError):
+        table.apply(moved)
+    assert crowded.read.parquet(table.days_folder).count() == 21 * 41 + 10
+
+    restated = [(1, 0, 0, 41, 0), (1, 1, 0, 0, 41), (3, 0, 10, 0, 0)]
+    assert rows_of(table.apply(moved).drop("first_day", "last_day")) == restated
+    assert table.apply(moved).isEmpty()
+    assert rows_of(table.reports.read().drop("first_day", "last_day")) == restated
+    assert len(files) > 15 and 0 < len(files - set(table.read().inputFiles())) <= 5
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_correction_ends_and_revives_beliefs_about_other_rows(either_session):
+    extract = extract_of(either_session, [txn("1/1/2024"), txn("3/1/2024")])
+    changes = [
+        change(5, "insert", 3, "2/1/2024"),
+        change(6, "update", 3, "2/1/2024", remarks="alters nothing that is believed"),
+        change(7, "update", 3, "3/1/2024"),
+        change(8, "update", 3, "3/1/2024", person_id=2),
+        change(9, "delete", 3, "3/1/2024"),
+    ]
+    logged = frame(either_session, schemas.CHANGES, changes[::-1] * 2)
+    history = as_known_history(*map(inputs.with_parsed_dates, (extract, logged)))
+    march = iso("2024-03-01")
+    columns = ["txn_id", "from_change_id", "until_change_id", "person_id", "next_eff_date"]
+    assert rows_of(history, *columns) == [
+        (1, None, 5, 1, march),
+        (1, 5, 7, 1, iso("2024-02-01")),
+        (1, 7, None, 1, march),
+        (2, None, 7, 1, None),
+        (2, 8, None, 1, None),
+        (3, 5, 7, 1, march),
+        (3, 7, 8, 1, None),
+        (3, 8, 9, 2, None),
     ]
-    assert table.days.read_batch(1).where("person_id = 2").isEmpty()
 
 
 def test_position_files_may_be_merged_in_any_order(spark, awkward_dir, tmp_path):

@@ -89,7 +89,7 @@ def test_a_catalog_table_with_other_names_and_no_numbers_can_be_read(spark):
     rows = [txn("1/5/2024"), txn("1/5/2024"), txn("1/5/2024", position_no=11)]
     raw = extract_of(spark, rows).drop("txn_id").withColumnRenamed("person_id", "Employee (ID)")
     raw.createOrReplaceTempView("raw_pull")
-    extract = read_extract(spark, "raw_pull", {"person_id": "employee (id)"})
+    extract = read_extract(spark, "raw_pull", {"person_id": "employee (id)"}, hash_ids=True)
     assert rows_of(extract, "person_id") == [(1,)] * 3
     assert len(set(rows_of(extract, "txn_id"))) == 2
 

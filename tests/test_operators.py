@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from staffspan.operators import skew, spans
 from staffspan.operators.backfills import trace_backfills
 from staffspan.operators.graphs import climb_to_roots, connected_components
+from staffspan.operators.history import PERSON, history_of
 from staffspan.operators.running import with_preceding
 from tests.checks import assert_same_rows, rows_of
-from tests.samples import frame
+from tests.samples import frame, transactions_of, txn
 
 SPAN = {"key": "string", "first_day": "date", "last_day": "date", "value": "int"}
 DAYS = [date(2023, 12, 1) + timedelta(days=n) for n in range(150)]
@@ -83,6 +84,11 @@ def test_both_sides_of_a_left_join_may_be_heavy(crowded, sizes):
     assert_same_rows(salted, left.join(right, "key", "left"))
 
 
+def test_repeated_transactions_survive_a_join_at_any_size(either_session):
+    rows = transactions_of(either_session, [txn("1/5/2024", txn_id=1)] * 30 + [txn("1/6/2024")])
+    assert_same_rows(history_of(rows.limit(1), rows, PERSON), rows)
+
+
 def test_only_a_heavy_key_is_spread_and_evenly(spark):
     generous = spark.newSession()
     generous.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")

@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from staffspan.catalog import QUERIES
 from staffspan.operators.history import validity_spans
 from staffspan.plans.tables import daily_table
 from staffspan.reports import queries
 from staffspan.sources.batches import KeyedTable
 from staffspan.sources.inputs import load_transactions
 from staffspan.sources.workspace import shared_folder, staged
+from tests.activity import recorded
 
 
 @pytest.fixture
@@ -53,16 +55,30 @@ def test_notices_are_picked_out_in_the_scan(spark, small_dir, plan_of):
     "query",
     [queries.daily_category_row, queries.term_months, queries.acting_home_positions],
 )
-def test_nothing_large_is_broadcast_crossed_or_sent_to_python(crowded, small_dir, plan_of, query):
-    plan = plan_of(query(crowded, small_dir))
-    assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
+def test_no_step_broadcasts_crosses_or_sends_rows_to_python(crowded, small_dir, tmp_path, query):
+    with recorded(crowded, tmp_path) as activity:
+        query(crowded, small_dir).collect()
+    assert not re.search("Broadcast|Cartesian|Python", " ".join(activity.operators()))
+    for plan in activity.plans:
+        for at, node in enumerate(plan):
+            if "SinglePartition" in node["simpleString"]:
+                assert any("partial_" in below["simpleString"] for below in plan[at + 1 : at + 3])
+
+
+@pytest.mark.parametrize("name", ["service_breaks", "latest_transactions_table"])
+def test_a_job_looks_for_the_heavy_keys_of_its_extract_once(crowded, small_dir, tmp_path, name):
+    with recorded(crowded, tmp_path) as activity:
+        QUERIES[name](crowded, small_dir).collect()
+    reading = [str(plan) for plan in activity.plans if "hr_transactions" in str(plan[-1])]
+    assert sum("_lanes" in plan for plan in reading) == 1
+    assert len(activity.scans_of("hr_transactions")) <= 4
 
 
 def test_a_small_upsert_does_not_make_readers_shuffle_the_table(spark, tmp_path, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
     table = KeyedTable(session, str(tmp_path), ["id"])
-    table.replace_all(session.range(100_000), 0)
+    table.replace(session.range(100_000), 0)
     table.replace(session.range(3), 1)
     plan = plan_of(table.read())
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

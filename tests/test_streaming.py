@@ -3,17 +3,20 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from staffspan.catalog import STREAM_JOBS
 from staffspan.definitions import definition
 from staffspan.sources import batches
-from staffspan.sources.inputs import load_changes
+from staffspan.sources.inputs import load_changes, load_extract, load_table
 from staffspan.sources.schemas import CHANGES, TABLES
+from staffspan.sources.workspace import staged
 from staffspan.streaming.change_feed import LandedChanges, QuickCorrections
 from staffspan.streaming.feeds import arriving_files, replay
 from staffspan.streaming.live_extract import LiveLatestTransactions
+from tests.activity import recorded
 from tests.checks import differences, rows_of, sql_rows
-from tests.samples import change, extract_of, frame, iso, txn
+from tests.samples import PULLED_ON, change, extract_of, frame, iso, txn
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
@@ -34,7 +37,7 @@ def test_a_job_stopped_within_a_batch_resumes(
         return job
 
     stopped = started()
-    stop_before_completing(f"{stopped.table.folder}/load_batch=2")
+    stop_before_completing(f"{stopped.table.folder}/batch=2")
     with pytest.raises(StreamingQueryException, match="stopped before"):
         stopped.catch_up(stream)
     assert stopped.table.batches()[-1] == 1
@@ -44,15 +47,51 @@ def test_a_job_stopped_within_a_batch_resumes(
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_position_staffing", "stream_term_starts", "stream_change_windows"]
+    "name",
+    [
+        "stream_position_staffing",
+        "stream_term_starts",
+        "stream_change_windows",
+        "stream_daily_headcount",
+    ],
 )
-def test_results_carry_over_snapshots(spark, awkward_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+def test_results_carry_over_merges_of_old_batches(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(batches, "MAX_PARTS", 3)
     job = STREAM_JOBS[name](spark, str(tmp_path / "state"))
     job.load_from(awkward_dir)
-    feed = replay(load_changes(spark, awkward_dir), CHANGES, str(tmp_path / "feed"), batches=5)
+    rows = load_table(spark, awkward_dir, job.feed)
+    feed = replay(rows, TABLES[job.feed], str(tmp_path / "feed"), batches=5)
     assert differences(job.catch_up(feed).drop("position_ref"), name, awkward_dir) == {}
-    assert any(job.table.facts(batch).get("is_snapshot") for batch in job.table.batches())
+    tables = [path.parents[1] for path in (tmp_path / "state").rglob("batch=1/_complete.json")]
+    assert tables and all(list(table.glob("merged=*")) for table in tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_latest_transactions",
+        "stream_position_staffing",
+        "stream_term_starts",
+        "stream_daily_headcount",
+    ],
+)
+def test_ten_changes_read_few_of_the_stored_transactions(spark, large_dir, tmp_path, name):
+    extract, state = load_extract(spark, large_dir), str(tmp_path / "state")
+    job = STREAM_JOBS[name](spark, state)
+    job.load_from(large_dir)
+    if not job.starts_from:
+        job.apply(extract, 0)
+    ordinary = extract.groupBy("person_id").count().where("count < 100")
+    changes = load_changes(spark, large_dir).join(ordinary, "person_id", "semi")
+    # The next day's pull also brings future rows due, one of them for a person with a tenth of
+    # all rows.
+    for batch, (days_later, share) in enumerate([(0, 0.06), (1, 0.25)], 1):
+        ten = changes.orderBy("change_id").offset(10 * batch).limit(10)
+        arrival = staged(ten.withColumn("data_update_date", F.lit(PULLED_ON) + days_later))
+        with recorded(spark, tmp_path) as activity:
+            job.apply(arrival, batch)
+        stored = ("/extract/", "/agenda/", "/transactions/")
+        assert 0 < sum(map(activity.rows_read_from, stored)) < share * extract.count()
 
 
 def test_a_job_with_batches_but_no_offsets_refuses_to_start(spark, tmp_path):
