@@ -80,18 +80,19 @@ def heavy_keys_and_totals(
     is_counted = F.lit(False) if is_small(rows) else F.rand(0) < counted_per_lane / lane_size
 
     def group(number: int, hashed: Column) -> Column:
-        return F.struct(F.lit(number).alias("_key"), hashed.alias("_hash"))
+        return F.struct(F.lit(number).alias("number"), hashed.alias("hash"))
 
     whole = [group(-1, F.lit(0).cast("long"))] if totals else []
     by_key = [group(number, _hash_of(key)) for number, key in enumerate(fields)]
     groups = F.when(is_counted, F.array(*whole, *by_key)).otherwise(F.array(*whole))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    name = spare_name(rows, "group")
     found = (
-        rows.select("*", F.inline(groups))
-        .groupBy("_key", "_hash")
+        rows.withColumn(name, F.explode(groups))
+        .groupBy(f"{name}.number", f"{name}.hash")
         .agg(F.ceil(F.count("*") / counted_per_lane).alias("_lanes"), F.struct(*totals))
-        .where("_key < 0 OR _lanes > 1")
-        .orderBy(F.desc("_lanes"), "_key")
+        .where("number < 0 OR _lanes > 1")
+        .orderBy(F.desc("_lanes"), "number")
         .take(1 + len(keys) * _HARMLESS_FRACTION * partitions)
     )
     hashes, summary = [defaultdict(list) for _ in keys], None
