@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffspan.llm.sparse import Sparse, count_matrix
-from staffspan.llm.words import HashIndex, bare_words, bounds_of, places, slices
+from staffspan.llm.words import HashIndex, bare_words, bounds_of, places, send_small_batches, slices
 
 _OVERSAMPLING = 16
 _POWER_PASSES = 2
@@ -77,6 +77,7 @@ def weigh_terms(docs: DataFrame, terms: HashIndex, passage_words: int) -> tuple[
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"term": seen, "passages": counts[seen]})
 
+    send_small_batches(docs.sparkSession)
     partial = docs.select(F.make_valid_utf8("text").alias("text")).mapInArrow(
         count, "term long, passages long"
     )

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from staffspan.llm.frames import WHITE_SPACE
@@ -18,6 +18,8 @@ ROLL = np.uint64(0x9E3779B97F4A7C15)
 SLICE_BYTES = 1 << 19
 BLANK = ord(" ")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -51,6 +53,15 @@ class Words(NamedTuple):
         return hash_spans(self.data, self.starts, self.lengths)
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python 4 MB of rows at a time rather than 64.
+
+    An executor holds each batch several times over, outside the heap that Spark accounts for.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -59,6 +70,7 @@ def text_function(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
 
+    send_small_batches(SparkSession.active())
     function = F.arrow_udf(apply, returns)
     return lambda text: function(F.make_valid_utf8(text))
 
