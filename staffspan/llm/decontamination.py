@@ -2,11 +2,13 @@
 
 Every passage of every document is projected into a latent space and compared there with the
 benchmark's passages. A close passage is only a candidate. It becomes a leak if the text around it
-has most of the item's words in their order, or half of them and the item's answer.
+has most of the benchmark passage's words in their order, or half of them and the item's answer.
+Most items are one passage; of a longer one, any passage is enough.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -16,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffspan.llm.frames import look_up, row_key, spare_name, with_fields
+from staffspan.llm.frames import look_up, row_key, with_fields
 from staffspan.llm.latent import Passages, TermSpace, latent_directions, weigh_terms
+from staffspan.llm.sparse import Sparse
 from staffspan.llm.words import HashIndex, bare_words, text_function
+from staffspan.sources.schemas import spare_name
 from staffspan.sources.workspace import staged
 
 _LEAK = "struct<item_id: long, cosine: double, lcs_share: double, answer_found: boolean>"
@@ -32,6 +36,7 @@ _ARROW_LEAK = pa.struct(
 )
 
 _SAMPLED_PASSAGES_PER_TASK = 5_000
+_COMPARED_AT_ONCE = 4_096
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,7 @@ class LeakSearch:
       the corpus. Term weights and the search itself cover every passage.
     * A passage is a candidate if it has ``cosine_share`` of the cosine that it would have with a
       whole copy of the benchmark passage in it.
-    * A leak has ``lcs_share`` of an item's words in order within twice the item's length, or
+    * A leak has ``lcs_share`` of a benchmark passage's words in order within twice its length, or
       ``lcs_share_with_answer`` and the answer; and at least ``min_words``, or all if it has fewer.
     * An item without an ``answer`` is answered by its last ``closing_words``.
     * The benchmark goes to the executors in blocks of about ``block_bytes``, one after another.
@@ -115,8 +120,8 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return look_up(keyed, leaking, key, "left_anti", spread_by=["doc_id"]).drop(key)
 
 
-class Item(NamedTuple):
-    """A benchmark item. ``places`` maps each word's hash to a bit mask of where it stands."""
+class Excerpt(NamedTuple):
+    """A passage of an item. ``places`` maps each word's hash to a bit mask of where it stands."""
 
     item_id: int | None
     length: int
@@ -132,70 +137,55 @@ class Item(NamedTuple):
         return self.length - unmatched.bit_count()
 
 
-class Candidate(NamedTuple):
-    """A close passage. ``start`` is roughly the word of its text at which the item would begin."""
-
-    cosine: float
-    start: int
-
-
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """One block of the benchmark, with the latent vector of each of its passages."""
+    """One block of the benchmark, with the latent vector of each of its excerpts."""
 
     search: LeakSearch
     space: TermSpace
     directions: np.ndarray
-    items: list[Item]
-    passages: Passages
+    excerpts: list[Excerpt]
     vectors: np.ndarray
 
     def leaks_in(self, texts: pa.Array) -> pa.ListArray:
         passages = self.space.passages(texts)
         leaks = [[] for _ in range(len(texts))]
-        for (text, number), close in self.candidates(passages).items():
-            item = self.items[number]
-            if verdict := self.confirm(item, passages.words[text], [hit.start for hit in close]):
-                leaks[text].append((item.item_id, max(close).cosine, *verdict))
+        for row, number, cosine in self.candidates(passages.vectors):
+            text, excerpt = passages.owners[row], self.excerpts[number]
+            if verdict := self.confirm(excerpt, passages.words[text], passages.firsts[row]):
+                leaks[text].append((excerpt.item_id, cosine, *verdict))
         return pa.array(leaks, pa.list_(_ARROW_LEAK))
 
-    def candidates(self, passages: Passages) -> dict[tuple[int, int], list[Candidate]]:
-        """The close passages, by text and item.
+    def candidates(self, passages: Sparse) -> Iterator[tuple[int, int, float]]:
+        """Each passage and excerpt that are close, with their cosine.
 
         A passage x with a whole copy of q in it has the cosine |q| / |x|. Measuring against that
         finds a short item amid other words as surely as one that fills the passage.
         """
-        latent = passages.vectors.times_matrix(self.directions)
-        squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
-        products = latent @ self.vectors.T
-        close = np.flatnonzero(products > self.search.cosine_share * squares)
-        rows, queries = np.unravel_index(close, products.shape) if len(close) else (close, close)
-        lengths = np.linalg.norm(latent[rows], axis=1) * np.sqrt(squares[queries])
-        cosines = np.minimum(products[rows, queries] / lengths, 1)
-        starts = passages.firsts[rows] - self.passages.firsts[queries]
-        pairs = zip(passages.owners[rows].tolist(), self.passages.owners[queries].tolist())
-        found = defaultdict(list)
-        for pair, cosine, start in zip(pairs, cosines.tolist(), starts.tolist()):
-            found[pair].append(Candidate(cosine, start))
-        return found
-
-    def confirm(
-        self, item: Item, words: np.ndarray, starts: list[int]
-    ) -> tuple[float, bool] | None:
-        """The best share of the item's words near ``starts``, and whether its answer is there."""
-        search, step = self.search, item.length // 2 + 1
-        before = step + min(item.length, search.passage_words)
-        spans = set()
-        for start in starts:
-            first = max(start - before, 0) // step * step
-            spans.update(range(first, max(start, 0) + search.passage_words, step))
-        verdicts = []
-        for first in spans:
-            end = first + 2 * item.length
-            common = item.common_words(words[first:end])
-            if common >= min(search.min_words, item.length):
-                answered = item.answer.tobytes() in words[first : end + len(item.answer)].tobytes()
-                share = common / item.length
+        projected = passages.times_matrix(self.directions)
+        lengths = np.linalg.norm(self.vectors, axis=1)
+        for first in range(0, len(projected), _COMPARED_AT_ONCE):
+            latent = projected[first : first + _COMPARED_AT_ONCE]
+            products = latent @ self.vectors.T
+            close = np.flatnonzero(products > self.search.cosine_share * lengths**2)
+            rows, numbers = np.divmod(close, len(lengths))
+            scale = np.linalg.norm(latent[rows], axis=1) * lengths[numbers]
+            cosines = np.minimum(products[rows, numbers] / scale, 1)
+            yield from zip((first + rows).tolist(), numbers.tolist(), cosines.tolist())
+
+    def confirm(self, excerpt: Excerpt, words: np.ndarray, start: int) -> tuple[float, bool] | None:
+        """The best share of the excerpt's words around a passage, and if the answer is there too.
+
+        Spans overlap so much that one holds all of a rewording that is half as long again.
+        """
+        search, length, verdicts = self.search, excerpt.length, []
+        step = length // 2 + 1
+        for first in range(max(start - length - step, 0), start + search.passage_words, step):
+            end = first + 2 * length
+            common = excerpt.common_words(words[first:end])
+            if common >= min(search.min_words, length):
+                nearby = words[first : end + len(excerpt.answer)]
+                answered, share = excerpt.answer.tobytes() in nearby.tobytes(), common / length
                 if share >= (search.lcs_share_with_answer if answered else search.lcs_share):
                     verdicts.append((share, answered))
         return max(verdicts, default=None)
@@ -211,17 +201,22 @@ def build_index(docs: DataFrame, block: pa.Table, search: LeakSearch) -> Benchma
     if space.weights.any():
         fitted_on = _fitting_texts(docs, corpus_passages, texts, len(passages.owners), search)
         directions = latent_directions(fitted_on, space, search.rank, search.seed)
-
-    items = []
     answers = space.passages(block["answer"].combine_chunks()).words
-    for item_id, words, answer in zip(block["item_id"].to_pylist(), passages.words, answers):
-        places = defaultdict(int)
-        for place, word in enumerate(words.tolist()):
-            places[word] |= 1 << place
-        answer = answer if len(answer) else words[-search.closing_words :]
-        items.append(Item(item_id, len(words), dict(places), answer))
+    excerpts = list(_excerpts(passages, block["item_id"].to_pylist(), answers, search))
     vectors = passages.vectors.times_matrix(directions)
-    return BenchmarkIndex(search, space, directions, items, passages, vectors)
+    return BenchmarkIndex(search, space, directions, excerpts, vectors)
+
+
+def _excerpts(
+    passages: Passages, item_ids: list[int | None], answers: list[np.ndarray], search: LeakSearch
+) -> Iterator[Excerpt]:
+    for item, first in zip(passages.owners, passages.firsts):
+        words, places = passages.words[item], defaultdict(int)
+        own = words[first : first + search.passage_words].tolist()
+        for place, word in enumerate(own):
+            places[word] |= 1 << place
+        answer = answers[item] if len(answers[item]) else words[-search.closing_words :]
+        yield Excerpt(item_ids[item], len(own), dict(places), answer)
 
 
 def _fitting_texts(

@@ -3,10 +3,11 @@
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffspan.operators.skew import salted_join
+from staffspan.sources.schemas import spare_name
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,17 +27,8 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spare_name(rows: DataFrame, purpose: str) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    taken = {name.lower() for name in rows.columns}
-    name = f"_{purpose}"
-    while name in taken:
-        name += "_"
-    return name
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

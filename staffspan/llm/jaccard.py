@@ -25,11 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffspan.llm.frames import look_up, spare_name
+from staffspan.llm.frames import look_up
 from staffspan.llm.shingles import shingle_sets, tiles_in
 from staffspan.llm.words import bounds_of, range_sums, text_function
 from staffspan.operators.graphs import connected_components
 from staffspan.operators.skew import heavy_keys
+from staffspan.sources.schemas import spare_name
 from staffspan.sources.workspace import staged
 
 # The screened share of the columns exceeds the share that may be private by this much.

@@ -11,9 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffspan.llm.frames import WHITE_SPACE, ascii_lower, row_key, spare_name
+from staffspan.llm.frames import WHITE_SPACE, ascii_lower, row_key, shuffle_partitions
 from staffspan.operators.skew import salted_join
 from staffspan.sources.files import partition_numbers, read_note, write_note
+from staffspan.sources.schemas import spare_name
 from staffspan.sources.workspace import new_folder, staged
 
 _RUN_SCHEMA = "line_hash binary, documents long"
@@ -43,7 +44,7 @@ class LineRuns:
         if state.get("min_documents", min_documents) != min_documents:
             raise ValueError(f"{folder} counts lines up to {state['min_documents']} documents")
         self._min_documents = min_documents
-        self._buckets = state.get("buckets") or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._buckets = state.get("buckets") or shuffle_partitions(spark)
         self._last_batch = state.get("last_batch", -1)
         self._opened: dict[str, DataFrame] = {}
         self.runs = [Run(*run) for run in state.get("runs", [])]

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffspan.llm.frames import WORD, look_up, spare_name
+from staffspan.llm.frames import WORD, look_up
+from staffspan.sources.schemas import spare_name
 from staffspan.sources.workspace import staged
 
 # A document's seeded draw is a number of three 12-bit digits.

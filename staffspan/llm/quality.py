@@ -14,10 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffspan.llm.frames import spare_name
 from staffspan.llm.learning import fit_cumulative_logit, labelled_sample
 from staffspan.llm.sparse import count_matrix
 from staffspan.llm.text_statistics import STATISTICS, text_statistics
+from staffspan.sources.schemas import spare_name
 
 _LEARNING_RATE = 0.1
 _MIN_LEAF_ROWS = 2

@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffspan.llm.decontamination import find_leaks, flag_contaminated
@@ -15,6 +15,7 @@ from staffspan.llm.sharding import assign_shards
 from staffspan.llm.token_counts import Vocabulary, count_tokens, read_pieces
 from staffspan.llm.toxicity import SeverityModel, fit_severity, score_toxicity
 from staffspan.llm.url_rules import ALLOW, BLOCK, glob_rule, judge_urls, site_rules
+from staffspan.operators.running import with_preceding
 
 SHARDS = 24
 GOOD_QUALITY_FROM = 0.3
@@ -52,12 +53,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot among 24 shards of equal bytes, with its text's checksum."""
+    """Each document's shard and slot among 24 shards of equal bytes, with its text's checksum.
+
+    A null text has no bytes, so its checksum is 0.
+    """
     sharded = assign_shards(read_table(spark, data_dir, "documents"), SHARDS, together=["text"])
     return sharded.select(
         "doc_id",
         "size",
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
@@ -67,9 +71,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_weights(docs: DataFrame) -> DataFrame:
     """The ``weight`` of each distinct ``source``, the null source coming last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit(list(SOURCE_WEIGHTS)), turn % len(SOURCE_WEIGHTS))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = docs.select("source", F.isnull("source").alias("is_null")).distinct()
+    in_turn = with_preceding(sources, [], ["is_null", "source"], counts={"turn": F.lit(True)})
+    weight = F.get(F.lit(list(SOURCE_WEIGHTS)), (F.col("turn") % len(SOURCE_WEIGHTS)).cast("int"))
+    return in_turn.select("source", weight.alias("weight"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from staffspan.llm.frames import shuffle_partitions, spare_name
+from staffspan.llm.frames import shuffle_partitions
+from staffspan.sources.schemas import spare_name
 from staffspan.sources.workspace import staged
 
 ID_BYTES = 8
@@ -53,7 +54,8 @@ def assign_shards(
 
     The order is a shuffle that ``seed`` fixes. Rows that agree in the ``together`` columns lie side
     by side and part only at a boundary, so a huge group cannot unbalance the shards. Rows that
-    repeat both id and text, null or not, get neighbouring slots of one shard.
+    repeat both id and text, null or not, share a shard, but are shuffled apart within it unless
+    they belong ``together``.
 
     Each shard is sorted as several pieces, about one per shuffle partition, whose first slots are
     known from the histogram. No task needs a whole shard.
@@ -62,7 +64,7 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     size = F.zeroifnull(F.octet_length("text")).cast("long") + ID_BYTES
     sort_key = _sort_key(together, seed)
-    per_shard = math.ceil(shuffle_partitions(docs) / shards)
+    per_shard = math.ceil(shuffle_partitions(docs.sparkSession) / shards)
     sizes = staged(docs.select(sort_key.alias("key"), size.alias("size")))
     splitters = find_splitters(sizes, shards, per_shard, tolerance)
 
@@ -70,19 +72,21 @@ def assign_shards(
     first_slots = [below - rows_below[n - n % per_shard] for n, below in enumerate(rows_below)]
     key, piece = spare_name(docs, "key"), spare_name(docs, "piece")
     place = F.row_number().over(Window.partitionBy(piece).orderBy(key, "doc_id")) - 1
-    return (
+    dealt = (
         docs.withColumn(key, sort_key)
         .withColumn(piece, _rank_among([splitter.key for splitter in splitters], F.col(key)))
         .repartitionById(shards * per_shard, piece)
-        .withColumns(
-            {
-                "size": size,
-                "shard": F.floor(F.col(piece) / per_shard).cast("int"),
-                "slot": F.get(_longs(first_slots), F.col(piece)) + place,
-            }
-        )
-        .drop(key, piece)
     )
+    if not together:
+        repeat = F.row_number().over(Window.partitionBy(piece, key).orderBy("doc_id"))
+        dealt = dealt.withColumn(key, F.xxhash64(key, repeat))
+    return dealt.withColumns(
+        {
+            "size": size,
+            "shard": F.floor(F.col(piece) / per_shard).cast("int"),
+            "slot": F.get(_longs(first_slots), F.col(piece)) + place,
+        }
+    ).drop(key, piece)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

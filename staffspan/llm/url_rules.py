@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffspan.llm.frames import ascii_lower, spare_name
+from staffspan.llm.frames import ascii_lower
 from staffspan.llm.words import joined, text_function
+from staffspan.sources.schemas import spare_name
 
 ALLOW, BLOCK = "allow", "block"
 

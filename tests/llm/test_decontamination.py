@@ -83,6 +83,13 @@ def test_a_loose_paraphrase_leaks_only_with_the_answer(spark):
     assert rows_of(leaks, "doc_id", "item_id", "lcs_share", "answer_found") == [(0, 7, 0.6, True)]
 
 
+def test_an_excerpt_of_a_very_long_item_is_a_leak(spark):
+    item = prose("essay", 20_000)
+    excerpt = " ".join(item.split()[12_345:12_425])
+    docs = docs_of(spark, [(1, hidden(excerpt, 11)), (2, prose(2, 2_000))])
+    assert rows_of(find_leaks(docs, benchmark_of(spark, [(7, item)])), "doc_id") == [(1,)]
+
+
 def test_an_item_in_most_documents_is_still_found(spark):
     leak = reworded(ITEMS[20], 3, 0)
     docs = docs_of(spark, [(n, hidden(leak if n % 3 else "", n)) for n in range(300)])

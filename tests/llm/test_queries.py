@@ -61,11 +61,10 @@ def test_no_step_leaves_the_jvm_or_crosses_tables(at_scale, small_dir, tmp_path,
 
 
 def test_shards_carry_each_text_unchanged(spark, odd_dir):
-    texts = [None if pd.isna(text) else text.encode() for text in table(odd_dir, "documents").text]
+    texts = [text.encode() for text in table(odd_dir, "documents").text.fillna("")]
     sharded = queries.balanced_shards(spark, odd_dir)
     assert rows_of(sharded, "doc_id", "size", "text_crc32") == [
-        (doc_id, len(text or b"") + 8, None if text is None else zlib.crc32(text))
-        for doc_id, text in enumerate(texts)
+        (doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in enumerate(texts)
     ]
 
 

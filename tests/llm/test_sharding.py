@@ -48,6 +48,13 @@ def test_the_seed_decides_the_order_and_partitioning_does_not(spark):
     assert places(docs, 0) == places(docs.repartition(7), 0) != places(docs, 1)
 
 
+def test_a_second_epoch_does_not_follow_the_first_row_by_row(spark):
+    docs = many_docs(spark).where("doc_id < 2000")
+    copies = assign_shards(docs.union(docs), 2).groupBy("doc_id", "shard")
+    distances = rows_of(copies.agg((F.max("slot") - F.min("slot")).alias("apart")), "apart")
+    assert len(distances) == 2000 and distances.count((1,)) < 50
+
+
 def test_odd_rows_all_get_a_place(spark):
     docs = with_clashing_columns(docs_of(spark, odd_rows()), "shard", "SLOT", "size")
     rows = assign_shards(docs, 24).collect()
