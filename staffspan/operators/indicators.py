@@ -45,11 +45,18 @@ def label_spans(
     All that a row needs from others is gathered in one narrow lookup, which it joins once. The
     lookup reads a few columns of ``spans`` a second time, so store them if they were costly.
     """
-    notices = _first_notices(transactions).where(F.isnotnull("in_program"))
-    sunsets = notices.select(*PERSON, _side(), "sunset_date")
-    lookup = _indicator_runs(spans).join(sunsets, list(_SIDE), "left")
-    pieces = _overlay(spans, lookup, heavy_in(transactions, PERSON, facts))
-    flagged = pieces.withColumn("sunset", _sunset_flag())
+    by_side = F.map_from_entries(F.collect_list(F.struct("in_program", "sunset_date")))
+    notices = _first_notices(transactions).dropna(subset="in_program")
+    sunsets = notices.groupBy(*PERSON).agg(by_side.alias("_sunsets"))
+    jobs = spans.select(*PERSON, "in_program", "appt_type", "first_day", "last_day")
+    runs = _side_runs(checkpoint(jobs)) if "category_row" in categories else _person_runs(jobs)
+    lookup = runs.join(sunsets, list(PERSON), "left")
+    flagged = (
+        _overlay(spans, lookup, heavy_in(transactions, PERSON, facts))
+        .withColumn("sunset_date", F.try_element_at("_sunsets", "in_program"))
+        .withColumn("sunset", _sunset_flag())
+        .drop("_sunsets")
+    )
     return flagged.withColumns({name: DAILY_CATEGORIES[name]() for name in categories})
 
 
@@ -87,7 +94,7 @@ def with_indicators(spans: DataFrame, heavy: HeavyKeys) -> DataFrame:
       ``in_program`` value, null being a value here.
     """
     spans = checkpoint(spans)
-    return _overlay(spans, _indicator_runs(spans), heavy)
+    return _overlay(spans, _side_runs(spans), heavy)
 
 
 def _side() -> Column:
@@ -103,21 +110,25 @@ def _sunset_flag() -> Column:
     return letter_flag(F.expr("eff_date >= sunset_date"))
 
 
-def _indicator_runs(spans: DataFrame) -> DataFrame:
-    """Per person and side, the runs of days over which the three indicators stay the same."""
-    own_side = {"substantive_old_indicator": is_substantive(), "_lent": is_secondment()}
-    sides = checkpoint(_timeline(spans.select("*", _side()), _SIDE, own_side))
-    own_job = F.col("substantive_old_indicator") == 1
-    any_side = {
+def _person_runs(spans: DataFrame) -> DataFrame:
+    """Per person, the runs of days over which the two indicators of all their jobs hold."""
+    own_job = is_substantive()
+    conditions = {
         "_own": own_job,
         "_own_inside": own_job & is_inside(),
-        "secondment_indicator": F.col("_lent"),
+        "secondment_indicator": is_secondment(),
     }
-    persons = _timeline(sides.select("*", "_side.*"), PERSON, any_side)
-    runs = clip(sides.join(_as_bounds(persons), list(PERSON)), "_from", "_to")
-    indicators = ["substantive_indicator", "secondment_indicator", "substantive_old_indicator"]
+    runs = _timeline(spans, PERSON, conditions)
     summed = runs.withColumn("substantive_indicator", F.expr("_own + _own_inside"))
-    return merge_adjacent(summed, _SIDE, indicators)
+    return summed.drop("_own", "_own_inside")
+
+
+def _side_runs(spans: DataFrame) -> DataFrame:
+    """Per person and side, the runs of days over which all three indicators hold."""
+    own_job = {"substantive_old_indicator": is_substantive()}
+    sides = _timeline(spans.select("*", _side()), _SIDE, own_job)
+    runs = sides.join(_as_bounds(_person_runs(spans)), list(PERSON))
+    return clip(runs, "_from", "_to").drop("_from", "_to")
 
 
 def _timeline(spans: DataFrame, by: Sequence[str], conditions: dict[str, Column]) -> DataFrame:
@@ -131,9 +142,11 @@ def _timeline(spans: DataFrame, by: Sequence[str], conditions: dict[str, Column]
 
 
 def _overlay(spans: DataFrame, runs: DataFrame, heavy: HeavyKeys) -> DataFrame:
-    """Cut ``spans`` along the ``runs`` of their person and side, and add the runs' columns."""
-    sided = spans.select("*", _side())
-    joined = salted_join(sided, _as_bounds(runs), _SIDE, spread_by=["txn_id"], heavy=heavy)
+    """Cut ``spans`` along the ``runs`` of their person or side, and add the runs' columns."""
+    key = _SIDE if "_side" in runs.columns else PERSON
+    # Hashing the runs spares the spans a sort, and keeps their expansion spread over many tasks.
+    sided, lookup = spans.select("*", _side()), _as_bounds(runs).hint("shuffle_hash")
+    joined = salted_join(sided, lookup, key, spread_by=["txn_id"], heavy=heavy)
     return clip(joined, "_from", "_to").drop("_from", "_to", "_side")
 
 

@@ -1,7 +1,7 @@
 """Jobs that start from the extract and keep a result current as the change feed alters it."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -47,22 +47,24 @@ class ExtractFollower(StreamJob):
 
     def load(self, extract: DataFrame) -> None:
         """Store what the rules read of the extract and its result, unless that was done before."""
-        if not self.table.has(0):
-            cutoff = extract_date(extract) or date.min
-            self.extract.load(rule_columns(with_parsed_dates(extract), "position_no"))
-            self._note_future_rows(0, cutoff)
-            self.table.replace(self.compute(self.extract.read(0), cutoff), 0, cutoff=cutoff)
+        if self.table.has(0) and self.agenda.has(0):
+            return
+        cutoff = extract_date(extract) or date.min
+        self.extract.load(rule_columns(with_parsed_dates(extract), "position_no"))
+        result = self.compute(self.extract.read(0), cutoff)
+        self._finish(0, cutoff, partial(self.table.replace, result, 0, cutoff=cutoff))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         previous = date.fromisoformat(self.table.facts(batch - 1)["cutoff"])
-        cutoff = max(extract_date(rows) or previous, previous)
-        self.extract.merge(with_parsed_dates(rows), batch)
-        steps = [
-            partial(self._recompute, batch, Period(previous + timedelta(days=1), cutoff)),
-            partial(self._note_future_rows, batch, cutoff),
-            partial(self.extract.update_index, batch),
-        ]
-        run_together(self.spark, steps)
+        merge = partial(self.extract.merge, with_parsed_dates(rows), batch)
+        pulled, _ = run_together(self.spark, [partial(extract_date, rows), merge])
+        elapsed = Period(previous + timedelta(days=1), max(pulled or previous, previous))
+        self._finish(batch, elapsed.end, partial(self._recompute, batch, elapsed))
+
+    def _finish(self, batch: int, cutoff: date, store_result: Callable[[], None]) -> None:
+        """Write all that follows from a stored batch of the extract, side by side."""
+        note = partial(self._note_future_rows, batch, cutoff)
+        run_together(self.spark, [store_result, note, partial(self.extract.update_index, batch)])
 
     def _note_future_rows(self, batch: int, cutoff: date) -> None:
         future = self.extract.table.read_batch(batch).where(F.col("eff_date") > day(cutoff))
