@@ -49,7 +49,8 @@ def test_counts_equal_a_search_over_each_whole_text(spark):
 
 def test_an_endless_word_is_counted_whole_and_cut_between_characters(spark):
     vocabulary = Vocabulary({"▁é": -1, "é": -1, "éé": -5})
-    assert count_tokens(docs_of(spark, [(1, "é" * 300_000)]), vocabulary).first().n_tokens == 300_000
+    docs = docs_of(spark, [(1, "é" * 300_000)])
+    assert count_tokens(docs, vocabulary).first().n_tokens == 300_000
 
 
 def test_counts_equal_those_of_an_independent_unigram_tokenizer(spark, small_dir):
