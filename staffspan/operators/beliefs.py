@@ -88,10 +88,10 @@ def _standing_by_state(versions: DataFrame, states: DataFrame) -> DataFrame:
         ([*RECORD, "until"], states.selectExpr(*RECORD, "change AS until", "state AS ended")),
         (RECORD, states.groupBy(*RECORD).agg(F.max("state").alias("final"))),
     ]
-    placed = versions
+    placed, version = versions, [*TRANSACTION, "since"]
     for key, lookup in lookups:
         heavy = heavy_keys(versions, key)
-        placed = salted_join(placed, lookup, key, "left", spread_by=["txn_id", "since"], heavy=heavy)
+        placed = salted_join(placed, lookup, key, "left", spread_by=version, heavy=heavy)
     first, last = F.zeroifnull("began"), F.coalesce(F.col("ended") - 1, "final", F.lit(0))
     blocks = aligned_blocks(placed, first, last)
     winners = last_per_key(blocks, [*RECORD, "eff_date", "_level", "_block"], _WITHIN_DAY)

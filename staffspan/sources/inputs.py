@@ -26,7 +26,7 @@ def with_parsed_dates(extract: DataFrame) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, source: str) -> DataFrame:
-    """Unchecked rows from a Parquet path or, if ``source`` has no slash, from that catalog table."""
+    """Unchecked rows from a Parquet path or, if ``source`` has no slash, from a catalog table."""
     return spark.read.parquet(source) if "/" in source else spark.table(source)
 
 
