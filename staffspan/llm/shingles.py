@@ -57,13 +57,14 @@ class Tile(NamedTuple):
         for first, end in zip(cuts, cuts[1:]):
             hopeful = overlaps + np.minimum.outer(to_come[left], to_come[right]) >= needed
             down, across = hopeful.any(axis=1), hopeful.any(axis=0)
-            left, right = left[down], right[across]
-            overlaps, needed = overlaps[down][:, across], needed[down][:, across]
+            if not (down.all() and across.all()):
+                left, right, kept = left[down], right[across], np.ix_(down, across)
+                overlaps, needed = overlaps[kept], needed[kept]
             slab = np.zeros((len(self.sizes), columns[end - 1] % _SLAB_COLUMNS + 1), np.float32)
             slab[owners[first:end], columns[first:end] % _SLAB_COLUMNS] = 1
             overlaps += (slab[left] @ slab[right].T).astype(np.int64)
             to_come -= np.bincount(owners[first:end], minlength=len(self.sizes))
-        one, other = np.nonzero(overlaps >= needed)
+        one, other = np.divmod(np.flatnonzero(overlaps >= needed), len(right))
         return left[one], right[other], overlaps[one, other]
 
     def forest(self, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
