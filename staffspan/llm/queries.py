@@ -99,9 +99,10 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures of repetition, and whether the rules keep it."""
+    """Each document's counts of repetition, its verdict, and then the shares behind that."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return judge_repetition(docs).drop("text")
+    judged = judge_repetition(docs).drop("text")
+    return judged.select(sorted(judged.columns, key=lambda name: name.endswith("_share")))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,9 +56,10 @@ WITH split AS (
     FROM split LEFT JOIN coverage USING (doc_id) LEFT JOIN line_copies USING (doc_id)
 )
 SELECT
-    *,
+    doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
     NOT base_failed AND dup_line_share <= 0.2
         AND dup_5gram_share <= 0.30 AND dup_6gram_share <= 0.28 AND dup_7gram_share <= 0.26
-        AND dup_8gram_share <= 0.24 AND dup_9gram_share <= 0.22 AND dup_10gram_share <= 0.20 AS kept
+        AND dup_8gram_share <= 0.24 AND dup_9gram_share <= 0.22 AND dup_10gram_share <= 0.20 AS kept,
+    COLUMNS('_share')
 FROM measured
