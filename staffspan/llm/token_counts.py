@@ -16,17 +16,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from staffspan.llm.frames import with_fields
-from staffspan.llm.words import (
-    bounds_of,
-    joined,
-    places,
-    range_sums,
-    run_starts,
-    struct_of,
-    text_function,
-)
-
-MAX_PRE_TOKEN_BYTES = 4096
+from staffspan.llm.words import bounds_of, joined, range_sums, run_starts, struct_of, text_function
 
 # A byte that no piece covers is a token of its own, this much less likely than the rarest piece.
 _FALLBACK_PENALTY = 10.0
@@ -38,6 +28,9 @@ _IMPOSSIBLE = -(2**60)
 _ROOT, _DEAD = 0, -1
 _SLICE_BYTES = 1 << 22
 
+# Deeper levels of the trie have too few nodes for arrays to pay, and are walked byte by byte.
+_SHARED_LEVELS = 128
+
 
 class Vocabulary:
     """Pieces and their log probabilities, as an automaton whose states are piece prefixes.
@@ -58,6 +51,8 @@ class Vocabulary:
         self.scores = np.full(len(state) + 1, _IMPOSSIBLE)
         for piece in filter(None, pieces):
             self.scores[state[piece]] = round(pieces[piece] * _UNITS)
+        self._children = {edge: child for child, edge in enumerate(self._edges.tolist(), 1)}
+        self._listed_scores = self.scores.tolist()
         self.spans_pair = np.zeros(1 << 16, bool)
         self.spans_pair[[int.from_bytes(prefix[-2:]) for prefix in prefixes if prefix[1:]]] = True
 
@@ -70,6 +65,22 @@ class Vocabulary:
         advanced[rows, columns] = np.where(self._edges[edge] == sought, edge + 1, _DEAD)
         return advanced
 
+    def finish(self, begun: list[tuple[int, int, int]], rest: bytes) -> tuple[int, int]:
+        """The best count and score after ``rest``, given the pieces that have ``begun`` before it.
+
+        Each of those is its state, and the best count and score up to its beginning.
+        """
+        children, scores = self._children, self._listed_scores
+        for byte in rest:
+            begun = [
+                (child, count, score)
+                for state, count, score in begun
+                if (child := children.get(state * 256 + byte))
+            ]
+            state, count, score = max(begun, key=lambda piece: piece[2] + scores[piece[0]])
+            begun.insert(0, (_ROOT, count + 1, score + scores[state]))
+        return begun[0][1:]
+
 
 def read_pieces(model_file: str) -> dict[str, float]:
     """The log probability of each ordinary piece of a SentencePiece model.
@@ -95,8 +106,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_tokens`` and the ``log_probability`` of each whole text's best cut into pieces.
 
     A space is put before the text, so that its first word is cut like any other. A pre-token ends
-    wherever no piece could span two bytes, which does not change the best cut, and at the latest
-    at the first character after ``MAX_PRE_TOKEN_BYTES``.
+    wherever no piece could span two bytes, so the best cuts of the pre-tokens make up that of
+    the text.
 
     A null or empty text has no tokens and log probability 0. Each row is counted on its own,
     without a shuffle. No rows give no rows.
@@ -124,14 +135,7 @@ def _pre_token_cuts(data: np.ndarray, edges: np.ndarray, vocabulary: Vocabulary)
     is_cut = np.ones(len(data), bool)
     is_cut[1:] = ~vocabulary.spans_pair[(data[:-1].astype(np.uint16) << 8) | data[1:]]
     is_cut[edges] = True
-    cuts = np.flatnonzero(is_cut)
-    lacking = (np.diff(cuts) - 1) // MAX_PRE_TOKEN_BYTES
-    if not lacking.any():
-        return cuts
-    forced = np.repeat(cuts[:-1], lacking) + (places(lacking) + 1) * MAX_PRE_TOKEN_BYTES
-    while (mid_character := (data[forced] & 0xC0) == 0x80).any():
-        forced += mid_character
-    return np.union1d(cuts, forced)
+    return np.flatnonzero(is_cut)
 
 
 def _walk_trie(pre_tokens: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +150,7 @@ def _walk_trie(pre_tokens: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray
     walking, node = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
     states, counts = np.zeros((2, 1, 1), np.int32)
     scores = np.zeros((1, 1), np.int64)
-    for depth in range(lengths.max(initial=0)):
+    for depth in range(min(lengths.max(initial=0), _SHARED_LEVELS)):
         edges = node * 256 + data[starts[walking] + depth]
         is_new = run_starts(edges)
         node = np.cumsum(is_new) - 1
@@ -165,4 +169,8 @@ def _walk_trie(pre_tokens: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray
         final_counts[walking[ends]] = counts[node[ends], 0]
         final_scores[walking[ends]] = scores[node[ends], 0]
         walking, node = walking[~ends], node[~ends]
+    for long, row in zip(walking, node):
+        begun = list(zip(states[row].tolist(), counts[row].tolist(), scores[row].tolist()))
+        rest = data[starts[long] + _SHARED_LEVELS : starts[long + 1]].tobytes()
+        final_counts[long], final_scores[long] = vocabulary.finish(begun, rest)
     return final_counts, final_scores

@@ -47,10 +47,11 @@ def test_counts_equal_a_search_over_each_whole_text(spark):
     assert_own_columns_survive(counted)
 
 
-def test_an_endless_word_is_counted_whole_and_cut_between_characters(spark):
-    vocabulary = Vocabulary({"▁é": -1, "é": -1, "éé": -5})
-    docs = docs_of(spark, [(1, "é" * 300_000)])
-    assert count_tokens(docs, vocabulary).first().n_tokens == 300_000
+def test_words_of_any_length_are_cut_exactly(spark):
+    rows = [(length, ("bab" * length)[:length]) for length in (*range(120, 135), 100_000)]
+    for row in count_tokens(docs_of(spark, rows), Vocabulary(PIECES | {"abb": -2.2})).collect():
+        expected = best_cut(row.text, PIECES | {"abb": -2.2})
+        assert (row.log_probability, row.n_tokens) == pytest.approx(expected, rel=1e-9)
 
 
 def test_counts_equal_those_of_an_independent_unigram_tokenizer(spark, small_dir):
