@@ -48,7 +48,8 @@ class LeakSearch:
     * A passage is a candidate if it has ``cosine_share`` of the cosine that it would have with a
       whole copy of the benchmark passage in it.
     * A leak has ``lcs_share`` of a benchmark passage's words in order within twice its length, or
-      ``lcs_share_with_answer`` and the answer; and at least ``min_words``, or all if it has fewer.
+      ``lcs_share_with_answer`` and the answer; and at least ``min_words``. A shorter item must
+      occur word for word, and one of under ``min_item_words`` proves nothing and never leaks.
     * An item without an ``answer`` is answered by its last ``closing_words``.
     * The benchmark goes to the executors in blocks of about ``block_bytes``, one after another.
     """
@@ -60,6 +61,7 @@ class LeakSearch:
     lcs_share: float = 0.7
     lcs_share_with_answer: float = 0.5
     min_words: int = 10
+    min_item_words: int = 3
     closing_words: int = 4
     block_bytes: int = 1 << 18
     seed: int = 0
@@ -124,17 +126,17 @@ class Excerpt(NamedTuple):
     """A passage of an item. ``places`` maps each word's hash to a bit mask of where it stands."""
 
     item_id: int | None
-    length: int
+    words: np.ndarray
     places: dict[int, int]
     answer: np.ndarray
 
     def common_words(self, words: np.ndarray) -> int:
         """The length of the longest common subsequence, bit-parallel (Crochemore et al., 2001)."""
-        every = unmatched = (1 << self.length) - 1
+        every = unmatched = (1 << len(self.words)) - 1
         for mask in filter(None, map(self.places.get, words.tolist())):
             matched = unmatched & mask
             unmatched = ((unmatched + matched) | (unmatched - matched)) & every
-        return self.length - unmatched.bit_count()
+        return len(self.words) - unmatched.bit_count()
 
 
 @dataclass(frozen=True)
@@ -178,14 +180,17 @@ class BenchmarkIndex:
 
         Spans overlap so much that one holds all of a rewording that is half as long again.
         """
-        search, length, verdicts = self.search, excerpt.length, []
+        search, length, verdicts = self.search, len(excerpt.words), []
+        around = words[max(start - length, 0) : start + search.passage_words + length]
+        if length < search.min_words and not _occurs(excerpt.words, around):
+            return None
         step = length // 2 + 1
         for first in range(max(start - length - step, 0), start + search.passage_words, step):
             end = first + 2 * length
             common = excerpt.common_words(words[first:end])
             if common >= min(search.min_words, length):
                 nearby = words[first : end + len(excerpt.answer)]
-                answered, share = excerpt.answer.tobytes() in nearby.tobytes(), common / length
+                answered, share = _occurs(excerpt.answer, nearby), common / length
                 if share >= (search.lcs_share_with_answer if answered else search.lcs_share):
                     verdicts.append((share, answered))
         return max(verdicts, default=None)
@@ -204,6 +209,7 @@ def build_index(docs: DataFrame, block: pa.Table, search: LeakSearch) -> Benchma
     answers = space.passages(block["answer"].combine_chunks()).words
     excerpts = list(_excerpts(passages, block["item_id"].to_pylist(), answers, search))
     vectors = passages.vectors.times_matrix(directions)
+    vectors[[len(excerpt.words) < search.min_item_words for excerpt in excerpts]] = 0
     return BenchmarkIndex(search, space, directions, excerpts, vectors)
 
 
@@ -212,11 +218,15 @@ def _excerpts(
 ) -> Iterator[Excerpt]:
     for item, first in zip(passages.owners, passages.firsts):
         words, places = passages.words[item], defaultdict(int)
-        own = words[first : first + search.passage_words].tolist()
-        for place, word in enumerate(own):
+        own = words[first : first + search.passage_words]
+        for place, word in enumerate(own.tolist()):
             places[word] |= 1 << place
         answer = answers[item] if len(answers[item]) else words[-search.closing_words :]
-        yield Excerpt(item_ids[item], len(own), dict(places), answer)
+        yield Excerpt(item_ids[item], own, dict(places), answer)
+
+
+def _occurs(phrase: np.ndarray, words: np.ndarray) -> bool:
+    return phrase.tobytes() in words.tobytes()
 
 
 def _fitting_texts(

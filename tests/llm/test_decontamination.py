@@ -90,6 +90,12 @@ def test_an_excerpt_of_a_very_long_item_is_a_leak(spark):
     assert rows_of(find_leaks(docs, benchmark_of(spark, [(7, item)])), "doc_id") == [(1,)]
 
 
+def test_short_items_must_be_quoted_and_trivial_ones_never_leak(spark):
+    docs = docs_of(spark, [(1, "Yes: red, green, blue."), (2, "yes red and green and blue")])
+    leaks = find_leaks(docs, benchmark_of(spark, [(7, "red green blue"), (8, "Yes")]))
+    assert rows_of(leaks, "doc_id", "item_id") == [(1, 7)]
+
+
 def test_an_item_in_most_documents_is_still_found(spark):
     leak = reworded(ITEMS[20], 3, 0)
     docs = docs_of(spark, [(n, hidden(leak if n % 3 else "", n)) for n in range(300)])
