@@ -181,18 +181,19 @@ class BenchmarkIndex:
         Spans overlap so much that one holds all of a rewording that is half as long again.
         """
         search, length, verdicts = self.search, len(excerpt.words), []
-        around = words[max(start - length, 0) : start + search.passage_words + length]
-        if length < search.min_words and not _occurs(excerpt.words, around):
-            return None
         step = length // 2 + 1
-        for first in range(max(start - length - step, 0), start + search.passage_words, step):
+        spans = range(max(start - length - step, 0), start + search.passage_words, step)
+        around = words[spans[0] : spans[-1] + 2 * length]
+        fewest = max(min(search.min_words, length), search.lcs_share_with_answer * length)
+        is_misquoted = length < search.min_words and not _occurs(excerpt.words, around)
+        if is_misquoted or excerpt.common_words(around) < fewest:
+            return None
+        for first in spans:
             end = first + 2 * length
-            common = excerpt.common_words(words[first:end])
-            if common >= min(search.min_words, length):
-                nearby = words[first : end + len(excerpt.answer)]
-                answered, share = _occurs(excerpt.answer, nearby), common / length
-                if share >= (search.lcs_share_with_answer if answered else search.lcs_share):
-                    verdicts.append((share, answered))
+            if (common := excerpt.common_words(words[first:end])) >= fewest:
+                answered = _occurs(excerpt.answer, words[first : end + len(excerpt.answer)])
+                if answered or common / length >= search.lcs_share:
+                    verdicts.append((common / length, answered))
         return max(verdicts, default=None)
 
 
