@@ -105,7 +105,7 @@ def _steps(transactions: DataFrame) -> DataFrame:
 def _judged(kinds: DataFrame) -> DataFrame:
     """Each counted kind of step with its ``surprise``, ``rare_findings`` and ``worst`` one.
 
-    Kinds are far fewer than steps, so all the learning is done on them.
+    The number of kinds levels off as steps grow, so all the learning is done on them.
     """
 
     def stated(name: str) -> Column:

@@ -75,8 +75,8 @@ def unusual_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_planned_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untracked position that each planned or mistyped tracker row may stand for.
 
-    One row per tracker row with an unknown number, with the grounds for the suggestion. Each
-    confirmed link brings staff back into the published tables.
+    One row per tracker row with an unknown number, with the grounds for the suggestion. No
+    position is suggested twice. Each confirmed link brings staff back into the published tables.
     """
     return matching.match_planned_positions(
         load_tracker(spark, data_dir),
