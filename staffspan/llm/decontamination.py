@@ -10,15 +10,15 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffspan.llm.frames import look_up, row_key, with_fields
+from staffspan.llm.frames import look_up, row_key
 from staffspan.llm.latent import Passages, TermSpace, latent_directions, weigh_terms
 from staffspan.llm.sparse import Sparse
 from staffspan.llm.words import HashIndex, bare_words, text_function
@@ -51,7 +51,8 @@ class LeakSearch:
       ``lcs_share_with_answer`` and the answer; and at least ``min_words``. A shorter item must
       occur word for word, and one of under ``min_item_words`` proves nothing and never leaks.
     * An item without an ``answer`` is answered by its last ``closing_words``.
-    * The benchmark goes to the executors in blocks of about ``block_bytes``, one after another.
+    * Each block of about ``block_bytes`` of the benchmark has a latent space of its own. A pass
+      over the corpus searches ``blocks_per_pass`` of them, which bounds what executors are sent.
     """
 
     passage_words: int = 64
@@ -64,6 +65,7 @@ class LeakSearch:
     min_item_words: int = 3
     closing_words: int = 4
     block_bytes: int = 1 << 18
+    blocks_per_pass: int = 8
     seed: int = 0
 
 
@@ -73,10 +75,76 @@ def find_leaks(
     """One row for each ``doc_id`` and each ``item_id`` of ``benchmark`` that its text holds.
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and perhaps an ``answer``. The result has
-    the best ``cosine``, ``lcs_share`` and ``answer_found``, and ``document``, the row's join key.
-    Case and punctuation are ignored. Null and wordless texts match nothing, on either side. Null
-    ids are reported as they are, and repeated rows once. If a table is empty there are no leaks.
+    the best ``cosine``, ``lcs_share`` and ``answer_found``. Case and punctuation are ignored. Null
+    and wordless texts match nothing, on either side. Null ids are reported as they are, and
+    repeated ids once. If a table is empty there are no leaks.
     """
+    searched, leaks = _with_leaks(docs.select("doc_id", "text"), benchmark, search)
+    best = [F.max(name).alias(name) for name in ("cosine", "lcs_share", "answer_found")]
+    return searched.select("doc_id", F.inline(leaks)).groupBy("doc_id", "item_id").agg(*best)
+
+
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
+    """Add ``contaminated``, ``n_items`` and the best match's ``item_id`` and ``lcs_share``.
+
+    Each row is judged by its own text, as in ``find_leaks``, and every row is returned.
+    """
+    searched, leaks = _with_leaks(docs, benchmark, search)
+    items, shares = F.col(leaks).item_id, F.col(leaks).lcs_share
+    best = F.array_max(F.arrays_zip(shares.alias("lcs_share"), items.alias("item_id")))
+    flags = {
+        "contaminated": F.size(leaks) > 0,
+        "n_items": F.size(F.array_distinct(items)).cast("long"),
+        "item_id": best.item_id,
+        "lcs_share": best.lcs_share,
+    }
+    return searched.withColumns(flags).drop(leaks)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
+    """The rows that ``flag_contaminated`` would not flag, with their columns unchanged."""
+    searched, leaks = _with_leaks(docs, benchmark, search)
+    return searched.where(F.size(leaks) == 0).drop(leaks)
+
+
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> tuple[DataFrame, str]:
+    """``docs`` with a list of each row's confirmed passages, and its name.
+
+    The last pass judges rows where they lie, so a benchmark of one pass needs no shuffle of the
+    corpus. What earlier passes found is stored, and joined to it once.
+    """
+    key, leaks = spare_name(docs, "document"), spare_name(docs, "found")
+    passes, stored = _passes(docs, benchmark, search), []
+    found = next(passes)
+    for following in passes:
+        stored.append(staged(docs.select(row_key().alias(key), F.explode(found).alias(leaks))))
+        found = following
+    if stored:
+        by_document = reduce(DataFrame.union, stored).groupBy(key)
+        earlier = staged(by_document.agg(F.collect_set(leaks).alias(leaks)))
+        keyed = docs.withColumn(key, row_key())
+        docs = look_up(keyed, earlier, key, "left", spread_by=["doc_id"]).drop(key)
+        found = F.concat(found, F.coalesce(leaks, F.array()))
+    return docs.withColumn(leaks, found), leaks
+
+
+def _passes(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
+    """For each pass, and there is at least one, the leaks of its blocks in the column ``text``."""
+    sample = None
+    for blocks in _blocks_by_pass(benchmark, search):
+        terms = HashIndex(np.unique(np.concatenate([_terms_of(block) for block in blocks])))
+        space, corpus_passages = weigh_terms(docs, terms, search.passage_words)
+        sample = sample or _draw_sample(docs, corpus_passages, search)
+        indexes = [_build_index(block, space, sample, search) for block in blocks]
+        leaks_in = partial(_leaks_in, space=space, indexes=indexes)
+        yield text_function(leaks_in, f"array<{_LEAK}>")("text")
+
+
+def _blocks_by_pass(benchmark: DataFrame, search: LeakSearch) -> Iterator[list[pa.Table]]:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
         F.col("item_id").cast("long"),
@@ -84,42 +152,13 @@ def find_leaks(
         F.coalesce(F.make_valid_utf8(answer.cast("string")), F.lit("")).alias("answer"),
     ).dropna(subset="text")
     size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + 8)).first()[0] or 1
-    blocks = math.ceil(size / search.block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = []
-    for number in range(blocks):
-        table = items.where(block == number).distinct().toArrow().sort_by("text")
-        index = build_index(docs, table, search)
-        leaks = text_function(index.leaks_in, f"array<{_LEAK}>")("text")
-        found.append(staged(docs.select("doc_id", row_key().alias("document"), F.inline(leaks))))
-    best = [F.max(name).alias(name) for name in ("cosine", "lcs_share", "answer_found")]
-    return reduce(DataFrame.union, found).groupBy("doc_id", "document", "item_id").agg(*best)
-
-
-def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Add ``contaminated``, ``n_items`` and the best match's ``item_id`` and ``lcs_share``."""
-    key, found = spare_name(docs, "document"), spare_name(docs, "found")
-    best = F.max(F.struct("lcs_share", "item_id"))
-    summary = leaks.groupBy(F.col("document").alias(key)).agg(
-        F.struct(F.count("*").alias("items"), best.alias("best")).alias(found)
-    )
-    keyed = docs.withColumn(key, row_key())
-    flags = F.struct(
-        F.isnotnull(found).alias("contaminated"),
-        F.zeroifnull(F.col(found)["items"]).alias("n_items"),
-        F.col(found).best.item_id.alias("item_id"),
-        F.col(found).best.lcs_share.alias("lcs_share"),
-    )
-    flagged = look_up(keyed, staged(summary), key, "left", spread_by=["doc_id"])
-    return with_fields(flagged, flags).drop(key, found)
-
-
-def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows without a leak, with their columns unchanged."""
-    key = spare_name(docs, "document")
-    leaking = staged(leaks.select(F.col("document").alias(key)).distinct())
-    keyed = docs.withColumn(key, row_key())
-    return look_up(keyed, leaking, key, "left_anti", spread_by=["doc_id"]).drop(key)
+    numbers = range(math.ceil(size / search.block_bytes))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(len(numbers)))
+    for first in numbers[:: search.blocks_per_pass]:
+        yield [
+            items.where(block == number).distinct().toArrow().sort_by("text")
+            for number in numbers[first : first + search.blocks_per_pass]
+        ]
 
 
 class Excerpt(NamedTuple):
@@ -141,30 +180,24 @@ class Excerpt(NamedTuple):
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """One block of the benchmark, with the latent vector of each of its excerpts."""
+    """One block of the benchmark, with the latent vector of each of its excerpts.
+
+    ``terms`` says which of its pass's terms it uses; ``directions`` has a row for each.
+    """
 
     search: LeakSearch
-    space: TermSpace
+    terms: np.ndarray
     directions: np.ndarray
     excerpts: list[Excerpt]
     vectors: np.ndarray
 
-    def leaks_in(self, texts: pa.Array) -> pa.ListArray:
-        passages = self.space.passages(texts)
-        leaks = [[] for _ in range(len(texts))]
-        for row, number, cosine in self.candidates(passages.vectors):
-            text, excerpt = passages.owners[row], self.excerpts[number]
-            if verdict := self.confirm(excerpt, passages.words[text], passages.firsts[row]):
-                leaks[text].append((excerpt.item_id, cosine, *verdict))
-        return pa.array(leaks, pa.list_(_ARROW_LEAK))
-
     def candidates(self, passages: Sparse) -> Iterator[tuple[int, int, float]]:
         """Each passage and excerpt that are close, with their cosine.
 
         A passage x with a whole copy of q in it has the cosine |q| / |x|. Measuring against that
         finds a short item amid other words as surely as one that fills the passage.
         """
-        projected = passages.times_matrix(self.directions)
+        projected = passages.only_columns(self.terms).times_matrix(self.directions)
         lengths = np.linalg.norm(self.vectors, axis=1)
         for first in range(0, len(projected), _COMPARED_AT_ONCE):
             latent = projected[first : first + _COMPARED_AT_ONCE]
@@ -197,21 +230,50 @@ class BenchmarkIndex:
         return max(verdicts, default=None)
 
 
-def build_index(docs: DataFrame, block: pa.Table, search: LeakSearch) -> BenchmarkIndex:
-    """Weigh the terms of a ``block`` of items by the corpus, and fit their latent space."""
-    texts = block["text"].combine_chunks()
-    terms = HashIndex(np.unique(bare_words(texts).hashes()))
-    space, corpus_passages = weigh_terms(docs, terms, search.passage_words)
+def _leaks_in(texts: pa.Array, space: TermSpace, indexes: list[BenchmarkIndex]) -> pa.ListArray:
+    passages = space.passages(texts)
+    leaks = [[] for _ in range(len(texts))]
+    for index in indexes:
+        for row, number, cosine in index.candidates(passages.vectors):
+            text, excerpt = passages.owners[row], index.excerpts[number]
+            if verdict := index.confirm(excerpt, passages.words[text], passages.firsts[row]):
+                leaks[text].append((excerpt.item_id, cosine, *verdict))
+    return pa.array(leaks, pa.list_(_ARROW_LEAK))
+
+
+class _Sample(NamedTuple):
+    texts: DataFrame
+    passages: int
+
+
+def _draw_sample(docs: DataFrame, corpus_passages: int, search: LeakSearch) -> _Sample:
+    sampled = min(search.sample_passages, corpus_passages)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(search.seed), "text"), 11) / 2**53
+    texts = docs.select("text").where(draw < sampled / max(corpus_passages, 1)).distinct()
+    return _Sample(staged(texts.select(F.make_valid_utf8("text").alias("text"))), sampled)
+
+
+def _terms_of(block: pa.Table) -> np.ndarray:
+    return np.unique(bare_words(block["text"].combine_chunks()).hashes())
+
+
+def _build_index(
+    block: pa.Table, weighed: TermSpace, sample: _Sample, search: LeakSearch
+) -> BenchmarkIndex:
+    """Fit the latent space of a ``block`` of items, whose terms are among the ``weighed`` ones."""
+    texts, hashes = block["text"].combine_chunks(), _terms_of(block)
+    _, terms = weighed.terms.find(hashes)
+    space = TermSpace(HashIndex(hashes), weighed.weights[terms], search.passage_words)
     passages = space.passages(texts)
     directions = np.zeros((len(terms), 0), np.float32)
     if space.weights.any():
-        fitted_on = _fitting_texts(docs, corpus_passages, texts, len(passages.owners), search)
+        fitted_on = _fitting_texts(sample, texts, len(passages.owners))
         directions = latent_directions(fitted_on, space, search.rank, search.seed)
     answers = space.passages(block["answer"].combine_chunks()).words
     excerpts = list(_excerpts(passages, block["item_id"].to_pylist(), answers, search))
     vectors = passages.vectors.times_matrix(directions)
     vectors[[len(excerpt.words) < search.min_item_words for excerpt in excerpts]] = 0
-    return BenchmarkIndex(search, space, directions, excerpts, vectors)
+    return BenchmarkIndex(search, terms, directions, excerpts, vectors)
 
 
 def _excerpts(
@@ -230,15 +292,10 @@ def _occurs(phrase: np.ndarray, words: np.ndarray) -> bool:
     return phrase.tobytes() in words.tobytes()
 
 
-def _fitting_texts(
-    docs: DataFrame, corpus_passages: int, items: pa.Array, item_passages: int, search: LeakSearch
-) -> DataFrame:
-    """The items and a sample of the corpus, scaled so that the sample cannot outweigh them."""
-    sampled = min(search.sample_passages, corpus_passages)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(search.seed), "text"), 11) / 2**53
-    sample = docs.select("text").where(draw < sampled / corpus_passages).distinct()
-    scale = min(1.0, math.sqrt(item_passages / max(sampled, 1)))
-    corpus = sample.select(F.make_valid_utf8("text").alias("text"), F.lit(scale).alias("scale"))
-    own = docs.sparkSession.createDataFrame(pa.table({"text": items, "scale": np.ones(len(items))}))
-    tasks = math.ceil((sampled + item_passages) / _SAMPLED_PASSAGES_PER_TASK)
-    return staged(corpus.union(own).coalesce(tasks))
+def _fitting_texts(sample: _Sample, items: pa.Array, item_passages: int) -> DataFrame:
+    """The items and the sample of the corpus, scaled so that the sample cannot outweigh them."""
+    scale = min(1.0, math.sqrt(item_passages / max(sample.passages, 1)))
+    corpus = sample.texts.withColumn("scale", F.lit(scale))
+    own = pa.table({"text": items, "scale": np.ones(len(items))})
+    tasks = math.ceil((sample.passages + item_passages) / _SAMPLED_PASSAGES_PER_TASK)
+    return corpus.union(corpus.sparkSession.createDataFrame(own)).coalesce(tasks)

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffspan.llm.decontamination import find_leaks, flag_contaminated
+from staffspan.llm.decontamination import flag_contaminated
 from staffspan.llm.jaccard import Similarity, similarity_groups
 from staffspan.llm.line_dedup import drop_frequent_lines
 from staffspan.llm.mixing import Mix, plan_mix
@@ -156,5 +156,4 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the one that it matches best."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return flag_contaminated(docs, leaks).drop("text")
+    return flag_contaminated(docs, read_table(spark, data_dir, "benchmark")).drop("text")

@@ -23,6 +23,14 @@ class Sparse(NamedTuple):
         flipped = self.columns[order], self.rows[order], self.values[order], self.shape[::-1]
         return self._make(flipped)
 
+    def only_columns(self, kept: np.ndarray) -> Self:
+        """The matrix of the ``kept`` columns, numbered anew in that order."""
+        numbers = np.full(self.shape[1], -1)
+        numbers[kept] = np.arange(len(kept))
+        columns = numbers[self.columns]
+        inside, shape = columns >= 0, (self.shape[0], len(kept))
+        return self._make((self.rows[inside], columns[inside], self.values[inside], shape))
+
     def row_sums(self, values: np.ndarray) -> np.ndarray:
         """For one of ``values`` per entry, the sum in each row."""
         return np.bincount(self.rows, values, minlength=self.shape[0])

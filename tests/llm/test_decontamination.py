@@ -15,6 +15,7 @@ from staffspan.llm.decontamination import (
 )
 from staffspan.llm.latent import latent_directions, weigh_terms
 from staffspan.llm.words import HashIndex, bare_words
+from tests.activity import recorded
 from tests.checks import rows_of
 from tests.llm.corpus import (
     assert_own_columns_survive,
@@ -115,17 +116,55 @@ def test_the_distributed_svd_finds_the_exact_directions(spark):
     np.testing.assert_allclose(found @ found.T, exact.T @ exact, atol=0.01)
 
 
-def test_odd_rows_on_both_sides(at_scale):
+@pytest.fixture
+def stored_leaks(at_scale, tmp_path):
+    """A stored corpus in which document n holds item n, and document 0 holds ten items."""
+    rows = [(n, hidden(ITEMS[n], n)) for n in range(1, 30)] + [(99, prose(99, 200))]
+    docs_of(at_scale, [(0, " ".join(ITEMS[1:11])), *rows]).write.parquet(f"{tmp_path}/corpus")
+    return at_scale.read.parquet(f"{tmp_path}/corpus")
+
+
+@pytest.mark.parametrize("blocks_per_pass, scans, joins", [(8, 3, 0), (2, 5, 1)])
+def test_blocks_share_passes_over_the_corpus(stored_leaks, tmp_path, blocks_per_pass, scans, joins):
+    spark, items = stored_leaks.sparkSession, list(enumerate(ITEMS))[1:30]
+    a_third = sum(len(text.encode()) + 8 for _, text in items) // 3 + 1
+    search = LeakSearch(block_bytes=a_third, blocks_per_pass=blocks_per_pass)
+    with recorded(spark, tmp_path) as activity:
+        flagged = flag_contaminated(stored_leaks, benchmark_of(spark, items), search)
+        found = rows_of(flagged, "doc_id", "n_items", "item_id", "lcs_share")
+    alone = [(n, 1, n, 1.0) for n in range(1, 30)]
+    assert found == [(0, 10, 10, 1.0), *alone, (99, 0, None, None)]
+    assert len(activity.scans_of(f"{tmp_path}/corpus")) == scans
+    assert sum("Join" in name for name in activity.operators()) == joins
+
+
+@pytest.mark.parametrize("operator", [find_leaks, flag_contaminated, drop_contaminated])
+def test_each_text_is_searched_once(stored_leaks, tmp_path, operator):
+    spark = stored_leaks.sparkSession
+    with recorded(spark, tmp_path) as activity:
+        operator(stored_leaks, benchmark_of(spark, [(1, ITEMS[1])])).collect()
+    searches = [node for node in activity.plans[-1] if node["nodeName"] == "ArrowEvalPython"]
+    assert [node["simpleString"].count("pythonUDF") for node in searches] == [1]
+
+
+@pytest.mark.parametrize(
+    "search",
+    [LeakSearch(), LeakSearch(block_bytes=100, blocks_per_pass=2)],
+    ids=["one pass", "two passes"],
+)
+def test_odd_rows_on_both_sides(at_scale, search):
     leaky = [(1, f"{prose(1, 50_000)}\n{ITEMS[1].upper()}", None), (None, ITEMS[2], "a")] * 2
     docs = with_clashing_columns(docs_of(at_scale, leaky + odd_rows()), "item_id", "cosine")
     items = [(1, ITEMS[1]), (1, ITEMS[1]), (None, ITEMS[2]), (3, None), (4, ""), (5, "?!")]
-    leaks = find_leaks(docs, with_clashing_columns(benchmark_of(at_scale, items), "doc_id"))
+    benchmark = with_clashing_columns(benchmark_of(at_scale, items), "doc_id")
+    leaks = find_leaks(docs, benchmark, search)
     assert rows_of(leaks, "doc_id", "item_id", "lcs_share") == [(None, None, 1.0), (1, 1, 1.0)]
 
-    flagged = flag_contaminated(docs, leaks).collect()
+    flagged = flag_contaminated(docs, benchmark, search).collect()
     assert Counter(row[:3] for row in flagged if row.contaminated) == Counter(leaky)
+    assert all(row.n_items == row.contaminated for row in flagged)
     assert_own_columns_survive(flagged)
-    kept = drop_contaminated(docs, leaks)
+    kept = drop_contaminated(docs, benchmark, search)
     assert kept.columns == docs.columns
     assert Counter(row[:3] for row in kept.collect()) == Counter(odd_rows())
 
