@@ -81,7 +81,7 @@ def find_leaks(
     """
     searched, leaks = _with_leaks(docs.select("doc_id", "text"), benchmark, search)
     best = [F.max(name).alias(name) for name in ("cosine", "lcs_share", "answer_found")]
-    return searched.select("doc_id", F.inline(leaks)).groupBy("doc_id", "item_id").agg(*best)
+    return _each_leak(searched, "doc_id", leaks).groupBy("doc_id", "item_id").agg(*best)
 
 
 def flag_contaminated(
@@ -121,17 +121,21 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> tu
     passes, stored = _passes(docs, benchmark, search), []
     found = next(passes)
     for following in passes:
-        stored.append(staged(docs.select(row_key().alias(key), F.explode(found).alias(leaks))))
+        stored.append(staged(_each_leak(docs, row_key().alias(key), found)))
         found = following
     if stored:
         by_document = reduce(DataFrame.union, stored).groupBy(key)
-        earlier = staged(by_document.agg(F.collect_set(leaks).alias(leaks)))
-        keyed = docs.withColumn(key, row_key())
-        docs = look_up(keyed, earlier, key, "left", spread_by=["doc_id"]).drop(key)
+        earlier = staged(by_document.agg(F.collect_set(F.struct(_ARROW_LEAK.names)).alias(leaks)))
+        docs = look_up(docs.withColumn(key, row_key()), earlier, key, "left").drop(key)
         found = F.concat(found, F.coalesce(leaks, F.array()))
     return docs.withColumn(leaks, found), leaks
 
 
+def _each_leak(docs: DataFrame, key: Column | str, leaks: Column | str) -> DataFrame:
+    """Before an inner expansion, Spark would search every text again to filter empty lists out."""
+    return docs.select(key, F.inline_outer(leaks)).dropna(subset="lcs_share")
+
+
 def _passes(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
     """For each pass, and there is at least one, the leaks of its blocks in the column ``text``."""
     sample = None

@@ -40,14 +40,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, lookup: DataFrame, on: str, how: str, *, spread_by: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, on: str, how: str, *, spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """Join a stored table of short rows, at most one per key, to ``rows``.
 
     The lookup is counted first. A short one is broadcast, which spares texts a shuffle; a longer
-    one is joined with its heavy keys split.
+    one is joined, with its heavy keys split if some columns ``spread_by`` tell a key's rows apart.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     if lookup.count() <= limit:
         return rows.join(F.broadcast(lookup), on, how)
+    if not spread_by:
+        return rows.join(lookup, on, how)
     return salted_join(rows, lookup, [on], how, spread_by=spread_by)
