@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
     """In ascending order, every ``n`` for which ``folder`` has an entry ``column=n``."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     # All paths come over in one call, rather than in three calls for each.
@@ -20,27 +20,27 @@ def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes of all files below ``folder``."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     return system.getContentSummary(location).getLength()
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Rename ``path`` to a place where nothing is yet."""
-    system, target = _locate(spark, new_path)
+    system, target = locate(spark, new_path)
     system.mkdirs(target.getParent())
-    if system.exists(target) or not system.rename(_locate(spark, path)[1], target):
+    if system.exists(target) or not system.rename(locate(spark, path)[1], target):
         raise OSError(f"{path} could not be renamed to {new_path}")
 
 
 def write_note(spark: SparkSession, path: str, note: Mapping[str, Any]) -> None:
     """Write ``note`` to a new file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(json.dumps(note, default=str).encode())
@@ -50,7 +50,7 @@ def write_note(spark: SparkSession, path: str, note: Mapping[str, Any]) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
     """The note at ``path``; empty if there is none or a stop cut it short."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return {}
     stream = system.open(location)
@@ -62,7 +62,8 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for ``path``, and the path as Hadoop's own object."""
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffspan.sources.files import locate
+
 _SETTING = "spark.checkpoint.dir"
 
+_staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -42,4 +47,25 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    _staged_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def staged_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each of ``steps`` to the staged result of the one before it, and stage the last.
+
+    Once a result is stored, the tables that this call staged on the way to it are removed, so a
+    long chain needs no more room than its largest step. A step must keep none of them for later.
+    """
+    own: list[str] = []
+    outer = _staged_folders.set(own)
+    try:
+        for step in steps:
+            rows = staged(step(rows))
+            while len(own) > 1:
+                system, folder = locate(rows.sparkSession, own.pop(0))
+                system.delete(folder, True)
+    finally:
+        _staged_folders.reset(outer)
+    _staged_folders.get([]).extend(own)
+    return rows
