@@ -92,7 +92,7 @@ def measure_repetition(
     word_chars = range_sums(chars, words.bounds)
     symbols = np.flatnonzero(np.frombuffer(raw.translate(_IS_SYMBOL), bool))
     dup_lines, dup_line_chars = _duplicated_lines(data, edges, words, chars)
-    covered = dict(_duplicated_ngrams(words, {window, *lengths}))
+    covered = dict(duplicated_ngrams(words, {window, *lengths}))
 
     duplicated = {"dup_line_share": dup_line_chars}
     for n in lengths:
@@ -107,7 +107,7 @@ def measure_repetition(
     }
 
 
-def _duplicated_ngrams(words: Words, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+def duplicated_ngrams(words: Words, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each n, which words lie in an n-gram that their text holds twice or more.
 
     A hash starts from the text's number and rolls on by one word at a time. Only an n-gram that

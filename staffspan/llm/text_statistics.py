@@ -1,13 +1,12 @@
-"""Statistics of a whole text that tell prose from junk, whatever its language."""
+"""Statistics of a whole text that tell prose from junk, whatever its language and length."""
 
 import string
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from staffspan.llm.repetition import measure_repetition
+from staffspan.llm.repetition import duplicated_ngrams, measure_repetition
 from staffspan.llm.words import (
     bare_words,
     joined,
@@ -18,6 +17,10 @@ from staffspan.llm.words import (
     text_function,
 )
 
+# The longer good prose runs, the more of its words and short phrases recur (Heaps' law). So these
+# are counted within segments of at most this many words, and summed over all segments of a text.
+_SEGMENT_WORDS = 500
+
 _CHARACTER_CLASSES = {
     "capital_share": string.ascii_uppercase,
     "digit_share": string.digits,
@@ -46,7 +49,7 @@ def text_statistics(text: Column | str) -> Column:
 
 
 def _measure(texts: pa.Array) -> pa.StructArray:
-    measured = measure_repetition(texts, window=3, lengths=[10])
+    measured = measure_repetition(texts, window=10, lengths=[10])
     words, chars = np.maximum(measured["n_words"], 1), np.maximum(measured["word_chars"], 1)
     raw, edges = joined(texts, b"\n")
 
@@ -56,7 +59,10 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
     bare = bare_words(texts)
     hashes, real_words = bare.hashes(), np.maximum(bare.counts(), 1)
-    distinct = pc.list_value_length(sorted_sets(hashes, bare.bounds)).to_numpy()
+    segments = bare.in_segments(_SEGMENT_WORDS)
+    distinct_before = sorted_sets(hashes, segments.bounds).offsets.to_numpy()
+    distinct = np.diff(distinct_before[np.searchsorted(segments.bounds, bare.bounds)])
+    _, repeated = next(duplicated_ngrams(segments, {3}))
     stutters = ~run_starts(hashes) & ~run_starts(bare.owners())
     measured |= {
         "words": measured["n_words"].astype(float),
@@ -65,7 +71,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         "real_word_share": bare.counts() / words,
         "distinct_word_share": distinct / real_words,
         "stutter_share": range_sums(stutters, bare.bounds) / real_words,
-        "repeat_word_share": measured["n_repeat_words"] / words,
+        "repeat_word_share": range_sums(repeated, bare.bounds) / real_words,
         "symbol_share": measured["n_symbols"] / chars,
         **{name: occurrences(members) / chars for name, members in _CHARACTER_CLASSES.items()},
     }

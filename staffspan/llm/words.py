@@ -2,7 +2,7 @@
 
 import string
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,14 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.lengths)
 
+    def in_segments(self, most: int) -> Self:
+        """The same words, as if each text were cut into equal parts of at most ``most`` words."""
+        counts = self.counts()
+        parts = -(-counts // most)
+        text = np.repeat(np.arange(len(counts)), parts)
+        firsts = self.bounds[text] + places(parts) * counts[text] // parts[text]
+        return self._replace(bounds=np.append(firsts, self.bounds[-1]))
+
 
 def send_small_batches(spark: SparkSession) -> None:
     """Unless the session says otherwise, send Python 4 MB of rows at a time rather than 64.

@@ -55,6 +55,27 @@ def test_a_few_rules_learn_a_conjunction(spark, model):
     assert [score > 0.5 for _, score in scores] == [n % 4 != 3 for n, _ in scores]
 
 
+def test_statistics_of_prose_do_not_drift_with_its_length(spark):
+    texts = [prose("page", 2_000), None, prose("book", 200_000), ""]
+    page, _, book, _ = docs_of(spark, enumerate(texts)).select(text_statistics("text")).collect()
+    for name in STATISTICS:
+        if name.endswith("_share"):
+            assert book[0][name] == pytest.approx(page[0][name], abs=0.03), name
+
+
+def test_rules_learnt_from_short_texts_keep_a_good_book_and_reject_a_looping_one(spark):
+    def looping(seed, words):
+        return " ".join([prose(seed, 25)] * (words // 25))
+
+    rows = [(n, (prose if n % 2 else looping)(n, 100 + 2 * n)) for n in range(200)]
+    labels = labels_of(spark, "good", [(n, n % 2) for n in range(200)])
+    model = fit_quality(docs_of(spark, rows), labels, "good")
+    spoilt_late = f"{prose('start', 2_000)} {looping('end', 200_000)}"
+    books = docs_of(spark, enumerate([prose("book", 200_000), spoilt_late]))
+    good, poor = rows_of(score_quality(books, model), "doc_id", "score")
+    assert good[1] > 0.9 and poor[1] < 0.1
+
+
 def test_the_compiled_rules_equal_the_fitted_ones_on_odd_rows(spark, model):
     rows = [(n, styled(n), None) for n in range(8)] + odd_rows()
     docs = with_clashing_columns(docs_of(spark, rows), "score")
