@@ -59,9 +59,8 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
     bare = bare_words(texts)
     hashes, real_words = bare.hashes(), np.maximum(bare.counts(), 1)
-    segments = bare.in_segments(_SEGMENT_WORDS)
-    distinct_before = sorted_sets(hashes, segments.bounds).offsets.to_numpy()
-    distinct = np.diff(distinct_before[np.searchsorted(segments.bounds, bare.bounds)])
+    segments, bounds = bare.in_segments(_SEGMENT_WORDS)
+    distinct = np.diff(sorted_sets(hashes, segments.bounds).offsets.to_numpy()[bounds])
     _, repeated = next(duplicated_ngrams(segments, {3}))
     stutters = ~run_starts(hashes) & ~run_starts(bare.owners())
     measured |= {

@@ -34,6 +34,10 @@ _STEM_BYTES = (4, 5, 6, 7)
 # Texts count as this many words longer, so that one word cannot decide for a very short one.
 _PADDING_WORDS = 50
 
+# A longer text is as severe as its worst section. Scored as one, a book would drown an abusive
+# passage, and its harmless words would add up to more than in any text that was learnt from.
+_SECTION_WORDS = 5_000
+
 # A feature is judged as if this many more documents held it, harmful as often as any.
 _PRIOR_DOCUMENTS = 10
 _MIN_DOCUMENTS = 3
@@ -50,7 +54,9 @@ class SeverityModel:
     grades: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        scores = _feature_matrix(texts, self.features).times_vector(self.weights)
+        sections, bounds = bare_words(texts).in_segments(_SECTION_WORDS)
+        by_section = _feature_matrix(sections, self.features).times_vector(self.weights)
+        scores = np.maximum.reduceat(by_section, bounds[:-1])
         exceeds = sigmoid(scores[:, None] - self.thresholds)
         return struct_of(
             {
@@ -104,8 +110,9 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, toxic_from: float = 0.
     """Add each whole text's expected ``severity``, its median ``grade``, and whether it is
     ``toxic``, which it is from the severity ``toxic_from`` on.
 
-    A null or empty text is scored as one without any known feature. Each row is scored on its
-    own, without a shuffle. No rows give no rows.
+    A null or empty text is scored as one without any known feature, and a very long one by the
+    worst of all its sections. Each row is scored on its own, without a shuffle. No rows give no
+    rows.
     """
     scored = with_fields(docs, text_function(model.predict, "severity double, grade int")("text"))
     return scored.withColumn("toxic", F.col("severity") >= toxic_from)
@@ -153,20 +160,19 @@ def _feature_sets(texts: pa.Array) -> pa.ListArray:
     return sorted_sets(hashes[np.argsort(owners, kind="stable")], bounds)
 
 
-def _feature_matrix(texts: pa.Array, features: HashIndex) -> Sparse:
+def _feature_matrix(words: Words, features: HashIndex) -> Sparse:
     """The square root of each feature's count, over the fourth root of the text's length.
 
     Length matters so little that a long harmless passage does not drown an abusive one.
     """
-    words = bare_words(texts)
     owners, hashes = _hashed_features(words)
     known, columns = features.find(hashes)
-    counts = count_matrix(owners[known], columns, (len(texts), len(features)))
-    lengths = words.counts()[counts.rows] + _PADDING_WORDS
-    return counts._replace(values=np.sqrt(counts.values / np.sqrt(lengths)))
+    lengths = words.counts() + _PADDING_WORDS
+    counts = count_matrix(owners[known], columns, (len(lengths), len(features)))
+    return counts._replace(values=np.sqrt(counts.values / np.sqrt(lengths[counts.rows])))
 
 
 def _feature_lists(texts: pa.Array, features: HashIndex) -> pa.ListArray:
-    rows, columns, values, _ = _feature_matrix(texts, features)
+    rows, columns, values, _ = _feature_matrix(bare_words(texts), features)
     entries = struct_of({"column": columns.astype(np.int32), "value": values.astype(np.float32)})
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), entries)

@@ -52,13 +52,14 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.lengths)
 
-    def in_segments(self, most: int) -> Self:
-        """The same words, as if each text were cut into equal parts of at most ``most`` words."""
+    def in_segments(self, most: int) -> tuple[Self, np.ndarray]:
+        """The same words, as if each text were cut into equal parts of at most ``most`` words, and
+        the bounds of each text's parts. A text without words is one part."""
         counts = self.counts()
-        parts = -(-counts // most)
+        parts = np.maximum(-(-counts // most), 1)
         text = np.repeat(np.arange(len(counts)), parts)
         firsts = self.bounds[text] + places(parts) * counts[text] // parts[text]
-        return self._replace(bounds=np.append(firsts, self.bounds[-1]))
+        return self._replace(bounds=np.append(firsts, self.bounds[-1])), bounds_of(parts)
 
 
 def send_small_batches(spark: SparkSession) -> None:

@@ -50,6 +50,13 @@ def test_case_punctuation_and_a_new_ending_hide_nothing(spark, model):
     assert score_toxicity(docs_of(spark, [(1, text)]), model).first().toxic
 
 
+def test_a_book_is_as_toxic_as_its_worst_section(spark, model):
+    book, abuse = prose("book", 500_000), graded(1, 3, words=200)
+    texts = [book, None, f"{abuse} {book}", "", f"{book} {abuse}"]
+    scored = score_toxicity(docs_of(spark, enumerate(texts)), model)
+    assert rows_of(scored.where("toxic"), "doc_id") == [(2,), (4,)]
+
+
 def test_held_out_documents_are_told_apart(spark, large_dir):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
     model = fit_severity(docs, labels.where("doc_id % 4 != 0"), "toxic")
