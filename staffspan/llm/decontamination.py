@@ -154,13 +154,14 @@ def _blocks_by_pass(benchmark: DataFrame, search: LeakSearch) -> Iterator[list[p
         F.col("item_id").cast("long"),
         F.make_valid_utf8("text").alias("text"),
         F.coalesce(F.make_valid_utf8(answer.cast("string")), F.lit("")).alias("answer"),
-    ).dropna(subset="text")
+    )
+    items = items.dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + 8)).first()[0] or 1
     numbers = range(math.ceil(size / search.block_bytes))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(len(numbers)))
     for first in numbers[:: search.blocks_per_pass]:
         yield [
-            items.where(block == number).distinct().toArrow().sort_by("text")
+            items.where(block == number).toArrow().sort_by("text")
             for number in numbers[first : first + search.blocks_per_pass]
         ]
 
