@@ -4,15 +4,16 @@ from pathlib import Path
 
 import pytest
 
-from staffspan.plans import refresh
+from staffspan.plans import dashboard, refresh
 from staffspan.plans.tables import daily_table, daily_table_to_store
+from staffspan.session import releasing_shuffles
 from staffspan.settings import Period
-from staffspan.sources import day_files
+from staffspan.sources import day_files, schemas
 from staffspan.sources.inputs import load_transactions
 from staffspan.sources.warehouse import CatalogWarehouse, FolderWarehouse
 from tests.activity import recorded
-from tests.checks import assert_same_rows
-from tests.samples import iso, transactions_of, txn
+from tests.checks import assert_same_rows, rows_of
+from tests.samples import change, extract_of, frame, iso, transactions_of, txn
 
 WINTER = Period(iso("2024-09-11"), iso("2025-02-10"))
 WINTER_DAYS = 153
@@ -88,3 +89,21 @@ def test_spark_writes_what_arrow_cannot(spark, tmp_path, monkeypatch, extra, rea
         published = refresh.publish_daily(warehouse, transactions, WINTER)
     assert "WriteFiles" in activity.operators()
     assert published.dropna(subset="extra").count() == 2 * WINTER_DAYS
+
+
+def test_reading_the_next_pull_does_not_merge_it_again(spark, tmp_path):
+    changes = frame(spark, schemas.CHANGES, [change(7, "update", 1, "2/1/2024")])
+    pull = dashboard.next_pull(extract_of(spark, staff(2)), changes, f"{tmp_path}/extract")
+    with recorded(spark, tmp_path) as activity:
+        assert rows_of(pull, "txn_id", "change_id") == [(1, 7), (2, None)]
+    assert not any("Join" in name for name in activity.operators())
+
+
+@pytest.mark.parametrize("chosen, during", [(None, "true"), ("false", "false")])
+def test_releasing_shuffles_respects_and_restores_the_session(spark, chosen, during):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if chosen:
+        session.conf.set(setting, chosen)
+    with releasing_shuffles(session):
+        assert session.conf.get(setting) == during
+    assert session.conf.get(setting, None) == chosen
