@@ -107,3 +107,15 @@ def test_releasing_shuffles_respects_and_restores_the_session(spark, chosen, dur
     with releasing_shuffles(session):
         assert session.conf.get(setting) == during
     assert session.conf.get(setting, None) == chosen
+
+
+def test_a_full_refresh_counts_days_that_were_written_from_spans(spark, tmp_path):
+    extract_of(spark, staff(3)).write.parquet(f"{tmp_path}/extract")
+    (tmp_path / "tracker.csv").write_text("PN ID,Position Ref\nA,10\n")
+    (tmp_path / "list.csv").write_text("Position Code,Location Address,City,Class Code\nPN10,,,X\n")
+    inputs = [f"{tmp_path}/{name}" for name in ("extract", "tracker.csv", "list.csv")]
+    with recorded(spark, tmp_path) as activity:
+        warehouse = FolderWarehouse(spark, f"{tmp_path}/out")
+        summary = refresh.full_refresh(warehouse, *inputs, calendar=WINTER)
+    assert rows_of(summary.drop("extract_date"))[0] == (refresh.DAILY, 3 * WINTER_DAYS, 3, 3)
+    assert most_rows_generated(activity) < WINTER_DAYS
