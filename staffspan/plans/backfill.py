@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from staffspan import codes
 from staffspan.functions.dates import day
-from staffspan.operators.history import PERSON, RECORD, ExtractFacts, inspect_extract
-from staffspan.operators.spans import month_pieces
-from staffspan.plans.tables import daily_rows, daily_spans
+from staffspan.operators.history import PERSON, ExtractFacts, inspect_extract
+from staffspan.operators.spans import clip, each_day
+from staffspan.plans.layout import GROUP, MONTH, DailyLayout
+from staffspan.plans.tables import daily_rows, daily_spans, flagged_spans
 from staffspan.session import run_together
 from staffspan.settings import CALENDAR, Period, month_end
+from staffspan.sources.day_files import DayRows
 from staffspan.sources.folders import IncompleteTable, Written, replace_folder, written
+from staffspan.sources.schemas import quoted
 from staffspan.sources.workspace import staged
 
 _MONTHS_AT_ONCE = 8
@@ -27,8 +30,8 @@ class MixedExtracts(ValueError):
 class MonthlyDailyTable:
     """One partition folder per ``month_start``, each written and marked complete on its own.
 
-    Spans are cut at month borders and stored by month first. So a month's job reads its own spans
-    only, and neither shuffles nor sorts its day rows.
+    Spans are stored by year first, which takes a fraction of the room of a copy for each month. A
+    month's job reads its year's spans only, and neither shuffles nor sorts its day rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, calendar: Period = CALENDAR):
@@ -87,18 +90,17 @@ class MonthlyDailyTable:
         needed = Period(
             max(min(months), self.calendar.start), min(month_end(max(months)), self.calendar.end)
         )
-        # Sharing the spans out first keeps the thirtyfold growth below off a few large tasks.
-        spans = daily_spans(transactions, needed, facts).repartition(*RECORD)
-        pieces = (
-            month_pieces(spans)
-            .where(F.col("month_start").isin(*map(day, months)))
-            .hint("rebalance", "month_start")
-            .sortWithinPartitions("month_start", *RECORD, "first_day")
-        )
-        days = daily_rows(staged(pieces, partition_by=["month_start"]))
+        layout = DailyLayout.for_records(needed, facts.records)
+        pieces = layout.deal_by_year(daily_spans(transactions, needed, facts)).drop(GROUP, MONTH)
+        pieces = pieces.withColumn("_year", F.year("first_day"))
+        stored = staged(pieces.where(F.col("_year").isin({m.year for m in months})), ["_year"])
+        columns = list(map(quoted, daily_rows(stored).drop("_year").columns))
+        flagged = flagged_spans(stored)
 
         def write_month(month: date) -> None:
-            rows = days.where(F.col("month_start") == day(month)).drop("month_start")
+            of_year = flagged.where(f"_year = {month.year}").drop("_year")
+            spans = clip(of_year, day(month), day(month_end(month)))
+            rows = DayRows(each_day(spans).selectExpr(*columns), spans, layout.most_rows())
             replace_folder(rows, self._path(month), {"extract_date": str(facts.extract_date)})
 
         jobs = [partial(write_month, month) for month in sorted(set(months))]

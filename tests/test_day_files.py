@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from staffspan.plans import dashboard, refresh
+from staffspan.plans.backfill import MonthlyDailyTable
 from staffspan.plans.tables import daily_table, daily_table_to_store
 from staffspan.session import releasing_shuffles
 from staffspan.settings import Period
@@ -119,3 +120,15 @@ def test_a_full_refresh_counts_days_that_were_written_from_spans(spark, tmp_path
         summary = refresh.full_refresh(warehouse, *inputs, calendar=WINTER)
     assert rows_of(summary.drop("extract_date"))[0] == (refresh.DAILY, 3 * WINTER_DAYS, 3, 3)
     assert most_rows_generated(activity) < WINTER_DAYS
+
+
+def test_a_backfill_stores_a_span_once_a_year(spark, tmp_path):
+    transactions = transactions_of(spark, [*staff(4), txn("1/20/2025", person_id=9)])
+    table = MonthlyDailyTable(spark, f"{tmp_path}/daily", WINTER)
+    with recorded(spark, tmp_path) as activity:
+        table.resume(transactions)
+    assert sum(task["Output Metrics"]["Records Written"] for task in activity.tasks) == 4 * 2 + 1
+    assert_same_rows(table.read(), daily_table(transactions, WINTER))
+
+    table.write_months(transactions.where("person_id = 9"), [iso("2024-10-01")])
+    assert table.read().count() == 4 * (WINTER_DAYS - 31) + 22
