@@ -1,11 +1,13 @@
 """Day tables that are written from their spans hold exactly the rows that Spark expands."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from staffspan.plans import dashboard, refresh
 from staffspan.plans.backfill import MonthlyDailyTable
+from staffspan.plans.restate import IncrementalDailyTable
 from staffspan.plans.tables import daily_table, daily_table_to_store
 from staffspan.session import releasing_shuffles
 from staffspan.settings import Period
@@ -71,10 +73,14 @@ def test_the_pull_day_is_flagged_at_the_ends_of_spans(spark, tmp_path, pulled):
 
 
 def test_repeated_tasks_of_many_batches_double_no_rows(spark, tmp_path, monkeypatch):
+    def as_one_write(task, **arguments):
+        return partial(task, **{**arguments, "write_id": "repeated"})
+
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     monkeypatch.setattr(day_files, "_GATHERED_BYTES", 1)
     days = daily_table_to_store(transactions_of(session, staff(5)), WINTER)
+    monkeypatch.setattr(day_files, "partial", as_one_write)
     for _ in range(2):
         assert day_files.write_from_spans(days, f"{tmp_path}/days", ["month_start"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/days"), days.rows)
@@ -132,3 +138,16 @@ def test_a_backfill_stores_a_span_once_a_year(spark, tmp_path):
 
     table.write_months(transactions.where("person_id = 9"), [iso("2024-10-01")])
     assert table.read().count() == 4 * (WINTER_DAYS - 31) + 22
+
+
+def test_only_the_changed_months_of_a_year_are_written_again(spark, tmp_path):
+    table = IncrementalDailyTable(spark, f"{tmp_path}/daily", WINTER)
+    moved = change(1, "insert", 9, "12/5/2024", position_no=11)
+    with recorded(spark, tmp_path) as activity:
+        table.load(extract_of(spark, staff(3)))
+        table.apply(frame(spark, schemas.CHANGES, [moved]))
+    assert most_rows_generated(activity) < WINTER_DAYS
+    replaced = sorted(path.name[-10:] for path in tmp_path.glob("daily/_replaced/days/*/*"))
+    assert replaced == ["2024-12-01", "2025-01-01", "2025-02-01"]
+    assert not list(tmp_path.glob("daily/_drafts/**/*.parquet"))
+    assert_same_rows(table.read(), daily_table(transactions_of(spark, [*staff(3), moved]), WINTER))
