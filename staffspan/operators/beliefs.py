@@ -1,10 +1,17 @@
 """A history in two times: which row was believed to be in force, from which change to which.
 
-A record goes through a numbered *state* for each change that touches it, and state 0 is the
-extract. Only those states are worked out, each with one row per date, so a record that no change
-touches costs no more than its own rows. Nothing needs all rows of a record in one task.
+A date is *fixed* if it has a row that no change touches. Nothing can remove it, so a change never
+reaches past it, and fixed dates cut a record into *stretches* with histories of their own.
+
+A stretch goes through a numbered *state* for each change that touches it, and state 0 is the
+extract. Only those states are worked out, each with one row per date, so a stretch that no change
+touches costs no more than its own rows. Nothing needs all rows of a heavy record in one task.
 """
 
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +19,35 @@ from staffspan import codes
 from staffspan.operators.history import RECORD, TRANSACTION, last_per_key
 from staffspan.operators.running import with_preceding
 from staffspan.operators.skew import heavy_keys, salted_join
-from staffspan.operators.spans import aligned_blocks
+from staffspan.operators.spans import MAX_TASKS, aligned_blocks
 from staffspan.sources.workspace import staged
 
 _BELIEVED = ("in_program", "appt_type", "empl_class", "pay_status", "position_no")
 _WITHIN_DAY = ("eff_seq", "txn_id")
+_INTERVAL = (*RECORD, "eff_date", "next_eff_date", *_BELIEVED)
+_DATE = (*RECORD, "eff_date")
+_STRETCH = (*RECORD, "stretch")
+_STATE = (*_STRETCH, "state")
+
+_ROWS_PER_TASK = 100_000
+
+
+@dataclass(frozen=True)
+class _Dealer:
+    """Shares out tables of about ``count`` rows, so that a task's share doesn't grow with them.
+
+    Spark sizes tasks by compressed bytes, of which these rows have very few. If a key ``is_heavy``
+    the rows stay where they are, to be thinned out before Spark shuffles them.
+    """
+
+    count: int
+    is_heavy: bool = False
+
+    def deal(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        if self.is_heavy:
+            return rows
+        tasks = min(math.ceil(self.count / _ROWS_PER_TASK), MAX_TASKS)
+        return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *key)
 
 
 def as_known_history(transactions: DataFrame, changes: DataFrame) -> DataFrame:
@@ -33,20 +64,35 @@ def as_known_history(transactions: DataFrame, changes: DataFrame) -> DataFrame:
         F.struct("change_id", "changed_at").alias("since"),
     )
     extracted = transactions.select(*TRANSACTION, row.alias("row"))
-    entries = logged.unionByName(extracted, allowMissingColumns=True).distinct()
-    versions = staged(_until_next_entry(entries, few_changes_each))
-    states = staged(_record_states(versions))
-    turns = _turns(_standing_by_state(versions, states), states)
-    return _until_next_entry(turns, few_changes_each).select(
+    entries = logged.unionByName(extracted, allowMissingColumns=True)
+    count = entries.count()
+    entries = _Dealer(count, bool(heavy_keys(entries, TRANSACTION))).deal(entries, TRANSACTION)
+    versions = staged(_until_next_entry(entries.distinct(), few_changes_each))
+
+    has_heavy_record = bool(heavy_keys(versions, RECORD))
+    of_all = _Dealer(count, has_heavy_record)
+    versions = staged(_in_stretches(versions, of_all))
+    lasting = last_per_key(of_all.deal(versions.where("is_calm"), _DATE), _DATE, _WITHIN_DAY)
+    lasting = lasting.withColumn("next_eff_date", F.col("next_fixed"))
+
+    touched = versions.where("is_calm IS NOT TRUE")
+    of_touched = _Dealer(touched.count(), has_heavy_record)
+    states = staged(_stretch_states(touched, of_touched))
+    winners = staged(_block_winners(touched, states, of_touched))
+    copies = winners.agg(F.expr("sum(shiftleft(1L, _level))")).first()[0] or 0
+    of_steps = _Dealer(2 * copies)
+    steps = _steps(_standing_by_state(winners, of_steps), states, of_steps)
+    turns = _turns(_Dealer(2 * copies, not few_changes_each).deal(steps, TRANSACTION))
+    runs = _until_next_entry(turns, few_changes_each).unionByName(
+        lasting.select(*TRANSACTION, *_INTERVAL), allowMissingColumns=True
+    )
+    return runs.select(
         *TRANSACTION,
         F.col("since.change_id").alias("from_change_id"),
         F.col("until.change_id").alias("until_change_id"),
         F.col("since.changed_at").alias("known_from"),
         F.col("until.changed_at").alias("known_until"),
-        *RECORD,
-        "eff_date",
-        "next_eff_date",
-        *_BELIEVED,
+        *_INTERVAL,
     )
 
 
@@ -64,55 +110,100 @@ def _until_next_entry(entries: DataFrame, small_groups: bool) -> DataFrame:
     return ended.where(F.isnotnull("row")).select(*TRANSACTION, "row.*", "since", until)
 
 
-def _record_states(versions: DataFrame) -> DataFrame:
-    """Each ``change`` that touches a record, with the number of the ``state`` that it begins."""
-    ends = versions.select(*RECORD, F.explode(F.array("since", "until")).alias("change"))
+def _in_stretches(versions: DataFrame, dealer: _Dealer) -> DataFrame:
+    """Add each version's ``stretch``, the date ``next_fixed`` after it, and whether it ``is_calm``.
+
+    A stretch begins with a fixed date, or with the record. It is calm if no change touches it.
+    """
+    is_untouched = F.isnull("since") & F.isnull("until")
+    by_date = Window.partitionBy(*RECORD).orderBy("eff_date")
+    stretch = Window.partitionBy(*_STRETCH)
+    dates = (
+        dealer.deal(versions.select(*_DATE, is_untouched.alias("is_untouched")), RECORD)
+        .groupBy(*_DATE)
+        .agg(F.bool_or("is_untouched").alias("is_fixed"), F.every("is_untouched").alias("is_calm"))
+        .withColumn("stretch", F.count_if("is_fixed").over(by_date))
+        .withColumn("following", F.lead("eff_date").over(by_date))
+        .select(
+            *_DATE,
+            "stretch",
+            F.max_by("following", "eff_date").over(stretch).alias("next_fixed"),
+            F.every("is_calm").over(stretch).alias("is_calm"),
+        )
+    )
+    return _look_up(versions, versions, dates, _DATE, dealer)
+
+
+def _look_up(
+    rows: DataFrame, versions: DataFrame, lookup: DataFrame, key: Sequence[str], dealer: _Dealer
+) -> DataFrame:
+    """A left join for ``rows`` that come from the stored ``versions``."""
+    if dealer.is_heavy:
+        heavy = heavy_keys(versions, key)
+        return salted_join(rows, lookup, key, "left", spread_by=["txn_id", "since"], heavy=heavy)
+    return dealer.deal(rows, key).join(dealer.deal(lookup, key).hint("merge"), list(key), "left")
+
+
+def _stretch_states(versions: DataFrame, dealer: _Dealer) -> DataFrame:
+    """Each ``change`` that touches a stretch, with the number of the ``state`` that it begins."""
+    ends = versions.select(*_STRETCH, F.explode(F.array("since", "until")).alias("change"))
     numbered = with_preceding(
-        ends.where(F.isnotnull("change")).distinct(),
-        RECORD,
+        dealer.deal(ends.where(F.isnotnull("change")), _STRETCH).distinct(),
+        _STRETCH,
         ["change"],
         counts={"state": F.lit(True)},
-        small_groups=not heavy_keys(versions, RECORD),
+        small_groups=not dealer.is_heavy,
     )
     return numbered.withColumn("state", F.col("state") + 1)
 
 
-def _standing_by_state(versions: DataFrame, states: DataFrame) -> DataFrame:
-    """The standing row of each date in each state of each record.
+def _block_winners(versions: DataFrame, states: DataFrame, dealer: _Dealer) -> DataFrame:
+    """The last row of each date in aligned blocks of the states of each stretch.
 
-    Rivals for a date first meet in aligned blocks of states, so however many rows share the date,
-    only logarithmically many are copied to each state.
+    Rivals for a date first meet here, so however many rows share the date, only logarithmically
+    many are copied to each state.
     """
+    final = dealer.deal(states, _STRETCH).groupBy(*_STRETCH).agg(F.max("state").alias("final"))
     lookups = [
-        ([*RECORD, "since"], states.selectExpr(*RECORD, "change AS since", "state AS began")),
-        ([*RECORD, "until"], states.selectExpr(*RECORD, "change AS until", "state AS ended")),
-        (RECORD, states.groupBy(*RECORD).agg(F.max("state").alias("final"))),
+        ([*_STRETCH, "since"], states.selectExpr(*_STRETCH, "change AS since", "state AS began")),
+        ([*_STRETCH, "until"], states.selectExpr(*_STRETCH, "change AS until", "state AS ended")),
+        (_STRETCH, final),
     ]
-    placed, version = versions, [*TRANSACTION, "since"]
+    placed = versions
     for key, lookup in lookups:
-        heavy = heavy_keys(versions, key)
-        placed = salted_join(placed, lookup, key, "left", spread_by=version, heavy=heavy)
+        placed = _look_up(placed, versions, lookup, key, dealer)
     first, last = F.zeroifnull("began"), F.coalesce(F.col("ended") - 1, "final", F.lit(0))
     blocks = aligned_blocks(placed, first, last)
-    winners = last_per_key(blocks, [*RECORD, "eff_date", "_level", "_block"], _WITHIN_DAY)
+    return last_per_key(blocks, [*_STRETCH, "eff_date", "_level", "_block"], _WITHIN_DAY).select(
+        *_STRETCH, "eff_date", "next_fixed", *_WITHIN_DAY, *_BELIEVED, "_level", "_block"
+    )
+
+
+def _standing_by_state(winners: DataFrame, dealer: _Dealer) -> DataFrame:
+    """The standing row of each date in each state of each stretch, with its ``next_eff_date``."""
     covered = F.expr("sequence(shiftleft(_block, _level), shiftleft(_block + 1, _level) - 1)")
-    by_state = winners.withColumn("state", F.explode(covered))
-    return last_per_key(by_state, [*RECORD, "state", "eff_date"], _WITHIN_DAY)
+    by_state = dealer.deal(winners.withColumn("state", F.explode(covered)), _STATE)
+    standing = last_per_key(by_state, [*_STATE, "eff_date"], _WITHIN_DAY)
+    next_date = F.lead("eff_date").over(Window.partitionBy(*_STATE).orderBy("eff_date"))
+    return standing.withColumn("next_eff_date", F.coalesce(next_date, "next_fixed"))
 
 
-def _turns(standing: DataFrame, states: DataFrame) -> DataFrame:
-    """Each change ``since`` which a transaction has another interval as its ``row``, or none."""
-    next_date = F.lead("eff_date").over(Window.partitionBy(*RECORD, "state").orderBy("eff_date"))
-    interval = [*RECORD, "eff_date", "next_eff_date", *_BELIEVED]
+def _steps(standing: DataFrame, states: DataFrame, dealer: _Dealer) -> DataFrame:
+    """Each ``change`` that begins an interval, with the ``sign`` 1, or ends one, with -1."""
+    interval = [*TRANSACTION, *_INTERVAL, "stretch"]
+    signed = standing.selectExpr(*interval, "stack(2, state, 1, state + 1, -1) AS (state, sign)")
     # An interval that two successive states share cancels out between them.
     return (
-        standing.withColumn("next_eff_date", next_date)
-        .selectExpr(*TRANSACTION, *interval, "stack(2, state, 1, state + 1, -1) AS (state, sign)")
-        .groupBy(*TRANSACTION, *interval, "state")
+        dealer.deal(signed, _STATE)
+        .groupBy(*interval, "state")
         .agg(F.sum("sign").alias("sign"))
         .where("sign != 0")
-        .join(states, [*RECORD, "state"], "left")
+        .join(dealer.deal(states, _STATE).hint("merge"), list(_STATE), "left")
         .where("state = 0 OR change IS NOT NULL")
-        .groupBy(*TRANSACTION, F.col("change").alias("since"))
-        .agg(F.max(F.when(F.col("sign") > 0, F.struct(*interval))).alias("row"))
     )
+
+
+def _turns(steps: DataFrame) -> DataFrame:
+    """Each change ``since`` which a transaction has another interval as its ``row``, or none."""
+    begun = F.max(F.when(F.col("sign") > 0, F.struct(*_INTERVAL)))
+    return steps.groupBy(*TRANSACTION, F.col("change").alias("since")).agg(begun.alias("row"))

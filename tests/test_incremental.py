@@ -1,8 +1,11 @@
 """Stored tables end up the same whatever the order, repetition or interruption of their loads."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
+from staffspan.operators import beliefs
 from staffspan.operators.beliefs import as_known_history
 from staffspan.plans.merge import StoredExtract
 from staffspan.plans.office_files import StoredPositionList, TrackerNumberHistory
@@ -11,8 +14,9 @@ from staffspan.plans.tables import daily_table
 from staffspan.settings import Period
 from staffspan.sources import batches, inputs, schemas
 from staffspan.sources.batches import KeyedTable
+from tests.activity import recorded
 from tests.checks import assert_same_rows, differences, rows_of
-from tests.samples import change, extract_of, frame, iso, txn
+from tests.samples import change, extract_of, frame, iso, txn, typed
 
 AROUND_THE_PULL = Period(iso("2024-09-10"), iso("2024-10-20"))
 
@@ -129,6 +133,26 @@ def test_a_correction_ends_and_revives_beliefs_about_other_rows(either_session):
     ]
 
 
+def test_a_long_history_is_not_copied_for_each_correction(spark, tmp_path):
+    dates = [typed(iso("2020-01-01") + timedelta(days=n)) for n in range(300)]
+    changes = [change(n, "update", n, dates[n - 1], position_no=11) for n in range(3, 301, 3)]
+    tables = extract_of(spark, list(map(txn, dates))), frame(spark, schemas.CHANGES, changes)
+    with recorded(spark, tmp_path) as activity:
+        history = as_known_history(*map(inputs.with_parsed_dates, tables)).collect()
+    assert len(history) == len(dates) + len(changes)
+    assert max(activity.counters.values()) < 10 * len(history)
+
+
+def test_a_larger_history_gets_more_tasks_rather_than_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(beliefs, "_ROWS_PER_TASK", 100)
+    extract = extract_of(spark, [txn("1/1/2024", person_id=n) for n in range(1, 2_501)])
+    changes = [change(n, "update", n, "2/1/2024", person_id=n) for n in range(1, 501)]
+    tables = extract, frame(spark, schemas.CHANGES, changes)
+    with recorded(spark, tmp_path) as activity:
+        assert len(as_known_history(*map(inputs.with_parsed_dates, tables)).collect()) == 3_000
+    assert activity.most_rows_shuffled_to_a_task() < 300
+
+
 def test_position_files_may_be_merged_in_any_order(spark, awkward_dir, tmp_path):
     deliveries = inputs.load_deliveries(spark, awkward_dir)
     stored = StoredPositionList(spark, str(tmp_path))
