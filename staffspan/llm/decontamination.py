@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffspan.llm.frames import look_up, row_key
-from staffspan.llm.latent import Passages, TermSpace, latent_directions, weigh_terms
+from staffspan.llm.latent import (
+    Passages,
+    TermSpace,
+    latent_directions,
+    packed_passages,
+    weigh_terms,
+)
 from staffspan.llm.sparse import Sparse
 from staffspan.llm.words import HashIndex, bare_words, text_function
 from staffspan.sources.schemas import spare_name
@@ -35,7 +41,6 @@ _ARROW_LEAK = pa.struct(
     }
 )
 
-_SAMPLED_PASSAGES_PER_TASK = 5_000
 _COMPARED_AT_ONCE = 4_096
 
 
@@ -43,8 +48,8 @@ _COMPARED_AT_ONCE = 4_096
 class LeakSearch:
     """How to search, and what counts as a leak.
 
-    * The ``rank`` latent directions are fitted on the benchmark and about ``sample_passages`` of
-      the corpus. Term weights and the search itself cover every passage.
+    * The ``rank`` latent directions are fitted on the benchmark and every passage of the corpus.
+      Term weights and the search itself cover every passage too.
     * A passage is a candidate if it has ``cosine_share`` of the cosine that it would have with a
       whole copy of the benchmark passage in it.
     * A leak has ``lcs_share`` of a benchmark passage's words in order within twice its length, or
@@ -57,7 +62,6 @@ class LeakSearch:
 
     passage_words: int = 64
     rank: int = 256
-    sample_passages: int = 20_000
     cosine_share: float = 0.3
     lcs_share: float = 0.7
     lcs_share_with_answer: float = 0.5
@@ -138,12 +142,11 @@ def _each_leak(docs: DataFrame, key: Column | str, leaks: Column | str) -> DataF
 
 def _passes(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
     """For each pass, and there is at least one, the leaks of its blocks in the column ``text``."""
-    sample = None
     for blocks in _blocks_by_pass(benchmark, search):
         terms = HashIndex(np.unique(np.concatenate([_terms_of(block) for block in blocks])))
         space, corpus_passages = weigh_terms(docs, terms, search.passage_words)
-        sample = sample or _draw_sample(docs, corpus_passages, search)
-        indexes = [_build_index(block, space, sample, search) for block in blocks]
+        corpus = _Corpus(staged(docs.select(packed_passages(space))), corpus_passages)
+        indexes = [_build_index(block, space, corpus, search) for block in blocks]
         leaks_in = partial(_leaks_in, space=space, indexes=indexes)
         yield text_function(leaks_in, f"array<{_LEAK}>")("text")
 
@@ -246,24 +249,17 @@ def _leaks_in(texts: pa.Array, space: TermSpace, indexes: list[BenchmarkIndex])
     return pa.array(leaks, pa.list_(_ARROW_LEAK))
 
 
-class _Sample(NamedTuple):
-    texts: DataFrame
+class _Corpus(NamedTuple):
+    packed: DataFrame
     passages: int
 
 
-def _draw_sample(docs: DataFrame, corpus_passages: int, search: LeakSearch) -> _Sample:
-    sampled = min(search.sample_passages, corpus_passages)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(search.seed), "text"), 11) / 2**53
-    texts = docs.select("text").where(draw < sampled / max(corpus_passages, 1)).distinct()
-    return _Sample(staged(texts.select(F.make_valid_utf8("text").alias("text"))), sampled)
-
-
 def _terms_of(block: pa.Table) -> np.ndarray:
     return np.unique(bare_words(block["text"].combine_chunks()).hashes())
 
 
 def _build_index(
-    block: pa.Table, weighed: TermSpace, sample: _Sample, search: LeakSearch
+    block: pa.Table, weighed: TermSpace, corpus: _Corpus, search: LeakSearch
 ) -> BenchmarkIndex:
     """Fit the latent space of a ``block`` of items, whose terms are among the ``weighed`` ones."""
     texts, hashes = block["text"].combine_chunks(), _terms_of(block)
@@ -272,8 +268,8 @@ def _build_index(
     passages = space.passages(texts)
     directions = np.zeros((len(terms), 0), np.float32)
     if space.weights.any():
-        fitted_on = _fitting_texts(sample, texts, len(passages.owners))
-        directions = latent_directions(fitted_on, space, search.rank, search.seed)
+        items, packed = _fitting_tables(corpus, texts, len(passages.owners))
+        directions = latent_directions(items, weighed, search.rank, search.seed, packed, terms)
     answers = space.passages(block["answer"].combine_chunks()).words
     excerpts = list(_excerpts(passages, block["item_id"].to_pylist(), answers, search))
     vectors = passages.vectors.times_matrix(directions)
@@ -297,10 +293,11 @@ def _occurs(phrase: np.ndarray, words: np.ndarray) -> bool:
     return phrase.tobytes() in words.tobytes()
 
 
-def _fitting_texts(sample: _Sample, items: pa.Array, item_passages: int) -> DataFrame:
-    """The items and the sample of the corpus, scaled so that the sample cannot outweigh them."""
-    scale = min(1.0, math.sqrt(item_passages / max(sample.passages, 1)))
-    corpus = sample.texts.withColumn("scale", F.lit(scale))
+def _fitting_tables(
+    corpus: _Corpus, items: pa.Array, item_passages: int
+) -> tuple[DataFrame, DataFrame]:
+    """The items, and the corpus scaled so that it cannot outweigh them."""
+    scale = min(1.0, math.sqrt(item_passages / max(corpus.passages, 1)))
     own = pa.table({"text": items, "scale": np.ones(len(items))})
-    tasks = math.ceil((sample.passages + item_passages) / _SAMPLED_PASSAGES_PER_TASK)
-    return corpus.union(corpus.sparkSession.createDataFrame(own)).coalesce(tasks)
+    block = corpus.packed.sparkSession.createDataFrame(own).coalesce(1)
+    return block, corpus.packed.withColumn("scale", F.lit(scale))

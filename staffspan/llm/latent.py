@@ -6,11 +6,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffspan.llm.sparse import Sparse, count_matrix
-from staffspan.llm.words import HashIndex, bare_words, bounds_of, places, send_small_batches, slices
+from staffspan.llm.words import (
+    HashIndex,
+    bare_words,
+    bounds_of,
+    places,
+    send_small_batches,
+    slices,
+    text_function,
+)
 
 _OVERSAMPLING = 16
 _POWER_PASSES = 2
@@ -18,6 +26,9 @@ _POWER_PASSES = 2
 # Partial products are summed in stripes of this many terms, each by a task of its own.
 _STRIPE_TERMS = 64
 
+# Every task hands on a whole matrix of terms by directions, so there are only so many per core.
+_TASKS_PER_CORE = 2
+
 _ALL_PASSAGES = -1
 
 
@@ -89,31 +100,79 @@ def weigh_terms(docs: DataFrame, terms: HashIndex, passage_words: int) -> tuple[
     return replace(space, weights=weights.astype(np.float32)), int(passages)
 
 
-def latent_directions(texts: DataFrame, space: TermSpace, rank: int, seed: int) -> np.ndarray:
-    """The first ``rank`` right singular vectors of the passages of the stored ``texts``.
+def packed_passages(space: TermSpace) -> Column:
+    """The ``passages`` of each ``text`` as bytes, which spare a fit the splitting into words.
+
+    A passage is the numbers of its terms, counted from 1, and then a 0.
+    """
 
-    A passage's row has the length ``scale`` of its ``text``. This is the randomised range finder of
-    Halko, Martinsson and Tropp (2011): only matrices of terms by directions leave the executors.
+    def pack(texts: pa.Array) -> pa.Array:
+        vectors, owners, _, _ = space.passages(texts)
+        codes = np.zeros(len(vectors.rows) + len(owners), _code_type(space))
+        codes[np.arange(len(vectors.rows)) + vectors.rows] = vectors.columns + 1
+        starts = np.append(0, np.flatnonzero(codes == 0) + 1)
+        cuts = starts[np.searchsorted(owners, np.arange(len(texts) + 1))]
+        return pa.array([codes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+
+    return text_function(pack, "binary")("text").alias("passages")
+
+
+def latent_directions(
+    texts: DataFrame,
+    space: TermSpace,
+    rank: int,
+    seed: int,
+    packed: DataFrame | None = None,
+    terms: np.ndarray | None = None,
+) -> np.ndarray:
+    """The first ``rank`` right singular vectors of all passages of two stored tables.
+
+    ``texts`` has a ``text``, and ``packed`` has ``packed_passages``. A passage's row has a column
+    for each of ``terms``, by default all, and the length ``scale`` of its text. This is the
+    randomised range finder of Halko, Martinsson and Tropp (2011): only matrices of terms by
+    directions leave the executors.
     """
-    width = min(rank + _OVERSAMPLING, len(space.terms))
-    sketch = np.random.default_rng(seed).standard_normal((len(space.terms), width))
+    terms = np.arange(len(space.terms)) if terms is None else terms
+    rows = texts.select(packed_passages(space), "scale")
+    rows = rows if packed is None else packed.unionByName(rows)
+    rows = rows.coalesce(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    width = min(rank + _OVERSAMPLING, len(terms))
+    sketch = np.random.default_rng(seed).standard_normal((len(terms), width))
     for _ in range(_POWER_PASSES + 1):
         basis = np.linalg.qr(sketch).Q.astype(np.float32, order="C")
-        sketch = _gram_times(texts, space, basis)
+        sketch = _gram_times(rows, space, terms, basis)
     _, rotation = np.linalg.eigh(basis.T @ sketch)
     return (basis @ rotation[:, ::-1][:, :rank]).astype(np.float32, order="C")
 
 
-def _gram_times(texts: DataFrame, space: TermSpace, basis: np.ndarray) -> np.ndarray:
-    """A' A ``basis``, where A has a row for each passage."""
+def _code_type(space: TermSpace) -> np.dtype:
+    return np.min_scalar_type(len(space.terms))
+
+
+def _unpacked(packed: pa.Array, space: TermSpace) -> tuple[Sparse, np.ndarray]:
+    """The vectors of ``packed_passages``, and the text that each belongs to."""
+    parts = packed.to_pylist()
+    codes = np.frombuffer(b"".join(parts), _code_type(space))
+    ends, held = np.flatnonzero(codes == 0), np.flatnonzero(codes)
+    rows, columns = held - np.arange(len(held)), codes[held].astype(np.int64) - 1
+    vectors = Sparse(rows, columns, space.weights[columns], (len(ends), len(space.terms)))
+    text_ends = np.cumsum([len(part) for part in parts]) // codes.itemsize
+    return vectors, np.searchsorted(text_ends, ends, "right")
+
+
+def _gram_times(
+    rows: DataFrame, space: TermSpace, terms: np.ndarray, basis: np.ndarray
+) -> np.ndarray:
+    """A' A ``basis``, where A has a row for each passage and a column for each of ``terms``."""
     firsts = np.arange(0, len(basis), _STRIPE_TERMS)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(basis.shape)
         for batch in batches:
             scales = batch["scale"].to_numpy()
-            for part in slices(batch["text"]):
-                vectors, owners, _, _ = space.passages(part)
+            for part in slices(batch["passages"]):
+                vectors, owners = _unpacked(part, space)
+                vectors = vectors.only_columns(terms)
                 squares = np.maximum(vectors.row_sums(vectors.values**2), 1e-12)
                 rescaled = (scales[owners] ** 2 / squares).astype(np.float32)[:, None]
                 total += vectors.transposed().times_matrix(vectors.times_matrix(basis) * rescaled)
@@ -126,7 +185,7 @@ def _gram_times(texts: DataFrame, space: TermSpace, basis: np.ndarray) -> np.nda
         return sum(np.frombuffer(part.as_buffer()) for part in cells).tobytes()
 
     summed = F.arrow_udf(add_up, "binary")("cells")
-    partial = texts.mapInArrow(multiply, "first long, cells binary")
+    partial = rows.mapInArrow(multiply, "first long, cells binary")
     product = np.zeros(basis.shape)
     for first, cells in partial.groupBy("first").agg(summed).collect():
         product[first : first + _STRIPE_TERMS] = np.frombuffer(cells).reshape(-1, basis.shape[1])

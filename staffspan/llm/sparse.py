@@ -19,7 +19,8 @@ class Sparse(NamedTuple):
     shape: tuple[int, int]
 
     def transposed(self) -> Self:
-        order = np.argsort(self.columns, kind="stable")
+        # NumPy sorts integers of up to 16 bits in linear time.
+        order = np.argsort(self.columns.astype(np.min_scalar_type(self.shape[1])), kind="stable")
         flipped = self.columns[order], self.rows[order], self.values[order], self.shape[::-1]
         return self._make(flipped)
 

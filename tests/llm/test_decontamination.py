@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from staffspan.llm import decontamination
 from staffspan.llm.decontamination import (
     LeakSearch,
     drop_contaminated,
@@ -116,6 +117,27 @@ def test_the_distributed_svd_finds_the_exact_directions(spark):
     np.testing.assert_allclose(found @ found.T, exact.T @ exact, atol=0.01)
 
 
+def test_every_passage_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
+    indexes, build = [], decontamination._build_index
+
+    def build_and_keep(*arguments):
+        indexes.append(build(*arguments))
+        return indexes[-1]
+
+    monkeypatch.setattr(decontamination, "_build_index", build_and_keep)
+    words, draw = [f"term{n}" for n in range(12)], random.Random(0)
+    texts = [" ".join([*draw.sample(words[: 3 + n % 10], 3), f"own{n}"]) for n in range(60_000)]
+    docs, item = spark.createDataFrame(pa.table({"text": texts})), " ".join(words)
+    drop_contaminated(docs, benchmark_of(spark, [(7, item)]), LeakSearch(rank=2))
+
+    space, _ = weigh_terms(docs, HashIndex(np.unique(bare_words(pa.array(words)).hashes())), 64)
+    rows = space.passages(pa.array([item, *texts])).vectors.times_matrix(np.eye(len(words)))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[1:] /= np.sqrt(len(texts))
+    exact, found = np.linalg.eigh(rows.T @ rows).eigenvectors[:, -2:], indexes[0].directions
+    np.testing.assert_allclose(found @ found.T, exact @ exact.T, atol=1e-4)
+
+
 @pytest.fixture
 def stored_leaks(at_scale, tmp_path):
     """A stored corpus in which document n holds item n, and document 0 holds ten items."""
@@ -124,7 +146,7 @@ def stored_leaks(at_scale, tmp_path):
     return at_scale.read.parquet(f"{tmp_path}/corpus")
 
 
-@pytest.mark.parametrize("blocks_per_pass, scans, joins", [(8, 3, 0), (2, 5, 1)])
+@pytest.mark.parametrize("blocks_per_pass, scans, joins", [(8, 3, 0), (2, 6, 1)])
 def test_blocks_share_passes_over_the_corpus(stored_leaks, tmp_path, blocks_per_pass, scans, joins):
     spark, items = stored_leaks.sparkSession, list(enumerate(ITEMS))[1:30]
     a_third = sum(len(text.encode()) + 8 for _, text in items) // 3 + 1
