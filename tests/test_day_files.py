@@ -142,12 +142,12 @@ def test_a_backfill_stores_a_span_once_a_year(spark, tmp_path):
 
 def test_only_the_changed_months_of_a_year_are_written_again(spark, tmp_path):
     table = IncrementalDailyTable(spark, f"{tmp_path}/daily", WINTER)
-    moved = change(1, "insert", 9, "12/5/2024", position_no=11)
+    hired = change(1, "insert", 9, "12/5/2024", person_id=9)
     with recorded(spark, tmp_path) as activity:
         table.load(extract_of(spark, staff(3)))
-        table.apply(frame(spark, schemas.CHANGES, [moved]))
+        table.apply(frame(spark, schemas.CHANGES, [hired]))
     assert most_rows_generated(activity) < WINTER_DAYS
     replaced = sorted(path.name[-10:] for path in tmp_path.glob("daily/_replaced/days/*/*"))
     assert replaced == ["2024-12-01", "2025-01-01", "2025-02-01"]
     assert not list(tmp_path.glob("daily/_drafts/**/*.parquet"))
-    assert_same_rows(table.read(), daily_table(transactions_of(spark, [*staff(3), moved]), WINTER))
+    assert_same_rows(table.read(), daily_table(transactions_of(spark, [*staff(3), hired]), WINTER))
